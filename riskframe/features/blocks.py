@@ -112,19 +112,12 @@ def loans_with_balances(
     return attach(bureau, unchanged(bureau.columns), [per_loan])
 
 
-def bureau_block(
-    bureau: DataFrame,
-    balances: DataFrame,
-    categories: Vocabulary = NO_CATEGORIES,
-    statuses: Vocabulary = NO_CATEGORIES,
-) -> Summary:
-    """Roll months up to outside loans, and loans up to applicants.
+def status_shares(loans: DataFrame) -> list[Derived]:
+    """Aggregates over :func:`loans_with_balances` for an applicant's share of each status.
 
-    An applicant's share of a balance status is the plain mean of their loans' shares, so a
-    long-running loan weighs no more than a short one.
+    It is the plain mean of the loans' shares, so a long loan weighs no more than a short one.
     """
-    loans = loans_with_balances(bureau, balances, statuses)
-    status_shares = [
+    return [
         Derived(
             f"{BUREAU_ROLLUP.prefix}_{source_name(column)}_mean",
             statistic("mean", column.name),
@@ -133,7 +126,17 @@ def bureau_block(
         for column in loans.schema
         if is_category_column(column)
     ]
-    return BUREAU_ROLLUP.apply(loans, categories, status_shares)
+
+
+def bureau_block(
+    bureau: DataFrame,
+    balances: DataFrame,
+    categories: Vocabulary = NO_CATEGORIES,
+    statuses: Vocabulary = NO_CATEGORIES,
+) -> Summary:
+    """Roll months up to outside loans, and loans up to applicants."""
+    loans = loans_with_balances(bureau, balances, statuses)
+    return BUREAU_ROLLUP.apply(loans, categories, status_shares(loans))
 
 
 def previous_block(previous: DataFrame, categories: Vocabulary = NO_CATEGORIES) -> Summary:

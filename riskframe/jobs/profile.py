@@ -25,7 +25,7 @@ def _structure(table: DataFrame) -> DataFrame:
     ]
     return table.selectExpr("count(*) AS row_count").selectExpr(
         rows_of(
-            struct(section=text(section), item=text(item), total=f"long({total})", share="double(NULL)")
+            struct(section=text(section), item=text(item), total=f"bigint({total})", share="double(NULL)")
             for section, item, total in lines
         )
     )
@@ -51,7 +51,7 @@ def profile_report(table: DataFrame, top_missing: int = TOP_MISSING) -> DataFram
     if LABEL in table.columns:
         sections.append(
             label_distribution(table, LABEL).selectExpr(
-                "'target' AS section", f"string(long({LABEL})) AS item", "total", "share"
+                "'target' AS section", f"string(bigint({LABEL})) AS item", "total", "share"
             )
         )
     else:

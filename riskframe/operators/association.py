@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.numeric import finite, number, share
 from riskframe.functions.sql import array, named, quoted, text
-from riskframe.operators.columns import text_columns
-from riskframe.operators.encoding import melt_categories
+from riskframe.operators.encoding import category_totals
 
 
 def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -43,19 +42,10 @@ def label_counts_by_category(frame: DataFrame, label: str) -> DataFrame:
 
     Every column has a row for ``nan``, with zero cases if it has no nulls.
     """
-    columns = text_columns(frame)
-    rows = frame.selectExpr(*map(quoted, columns), "1L AS cases", f"long({label}) AS positives")
-    blank = frame.sparkSession.range(1, numPartitions=1).select(
-        *named(**dict.fromkeys(columns, "string(NULL)"), cases="0L", positives="0L")
-    )
+    rows = frame.selectExpr("*", "1L AS cases", f"bigint({label}) AS positives")
     totals = rows.selectExpr("struct(sum(cases) AS all_cases, sum(positives) AS all_positives)")
-    return (
-        melt_categories(rows.unionByName(blank), ["cases", "positives"])
-        .groupBy("column_name", "category")
-        .agg(*named(cases="sum(cases)", positives="sum(positives)"))
-        .withColumn("totals", totals.scalar())
-        .select("column_name", "category", "cases", "positives", "totals.*")
-    )
+    counts = category_totals(rows, ["cases", "positives"])
+    return counts.withColumn("totals", totals.scalar()).select(*counts.columns, "totals.*")
 
 
 def indicator_correlations(frame: DataFrame, label: str) -> DataFrame:

@@ -51,6 +51,19 @@ def melt_categories(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return melt(frame, keep, values, "column_name", "category")
 
 
+def category_totals(frame: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The sums of count columns per text column and category; ``nan`` always has a row."""
+    columns = text_columns(frame)
+    blank = frame.sparkSession.range(1, numPartitions=1).select(
+        *named(**dict.fromkeys(columns, "string(NULL)"), **dict.fromkeys(counts, "0L"))
+    )
+    return (
+        melt_categories(frame.selectExpr(*map(quoted, columns), *counts).union(blank), counts)
+        .groupBy("column_name", "category")
+        .agg(*named(**{count: f"sum({count})" for count in counts}))
+    )
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The categories of each text column of a table, in code point order with ``nan`` last."""

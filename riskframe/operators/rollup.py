@@ -5,6 +5,7 @@ shuffle of partial aggregates, so a key that holds a large share of the rows cos
 any other.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -76,6 +77,24 @@ class Summary:
         """The key and one column per statistic."""
         return select_derived(self.packed, [*unchanged([self.key]), *self.columns])
 
+    def by_category(self) -> DataFrame:
+        """One row per key, ``column_name`` and ``category``, with a column per statistic.
+
+        Statistics that belong to no category repeat in each of the key's rows.
+        """
+        per_category, shared = defaultdict(dict), []
+        for each in self.columns:
+            if "category" in each.tags:
+                category = each.tags["column"], each.tags["category"]
+                per_category[category][each.tags["statistic"]] = each.sql
+            else:
+                shared.append(f"{each.sql} AS {quoted(each.name)}")
+        rows = (
+            struct(column_name=text(column), category=text(category), **statistics)
+            for (column, category), statistics in per_category.items()
+        )
+        return self.packed.selectExpr(self.key, rows_of(rows), *shared)
+
 
 def attach(base: DataFrame, columns: Sequence[Derived], summaries: Sequence[Summary]) -> DataFrame:
     """Each base row's ``columns``, followed by its statistics from every summary.

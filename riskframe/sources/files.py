@@ -60,9 +60,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path for one table inside a new :func:`scratch_folder`."""
+    return join_path(scratch_folder(spark, purpose), "table")
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into shared scratch space, where losing an executor cannot undo it."""
     spark = frame.sparkSession
-    path = join_path(scratch_folder(spark, purpose), "table")
+    path = scratch_path(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
