@@ -56,7 +56,10 @@ def select_derived(frame: DataFrame, columns: Sequence[Derived]) -> DataFrame:
     for stored, column in zip(selected.schema, columns, strict=True):
         renamed = {SOURCE_NAME: column.name} if stored.name != column.name else {}
         fields.append(StructField(stored.name, stored.dataType, True, {**column.tags, **renamed}))
-    return selected.to(StructType(fields)) if any(each.metadata for each in fields) else selected
+    if not any(each.metadata for each in fields):
+        return selected
+    # Only metadata on an alias outlives the optimizer, and toDF makes every column one.
+    return selected.to(StructType(fields)).toDF(*names)
 
 
 def melt(
