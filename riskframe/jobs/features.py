@@ -22,6 +22,14 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, "feature table")
 
 
+def store_feature_table(features: DataFrame, path: str) -> DataFrame:
+    """Write a feature table, replacing any earlier one, and return it as stored.
+
+    Keeping a dictionary for each of hundreds of columns would nearly double the time to write.
+    """
+    return write_parquet(features, path, dictionaries=False)
+
+
 def write_feature_table(
     spark: SparkSession, data_dir: str, output: str, history: Iterable[str] = HISTORY_TABLES
 ) -> DataFrame:
@@ -29,7 +37,7 @@ def write_feature_table(
 
     Only the listed ``history`` tables are looked for.
     """
-    return write_parquet(build_features(load_sources(spark, data_dir, history)), output)
+    return store_feature_table(build_features(load_sources(spark, data_dir, history)), output)
 
 
 def write_sampled_feature_table(
@@ -43,7 +51,8 @@ def write_sampled_feature_table(
     tables = load_sources(spark, data_dir)
     drawn = sample_exact(tables[APPLICATIONS].select(APPLICANT), APPLICANT, size, seed)
     cohort = Cohort.of(materialize(drawn, "sample"), APPLICANT)
-    return write_parquet(build_features(restrict_tables(tables, cohort)), output), cohort.size
+    features = build_features(restrict_tables(tables, cohort))
+    return store_feature_table(features, output), cohort.size
 
 
 def refresh_feature_table(
@@ -70,7 +79,7 @@ def refresh_feature_table(
     if output in (None, path):
         merged = materialize(merged, "refreshed-features")
     return (
-        write_parquet(merged, output or path)
+        store_feature_table(merged, output or path)
         .join(changes, APPLICANT, "left")
         .fillna({"change_kind": UNCHANGED})
     )

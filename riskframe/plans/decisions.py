@@ -6,19 +6,14 @@ from riskframe.features.table import build_features
 from riskframe.functions.decisions import STANDARD_POLICY
 from riskframe.functions.sql import named
 from riskframe.jobs.score import score_feature_table, score_requests
+from riskframe.jobs.tune import compare_policies
 from riskframe.model.boosting import QUICK_TRAINING, BoostingSettings
 from riskframe.model.default_model import PROBABILITY, draw_holdout, fit_default_model
-from riskframe.operators.thresholds import STANDARD_NEEDS, BusinessNeeds, CutoffTuner
+from riskframe.operators.thresholds import STANDARD_NEEDS, BusinessNeeds
 from riskframe.plans.feature_table import HISTORY_DURING_OUTAGE
 from riskframe.plans.modelling import fitted_model, workspace_with_features, workspace_with_model
 from riskframe.schema import APPLICANT, BUREAU, CREDIT_CARD, LABEL, REQUESTS
-from riskframe.sources.tables import load_sources, load_table, small_table, table_path
-
-_POLICY_SCHEMA = (
-    "policy string, approve_below double, reject_above double, approved bigint, reviewed bigint, "
-    "rejected bigint, approved_default_rate double, rejected_default_rate double, "
-    "value_per_applicant double, meets_needs boolean"
-)
+from riskframe.sources.tables import load_sources, load_table, table_path
 
 
 def score_applicants(
@@ -71,14 +66,8 @@ def tune_decision_thresholds(
     settings: BoostingSettings = QUICK_TRAINING,
     needs: BusinessNeeds = STANDARD_NEEDS,
 ) -> DataFrame:
-    """The ``standard`` and the ``tuned`` cut-offs, with what each does to the holdout.
-
-    Class weighting inflates a model's probabilities, so cut-offs have to be chosen for the model.
-    """
+    """The standard cut-offs beside those that best meet the business needs on the holdout."""
     _, features = workspace_with_features(spark, data_dir)
     holdout = draw_holdout(features, settings.seed)
     model, _ = fit_default_model(features, settings, holdout.condition)
-    scores = model.score(features.where(holdout.condition), [LABEL])
-    tuner = CutoffTuner(scores, LABEL, PROBABILITY, needs)
-    rows = [("standard", *tuner.outcome_of(STANDARD_POLICY)), ("tuned", *tuner.best())]
-    return small_table(spark, rows, _POLICY_SCHEMA)
+    return compare_policies(model.score(features.where(holdout.condition), [LABEL]), needs)

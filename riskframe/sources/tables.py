@@ -27,9 +27,9 @@ def read_parquet(spark: SparkSession, path: str, what: str = "table") -> DataFra
         raise MissingInputError(f"There is no {what} at {path}.") from None
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, dictionaries: bool = True) -> DataFrame:
     """Write a table, replacing any earlier one, and return it as stored."""
-    frame.write.mode("overwrite").parquet(str(path))
+    frame.write.option("parquet.enable.dictionary", dictionaries).parquet(str(path), "overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 

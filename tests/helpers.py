@@ -1,6 +1,6 @@
 """Building small frames and comparing results."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -51,3 +51,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would start to run."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def brute_force_auc(cases: Iterable[tuple[int, float]]) -> float | None:
+    """The AUC of (label, score) cases by comparing every positive with every negative."""
+    labels, scores = np.array(list(cases)).T
+    signs = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
+    return (signs.mean() + 1) / 2 if signs.size else None
