@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskframe.features.measures import OPTIONAL_DATES, clean_previous, with_payment_measures
-from riskframe.operators.columns import Derived, numeric_columns, source_name, unchanged
+from riskframe.operators.columns import Derived, numeric_columns, source_name, tags_of, unchanged
 from riskframe.operators.encoding import Vocabulary, is_category_column
 from riskframe.operators.rollup import NO_CATEGORIES, Rollup, Summary, attach, statistic
 from riskframe.schema import (
@@ -121,7 +121,7 @@ def status_shares(loans: DataFrame) -> list[Derived]:
         Derived(
             f"{BUREAU_ROLLUP.prefix}_{source_name(column)}_mean",
             statistic("mean", column.name),
-            column.metadata,
+            tags_of(column),
         )
         for column in loans.schema
         if is_category_column(column)

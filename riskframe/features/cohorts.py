@@ -1,19 +1,7 @@
 """Cutting history tables down to the applicants of interest."""
 
-from pyspark.sql import DataFrame
-
-from riskframe.functions.sql import named
-from riskframe.operators.columns import text_columns
 from riskframe.operators.joins import Cohort
-from riskframe.schema import (
-    APPLICANT,
-    APPLICATIONS,
-    BUREAU,
-    BUREAU_BALANCE,
-    IS_ELIGIBLE,
-    OUTSIDE_LOAN,
-    key_of,
-)
+from riskframe.schema import BUREAU, BUREAU_BALANCE, OUTSIDE_LOAN
 from riskframe.sources.tables import Tables
 
 
@@ -26,26 +14,3 @@ def restrict_tables(tables: Tables, applicants: Cohort) -> Tables:
         loans = applicants.through(tables[BUREAU], OUTSIDE_LOAN)
         kept[BUREAU_BALANCE] = loans.restrict(tables[BUREAU_BALANCE])
     return kept
-
-
-def _known_keys(tables: Tables, key: str) -> DataFrame:
-    applicants = tables[APPLICATIONS].select(APPLICANT)
-    if key == APPLICANT:
-        return applicants
-    return tables[BUREAU].join(applicants, APPLICANT, "left_semi").select(OUTSIDE_LOAN)
-
-
-def category_rows(tables: Tables) -> Tables:
-    """Per table with text columns, the values that decide its vocabulary, with a ``row_count``.
-
-    These are the rows of eligible applications, and the history of everyone who applied. History
-    is counted per key before it meets the applicants, so a very active key stays a few rows.
-    """
-    applications = tables[APPLICATIONS].where(IS_ELIGIBLE)
-    rows = {APPLICATIONS: applications.select(*text_columns(applications), *named(row_count="1L"))}
-    for name, table in tables.items():
-        columns, key = text_columns(table), key_of(name)
-        if name != APPLICATIONS and columns:
-            counted = table.groupBy(key, *columns).agg(*named(row_count="count(*)"))
-            rows[name] = counted.join(_known_keys(tables, key), key, "left_semi")
-    return rows

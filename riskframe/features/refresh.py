@@ -7,9 +7,10 @@ from pyspark.sql.types import StructField, StructType
 
 from riskframe.errors import MissingColumnError
 from riskframe.features.cohorts import restrict_tables
-from riskframe.features.table import assemble_features, fit_table_vocabularies, usable_tables
+from riskframe.features.table import assemble_features, usable_tables
+from riskframe.features.vocabularies import fit_table_vocabularies
 from riskframe.functions.sql import named, quoted
-from riskframe.operators.columns import Derived, select_derived, source_name, union_all
+from riskframe.operators.columns import Derived, select_derived, source_name, tags_of, union_all
 from riskframe.operators.encoding import NULL_CATEGORY, Vocabulary, is_category_column
 from riskframe.operators.joins import Cohort
 from riskframe.schema import APPLICANT, APPLICATIONS, BUREAU, BUREAU_BALANCE, OUTSIDE_LOAN
@@ -38,7 +39,7 @@ def changed_applicants(tables: Tables, delivery: Tables) -> DataFrame:
 
 
 def _widened(vocabularies: Mapping[str, Vocabulary], stored: StructType) -> dict[str, Vocabulary]:
-    known = [column.metadata for column in stored if is_category_column(column)]
+    known = [tags_of(column) for column in stored if is_category_column(column)]
     return {
         table: vocabulary.including(
             (tags["column"], tags["category"]) for tags in known if tags["table"] == table
@@ -49,7 +50,7 @@ def _widened(vocabularies: Mapping[str, Vocabulary], stored: StructType) -> dict
 
 def _family(column: StructField) -> tuple:
     """What the columns for the categories of one text column and statistic have in common."""
-    return tuple(column.metadata.get(tag) for tag in ("table", "column", "statistic"))
+    return tuple(tags_of(column).get(tag) for tag in ("table", "column", "statistic"))
 
 
 def _carried_over(stored: DataFrame, schema: StructType) -> DataFrame:
@@ -62,10 +63,10 @@ def _carried_over(stored: DataFrame, schema: StructType) -> DataFrame:
     zeros = {
         _family(column): f"0D * {quoted(column.name)}"
         for column in stored.schema
-        if column.metadata.get("category") == NULL_CATEGORY
+        if tags_of(column).get("category") == NULL_CATEGORY
     }
     columns = [
-        Derived(name, present.get(name) or zeros.get(_family(column)), column.metadata)
+        Derived(name, present.get(name) or zeros.get(_family(column)), tags_of(column))
         for name, column in zip(map(source_name, schema), schema, strict=True)
     ]
     unmatched = {column.name for column in columns if column.sql is None}
@@ -85,5 +86,7 @@ def refreshed_features(stored: DataFrame, tables: Tables, changed: Cohort) -> Da
     history, so the result equals a full build and a repeated delivery changes nothing.
     """
     touched = restrict_tables(usable_tables(tables), changed)
-    recomputed = assemble_features(touched, _widened(fit_table_vocabularies(touched), stored.schema))
+    recomputed = assemble_features(
+        touched, _widened(fit_table_vocabularies(touched), stored.schema)
+    )
     return recomputed.union(_carried_over(changed.exclude(stored), recomputed.schema))

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from riskframe.features.blocks import BLOCKS, Block
-from riskframe.features.cohorts import category_rows
+from riskframe.features.vocabularies import fit_table_vocabularies
 from riskframe.functions.numeric import number
 from riskframe.functions.sql import quoted
 from riskframe.operators.columns import Derived, melt
-from riskframe.operators.encoding import Vocabulary, fit_vocabularies, is_category_column
+from riskframe.operators.encoding import Vocabulary, is_category_column
 from riskframe.operators.rollup import NO_CATEGORIES, attach
 from riskframe.schema import APPLICANT, APPLICATIONS, IS_ELIGIBLE, LABEL
 from riskframe.sources.tables import Tables, require_columns
@@ -42,11 +42,6 @@ def usable_tables(tables: Tables) -> Tables:
     return usable
 
 
-def fit_table_vocabularies(tables: Tables) -> dict[str, Vocabulary]:
-    """The categories that become feature columns, per table that has text columns."""
-    return fit_vocabularies(category_rows(tables))
-
-
 def _application_columns(applications: DataFrame, vocabulary: Vocabulary) -> list[Derived]:
     def value(column: StructField) -> str:
         may_be_nan = isinstance(column.dataType, FloatType | DoubleType)

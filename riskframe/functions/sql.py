@@ -30,6 +30,17 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def texts(values: Iterable[str]) -> str:
+    """A constant array of strings, which may be empty."""
+    return f"CAST({array(map(text, values))} AS array<string>)"
+
+
+def one_of(value: str, integers: Iterable[int]) -> str:
+    """Whether a value is among some integers, of which there may be none."""
+    listed = ", ".join(map(str, sorted(integers)))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def struct(**fields: str) -> str:
     """A struct of the given named expressions."""
     return f"named_struct({', '.join(f'{text(name)}, {sql}' for name, sql in fields.items())})"

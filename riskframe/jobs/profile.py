@@ -25,7 +25,12 @@ def _structure(table: DataFrame) -> DataFrame:
     ]
     return table.selectExpr("count(*) AS row_count").selectExpr(
         rows_of(
-            struct(section=text(section), item=text(item), total=f"bigint({total})", share="double(NULL)")
+            struct(
+                section=text(section),
+                item=text(item),
+                total=f"bigint({total})",
+                share="double(NULL)",
+            )
             for section, item, total in lines
         )
     )
@@ -56,7 +61,9 @@ def profile_report(table: DataFrame, top_missing: int = TOP_MISSING) -> DataFram
         )
     else:
         logger.warning("The table has no %s column; leaving out the label balance.", LABEL)
-    return union_all(sections).selectExpr("*", f"{rank_by('total', 'item', 'section')} AS item_rank")
+    return union_all(sections).selectExpr(
+        "*", f"{rank_by('total', 'item', 'section')} AS item_rank"
+    )
 
 
 def profile_applications(spark: SparkSession, data_dir: str) -> DataFrame:

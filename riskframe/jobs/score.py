@@ -6,7 +6,7 @@ from riskframe.functions.decisions import STANDARD_POLICY, DecisionPolicy
 from riskframe.jobs.features import read_feature_table
 from riskframe.model.default_model import DefaultModel
 from riskframe.model.scoring import answer_requests, decide_applicants
-from riskframe.sources.tables import read_parquet, require_columns, write_parquet
+from riskframe.sources.tables import across_cores, read_parquet, require_columns, write_parquet
 
 
 def score_requests(
@@ -20,7 +20,8 @@ def score_requests(
     model = DefaultModel.load(spark, model_dir)
     requests = read_parquet(spark, requests_path, "request table")
     require_columns(requests, ("request_id", "body"), "request table")
-    return write_parquet(answer_requests(requests, model, policy), output)
+    responses = answer_requests(across_cores(requests, "request_id"), model, policy)
+    return write_parquet(responses, output)
 
 
 def score_feature_table(

@@ -80,7 +80,9 @@ class BoostingSettings:
 
 FULL_TRAINING = BoostingSettings()
 # For experiments that compare many models, and for trying out the scoring jobs.
-QUICK_TRAINING = BoostingSettings(learning_rate=0.3, max_rounds=12, patience=None, trees_per_batch=4)
+QUICK_TRAINING = BoostingSettings(
+    learning_rate=0.3, max_rounds=12, patience=None, trees_per_batch=4
+)
 
 
 class _Booster:
@@ -112,7 +114,9 @@ class _Booster:
         correct = f"(1 / (1 + exp(-{sign} * margin)))"
         damped = f"greatest({correct}, {_MIN_TRUE_CLASS_PROBABILITY}D)"
         targets = self._scored.where("NOT held_out").selectExpr(
-            VECTOR, f"{sign} / {damped} AS step", f"weight * (1 - {correct}) * {damped} AS curvature"
+            VECTOR,
+            f"{sign} / {damped} AS step",
+            f"weight * (1 - {correct}) * {damped} AS curvature",
         )
         return RandomForestRegressor(
             featuresCol=VECTOR,

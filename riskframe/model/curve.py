@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources.tables import small_table
 
-_SCHEMA = "round_no int, train_auc double, holdout_auc double, best_round_so_far int, is_best boolean"
+_SCHEMA = (
+    "round_no int, train_auc double, holdout_auc double, best_round_so_far int, is_best boolean"
+)
 
 
 class CurvePoint(NamedTuple):

@@ -1,5 +1,6 @@
 """A fitted default model together with the feature list it was fitted on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import MissingInputError, UnreadableInputError
 from riskframe.functions.names import clean_name
-from riskframe.functions.sql import named
+from riskframe.functions.sql import array, named
 from riskframe.model.boosting import BoostingSettings, boost
 from riskframe.model.curve import LearningCurve
 from riskframe.model.manifest import Manifest
-from riskframe.model.matrix import feature_vector
+from riskframe.model.matrix import as_vector, coded
 from riskframe.model.trees import TreeEnsemble
 from riskframe.operators.sampling import SEED, Holdout, stratified_holdout
 from riskframe.schema import APPLICANT, IS_LABELLED, LABEL
@@ -54,19 +55,29 @@ class DefaultModel:
         self.trees.save(join_path(model_dir, _TREES_FOLDER))
 
     @property
-    def used_positions(self) -> set[int]:
-        """The positions of the features that some tree tests; no others need to be read."""
-        return set(self.trees.split_counts)
+    def input_positions(self) -> list[int]:
+        """Where the features that some tree tests stand in the feature list."""
+        return sorted(self.trees.split_counts)
 
-    def score_values(self, frame: DataFrame, values: str, keep: list[str]) -> DataFrame:
-        """The ``keep`` columns and the default probability of an array of feature values."""
-        scored = self.trees.transform(frame.select(*keep, feature_vector(values)))
-        return scored.select(*keep, vector_to_array("probability")[1].alias(PROBABILITY))
-
-    def score(self, features: DataFrame, keep: list[str]) -> DataFrame:
+    @property
+    def inputs(self) -> Manifest:
+        """Those features. Scoring reads no others."""
+        return Manifest(tuple(self.manifest.source_names[each] for each in self.input_positions))
+
+    def score_values(self, frame: DataFrame, values: str, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the default probability, given an array of the ``inputs``."""
+        slots = ["0D"] * len(self.manifest)
+        for place, position in enumerate(self.input_positions):
+            slots[position] = f"inputs[{place}]"
+        vectors = frame.select(*keep, *named(inputs=coded(values))).select(
+            *keep, as_vector(array(slots))
+        )
+        probability = vector_to_array("probability")[1].alias(PROBABILITY)
+        return self.trees.transform(vectors).select(*keep, probability)
+
+    def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Score a feature table. Features that it lacks count as missing."""
-        values = self.manifest.values_in(features, self.used_positions)
-        return self.score_values(features, values, keep)
+        return self.score_values(features, self.inputs.values_in(features), keep)
 
     def most_used(self) -> list[tuple[str, int]]:
         """The source name and split count of each used feature, most used first."""
@@ -116,7 +127,7 @@ def fit_default_model(
     manifest = Manifest.of(features) if manifest is None else manifest
     examples = labelled_rows(features).select(
         *named(key=APPLICANT, label=f"int({LABEL})", held_out=held_out),
-        feature_vector(manifest.values_in(features)),
+        as_vector(coded(manifest.values_in(features))),
     )
     trees, curve = boost(examples, len(manifest), settings, _uid(manifest))
     return DefaultModel(trees, manifest), curve

@@ -90,7 +90,7 @@ def ablate_blocks(features: DataFrame, holdout: Holdout, settings: BoostingSetti
 def compact_model(
     features: DataFrame, holdout: Holdout, settings: BoostingSettings, size: int = TOP_FEATURES
 ) -> tuple[DefaultModel, DataFrame]:
-    """A model on the ``size`` features that a full model splits on most, and how the two compare."""
+    """A model on the ``size`` features that a full model uses most, and how the two compare."""
     full, _ = fit_default_model(features, settings, holdout.condition)
     chosen = Manifest(tuple(name for name, _ in full.most_used()[:size]))
     compact, _ = fit_default_model(features, settings, holdout.condition, chosen)

@@ -3,7 +3,7 @@
 import hashlib
 import json
 from collections import Counter
-from collections.abc import Callable, Container
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -67,15 +67,10 @@ class Manifest:
         """The features whose source name passes a test, in the same order."""
         return type(self)(tuple(filter(wanted, self.source_names)))
 
-    def values_in(self, table: DataFrame, positions: Container[int] | None = None) -> str:
+    def values_in(self, table: DataFrame) -> str:
         """An array expression of a table's values in list order.
 
-        Features that the table lacks are null, and so are those outside ``positions``, if given.
-        Columns outside the list are ignored.
+        Features that the table lacks are null, and columns outside the list are ignored.
         """
         stored = {source_name(column): quoted(column.name) for column in table.schema}
-        wanted = range(len(self)) if positions is None else positions
-        return array(
-            f"CAST({stored.get(name, 'NULL') if position in wanted else 'NULL'} AS double)"
-            for position, name in enumerate(self.source_names)
-        )
+        return array(f"CAST({stored.get(name, 'NULL')} AS double)" for name in self.source_names)

@@ -22,9 +22,9 @@ def coded(values: str) -> str:
     return f"transform({values}, value -> if(value <= {INFINITY}, {clamped}, {MISSING}D))"
 
 
-def feature_vector(values: str) -> Column:
-    """The model input for an array of feature values; fitting and scoring both go through here."""
-    return array_to_vector(F.expr(coded(values))).alias(VECTOR)
+def as_vector(coded_values: str) -> Column:
+    """The model input for an array of :func:`coded` values."""
+    return array_to_vector(F.expr(coded_values)).alias(VECTOR)
 
 
 def training_matrix(features: DataFrame, manifest: Manifest) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskframe.functions.decisions import STANDARD_POLICY, DecisionPolicy
-from riskframe.functions.sql import named
+from riskframe.functions.sql import array, named
 from riskframe.model.default_model import PROBABILITY, DefaultModel
 from riskframe.operators.columns import computed_once
 from riskframe.operators.joins import Cohort, join_skewed
@@ -33,7 +33,8 @@ def decide_applicants(
     """Every applicant of a feature table with probability, class, decision and risk level."""
     keep = [name for name in (APPLICANT, LABEL) if name in features.columns]
     return model.score(features, keep).select(
-        "*", *named(predicted_class=policy.predicted_class(PROBABILITY), **policy.verdict(PROBABILITY))
+        "*",
+        *named(predicted_class=policy.predicted_class(PROBABILITY), **policy.verdict(PROBABILITY)),
     )
 
 
@@ -48,9 +49,9 @@ def answer_requests(
     Features that a request does not send count as missing. A request that cannot be scored gets
     an ``error`` and null outputs.
     """
-    features = model.manifest.features
-    values = request_values(features, model.used_positions)
-    return _respond(check_requests(requests, features), values, model, policy, [*keep, "error"])
+    checked = check_requests(requests, model.manifest.features)
+    values = request_values(model.inputs.features)
+    return _respond(checked, values, model, policy, [*keep, "error"])
 
 
 def answer_with_history(
@@ -66,26 +67,24 @@ def answer_with_history(
     """
     names = model.manifest.features
     askers = Cohort.of(requests.select(APPLICANT).dropna().distinct(), APPLICANT)
-    stored = askers.restrict(features).selectExpr(
-        APPLICANT, f"{model.manifest.values_in(features)} AS stored"
+    stored = askers.restrict(features).select(
+        APPLICANT, *named(stored=model.manifest.values_in(features))
     )
     checked = check_requests(join_skewed(requests, stored, APPLICANT, "left"), names)
-
-    def known(values: str) -> str:
-        return f"size(array_compact({values}))"
-
+    overlaid = "coalesce(zip_with(sent, stored, (own, kept) -> coalesce(own, kept)), sent)"
+    sent_count, merged_count = "size(array_compact(sent))", "size(array_compact(merged))"
     filled = (
-        computed_once(checked, sent=request_values(names))
-        .transform(
-            computed_once,
-            merged="coalesce(zip_with(sent, stored, (own, kept) -> coalesce(own, kept)), sent)",
-        )
-        .selectExpr(
+        checked.transform(computed_once, sent=request_values(names))
+        .transform(computed_once, merged=overlaid)
+        .select(
             "*",
-            "stored IS NOT NULL AS has_stored_features",
-            f"{_unless_failed(known('sent'))} AS from_request",
-            f"{_unless_failed(f'{known("merged")} - {known("sent")}')} AS from_store",
+            *named(
+                has_stored_features="stored IS NOT NULL",
+                from_request=_unless_failed(sent_count),
+                from_store=_unless_failed(f"{merged_count} - {sent_count}"),
+            ),
         )
     )
+    inputs = array(f"merged[{position}]" for position in model.input_positions)
     keep = ["request_id", "has_stored_features", "error", "from_request", "from_store"]
-    return _respond(filled, "merged", model, policy, keep)
+    return _respond(filled, inputs, model, policy, keep)

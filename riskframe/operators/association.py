@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskframe.functions.numeric import finite, number, share
-from riskframe.functions.sql import array, named, quoted, text
+from riskframe.functions.sql import array, named, quoted, texts
 from riskframe.operators.encoding import category_totals
 
 
@@ -17,7 +17,7 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     """
     columns = sorted({column for pair in pairs for column in pair})
     left, right = (array(str(columns.index(pair[side])) for pair in pairs) for side in (0, 1))
-    names = array(map(text, columns))
+    names = texts(columns)
     pearson = number(share("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)"))
     return (
         frame.selectExpr(f"{array(finite(quoted(column)) for column in columns)} AS values")

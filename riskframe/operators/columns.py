@@ -3,14 +3,16 @@
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from riskframe.functions.names import storable_names
-from riskframe.functions.sql import array, quoted, rows_of, struct, text
+from riskframe.functions.sql import array, quoted, rows_of, struct, text, texts
 
-SOURCE_NAME = "source_name"
+_NAME, _TAGS = "source_name", "tags"
 
 
 def numeric_columns(frame: DataFrame, excluding: Collection[str] = ()) -> list[str]:
@@ -38,7 +40,12 @@ class Derived:
 
 def source_name(column: StructField) -> str:
     """The name a column was defined with, even if it is stored under a suffixed one."""
-    return column.metadata.get(SOURCE_NAME, column.name)
+    return unquote(column.metadata[_NAME]) if _NAME in column.metadata else column.name
+
+
+def tags_of(column: StructField) -> dict[str, str]:
+    """The tags a column was defined with."""
+    return {key: unquote(value) for key, value in column.metadata.get(_TAGS, {}).items()}
 
 
 def unchanged(names: Iterable[str]) -> list[Derived]:
@@ -46,30 +53,27 @@ def unchanged(names: Iterable[str]) -> list[Derived]:
     return [Derived(name, quoted(name)) for name in names]
 
 
+def _stored_as(column: Derived, name: str) -> Column:
+    if name == column.name and not column.tags:
+        return F.expr(f"{column.sql} AS {quoted(name)}")
+    # Percent-encoded, because Hadoop expands any ${...} in the schema that it hands to a writer.
+    tags = {key: quote(value) for key, value in column.tags.items()}
+    return F.expr(column.sql).alias(name, metadata={_NAME: quote(column.name), _TAGS: tags})
+
+
 def select_derived(frame: DataFrame, columns: Sequence[Derived]) -> DataFrame:
     """Project a frame onto derived columns, whatever characters their names hold."""
     names = storable_names(column.name for column in columns)
-    selected = frame.selectExpr(
-        *(f"{column.sql} AS {quoted(name)}" for column, name in zip(columns, names, strict=True))
-    )
-    fields = []
-    for stored, column in zip(selected.schema, columns, strict=True):
-        renamed = {SOURCE_NAME: column.name} if stored.name != column.name else {}
-        fields.append(StructField(stored.name, stored.dataType, True, {**column.tags, **renamed}))
-    if not any(each.metadata for each in fields):
-        return selected
-    # Only metadata on an alias outlives the optimizer, and toDF makes every column one.
-    return selected.to(StructType(fields)).toDF(*names)
+    return frame.select(*map(_stored_as, columns, names))
 
 
 def melt(
     frame: DataFrame, keep: Sequence[str], values: Mapping[str, str], name: str, value: str
 ) -> DataFrame:
     """One row per input row and entry of ``values``, a mapping of labels to expressions."""
-    labels = f"CAST({array(map(text, values))} AS array<string>)"
     packed = frame.selectExpr(*keep, f"{array(values.values())} AS melted")
     return packed.selectExpr(*keep, "posexplode(melted) AS (place, melted_value)").selectExpr(
-        *keep, f"{labels}[place] AS {name}", f"melted_value AS {value}"
+        *keep, f"{texts(values)}[place] AS {name}", f"melted_value AS {value}"
     )
 
 

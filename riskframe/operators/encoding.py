@@ -8,17 +8,18 @@ category ``nan``, which every column has.
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from riskframe.errors import TooManyCategoriesError
-from riskframe.functions.sql import array, named, quoted, rows_of, struct, text
+from riskframe.functions.sql import named, quoted, rows_of, struct, text, texts
 from riskframe.operators.columns import (
     Derived,
     melt,
     select_derived,
+    tags_of,
     text_columns,
     unchanged,
     union_labelled,
@@ -42,7 +43,7 @@ def is_category(column: str, category: str) -> str:
 
 def is_category_column(column: StructField) -> bool:
     """Whether a column is an indicator or a statistic of one."""
-    return "category" in column.metadata
+    return "category" in tags_of(column)
 
 
 def melt_categories(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -121,31 +122,48 @@ class Vocabulary:
         ]
 
 
-def fit_vocabularies(
-    frames: Mapping[str, DataFrame], max_categories: int = MAX_CATEGORIES
-) -> dict[str, Vocabulary]:
-    """Fit the vocabulary of every text column of several frames in one job."""
-    melted = {name: melt_categories(frame) for name, frame in frames.items()}
-    rows = union_labelled(melted, "frame").distinct().limit(max_categories + 1).collect()
+class Sighting(NamedTuple):
+    """A category that occurs in a table, and the keys of a few of the rows that have it."""
+
+    table: str
+    column: str
+    category: str
+    witnesses: frozenset[int]
+
+
+def sight_categories(
+    frames: Mapping[str, DataFrame], keys: Mapping[str, str], max_categories: int = MAX_CATEGORIES
+) -> list[Sighting]:
+    """List the categories of several frames in one job that shuffles little more than the list.
+
+    ``keys`` gives each frame's integer key. Witnesses are picked by both value and hash, so that
+    they do not all come from one corner of the data.
+    """
+    melted = {
+        name: melt_categories(frame.selectExpr("*", f"bigint({keys[name]}) AS _key"), ["_key"])
+        for name, frame in frames.items()
+    }
+    spread = "min(_key), max(_key), min_by(_key, xxhash64(_key)), max_by(_key, xxhash64(_key))"
+    rows = (
+        union_labelled(melted, "table_name")
+        .groupBy("table_name", "column_name", "category")
+        .agg(*named(witnesses=f"array({spread})"))
+        .limit(max_categories + 1)
+        .collect()
+    )
     if len(rows) > max_categories:
-        (widest, _), *_ = Counter(row.column_name for row in rows).most_common(1)
+        [(widest, _)] = Counter(row.column_name for row in rows).most_common(1)
         raise TooManyCategoriesError(
             f"More than {max_categories} categories, most of them in {widest}. "
             "Drop or group that column before encoding."
         )
-    return {
-        name: Vocabulary.of(
-            text_columns(frame),
-            ((row.column_name, row.category) for row in rows if row.frame == name),
-            name,
-        )
-        for name, frame in frames.items()
-    }
+    return [Sighting(*where, frozenset(witnesses)) for *where, witnesses in rows]
 
 
 def fit_vocabulary(frame: DataFrame, max_categories: int = MAX_CATEGORIES) -> Vocabulary:
     """Fit the vocabulary of every text column of a frame."""
-    return fit_vocabularies({"": frame}, max_categories)[""]
+    found = sight_categories({"": frame}, {"": "0"}, max_categories)
+    return Vocabulary.of(text_columns(frame), ((each.column, each.category) for each in found))
 
 
 def one_hot(frame: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -164,7 +182,7 @@ def hot_indicators(frame: DataFrame, key: str, vocabulary: Vocabulary) -> DataFr
     """
     entries, first_index = [], 0
     for column, categories in vocabulary.categories.items():
-        position = f"array_position({array(map(text, categories))}, {category_of(column)})"
+        position = f"array_position({texts(categories)}, {category_of(column)})"
         entries.append(
             struct(
                 column_name=text(column),

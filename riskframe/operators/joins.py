@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.sql import one_of
 from riskframe.sources.files import materialize
 
 # Keys above this share of the rows count as hot, so there are at most 1 / HOT_KEY_SHARE of them.
@@ -31,8 +32,7 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     ``how`` is a join type that never emits unmatched lookup rows: inner, left, left_semi or
     left_anti. Null keys, which match nothing but would all meet in one task, count as hot.
     """
-    hot = hot_keys(rows, key)
-    listed = f"{key} IN ({', '.join(map(str, hot))})" if hot else "false"
+    listed = one_of(key, hot_keys(rows, key))
     is_hot = f"({key} IS NULL OR {listed})"
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(listed)), key, how)
     return in_place.unionByName(rows.where(f"NOT {is_hot}").join(lookup, key, how))

@@ -233,7 +233,9 @@ def classification_report(summary: DataFrame) -> DataFrame:
     measures = ("precision", "recall", "f1")
 
     def line(name: str, support: str, values: Sequence[str]) -> str:
-        scores = {f"{measure}_score": value for measure, value in zip(measures, values, strict=True)}
+        scores = {
+            f"{measure}_score": value for measure, value in zip(measures, values, strict=True)
+        }
         return struct(line=text(name), **scores, support=support)
 
     weighted = [_or_zero(f"{m}_0 * (tn + fp) + {m}_1 * (fn + tp)", "cases") for m in measures]

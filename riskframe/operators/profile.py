@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
 from riskframe.functions.numeric import INFINITY, finite, number, share
-from riskframe.functions.sql import array, named, quoted, struct, text
+from riskframe.functions.sql import array, named, quoted, struct, text, texts
 from riskframe.operators.columns import text_columns
 from riskframe.operators.encoding import melt_categories
 
@@ -38,12 +38,12 @@ def rank_by(total: str, name: str, within: str | None = None) -> str:
 
 def table_summary(frame: DataFrame, key: str) -> DataFrame:
     """One row: the table's size, its columns by kind and the exact number of distinct keys."""
-    width, texts = len(frame.columns), len(text_columns(frame))
+    width, text_width = len(frame.columns), len(text_columns(frame))
     return frame.selectExpr(
         "count(*) AS row_count",
         f"{width} AS column_count",
-        f"{texts} AS text_columns",
-        f"{width - texts} AS numeric_columns",
+        f"{text_width} AS text_columns",
+        f"{width - text_width} AS numeric_columns",
         f"{text(key)} AS key_column",
         f"count(DISTINCT {quoted(key)}) AS distinct_keys",
     )
@@ -101,7 +101,10 @@ def percentile_estimates(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         aggregate_each(values, columns, estimate)
         .selectExpr("*", "explode(sequence(1, 99)) AS percentile_no")
         .selectExpr(
-            "column_name", "percentile_no", "value_count", "estimates[percentile_no - 1] AS estimate"
+            "column_name",
+            "percentile_no",
+            "value_count",
+            "estimates[percentile_no - 1] AS estimate",
         )
     )
 
@@ -126,7 +129,7 @@ def describe_array(
         .groupBy(*by, "place")
         .agg(
             *named(
-                feature=f"{array(map(text, labels))}[place]",
+                feature=f"{texts(labels)}[place]",
                 row_count="count(*)",
                 null_count="count_if(value IS NULL OR isnan(value))",
                 infinite_count=f"count_if(abs(value) = {INFINITY})",

@@ -37,7 +37,8 @@ def with_range(frame: DataFrame, column: str, points: Sequence[float]) -> DataFr
 def sum_before(amount: str, order: str, within: Sequence[str] = ()) -> str:
     """A window expression: the total of ``amount`` over the earlier rows of the same group."""
     partition = f"PARTITION BY {', '.join(within)}" if within else ""
-    return f"(sum({amount}) OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - {amount})"
+    up_to_here = f"{partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    return f"(sum({amount}) OVER ({up_to_here}) - {amount})"
 
 
 def running_totals(

@@ -9,13 +9,13 @@ strings apart from all other values. The body is then parsed inside a list that
 untagged marker; no body can forge that, so reaching it proves the body was exactly one value.
 """
 
-from collections.abc import Container, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from riskframe.functions.names import clean_key
 from riskframe.functions.numeric import parse_number
-from riskframe.functions.sql import array, named, struct, text
+from riskframe.functions.sql import named, struct, text, texts
 from riskframe.operators.columns import computed_once
 
 BAD_SHAPE, BAD_VALUE = "bad_shape", "bad_value"
@@ -63,8 +63,13 @@ def field_count() -> str:
 
 def _fields_last_first() -> str:
     kind = f"""CASE coalesce(left(member.value, 1), 'n')
-        WHEN '{_TAG}' THEN 'string' WHEN 'n' THEN 'null' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+        WHEN '{_TAG}' THEN 'string'
+        WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean'
+        WHEN 'f' THEN 'boolean'
+        WHEN '[' THEN 'array'
+        WHEN '{{' THEN 'object'
+        ELSE 'number' END"""
     quoted_number = f"regexp_extract(member.value, {text(rf'\A{_TAG}({_JSON_NUMBER})\z')})"
     digits = f"""CASE WHEN startswith(member.value, '{_TAG}') THEN nullif({quoted_number}, '')
                       WHEN member.value = 'true' THEN '1'
@@ -116,7 +121,7 @@ def check_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     parsed = computed_once(with_shape(requests), fields=_fields_last_first())
     offending = f"""filter(fields, (field, place) ->
         field.numeric_value IS NULL AND field.value_kind != 'null'
-        AND array_contains({array(map(text, features))}, field.clean_key)
+        AND array_contains({texts(features)}, field.clean_key)
         AND array_position(sent_keys, field.clean_key) = place + 1)"""
     error = f"""CASE WHEN fields IS NULL THEN '{BAD_SHAPE}'
                      WHEN bad_feature IS NOT NULL THEN '{BAD_VALUE}' END"""
@@ -127,14 +132,7 @@ def check_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def request_values(features: Sequence[str], positions: Container[int] | None = None) -> str:
-    """After :func:`check_requests`: an array of the number sent for each feature, else null.
-
-    If ``positions`` are given, only those features are looked up.
-    """
-    wanted = range(len(features)) if positions is None else positions
-    names = array(
-        text(name) if position in wanted else "string(NULL)"
-        for position, name in enumerate(features)
-    )
-    return f"transform({names}, name -> get(sent_numbers, int(array_position(sent_keys, name)) - 1))"
+def request_values(features: Sequence[str]) -> str:
+    """After :func:`check_requests`: an array of the number sent for each feature, else null."""
+    sent = "get(sent_numbers, int(array_position(sent_keys, name)) - 1)"
+    return f"transform({texts(features)}, name -> {sent})"

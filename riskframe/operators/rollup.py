@@ -100,10 +100,10 @@ def attach(base: DataFrame, columns: Sequence[Derived], summaries: Sequence[Summ
     """Each base row's ``columns``, followed by its statistics from every summary.
 
     A key that a summary lacks gets nulls, never zeros. Summaries leave their aggregation already
-    partitioned by the key, so only the base is shuffled, and only once.
+    partitioned by the key, so sort-merge joins shuffle only the base, and only once.
     """
     for summary in summaries:
-        base = base.join(summary.packed, summary.key, "left")
+        base = base.join(summary.packed.hint("merge"), summary.key, "left")
     return select_derived(base, [*columns, *(each for one in summaries for each in one.columns)])
 
 

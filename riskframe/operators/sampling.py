@@ -95,7 +95,9 @@ class _Lottery:
             shift = 0 if listable else max(shift - _BITS_PER_PASS, 0)
             within = " OR ".join(search.condition for search in searches.values())
             histogram = self._histogram(shift, within)
-            searches = {goal: search.narrowed(histogram, shift) for goal, search in searches.items()}
+            searches = {
+                goal: search.narrowed(histogram, shift) for goal, search in searches.items()
+            }
         return {goal: search.low for goal, search in searches.items()}
 
 

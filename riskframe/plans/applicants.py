@@ -36,7 +36,9 @@ def application_figures(applications: DataFrame) -> list[str]:
     return numeric_columns(applications, excluding=(APPLICANT, LABEL))
 
 
-def sample_applicants(spark: SparkSession, data_dir: str, size: int = QUICK_SAMPLE_SIZE) -> DataFrame:
+def sample_applicants(
+    spark: SparkSession, data_dir: str, size: int = QUICK_SAMPLE_SIZE
+) -> DataFrame:
     """A repeatable sample of exactly ``size`` applications, or all if there are fewer."""
     return sample_exact(all_applicants(spark, data_dir), APPLICANT, size)
 

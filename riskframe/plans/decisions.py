@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.table import build_features
-from riskframe.functions.decisions import STANDARD_POLICY
 from riskframe.functions.sql import named
 from riskframe.jobs.score import score_feature_table, score_requests
 from riskframe.jobs.tune import compare_policies

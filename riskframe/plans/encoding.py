@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.features.cohorts import category_rows
+from riskframe.features.vocabularies import category_rows
 from riskframe.functions.sql import named, text
 from riskframe.operators.columns import union_labelled
 from riskframe.operators.encoding import (
@@ -36,8 +36,10 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def one_hot_applications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the eligible applications one-hot encoded, and list each row's indicators that are 1."""
+def one_hot_applications(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the eligible applications one-hot encoded, and list the indicators that are 1."""
     applicants = eligible_applicants(spark, data_dir)
     vocabulary = fit_vocabulary(applicants)
     write_parquet(one_hot(applicants, vocabulary), output or scratch_path(spark, "encoded"))

@@ -30,6 +30,7 @@ from riskframe.schema import (
     OUTSIDE_LOAN,
     POS_CASH,
     PREVIOUS,
+    key_of,
 )
 from riskframe.sources.tables import load_table, load_tables
 
@@ -107,17 +108,19 @@ def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_by_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many applicants have each mix of history sources, and how often they default."""
     tables = load_tables(spark, data_dir)
-    reported = tables[BUREAU_BALANCE].select(OUTSIDE_LOAN).distinct().selectExpr("*", "true AS reported")
+
+    def present(name: str, flag: str) -> DataFrame:
+        return tables[name].select(key_of(name)).distinct().selectExpr("*", f"true AS {flag}")
+
     outside_loans = (
         tables[BUREAU]
-        .join(reported, OUTSIDE_LOAN, "left")
+        .join(present(BUREAU_BALANCE, "reported"), OUTSIDE_LOAN, "left")
         .groupBy(APPLICANT)
         .agg(*named(has_bureau="true", has_bureau_balance="bool_or(reported)"))
     )
     covered = tables[APPLICATIONS].where(IS_ELIGIBLE).join(outside_loans, APPLICANT, "left")
     for flag, name in _DIRECT_HISTORY_FLAGS.items():
-        owners = tables[name].select(APPLICANT).distinct().selectExpr("*", f"true AS {flag}")
-        covered = covered.join(owners, APPLICANT, "left")
+        covered = covered.join(present(name, flag), APPLICANT, "left")
     flags = ["has_bureau", "has_bureau_balance", *_DIRECT_HISTORY_FLAGS]
     return (
         covered.select(LABEL, *named(**{flag: f"coalesce({flag}, false)" for flag in flags}))

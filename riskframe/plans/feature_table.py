@@ -33,7 +33,7 @@ def build_sampled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def build_feature_table_absent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`build_feature_table` without the monthly bureau and card feeds or their blocks."""
+    """Like :func:`build_feature_table` while the monthly bureau and card feeds are down."""
     output = scratch_path(spark, "features")
     return long_form(write_feature_table(spark, data_dir, output, HISTORY_DURING_OUTAGE))
 
@@ -50,7 +50,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature's missing and infinite values, range and mean, ranked by how often it is missing."""
+    """Every feature's missing and infinite values, range and mean, the most missing first."""
     features = feature_table(spark, data_dir)
     manifest = Manifest.of(features)
     values = features.selectExpr(f"{manifest.values_in(features)} AS values")

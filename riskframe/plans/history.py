@@ -71,10 +71,13 @@ def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per applicant and balance status, the mean over their loans of the share of months in it."""
     bureau, balances = _outside_loans(spark, data_dir)
-    seen = balances.select(OUTSIDE_LOAN, "status").distinct().join(bureau, OUTSIDE_LOAN, "left_semi")
-    loans = blocks.loans_with_balances(bureau, balances, fit_vocabulary(seen))
+    seen = balances.select(OUTSIDE_LOAN, "status").distinct()
+    statuses = fit_vocabulary(seen.join(bureau, OUTSIDE_LOAN, "left_semi"))
+    loans = blocks.loans_with_balances(bureau, balances, statuses)
     loan_count = Derived("loan_count", "count(months_balance_size)")
-    shares = Rollup(APPLICANT, "", {}).apply(loans, extra=[*blocks.status_shares(loans), loan_count])
+    shares = Rollup(APPLICANT, "", {}).apply(
+        loans, extra=[*blocks.status_shares(loans), loan_count]
+    )
     return shares.by_category().selectExpr(
         APPLICANT, "category AS status", "mean AS mean_share", "loan_count"
     )
@@ -110,7 +113,7 @@ def credit_card_status_statistics(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nonzero shares of each applicant's history rows by category, under their feature names."""
+    """Each applicant's nonzero shares of history rows by category, with their feature names."""
 
     def shares(name: str, table: DataFrame) -> DataFrame:
         feature = f"concat_ws('_', {text(_SHARE_PREFIXES[name])}, column_name, category, 'mean')"
@@ -119,4 +122,6 @@ def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     tables = load_tables(spark, data_dir, list(_SHARE_PREFIXES))
-    return union_labelled({name: shares(name, table) for name, table in tables.items()}, "table_name")
+    return union_labelled(
+        {name: shares(name, table) for name, table in tables.items()}, "table_name"
+    )

@@ -36,7 +36,9 @@ def workspace_with_model(
 
 def fitted_model(features: DataFrame, settings: BoostingSettings) -> DefaultModel:
     """The model that the training job would fit on a feature table."""
-    model, _ = fit_default_model(features, settings, draw_holdout(features, settings.seed).condition)
+    model, _ = fit_default_model(
+        features, settings, draw_holdout(features, settings.seed).condition
+    )
     return model
 
 

@@ -22,7 +22,9 @@ def _per_table(
 
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source table's rows, columns by kind and distinct keys."""
-    return _per_table(spark, data_dir, lambda name, table: profile.table_summary(table, key_of(name)))
+    return _per_table(
+        spark, data_dir, lambda name, table: profile.table_summary(table, key_of(name))
+    )
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.numeric import number, share
-from riskframe.functions.sql import array, named, quoted, text
+from riskframe.functions.sql import named, quoted, texts
 from riskframe.model.manifest import Manifest
 from riskframe.operators.columns import computed_once
 from riskframe.operators.profile import describe, describe_array
@@ -18,7 +18,7 @@ from riskframe.plans.applicants import all_applicants, application_figures, labe
 from riskframe.plans.feature_table import feature_table
 from riskframe.schema import REQUESTS
 from riskframe.sources.files import materialize, scratch_path
-from riskframe.sources.tables import load_table, write_parquet
+from riskframe.sources.tables import across_cores, load_table, write_parquet
 
 # The figures of the application form, which any caller can be expected to know.
 FORM_FIELDS = (
@@ -44,21 +44,25 @@ FORM_FIELDS = (
 )
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(load_table(spark, data_dir, REQUESTS), "request_id")
+
+
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of every request's body and, if it is well formed, its number of fields."""
-    shaped = with_shape(load_table(spark, data_dir, REQUESTS))
+    shaped = with_shape(_requests(spark, data_dir))
     return shaped.select("request_id", "shape", *named(field_count=field_count()))
 
 
 def clean_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's fields under their cleaned keys, with the winning value as a number."""
-    fields = request_fields(load_table(spark, data_dir, REQUESTS), "request_id")
+    fields = request_fields(_requests(spark, data_dir), "request_id")
     return fields.where("clean_key IS NOT NULL").drop("is_last")
 
 
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request laid out along the form fields; a field that was not sent is null."""
-    checked = check_requests(load_table(spark, data_dir, REQUESTS), FORM_FIELDS)
+    checked = check_requests(_requests(spark, data_dir), FORM_FIELDS)
     aligned = computed_once(checked.where("error IS NULL"), sent=request_values(FORM_FIELDS))
     columns = {name: f"sent[{place}]" for place, name in enumerate(FORM_FIELDS)}
     return aligned.select("request_id", *named(**columns))
@@ -67,8 +71,9 @@ def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the requests with a malformed body or an unusable application figure, and why."""
     figures = application_figures(all_applicants(spark, data_dir))
-    checked = check_requests(load_table(spark, data_dir, REQUESTS), figures)
-    rejects = checked.where("error IS NOT NULL").select("request_id", "error", "bad_feature", "body")
+    checked = check_requests(_requests(spark, data_dir), figures)
+    reasons = checked.select("request_id", "error", "bad_feature", "body")
+    rejects = reasons.where("error IS NOT NULL")
     return write_parquet(rejects, output or scratch_path(spark, "rejects"))
 
 
@@ -80,10 +85,10 @@ def request_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "numeric_requests": "count(numeric_value)",
         "ended_requests": "count_if(is_last)",
     }
-    fields = request_fields(load_table(spark, data_dir, REQUESTS), "request_id")
+    fields = request_fields(_requests(spark, data_dir), "request_id")
     sent = materialize(fields.groupBy("clean_key").agg(*named(**counts)), "request-keys")
     listed = spark.range(1, numPartitions=1).selectExpr(
-        f"explode(array_distinct({array(map(text, features))})) AS clean_key", "true AS listed"
+        f"explode(array_distinct({texts(features)})) AS clean_key", "true AS listed"
     )
     return (
         sent.where("clean_key IS NOT NULL")
@@ -114,7 +119,7 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_value AS base_mean",
         "if(min_value < max_value, sqrt(var_value), NULL) AS base_spread",
     )
-    dated = load_table(spark, data_dir, REQUESTS).where("sent_at IS NOT NULL")
+    dated = _requests(spark, data_dir).where("sent_at IS NOT NULL")
     valid = (
         check_requests(dated, figures)
         .where("error IS NULL")

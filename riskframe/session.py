@@ -11,12 +11,7 @@ MAX_CONCURRENT_JOBS = 8
 
 def build_session(app_name: str) -> SparkSession:
     """A session for a command-line job. Master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 def run_concurrently[T, R](

@@ -46,4 +46,6 @@ def start_payment_features(spark: SparkSession, feed: Feed, output: str) -> Stre
     Every payment counts, however late or often it comes.
     """
     payments = with_payment_measures(feed.read(spark, PAYMENT_SCHEMA))
-    return feed.upsert_into(payment_feature_table(output), running_rollup(payments, INSTALLMENT_ROLLUP))
+    return feed.upsert_into(
+        payment_feature_table(output), running_rollup(payments, INSTALLMENT_ROLLUP)
+    )

@@ -13,7 +13,7 @@ from riskframe.streaming.feed import Feed
 
 _CELL = {
     # Built from its parts because date_trunc would pass through the session's time zone.
-    "hour_start": "make_timestamp_ntz(year(sent_at), month(sent_at), day(sent_at), hour(sent_at), 0, 0)",
+    "hour_start": "CAST(date(sent_at) AS timestamp_ntz) + make_dt_interval(0, hour(sent_at))",
     "channel": category_of("channel"),
 }
 
@@ -56,4 +56,5 @@ def request_traffic(requests: DataFrame) -> DataFrame:
 
 def start_request_traffic(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Keep the counts in the :func:`traffic_table` at ``output`` up to date."""
-    return feed.upsert_into(traffic_table(output), request_traffic(feed.read(spark, REQUEST_SCHEMA)))
+    counts = request_traffic(feed.read(spark, REQUEST_SCHEMA))
+    return feed.upsert_into(traffic_table(output), counts)

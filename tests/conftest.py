@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from riskframe.jobs.run import Workspace, run_stages
+from riskframe.model.boosting import QUICK_TRAINING
 from tests.hostile_data import write_hostile_copy
 
 
@@ -43,3 +45,11 @@ def hostile_dir(tiny_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("hostile")
     write_hostile_copy(Path(tiny_dir), folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def workspace(spark, small_dir, tmp_path_factory) -> Workspace:
+    """The outputs of one quick run of all stages. Tests only read them."""
+    finished = Workspace(str(tmp_path_factory.mktemp("workspace")))
+    run_stages(spark, small_dir, finished, QUICK_TRAINING)
+    return finished

@@ -40,7 +40,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _sorted(actual), _sorted(expected)
     assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
     assert actual.num_rows == expected.num_rows
-    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns, strict=True):
+    for name, got, wanted in zip(
+        actual.column_names, actual.columns, expected.columns, strict=True
+    ):
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=name)

@@ -6,6 +6,7 @@ import pytest
 
 from riskframe.errors import MissingColumnError
 from riskframe.features.table import build_features, long_form, usable_tables
+from riskframe.features.vocabularies import fit_table_vocabularies
 from riskframe.jobs.features import (
     read_feature_table,
     refresh_feature_table,
@@ -18,7 +19,7 @@ from riskframe.model.matrix import LARGEST, MISSING, training_matrix
 from riskframe.plans.sql import load_sql
 from riskframe.schema import APPLICANT, APPLICATIONS, BUREAU, BUREAU_BALANCE, CREDIT_CARD, POS_CASH
 from riskframe.sources.tables import load_tables
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, frame_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +46,24 @@ def test_an_absent_column_stops_the_build(tables):
         build_features({**tables, POS_CASH: tables[POS_CASH].drop("sk_dpd")})
 
 
+def test_only_applicants_history_shapes_the_vocabulary(spark):
+    applications = frame_of(
+        spark, "sk_id_curr bigint, code_gender string", [(1, "F"), (500, "XNA")]
+    )
+    # The one applicant with "shared" hides among a thousand people who never applied.
+    kind = "CASE WHEN id = 1 THEN 'own' WHEN id = 2 THEN 'foreign' ELSE 'shared' END"
+    tables = {
+        APPLICATIONS: applications,
+        BUREAU: spark.range(1_000).selectExpr("-id sk_id_bureau", "id sk_id_curr", f"{kind} kind"),
+        BUREAU_BALANCE: spark.range(1_100).selectExpr("-id sk_id_bureau", f"{kind} kind"),
+    }
+    assert {name: each.categories for name, each in fit_table_vocabularies(tables).items()} == {
+        APPLICATIONS: {"code_gender": ("F", "nan")},
+        BUREAU: {"kind": ("own", "shared", "nan")},
+        BUREAU_BALANCE: {"kind": ("own", "shared", "nan")},
+    }
+
+
 def test_the_manifest_lists_every_feature_block_by_block(spark, hostile_dir, full_build, tmp_path):
     manifest = Manifest.of(full_build)
     stored = manifest.save(spark, tmp_path / "manifest")
@@ -60,7 +79,11 @@ def test_the_manifest_lists_every_feature_block_by_block(spark, hostile_dir, ful
 
 def test_features_that_clean_to_one_name_clash(spark, tmp_path):
     stored = Manifest(("a.b", "a b", "A_b")).save(spark, tmp_path / "manifest")
-    assert stored.collect() == [("a.b", "a_b", True, 0), ("a b", "a_b", True, 1), ("A_b", "A_b", False, 2)]
+    assert stored.collect() == [
+        ("a.b", "a_b", True, 0),
+        ("a b", "a_b", True, 1),
+        ("A_b", "A_b", False, 2),
+    ]
 
 
 def test_the_training_matrix_codes_only_what_trees_cannot_take(full_build):
@@ -80,7 +103,9 @@ def test_sampled_applicants_keep_their_whole_history(spark, hostile_dir, full_bu
     sampled, drawn = write_sampled_feature_table(spark, hostile_dir, str(tmp_path / "sample"), 40)
     assert drawn == 40
     assert 35 < sampled.count() <= 40
-    assert_same_rows(long_form(sampled), long_form(full_build.join(sampled, APPLICANT, "left_semi")))
+    assert_same_rows(
+        long_form(sampled), long_form(full_build.join(sampled, APPLICANT, "left_semi"))
+    )
 
 
 def test_a_refresh_equals_a_full_build_and_can_be_repeated(spark, tables, full_build, tmp_path):

@@ -15,7 +15,9 @@ from tests.hostile_data import ODD_TEXTS
 
 
 def evaluate(spark, schema, rows, *expressions):
-    return [tuple(row) for row in small_table(spark, rows, schema).selectExpr(*expressions).collect()]
+    return [
+        tuple(row) for row in small_table(spark, rows, schema).selectExpr(*expressions).collect()
+    ]
 
 
 def test_arithmetic_is_null_where_undefined(spark):
@@ -54,7 +56,9 @@ def test_text_that_is_no_number_becomes_null(spark):
 
 def test_literals_and_names_survive_sql_text(spark):
     values = [*ODD_TEXTS, "line\nbreak", "\\u0041", "50%_", "--", "/*"]
-    constants = spark.range(1).selectExpr(*map(text, values), double(0.1), double(-inf), double(None))
+    constants = spark.range(1).selectExpr(
+        *map(text, values), double(0.1), double(-inf), double(None)
+    )
     assert list(constants.first()) == [*values, 0.1, -inf, None]
     assert spark.range(1).selectExpr(f"id AS {quoted('a.`b` c')}").columns == ["a.`b` c"]
 

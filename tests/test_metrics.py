@@ -63,7 +63,9 @@ def test_grouped_auc_matches_counting_pairs(spark):
         "constant": lambda label: 7.0,
     }
     labels = [int(chance.random() < 0.3) for _ in range(1_500)]
-    groups = {name: [(label, float(draw(label))) for label in labels] for name, draw in scorers.items()}
+    groups = {
+        name: [(label, float(draw(label))) for label in labels] for name, draw in scorers.items()
+    }
     groups["one class"] = [(0, 0.2), (0, 0.3)]
     rows = [(name, *case) for name, cases in groups.items() for case in cases]
     scored = frame_of(spark, f"name string, {SCHEMA}", rows), "label", "score", ["name"]

@@ -45,7 +45,10 @@ def test_percentile_estimates_are_values_of_nearly_the_right_rank(spark, small_d
 
 def test_profiles_of_an_empty_table(spark):
     empty = frame_of(spark, "id bigint, amount double", [])
-    assert sorted(profile.missing_values(empty).collect()) == [("amount", 0, None, 1), ("id", 0, None, 2)]
+    assert sorted(profile.missing_values(empty).collect()) == [
+        ("amount", 0, None, 1),
+        ("id", 0, None, 2),
+    ]
     assert profile.distinct_estimates(empty).collect() == [("id", 0, 0), ("amount", 0, 0)]
     assert profile.grain_audit(empty, "id", spark.range(3)).collect() == [(0, 0, 0, 0, None, None)]
     percentiles = profile.percentile_estimates(empty, ["amount"]).collect()
@@ -54,7 +57,9 @@ def test_profiles_of_an_empty_table(spark):
 
 def test_a_constant_column_has_no_correlation(spark):
     frame = spark.range(1_000, numPartitions=7).selectExpr("id", "0.1D AS flat", "-id AS mirror")
-    found = correlations(frame, [("id", "flat"), ("id", "mirror")]).select("feature_b", "correlation")
+    found = correlations(frame, [("id", "flat"), ("id", "mirror")]).select(
+        "feature_b", "correlation"
+    )
     assert dict(found.collect()) == {"flat": None, "mirror": pytest.approx(-1)}
 
 
@@ -87,5 +92,6 @@ def test_narrowing_keeps_rows_nulls_and_other_columns(spark):
     rows = [(1, 0.5, "a", True), (300, None, None, None)]
     frame = frame_of(spark, "id bigint, amount double, kind string, flag boolean", rows)
     narrow = narrowed(frame, plan_narrowing(frame))
-    assert narrow.schema.simpleString() == "struct<id:smallint,amount:float,kind:string,flag:boolean>"
+    assert narrow.columns == frame.columns
+    assert [kind for _, kind in narrow.dtypes] == ["smallint", "float", "string", "boolean"]
     assert sorted(narrow.collect()) == rows

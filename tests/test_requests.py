@@ -17,6 +17,7 @@ from riskframe.operators.requests import (
 from tests.helpers import frame_of
 from tests.hostile_data import ODD_BODIES
 
+JSON_NUMBER = re.compile(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?")
 FEATURES = ["days_birth", "amt_credit", "amt_annuity", "flag_email", "cnt_children"]
 EDGE_BODIES = [
     None,
@@ -66,7 +67,7 @@ def parse(body):
 
 def as_number(value):
     if isinstance(value, str):
-        return float(value) if re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", value) else None
+        return float(value) if JSON_NUMBER.fullmatch(value) else None
     return float(value) if isinstance(value, int | float) else None
 
 
@@ -99,7 +100,8 @@ def test_shapes(requests, bodies):
     assert len(found) == len(bodies)
     for request_id, *outcome in found:
         shape, members = parse(bodies[request_id])
-        assert outcome == [shape, None if members is None else len(dict(members))], bodies[request_id]
+        count = None if members is None else len(dict(members))
+        assert outcome == [shape, count], bodies[request_id]
 
 
 def test_fields_of_repeated_deliveries(requests, bodies):
@@ -121,7 +123,11 @@ def test_alignment_and_errors(requests, bodies):
     for request_id, error, bad_feature, values in found.collect():
         _, members = parse(bodies[request_id])
         sent = {clean_name(key): value for key, value in members or []}
-        bad = [name for name in FEATURES if sent.get(name) is not None and as_number(sent[name]) is None]
+        bad = [
+            name
+            for name in FEATURES
+            if sent.get(name) is not None and as_number(sent[name]) is None
+        ]
         if members is None:
             assert (error, bad_feature) == ("bad_shape", None)
         elif bad:

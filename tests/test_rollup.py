@@ -47,7 +47,12 @@ def test_months_roll_up_to_loans_before_applicants(spark):
     loans = frame_of(
         spark,
         "sk_id_curr bigint, sk_id_bureau bigint, credit_active string, amt_credit_sum_debt double",
-        [(1, 10, "Active", None), (1, 11, "Closed", 40), (1, 12, "Closed", 60), (2, 20, "Closed", 5)],
+        [
+            (1, 10, "Active", None),
+            (1, 11, "Closed", 40),
+            (1, 12, "Closed", 60),
+            (2, 20, "Closed", 5),
+        ],
     )
     others = [
         name
@@ -83,7 +88,9 @@ def test_twin_categories_stay_apart_in_a_stored_table(spark, tmp_path):
     write_parquet(one_hot(frame, fit_vocabulary(frame)), tmp_path / "encoded")
 
     stored = spark.read.parquet(str(tmp_path / "encoded"))
-    values = dict(zip(map(source_name, stored.schema), by_column(stored, "id").values(), strict=True))
+    values = dict(
+        zip(map(source_name, stored.schema), by_column(stored, "id").values(), strict=True)
+    )
     assert list(values.items()) == [
         ("id", [1, 2, 3, 4, 5]),
         ("state_Open", [1, 0, 0, 0, 0]),

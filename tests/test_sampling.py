@@ -19,7 +19,9 @@ def lowest_lots(frame, size):
 @pytest.mark.parametrize("size", [0, 1, 10_000, 30_000, 40_000])
 def test_a_sample_is_the_rows_with_the_lowest_lots(spark, size):
     frame = spark.range(30_000)
-    assert_same_rows(sampling.sample_exact(frame.repartition(5), "id", size), lowest_lots(frame, size))
+    assert_same_rows(
+        sampling.sample_exact(frame.repartition(5), "id", size), lowest_lots(frame, size)
+    )
 
 
 def test_the_search_narrows_until_few_lots_are_left(spark, monkeypatch):
@@ -60,7 +62,8 @@ def test_the_split_holds_out_each_classs_quota(spark, hostile_dir):
     everyone = Counter(row.target for row in rows)
     assert held_out.total() == -(-len(rows) // 5)
     for row in rows:
-        assert (row.class_rows, row.class_holdout_rows) == (everyone[row.target], held_out[row.target])
+        assert row.class_rows == everyone[row.target]
+        assert row.class_holdout_rows == held_out[row.target]
 
 
 @pytest.mark.parametrize("size", [1, 1_003])
