@@ -11,6 +11,7 @@ from riskframe.errors import TooManyCategoriesError
 from riskframe.functions.sql import array, named, one_of
 from riskframe.operators.columns import text_columns
 from riskframe.operators.encoding import Sighting, Vocabulary, is_category, sight_categories
+from riskframe.operators.joins import join_skewed
 from riskframe.schema import APPLICANT, APPLICATIONS, BUREAU, IS_ELIGIBLE, OUTSIDE_LOAN, key_of
 from riskframe.sources.tables import Tables
 
@@ -22,7 +23,7 @@ def _applicants_rows(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
     """
     key, known = key_of(name), tables[APPLICATIONS].select(APPLICANT)
     if key == OUTSIDE_LOAN:
-        known = tables[BUREAU].join(known, APPLICANT, "left_semi").select(OUTSIDE_LOAN)
+        known = join_skewed(tables[BUREAU], known, APPLICANT, "left_semi").select(OUTSIDE_LOAN)
     counted = rows.groupBy(key, *text_columns(rows)).agg(*named(row_count="count(*)"))
     return counted.join(known, key, "left_semi")
 

@@ -13,7 +13,7 @@ from riskframe.operators.encoding import melt_categories
 # A standard error of 0.8%, for 16 KB per column.
 _DISTINCT_SKETCH_BITS = 14
 # Ranks are off by at most about one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 4_000
 
 
 def is_present(frame: DataFrame, column: str) -> str:

@@ -35,10 +35,9 @@ def workspace_with_model(
 
 
 def fitted_model(features: DataFrame, settings: BoostingSettings) -> DefaultModel:
-    """The model that the training job would fit on a feature table."""
-    model, _ = fit_default_model(
-        features, settings, draw_holdout(features, settings.seed).condition
-    )
+    """A model of a feature table's labelled rows; some are held out only for early stopping."""
+    held_out = draw_holdout(features, settings.seed).condition if settings.patience else "false"
+    model, _ = fit_default_model(features, settings, held_out)
     return model
 
 

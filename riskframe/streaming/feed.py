@@ -5,8 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskframe.session import default_settings
 from riskframe.sources.keyed_table import KeyedTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -38,5 +46,10 @@ class Feed:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def upsert_into(self, table: KeyedTable, aggregate: DataFrame) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregate by writing only the keys that change."""
-        return self.start(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert))
+        """Keep a table equal to a streaming aggregate by writing only the keys that change.
+
+        State grows with the number of keys, so it is kept on disk, in RocksDB, unless the session
+        names a state store of its own.
+        """
+        with default_settings(aggregate.sparkSession, _STATE_ON_DISK):
+            return self.start(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert))
