@@ -197,8 +197,8 @@ def _boost_all_rounds(booster: _Booster, settings: BoostingSettings) -> None:
 
 def _partition_count(examples: DataFrame, rows: int, width: int) -> int:
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(rows / _MIN_ROWS_PER_PARTITION))
-    return max(worthwhile, math.ceil(rows * width / _MAX_VALUES_PER_PARTITION))
+    waves = math.ceil(rows * width / _MAX_VALUES_PER_PARTITION / cores)
+    return min(waves * cores, math.ceil(rows / _MIN_ROWS_PER_PARTITION))
 
 
 def boost(

@@ -51,7 +51,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's missing and infinite values, range and mean, the most missing first."""
-    features = feature_table(spark, data_dir)
+    features = write_feature_table(spark, data_dir, scratch_path(spark, "features"))
     manifest = Manifest.of(features)
     values = features.selectExpr(f"{manifest.values_in(features)} AS values")
     return describe_array(values, "values", manifest.source_names).selectExpr(
