@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StructField
 
 from riskframe.features.blocks import BLOCKS, Block
 from riskframe.features.vocabularies import fit_table_vocabularies
@@ -79,7 +79,8 @@ def feature_columns(features: DataFrame) -> list[StructField]:
     return [
         column
         for column in features.schema
-        if isinstance(column.dataType, NumericType) and column.name not in (APPLICANT, LABEL)
+        if isinstance(column.dataType, NumericType | BooleanType)
+        and column.name not in (APPLICANT, LABEL)
     ]
 
 
@@ -88,9 +89,7 @@ def long_form(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Unlike the wide table, this has the same schema whatever categories the data holds.
     """
-    values = {
-        column.name: f"double({quoted(column.name)})"
-        for column in features.schema
-        if column.name not in (APPLICANT, *keep) and not is_category_column(column)
-    }
+    names = [column.name for column in feature_columns(features) if not is_category_column(column)]
+    labels = [LABEL] if LABEL in features.columns else []
+    values = {name: f"double({quoted(name)})" for name in labels + names}
     return melt(features, (APPLICANT, *keep), values, "column_name", "column_value")

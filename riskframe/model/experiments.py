@@ -93,7 +93,9 @@ def compact_model(
     """A model on the ``size`` features that a full model uses most, and how the two compare."""
     full, _ = fit_default_model(features, settings, holdout.condition)
     chosen = Manifest(tuple(name for name, _ in full.most_used()[:size]))
-    compact, _ = fit_default_model(features, settings, holdout.condition, chosen)
+    compact = fit_default_model(
+        features, settings, holdout.condition, chosen
+    )[0] if chosen else full
     quality = _holdout_quality(features, holdout, {"full": full, "compact": compact})
     comparison = (quality["full"].holdout_rows, quality["full"].auc, quality["compact"].auc)
     rows = [

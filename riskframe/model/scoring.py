@@ -3,15 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import STANDARD_POLICY, DecisionPolicy
 from riskframe.functions.sql import array, named
 from riskframe.model.default_model import PROBABILITY, DefaultModel
+from riskframe.model.manifest import Manifest
 from riskframe.operators.columns import computed_once
 from riskframe.operators.joins import Cohort, join_skewed
 from riskframe.operators.requests import check_requests, request_values
 from riskframe.schema import APPLICANT, LABEL
 
+# About 32 MB of feature values.
+_MAX_BROADCAST_VALUES = 4_000_000
+
 
 def _unless_failed(value: str) -> str:
     return f"if(error IS NULL, {value}, NULL)"
@@ -54,6 +59,16 @@ def answer_requests(
     return _respond(checked, values, model, policy, [*keep, "error"])
 
 
+def _with_stored_values(requests: DataFrame, features: DataFrame, manifest: Manifest) -> DataFrame:
+    askers = Cohort.of(requests.select(APPLICANT).dropna().distinct(), APPLICANT)
+    stored = askers.restrict(features).select(
+        APPLICANT, *named(stored=manifest.values_in(features))
+    )
+    if askers.size * len(manifest) <= _MAX_BROADCAST_VALUES:
+        return requests.join(F.broadcast(stored), APPLICANT, "left")
+    return join_skewed(requests, stored, APPLICANT, "left")
+
+
 def answer_with_history(
     requests: DataFrame,
     features: DataFrame,
@@ -66,11 +81,7 @@ def answer_with_history(
     first cut down to the applicants who asked, so a small batch never shuffles it.
     """
     names = model.manifest.features
-    askers = Cohort.of(requests.select(APPLICANT).dropna().distinct(), APPLICANT)
-    stored = askers.restrict(features).select(
-        APPLICANT, *named(stored=model.manifest.values_in(features))
-    )
-    checked = check_requests(join_skewed(requests, stored, APPLICANT, "left"), names)
+    checked = check_requests(_with_stored_values(requests, features, model.manifest), names)
     overlaid = "coalesce(zip_with(sent, stored, (own, kept) -> coalesce(own, kept)), sent)"
     sent_count, merged_count = "size(array_compact(sent))", "size(array_compact(merged))"
     filled = (

@@ -56,8 +56,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder; it must exist."""
-    return read_parquet(spark, table_path(data_dir, name), f"{name} table")
+    """One table of a data folder, with its column names in lower case; it must exist."""
+    table = read_parquet(spark, table_path(data_dir, name), f"{name} table")
+    names = [column.lower() for column in table.columns]
+    return table if names == table.columns else table.toDF(*names)
 
 
 def load_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = SOURCE_TABLES) -> Tables:

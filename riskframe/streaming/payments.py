@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.features.blocks import INSTALLMENT_ROLLUP
 from riskframe.features.measures import with_payment_measures
-from riskframe.functions.sql import named, text
+from riskframe.functions.sql import named, quoted, text
 from riskframe.operators.rollup import Rollup, statistic
 from riskframe.schema import APPLICANT, PAYMENT_SCHEMA
 from riskframe.sources.keyed_table import KeyedTable
+from riskframe.streaming.distinct import first_sightings
 from riskframe.streaming.feed import Feed
 
 
@@ -27,8 +28,9 @@ def running_rollup(stream: DataFrame, rollup: Rollup) -> DataFrame:
         for name in names:
             outputs[f"{rollup.prefix}_{column}_{name}"] = special.get(name, statistic(name, column))
         if "nunique" in names:
-            sightings = prepared.select(rollup.key, column).dropna().dropDuplicates()
-            markers = sightings.selectExpr(rollup.key, f"{text(column)} AS marker")
+            # Adding zero turns -0.0 into 0.0, which the state store would otherwise keep apart.
+            values = prepared.selectExpr(rollup.key, f"{quoted(column)} + 0D AS value").dropna()
+            markers = first_sightings(values).selectExpr(rollup.key, f"{text(column)} AS marker")
             rows = rows.unionByName(markers, allowMissingColumns=True)
     if rollup.counted:
         outputs[f"{rollup.prefix}_count"] = row_count

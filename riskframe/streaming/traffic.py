@@ -9,6 +9,7 @@ from riskframe.operators.encoding import category_of
 from riskframe.operators.requests import IS_WELL_FORMED, with_shape
 from riskframe.schema import REQUEST_SCHEMA
 from riskframe.sources.keyed_table import KeyedTable
+from riskframe.streaming.distinct import first_sightings
 from riskframe.streaming.feed import Feed
 
 _CELL = {
@@ -32,16 +33,12 @@ def request_traffic(requests: DataFrame) -> DataFrame:
     """
     timed = requests.where("sent_at IS NOT NULL")
     deliveries = timed.select(*named(**_CELL, is_delivery="true", is_malformed="false"))
-    first_sightings = (
-        with_shape(timed)
-        .select(
-            "request_id", *named(**_CELL, is_delivery="false", is_malformed=f"NOT {IS_WELL_FORMED}")
-        )
-        .dropDuplicates(["request_id"])
-        .drop("request_id")
+    checked = with_shape(timed).select(
+        "request_id", *named(**_CELL, is_malformed=f"NOT {IS_WELL_FORMED}")
     )
+    new_requests = first_sightings(checked).drop("request_id")
     return (
-        deliveries.unionByName(first_sightings)
+        deliveries.unionByName(new_requests.selectExpr("*", "false AS is_delivery"))
         .groupBy(*_CELL)
         .agg(
             *named(

@@ -39,7 +39,7 @@ def _corrupt(rows: list[dict], schema: pa.Schema, chance: random.Random) -> None
         if column.name in IDS:
             continue
         if pa.types.is_floating(column.type):
-            values = [None, nan, inf, -inf, 0.0]
+            values = [None, nan, inf, -inf, 0.0, -0.0]
         elif pa.types.is_string(column.type):
             values = [None, *chance.sample(ODD_TEXTS, 3)]
         else:

@@ -123,6 +123,13 @@ def test_unusable_training_tables_are_refused(features):
         fit_default_model(features, replace(SHORT, patience=2))
 
 
+def test_too_few_rows_for_any_split_give_one_score_and_no_ranking(features):
+    few = features.where("sk_id_curr < 30")
+    model, report = experiments.compact_model(few, draw_holdout(few), SHORT)
+    assert report.isEmpty()
+    assert model.score(features, []).distinct().count() == 1
+
+
 def test_cross_validation_scores_everyone_once(features):
     rows = experiments.cross_validate(features, SHORT, folds=3).collect()
     assert sorted(row.sk_id_curr for row in rows) == [key for key in range(1_500) if key % 50]

@@ -35,6 +35,11 @@ def test_a_damaged_table_is_not_taken_for_an_absent_one(spark, tiny_dir, tmp_pat
         load_sources(spark, link_tables(tiny_dir, tmp_path, [APPLICATIONS]))
 
 
+def test_upper_case_column_names_are_accepted(spark, tmp_path):
+    write_parquet(spark.range(1).toDF("SK_ID_CURR"), tmp_path / f"{APPLICATIONS}.parquet")
+    assert load_sources(spark, str(tmp_path))[APPLICATIONS].columns == ["sk_id_curr"]
+
+
 def test_writing_replaces_the_earlier_table(spark, tmp_path):
     write_parquet(spark.range(10), tmp_path / "table")
     assert write_parquet(spark.range(3), tmp_path / "table").count() == 3
@@ -62,6 +67,8 @@ def test_keyed_table_keeps_the_newest_row_through_snapshots_and_replays(spark, t
     batches = [[(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(1, None)]]
     for version in (0, 1, 1, 2, 2):
         table.upsert(small_table(spark, batches[version], "key int, value string"), version)
+    with pytest.raises(RiskframeError, match="ahead of version 0"):
+        table.upsert(spark.range(1), 0)
     (tmp_path / "table" / "000000000003-changes").mkdir()
 
     current = table.read(spark)

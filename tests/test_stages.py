@@ -76,7 +76,9 @@ def test_absent_features_count_as_missing(model, features):
     assert_same_rows(model.score(reduced, ["sk_id_curr"]), model.score(nulled, ["sk_id_curr"]))
 
 
-def test_requests_and_stored_features_combine(spark, model, features):
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
+def test_requests_and_stored_features_combine(spark, model, features, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("riskframe.model.scoring._MAX_BROADCAST_VALUES", broadcast_limit)
     all_finite = "instal_payment_perc_var IS NOT NULL AND prev_app_credit_perc_var IS NOT NULL"
     key, _, *values = features.where(all_finite).first()
     pairs = zip(model.manifest.features, values, strict=True)
