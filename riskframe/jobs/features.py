@@ -11,7 +11,7 @@ from riskframe.features.table import build_features
 from riskframe.operators.joins import Cohort
 from riskframe.operators.sampling import SEED, sample_exact
 from riskframe.schema import APPLICANT, APPLICATIONS, HISTORY_TABLES
-from riskframe.sources.files import materialize
+from riskframe.sources.files import materialize, same_place
 from riskframe.sources.tables import Tables, load_sources, read_parquet, write_parquet
 
 QUICK_SAMPLE_SIZE = 10_000
@@ -76,10 +76,11 @@ def refresh_feature_table(
     stored = read_feature_table(spark, path)
     changes = materialize(changed_applicants(tables, delivery), "changes")
     merged = refreshed_features(stored, tables, Cohort.of(changes, APPLICANT))
-    if output in (None, path):
+    output = output or path
+    if same_place(spark, output, path):
         merged = materialize(merged, "refreshed-features")
     return (
-        store_feature_table(merged, output or path)
+        store_feature_table(merged, output)
         .join(changes, APPLICANT, "left")
         .fillna({"change_kind": UNCHANGED})
     )

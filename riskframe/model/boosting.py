@@ -14,6 +14,7 @@ ordinary ``GBTClassificationModel``.
 import logging
 import math
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -26,7 +27,8 @@ from riskframe.model.matrix import VECTOR
 from riskframe.model.trees import TreeEnsemble, leaf_values
 from riskframe.operators.metrics import roc_auc
 from riskframe.operators.sampling import SEED, balancing_weight, class_sizes
-from riskframe.sources.files import materialize
+from riskframe.sources.files import scratch_path
+from riskframe.sources.tables import write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +39,10 @@ _MIN_ROWS_PER_PARTITION = 500
 _MAX_VALUES_PER_PARTITION = 40_000_000
 # Bounds the Newton step of a badly mispredicted row at four log-odds.
 _MIN_TRUE_CLASS_PROBABILITY = 0.25
+# Every scan applies the forests whose output has not been stored yet.
+_MAX_UNSETTLED_BATCHES = 4
+# MLlib adds the partition number to a seed, so the seeds of different batches lie far apart.
+_SEED_STRIDE = 1_000_003
 
 
 @dataclass(frozen=True)
@@ -93,6 +99,8 @@ class _Booster:
         self.weights: list[float] = []
         self._rows = rows
         self._settings = settings
+        # The stored margins are computed from their predecessors, so two places take turns.
+        self._margin_paths = cycle(scratch_path(rows.sparkSession, "margins") for _ in range(2))
         self._start_from(rows, "0D")
 
     def _start_from(self, rows: DataFrame, margin: str) -> None:
@@ -100,15 +108,17 @@ class _Booster:
             *self._rows.columns, f"{margin} AS margin", "CAST(array() AS array<double>) AS margins"
         )
 
-    def grow_to(self, last_round: int) -> None:
-        """Add batches of trees until there are at least ``last_round``."""
-        settings = self._settings
-        while len(self.weights) < last_round:
+    def grow_towards(self, last_round: int) -> None:
+        """Add batches of trees until ``last_round`` is covered or it is time to :meth:`settle`."""
+        settings, rate = self._settings, self._settings.learning_rate
+        for _ in range(_MAX_UNSETTLED_BATCHES):
+            if len(self.weights) >= last_round:
+                break
             size = min(settings.trees_per_batch, settings.max_rounds - len(self.weights))
-            rate = settings.learning_rate
             self._add(self._fit_forest(size), [rate * (1 - rate) ** place for place in range(size)])
 
     def _fit_forest(self, size: int) -> RandomForestRegressionModel:
+        """Fit the Newton step: each row's gradient over its curvature, weighted by curvature."""
         settings = self._settings
         sign = "(2 * label - 1)"
         correct = f"(1 / (1 + exp(-{sign} * margin)))"
@@ -130,10 +140,11 @@ class _Booster:
             featureSubsetStrategy=str(float(settings.feature_share)),
             subsamplingRate=settings.row_share,
             bootstrap=False,
-            seed=settings.seed + 1_000_003 * len(self.forests),
+            seed=settings.seed + _SEED_STRIDE * len(self.forests),
         ).fit(targets)
 
     def _add(self, forest: RandomForestRegressionModel, weights: list[float]) -> None:
+        """Extend each row's ``margins`` by its log-odds after every tree of the forest."""
         steps = array(
             array(f"{weight * value!r}D" for value in values)
             for weight, values in zip(weights, leaf_values(forest), strict=True)
@@ -158,7 +169,8 @@ class _Booster:
 
         This cuts the lineage at the price of a narrow table; the features are not rewritten.
         """
-        stored = materialize(self._scored.select("key", "label", "held_out", "margins"), "margins")
+        margins = self._scored.select("key", "label", "held_out", "margins")
+        stored = write_parquet(margins, next(self._margin_paths))
         latest = stored.selectExpr("key", "element_at(margins, -1) AS latest")
         self._start_from(self._rows.join(latest, "key", "left"), "latest")
         return stored
@@ -182,17 +194,16 @@ def _extend_curve(curve: LearningCurve, margins: DataFrame, train_auc_every: int
 
 def _boost_with_early_stop(booster: _Booster, curve: LearningCurve, train_auc_every: int) -> None:
     while not curve.finished:
-        booster.grow_to(curve.last_round)
+        booster.grow_towards(curve.last_round)
         _extend_curve(curve, booster.settle(), train_auc_every)
     logger.info("Stopped after round %d; keeping round %d.", len(curve.points), curve.best_round)
 
 
 def _boost_all_rounds(booster: _Booster, settings: BoostingSettings) -> None:
-    for milestone in range(REPORT_EVERY, settings.max_rounds, REPORT_EVERY):
-        if len(booster.weights) < milestone:
-            booster.grow_to(milestone)
-            booster.settle()
-    booster.grow_to(settings.max_rounds)
+    booster.grow_towards(settings.max_rounds)
+    while len(booster.weights) < settings.max_rounds:
+        booster.settle()
+        booster.grow_towards(settings.max_rounds)
 
 
 def _partition_count(examples: DataFrame, rows: int, width: int) -> int:

@@ -7,10 +7,17 @@ from riskframe.functions.sql import named
 from riskframe.jobs.score import score_feature_table, score_requests
 from riskframe.jobs.tune import compare_policies
 from riskframe.model.boosting import QUICK_TRAINING, BoostingSettings
-from riskframe.model.default_model import PROBABILITY, draw_holdout, fit_default_model
+from riskframe.model.default_model import PROBABILITY
+from riskframe.model.diagnostics import decision_rates
 from riskframe.operators.thresholds import STANDARD_NEEDS, BusinessNeeds
+from riskframe.plans.applicants import all_applicants
 from riskframe.plans.feature_table import HISTORY_DURING_OUTAGE
-from riskframe.plans.modelling import fitted_model, workspace_with_features, workspace_with_model
+from riskframe.plans.modelling import (
+    fitted_model,
+    holdout_scores,
+    workspace_with_features,
+    workspace_with_model,
+)
 from riskframe.schema import APPLICANT, BUREAU, CREDIT_CARD, LABEL, REQUESTS
 from riskframe.sources.tables import load_sources, load_table, table_path
 
@@ -66,7 +73,13 @@ def tune_decision_thresholds(
     needs: BusinessNeeds = STANDARD_NEEDS,
 ) -> DataFrame:
     """The standard cut-offs beside those that best meet the business needs on the holdout."""
-    _, features = workspace_with_features(spark, data_dir)
-    holdout = draw_holdout(features, settings.seed)
-    model, _ = fit_default_model(features, settings, holdout.condition)
-    return compare_policies(model.score(features.where(holdout.condition), [LABEL]), needs)
+    scores, _ = holdout_scores(spark, data_dir, settings)
+    return compare_policies(scores, needs)
+
+
+def decision_rates_by_category(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_TRAINING
+) -> DataFrame:
+    """A fair-lending check: the model's decisions on the holdout by application category."""
+    scores, _ = holdout_scores(spark, data_dir, settings)
+    return decision_rates(all_applicants(spark, data_dir).join(scores.drop(LABEL), APPLICANT))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.table import build_features, long_form
 from riskframe.functions.numeric import share
+from riskframe.functions.sql import texts
 from riskframe.jobs.features import write_feature_table, write_sampled_feature_table
 from riskframe.model import matrix
 from riskframe.model.manifest import Manifest
+from riskframe.operators.metrics import roc_auc
 from riskframe.operators.profile import describe_array, rank_by
-from riskframe.schema import BUREAU, INSTALLMENTS, POS_CASH, PREVIOUS
+from riskframe.schema import BUREAU, INSTALLMENTS, IS_LABELLED, LABEL, POS_CASH, PREVIOUS
 from riskframe.sources.files import scratch_path
 from riskframe.sources.tables import load_sources
 
@@ -21,9 +23,13 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(load_sources(spark, data_dir))
 
 
+def _stored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_feature_table(spark, data_dir, scratch_path(spark, "features"))
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job and return the stored non-category values in long form."""
-    return long_form(write_feature_table(spark, data_dir, scratch_path(spark, "features")))
+    return long_form(_stored_feature_table(spark, data_dir))
 
 
 def build_sampled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +57,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's missing and infinite values, range and mean, the most missing first."""
-    features = write_feature_table(spark, data_dir, scratch_path(spark, "features"))
+    features = _stored_feature_table(spark, data_dir)
     manifest = Manifest.of(features)
     values = features.selectExpr(f"{manifest.values_in(features)} AS values")
     return describe_array(values, "values", manifest.source_names).selectExpr(
@@ -64,3 +70,23 @@ def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_value",
         f"{rank_by('null_count', 'feature')} AS missing_rank",
     )
+
+
+def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen all features before training: how well each ranks defaulters alone, where it is known.
+
+    ``gini`` is 0 for a useless feature and 1 for a perfect one, in either direction; a value near
+    1 on many rows suggests that the outcome has leaked into the feature.
+    """
+    labelled = _stored_feature_table(spark, data_dir).where(IS_LABELLED)
+    manifest = Manifest.of(labelled)
+    cells = labelled.selectExpr(
+        LABEL, f"posexplode({manifest.values_in(labelled)}) AS (place, value)"
+    )
+    return roc_auc(cells, LABEL, "value", by=["place"]).selectExpr(
+        f"{texts(manifest.source_names)}[place] AS source_name",
+        "positives",
+        "negatives",
+        "auc",
+        "abs(2 * auc - 1) AS gini",
+    )

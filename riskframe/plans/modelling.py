@@ -15,8 +15,10 @@ from riskframe.jobs.train import train_model
 from riskframe.model import experiments
 from riskframe.model.boosting import FULL_TRAINING, QUICK_TRAINING, BoostingSettings
 from riskframe.model.default_model import PROBABILITY, DefaultModel, draw_holdout, fit_default_model
+from riskframe.model.diagnostics import calibration_by_scale
+from riskframe.operators.sampling import Holdout
 from riskframe.schema import APPLICANT, LABEL
-from riskframe.sources.files import scratch_folder
+from riskframe.sources.files import materialize, scratch_folder
 
 
 def workspace_with_features(spark: SparkSession, data_dir: str) -> tuple[Workspace, DataFrame]:
@@ -41,6 +43,17 @@ def fitted_model(features: DataFrame, settings: BoostingSettings) -> DefaultMode
     return model
 
 
+def holdout_scores(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings
+) -> tuple[DataFrame, Holdout]:
+    """The held-out applicants scored by a model fitted on the others, and that split."""
+    _, features = workspace_with_features(spark, data_dir)
+    holdout = draw_holdout(features, settings.seed)
+    model, _ = fit_default_model(features, settings, holdout.condition)
+    scores = model.score(features.where(holdout.condition), [APPLICANT, LABEL])
+    return materialize(scores, "holdout-scores"), holdout
+
+
 def train_default_model(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_TRAINING
 ) -> DataFrame:
@@ -68,6 +81,14 @@ def evaluate_default_model(
     return evaluate_model(spark, workspace.features, workspace.model, workspace.report)
 
 
+def model_calibration(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_TRAINING
+) -> DataFrame:
+    """Holdout probabilities against observed default rates, with and without the class weights."""
+    scores, holdout = holdout_scores(spark, data_dir, settings)
+    return calibration_by_scale(scores, holdout.class_rows)
+
+
 def run_all_stages(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_TRAINING
 ) -> DataFrame:

@@ -26,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name the same file or folder, however they are spelled."""
+    located = (_locate(spark, path) for path in (first, second))
+    one, other = (file_system.makeQualified(path).toString() for file_system, path in located)
+    return one == other
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     file_system, hadoop_path = _locate(spark, folder)

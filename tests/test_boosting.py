@@ -73,7 +73,7 @@ def test_the_kept_trees_are_those_of_the_best_round(spark, features, tmp_path):
 
 @pytest.mark.parametrize(
     ("learning_rate", "max_rounds", "trees_per_batch", "tolerance"),
-    [(0.3, 3, 1, 1e-9), (0.02, 75, 25, 0.005)],
+    [(0.1, 5, 1, 1e-9), (0.02, 75, 25, 0.005)],
 )
 def test_scores_follow_class_weighted_newton_boosting(
     spark, learning_rate, max_rounds, trees_per_batch, tolerance
