@@ -37,6 +37,8 @@ REPORT_EVERY = 100
 # Every partition ships a histogram per tree node, so partitions are kept few and large.
 _MIN_ROWS_PER_PARTITION = 500
 _MAX_VALUES_PER_PARTITION = 40_000_000
+# Histograms that nearly fit a processor's cache fill faster than the extra scans cost.
+_HISTOGRAM_MEGABYTES = 8
 # Bounds the Newton step of a badly mispredicted row at four log-odds.
 _MIN_TRUE_CLASS_PROBABILITY = 0.25
 # Every scan applies the forests whose output has not been stored yet.
@@ -140,6 +142,7 @@ class _Booster:
             featureSubsetStrategy=str(float(settings.feature_share)),
             subsamplingRate=settings.row_share,
             bootstrap=False,
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
             seed=settings.seed + _SEED_STRIDE * len(self.forests),
         ).fit(targets)
 

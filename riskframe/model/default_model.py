@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.errors import MissingInputError, UnreadableInputError
+from riskframe.errors import UnreadableInputError
 from riskframe.functions.names import clean_name
 from riskframe.functions.sql import array, named
 from riskframe.model.boosting import BoostingSettings, boost
@@ -17,7 +17,7 @@ from riskframe.model.matrix import as_vector, coded
 from riskframe.model.trees import TreeEnsemble
 from riskframe.operators.sampling import SEED, Holdout, stratified_holdout
 from riskframe.schema import APPLICANT, IS_LABELLED, LABEL
-from riskframe.sources.files import exists, join_path
+from riskframe.sources.files import join_path, require_path
 from riskframe.sources.tables import require_columns, small_table
 
 PROBABILITY = "default_probability"
@@ -41,8 +41,7 @@ class DefaultModel:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
         """Read a model written by :meth:`save`, refusing trees and a list that do not match."""
-        if not exists(spark, join_path(model_dir, _TREES_FOLDER)):
-            raise MissingInputError(f"There is no model at {model_dir}; train one first.")
+        require_path(spark, join_path(model_dir, _TREES_FOLDER), "model")
         manifest = Manifest.load(spark, join_path(model_dir, _MANIFEST_FOLDER))
         trees = TreeEnsemble.load(spark, join_path(model_dir, _TREES_FOLDER))
         if trees.uid != _uid(manifest):

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.errors import RiskframeError
+from riskframe.errors import MissingInputError, RiskframeError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def require_path(spark: SparkSession, path: str, what: str) -> None:
+    """Stop unless a file or folder exists."""
+    if not exists(spark, path):
+        raise MissingInputError(f"There is no {what} at {path}.") from None
+
+
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths name the same file or folder, however they are spelled."""
     located = (_locate(spark, path) for path in (first, second))

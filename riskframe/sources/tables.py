@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.errors import MissingColumnError, MissingInputError, UnreadableInputError
+from riskframe.errors import MissingColumnError, UnreadableInputError
 from riskframe.schema import APPLICATIONS, HISTORY_TABLES, SOURCE_TABLES
 from riskframe.session import run_concurrently
-from riskframe.sources.files import exists, join_path
+from riskframe.sources.files import exists, join_path, require_path
 
 Tables = dict[str, DataFrame]
 
@@ -22,9 +22,8 @@ def read_parquet(spark: SparkSession, path: str, what: str = "table") -> DataFra
     try:
         return spark.read.parquet(str(path))
     except (PySparkException, Py4JJavaError) as error:
-        if exists(spark, path):
-            raise UnreadableInputError(f"The {what} at {path} cannot be read.") from error
-        raise MissingInputError(f"There is no {what} at {path}.") from None
+        require_path(spark, path, what)
+        raise UnreadableInputError(f"The {what} at {path} cannot be read.") from error
 
 
 def write_parquet(frame: DataFrame, path: str, dictionaries: bool = True) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskframe.session import default_settings
+from riskframe.sources.files import require_path
 from riskframe.sources.keyed_table import KeyedTable
 
 _STATE_ON_DISK = {
@@ -35,6 +36,7 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows, read with their declared schema."""
+        require_path(spark, self.inbox, "inbox")
         reader = spark.readStream.schema(schema)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)

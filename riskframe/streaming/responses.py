@@ -9,7 +9,7 @@ from riskframe.jobs.features import read_feature_table
 from riskframe.model.default_model import PROBABILITY, DefaultModel
 from riskframe.model.scoring import answer_requests, answer_with_history
 from riskframe.schema import APPLICANT, REQUEST_SCHEMA
-from riskframe.sources.files import join_path
+from riskframe.sources.files import join_path, require_path
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import read_parquet, write_parquet
 from riskframe.streaming.feed import Feed
@@ -52,7 +52,7 @@ def start_responses_with_history(
     restart. Each batch owns one output folder, which a replay overwrites.
     """
     model = DefaultModel.load(spark, model_dir)
-    read_feature_table(spark, features_path)
+    require_path(spark, features_path, "feature table")
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         features = read_feature_table(requests.sparkSession, features_path)
