@@ -13,9 +13,10 @@ from riskframe.functions.decisions import STANDARD_POLICY
 from riskframe.jobs import evaluate, features, profile, run, score, train, tune
 from riskframe.model.boosting import FULL_TRAINING, QUICK_TRAINING
 from riskframe.operators.thresholds import STANDARD_NEEDS
+from riskframe.plans.catalog import all_queries
 from riskframe.schema import SOURCE_TABLES
 from riskframe.session import build_session
-from riskframe.sources.tables import delivered, load_sources, load_tables
+from riskframe.sources.tables import delivered, load_sources, load_tables, write_parquet
 from riskframe.streaming import payments, responses, traffic
 from riskframe.streaming.feed import Feed
 
@@ -91,6 +92,15 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return run.run_stages(spark, args.data, workspace, args.settings, args.policy, args.resume)
 
 
+def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Run a ready-made query, and show its first rows or store them all."""
+    result = all_queries()[args.query](spark, args.data)
+    if args.output is None:
+        return result
+    write_parquet(result, args.output)
+    return None
+
+
 def _stream_responses(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Answer requests as they arrive."""
     if args.features is None:
@@ -129,6 +139,16 @@ def _add_fields(parser: argparse.ArgumentParser, title: str, defaults) -> None:
         group.add_argument(option, type=type(value), metavar="N", help=f"default {value}")
 
 
+def _add_query_options(parser: argparse.ArgumentParser) -> None:
+    queries = all_queries()
+    parser.add_argument("query", choices=queries, metavar="QUERY", help="one of those listed below")
+    parser.add_argument("--output", help=_PATH_HELP["output"])
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in queries.items()
+    )
+
+
 def _overridden[T](defaults: T, args: Arguments) -> T:
     """A settings object with the fields that were given as options replaced."""
     given = {field.name: getattr(args, field.name, None) for field in fields(defaults)}
@@ -176,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("run", _run, "data workspace", training, policy).add_argument(
         "--resume", action="store_true", help="skip the stages that the last run finished"
     )
+    _add_query_options(add("query", _query, "data"))
     add(
         "stream-responses", _stream_responses, "inbox checkpoint model output", stream, policy
     ).add_argument("--features", help="fill in unsent features from this feature table")

@@ -21,7 +21,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 
 from riskframe.errors import TrainingDataError
-from riskframe.functions.sql import array
+from riskframe.functions.sql import array, one_of
 from riskframe.model.curve import LearningCurve
 from riskframe.model.matrix import VECTOR
 from riskframe.model.trees import TreeEnsemble, leaf_values
@@ -180,10 +180,11 @@ class _Booster:
 
 
 def _extend_curve(curve: LearningCurve, margins: DataFrame, train_auc_every: int) -> None:
+    train_rounds = range(train_auc_every, curve.max_rounds + 1, train_auc_every)
     by_round = (
         margins.selectExpr("label", "held_out", "posexplode(margins) AS (place, margin)")
         .selectExpr("*", f"place + {len(curve.points) + 1} AS round_no")
-        .where(f"held_out OR round_no % {train_auc_every} = 0")
+        .where(f"held_out OR {one_of('round_no', train_rounds)}")
     )
     measured = roc_auc(by_round, "label", "margin", by=["round_no", "held_out"]).collect()
     auc = {(row.round_no, row.held_out): row.auc for row in measured}

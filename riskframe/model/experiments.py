@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 
-from riskframe.features.blocks import BLOCKS
+from riskframe.features.blocks import BLOCKS, Block
 from riskframe.functions.names import clean_name
 from riskframe.functions.sql import double, named
 from riskframe.model.boosting import BoostingSettings
@@ -64,7 +64,7 @@ def ablate_blocks(features: DataFrame, holdout: Holdout, settings: BoostingSetti
     """What each history block is worth: holdout AUC with all, all but one, and none of them."""
     spark, everything = features.sparkSession, Manifest.of(features)
 
-    def without(*blocks) -> Manifest:
+    def without(*blocks: Block) -> Manifest:
         return everything.keeping(lambda name: not any(block.owns(name) for block in blocks))
 
     def fit(manifest: Manifest) -> DefaultModel:
@@ -93,9 +93,9 @@ def compact_model(
     """A model on the ``size`` features that a full model uses most, and how the two compare."""
     full, _ = fit_default_model(features, settings, holdout.condition)
     chosen = Manifest(tuple(name for name, _ in full.most_used()[:size]))
-    compact = fit_default_model(
-        features, settings, holdout.condition, chosen
-    )[0] if chosen else full
+    compact = full
+    if chosen:
+        compact, _ = fit_default_model(features, settings, holdout.condition, chosen)
     quality = _holdout_quality(features, holdout, {"full": full, "compact": compact})
     comparison = (quality["full"].holdout_rows, quality["full"].auc, quality["compact"].auc)
     rows = [

@@ -148,17 +148,17 @@ def threshold_sweep(frame: DataFrame, label: str, score: str, steps: int = 100)
     nearest = f"int(rint(greatest(least(score, 1D), 0D) * {steps}))"
     slot = f"2 * {nearest} + int(signum(score - {nearest} / {steps}))"
     counted = _usable_outcomes(frame, label, score).selectExpr(
-        f"{slot} AS slot", "1L AS cases", "positives AS defaults"
+        f"{slot} AS slot", "1L AS cases", "positives AS defaults", "int(NULL) AS step"
     )
     cutoffs = frame.sparkSession.range(0, steps + 1, numPartitions=1).selectExpr(
-        "int(2 * id) AS slot", "0L AS cases", "0L AS defaults"
+        "int(2 * id) AS slot", "0L AS cases", "0L AS defaults", "int(id) AS step"
     )
     return (
         counted.unionByName(cutoffs)
         .groupBy("slot")
-        .agg(*named(cases="sum(cases)", defaults="sum(defaults)"))
+        .agg(*named(cases="sum(cases)", defaults="sum(defaults)", step="max(step)"))
         .selectExpr(
-            "slot",
+            "step",
             f"{sum_before('cases', 'slot')} AS approved",
             f"{sum_before('defaults', 'slot')} AS approved_defaults",
             f"{sum_before('cases', 'slot DESC')} AS rejected",
@@ -166,9 +166,9 @@ def threshold_sweep(frame: DataFrame, label: str, score: str, steps: int = 100)
             "sum(cases) OVER () AS all_cases",
             "sum(defaults) OVER () AS all_defaults",
         )
-        .where("slot % 2 = 0")
+        .where("step IS NOT NULL")
         .selectExpr(
-            "int(slot div 2) AS step",
+            "step",
             "approved",
             "approved_defaults",
             "rejected",

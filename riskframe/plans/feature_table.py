@@ -33,13 +33,13 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_sampled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`build_feature_table` for a sample of 10,000, with the ``sample_size`` drawn."""
+    """Build the feature table of 10,000 sampled applicants and return it in long form."""
     stored, drawn = write_sampled_feature_table(spark, data_dir, scratch_path(spark, "features"))
     return long_form(stored).selectExpr("*", f"{drawn}L AS sample_size")
 
 
 def build_feature_table_absent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`build_feature_table` while the monthly bureau and card feeds are down."""
+    """Build the feature table without the monthly bureau and card feeds, in long form."""
     output = scratch_path(spark, "features")
     return long_form(write_feature_table(spark, data_dir, output, HISTORY_DURING_OUTAGE))
 

@@ -5,7 +5,8 @@ FROM (
     SELECT
         sk_id_curr,
         ['code_gender', 'name_contract_type', 'flag_own_car', 'name_income_type',
-         'name_education_type', 'name_family_status', 'occupation_type', 'employer_sector'] AS names,
+         'name_education_type', 'name_family_status', 'occupation_type', 'employer_sector']
+            AS names,
         [code_gender, name_contract_type, flag_own_car, name_income_type,
          name_education_type, name_family_status, occupation_type, employer_sector] AS texts
     FROM applications

@@ -3,7 +3,9 @@ SELECT *, if(isfinite(value), value, NULL) AS finite_value
 FROM (
     SELECT
         sk_id_curr,
-        nullif(COLUMNS('^(cnt_|amt_|days_|own_|region_|flag_mobile|flag_email|ext_|home_)')::DOUBLE, 'nan')
+        nullif(
+            COLUMNS('^(cnt_|amt_|days_|own_|region_|flag_mobile|flag_email|ext_|home_)')::DOUBLE,
+            'nan')
     FROM applications
 )
 UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE sk_id_curr)))

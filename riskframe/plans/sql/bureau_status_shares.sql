@@ -10,5 +10,6 @@ SELECT sk_id_curr, status,
 FROM (
     SELECT *, unnest((SELECT list(status) FROM statuses)) AS status FROM {{bureau_loan_summary}}
 )
-LEFT JOIN (SELECT *, count(*) AS status_months FROM months GROUP BY ALL) USING (sk_id_bureau, status)
+LEFT JOIN (SELECT *, count(*) AS status_months FROM months GROUP BY ALL)
+    USING (sk_id_bureau, status)
 GROUP BY sk_id_curr, status

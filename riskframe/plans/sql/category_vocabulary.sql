@@ -9,8 +9,9 @@ WITH seen AS (
 )
 SELECT table_name, column_name, category,
     column_name || '_' || category AS indicator,
-    row_number() OVER (PARTITION BY table_name, column_name ORDER BY category = 'nan', category)::INT
-        - 1 AS category_index,
+    row_number() OVER (
+        PARTITION BY table_name, column_name ORDER BY category = 'nan', category
+    )::INT - 1 AS category_index,
     sum(weight)::BIGINT AS row_count
 FROM seen
 GROUP BY table_name, column_name, category

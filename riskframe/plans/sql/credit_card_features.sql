@@ -28,7 +28,8 @@ SELECT sk_id_curr,
     nullif(avg(amt_drawings_shop), 'nan') AS cc_amt_drawings_shop_mean,
     nullif(coalesce(sum(amt_drawings_shop), 0), 'nan') AS cc_amt_drawings_shop_sum,
     if(bool_or(isinf(amt_drawings_shop)), NULL,
-        var_samp(amt_drawings_shop) FILTER (isfinite(amt_drawings_shop))) AS cc_amt_drawings_shop_var,
+        var_samp(amt_drawings_shop) FILTER (isfinite(amt_drawings_shop)))
+        AS cc_amt_drawings_shop_var,
     min(amt_min_payment) AS cc_amt_min_payment_min,
     max(amt_min_payment) AS cc_amt_min_payment_max,
     nullif(avg(amt_min_payment), 'nan') AS cc_amt_min_payment_mean,
@@ -40,7 +41,8 @@ SELECT sk_id_curr,
     nullif(avg(amt_payment_total), 'nan') AS cc_amt_payment_total_mean,
     nullif(coalesce(sum(amt_payment_total), 0), 'nan') AS cc_amt_payment_total_sum,
     if(bool_or(isinf(amt_payment_total)), NULL,
-        var_samp(amt_payment_total) FILTER (isfinite(amt_payment_total))) AS cc_amt_payment_total_var,
+        var_samp(amt_payment_total) FILTER (isfinite(amt_payment_total)))
+        AS cc_amt_payment_total_var,
     min(cnt_drawings) AS cc_cnt_drawings_min,
     max(cnt_drawings) AS cc_cnt_drawings_max,
     nullif(avg(cnt_drawings), 'nan') AS cc_cnt_drawings_mean,

@@ -12,7 +12,8 @@ WITH cells AS (
     FROM {{feature_names}} LEFT JOIN cells USING (source_name)
     GROUP BY source_name
 )
-SELECT source_name, applicants - known AS missing_count, missing_count / applicants AS missing_share,
+SELECT source_name, applicants - known AS missing_count,
+    missing_count / applicants AS missing_share,
     infinite_count, min_value, max_value, mean_value,
     row_number() OVER (ORDER BY known, source_name)::INT AS missing_rank
 FROM described

@@ -5,11 +5,17 @@ WITH known (sk_id_curr, column_name, column_value) AS (
     SELECT sk_id_curr, feature, value FROM {{application_figures}}
     UNION ALL
     SELECT sk_id_curr, prefix || '_' || name, value
-    FROM (SELECT sk_id_curr, prefix, COLUMNS(* EXCLUDE (sk_id_curr, prefix))::DOUBLE FROM {{bureau_features}})
+    FROM (
+        SELECT sk_id_curr, prefix, COLUMNS(* EXCLUDE (sk_id_curr, prefix))::DOUBLE
+        FROM {{bureau_features}}
+    )
     UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (sk_id_curr, prefix))))
     UNION ALL
     SELECT sk_id_curr, prefix || '_' || name, value
-    FROM (SELECT sk_id_curr, prefix, COLUMNS(* EXCLUDE (sk_id_curr, prefix))::DOUBLE FROM {{previous_features}})
+    FROM (
+        SELECT sk_id_curr, prefix, COLUMNS(* EXCLUDE (sk_id_curr, prefix))::DOUBLE
+        FROM {{previous_features}}
+    )
     UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (sk_id_curr, prefix))))
     UNION ALL
     SELECT sk_id_curr, name, value

@@ -10,7 +10,8 @@ WITH sent AS (
     FROM {{application_figures}} SEMI JOIN {{labelled_applicants}} USING (sk_id_curr)
     GROUP BY feature
 )
-SELECT sent_date, feature, count(*) AS requests, 1 - count(finite_value) / count(*) AS missing_share,
+SELECT sent_date, feature, count(*) AS requests,
+    1 - count(finite_value) / count(*) AS missing_share,
     avg(finite_value) AS mean_value, base_missing_share, base_mean,
     (avg(finite_value) - base_mean) / spread AS shift
 FROM sent LEFT JOIN base USING (feature)

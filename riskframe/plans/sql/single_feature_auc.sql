@@ -2,7 +2,8 @@
 SELECT feature,
     count(finite_value) FILTER (target = 1) AS positives,
     count(finite_value) FILTER (target = 0) AS negatives,
-    (sum(mean_rank) FILTER (target = 1 AND finite_value IS NOT NULL) - positives * (positives + 1) / 2)
+    (sum(mean_rank) FILTER (target = 1 AND finite_value IS NOT NULL)
+        - positives * (positives + 1) / 2)
         / nullif(positives * negatives, 0) AS auc
 FROM (
     SELECT feature, target, finite_value,

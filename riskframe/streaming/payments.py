@@ -14,7 +14,7 @@ from riskframe.streaming.feed import Feed
 
 
 def running_rollup(stream: DataFrame, rollup: Rollup) -> DataFrame:
-    """A roll-up's statistics over all rows as a streaming aggregate with fixed-size state per key.
+    """A roll-up without segments or categories as a streaming aggregate.
 
     A stream cannot count distinct values, so for each such column the first sighting of every
     (key, value) joins the rows as a marker, and the markers are counted.

@@ -161,3 +161,9 @@ def test_the_command_line_shows_reports_and_failures(workspace, tmp_path, capsys
     assert "tuned" in capsys.readouterr().out
     assert main(["profile", "--data", str(tmp_path)]) == 1
     assert "no applications table" in caplog.text
+
+
+def test_the_command_line_runs_a_query_by_name(spark, tiny_dir, tmp_path):
+    output = str(tmp_path / "cells")
+    assert main(["query", "confusion_matrix", "--data", tiny_dir, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 4
