@@ -9,10 +9,17 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+JOB_SETTINGS = {
+    # One run generates several hundred classes, which would evict each other from the cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording Python call sites costs several JVM calls for every column that is built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str) -> SparkSession:
     """A session for a command-line job. Master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=JOB_SETTINGS).getOrCreate()
 
 
 @contextmanager
