@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.numeric import finite, number, share
 from riskframe.functions.sql import array, named, quoted, texts
+from riskframe.operators.columns import with_blank_row
 from riskframe.operators.encoding import category_totals
 
 
@@ -20,7 +21,8 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     names = texts(columns)
     pearson = number(share("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)"))
     return (
-        frame.selectExpr(f"{array(finite(quoted(column)) for column in columns)} AS values")
+        with_blank_row(frame)
+        .selectExpr(f"{array(finite(quoted(column)) for column in columns)} AS values")
         .selectExpr("values", f"explode(sequence(0, {len(pairs) - 1})) AS pair")
         .selectExpr("pair", f"values[{left}[pair]] AS a", f"values[{right}[pair]] AS b")
         .selectExpr("pair", "if(b IS NULL, NULL, a) AS x", "if(a IS NULL, NULL, b) AS y")

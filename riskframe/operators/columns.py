@@ -86,6 +86,15 @@ def computed_once(frame: DataFrame, **expressions: str) -> DataFrame:
     return frame.selectExpr("*", rows_of([struct(**expressions)]))
 
 
+def with_blank_row(frame: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a per-column report lists every column even without input.
+
+    Only for aggregates that skip nulls.
+    """
+    blank = frame.sparkSession.range(1, numPartitions=1).select()
+    return frame.unionByName(blank, allowMissingColumns=True)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -23,6 +23,7 @@ from riskframe.operators.columns import (
     text_columns,
     unchanged,
     union_labelled,
+    with_blank_row,
 )
 from riskframe.sources.tables import read_parquet, small_table, write_parquet
 
@@ -54,14 +55,10 @@ def melt_categories(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def category_totals(frame: DataFrame, counts: Sequence[str]) -> DataFrame:
     """The sums of count columns per text column and category; ``nan`` always has a row."""
-    columns = text_columns(frame)
-    blank = frame.sparkSession.range(1, numPartitions=1).select(
-        *named(**dict.fromkeys(columns, "string(NULL)"), **dict.fromkeys(counts, "0L"))
-    )
     return (
-        melt_categories(frame.selectExpr(*map(quoted, columns), *counts).union(blank), counts)
+        melt_categories(with_blank_row(frame), counts)
         .groupBy("column_name", "category")
-        .agg(*named(**{count: f"sum({count})" for count in counts}))
+        .agg(*named(**{count: f"coalesce(sum({count}), 0)" for count in counts}))
     )
 
 

@@ -123,15 +123,19 @@ def describe_array(
     frame: DataFrame, column: str, labels: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`describe` for a column of double arrays whose positions have the given labels."""
+    cells = frame.selectExpr(*by, f"posexplode({column}) AS (place, value)", "true AS is_cell")
+    if not by:
+        # Lists every label even if there are no rows.
+        places = frame.sparkSession.range(len(labels), numPartitions=1)
+        cells = cells.union(places.selectExpr("int(id)", "double(NULL)", "false"))
     return (
-        frame.selectExpr(*by, f"posexplode({column}) AS (place, value)")
-        .selectExpr("*", f"{finite('value')} AS usable")
+        cells.selectExpr("*", f"{finite('value')} AS usable")
         .groupBy(*by, "place")
         .agg(
             *named(
                 feature=f"{texts(labels)}[place]",
-                row_count="count(*)",
-                null_count="count_if(value IS NULL OR isnan(value))",
+                row_count="count_if(is_cell)",
+                null_count="count_if(is_cell AND (value IS NULL OR isnan(value)))",
                 infinite_count=f"count_if(abs(value) = {INFINITY})",
                 min_value="min(usable)",
                 max_value="max(usable)",

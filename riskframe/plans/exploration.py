@@ -8,7 +8,7 @@ from riskframe.features.blocks import installment_block
 from riskframe.functions.numeric import share
 from riskframe.functions.sql import named, quoted
 from riskframe.operators import association
-from riskframe.operators.columns import melt
+from riskframe.operators.columns import melt, with_blank_row
 from riskframe.operators.metrics import roc_auc
 from riskframe.operators.profile import describe
 from riskframe.plans.applicants import (
@@ -71,7 +71,8 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each application figure ranks defaulters alone; below 0.5, higher is safer."""
     labelled = labelled_applicants(spark, data_dir)
     values = {figure: f"double({quoted(figure)})" for figure in application_figures(labelled)}
-    return roc_auc(melt(labelled, [LABEL], values, "feature", "value"), LABEL, "value", ["feature"])
+    cells = melt(with_blank_row(labelled), [LABEL], values, "feature", "value")
+    return roc_auc(cells, LABEL, "value", by=["feature"])
 
 
 def feature_statistics_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

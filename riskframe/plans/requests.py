@@ -112,7 +112,7 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     applicants = labelled_applicants(spark, data_dir)
     figures = application_figures(applicants)
-    missing_share = "(null_count + infinite_count) / row_count"
+    missing_share = share("null_count + infinite_count", "row_count")
     base = describe(applicants, {figure: quoted(figure) for figure in figures}).selectExpr(
         "feature",
         f"{missing_share} AS base_missing_share",

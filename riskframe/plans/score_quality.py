@@ -6,7 +6,7 @@ from riskframe.functions.decisions import STANDARD_POLICY, DecisionPolicy
 from riskframe.functions.numeric import finite
 from riskframe.functions.sql import named
 from riskframe.operators import metrics
-from riskframe.operators.columns import melt
+from riskframe.operators.columns import melt, with_blank_row
 from riskframe.operators.encoding import melt_categories
 from riskframe.plans.applicants import all_applicants
 from riskframe.plans.exploration import OBSERVED_DEFAULTS
@@ -37,7 +37,8 @@ def roc_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass estimate of the AUC of each bought-in figure, for frequent monitoring."""
-    signals = melt(all_applicants(spark, data_dir), [LABEL], _RISK_SIGNALS, "score_name", "signal")
+    applicants = with_blank_row(all_applicants(spark, data_dir))
+    signals = melt(applicants, [LABEL], _RISK_SIGNALS, "score_name", "signal")
     return metrics.approx_roc_auc(signals, LABEL, "signal", by=["score_name"])
 
 
