@@ -1,7 +1,5 @@
 """Bringing a stored feature table up to date after a delivery of new rows."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
@@ -11,7 +9,7 @@ from riskframe.features.table import assemble_features, usable_tables
 from riskframe.features.vocabularies import fit_table_vocabularies
 from riskframe.functions.sql import named, quoted
 from riskframe.operators.columns import Derived, select_derived, source_name, tags_of, union_all
-from riskframe.operators.encoding import NULL_CATEGORY, Vocabulary, is_category_column
+from riskframe.operators.encoding import NULL_CATEGORY
 from riskframe.operators.joins import Cohort
 from riskframe.schema import APPLICANT, APPLICATIONS, BUREAU, BUREAU_BALANCE, OUTSIDE_LOAN
 from riskframe.sources.tables import Tables
@@ -38,16 +36,6 @@ def changed_applicants(tables: Tables, delivery: Tables) -> DataFrame:
     )
 
 
-def _widened(vocabularies: Mapping[str, Vocabulary], stored: StructType) -> dict[str, Vocabulary]:
-    known = [tags_of(column) for column in stored if is_category_column(column)]
-    return {
-        table: vocabulary.including(
-            (tags["column"], tags["category"]) for tags in known if tags["table"] == table
-        )
-        for table, vocabulary in vocabularies.items()
-    }
-
-
 def _family(column: StructField) -> tuple:
     """What the columns for the categories of one text column and statistic have in common."""
     return tuple(tags_of(column).get(tag) for tag in ("table", "column", "statistic"))
@@ -85,8 +73,6 @@ def refreshed_features(stored: DataFrame, tables: Tables, changed: Cohort) -> Da
     ``tables`` hold all rows, old and new. The changed applicants are rebuilt from their whole
     history, so the result equals a full build and a repeated delivery changes nothing.
     """
-    touched = restrict_tables(usable_tables(tables), changed)
-    recomputed = assemble_features(
-        touched, _widened(fit_table_vocabularies(touched), stored.schema)
-    )
+    tables = usable_tables(tables)
+    recomputed = assemble_features(restrict_tables(tables, changed), fit_table_vocabularies(tables))
     return recomputed.union(_carried_over(changed.exclude(stored), recomputed.schema))

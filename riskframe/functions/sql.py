@@ -35,9 +35,11 @@ def texts(values: Iterable[str]) -> str:
     return f"CAST({array(map(text, values))} AS array<string>)"
 
 
-def one_of(value: str, integers: Iterable[int]) -> str:
-    """Whether a value is among some integers, of which there may be none."""
-    listed = ", ".join(map(str, sorted(integers)))
+def one_of(value: str, choices: Iterable[int] | Iterable[str]) -> str:
+    """Whether a value is among some integers or texts, of which there may be none."""
+    listed = ", ".join(
+        text(each) if isinstance(each, str) else str(each) for each in sorted(choices)
+    )
     return f"{value} IN ({listed})" if listed else "false"
 
 

@@ -6,7 +6,8 @@ from riskframe.functions.decisions import STANDARD_POLICY, DecisionPolicy
 from riskframe.jobs.features import read_feature_table
 from riskframe.model.default_model import DefaultModel
 from riskframe.model.scoring import answer_requests, decide_applicants
-from riskframe.sources.tables import across_cores, read_parquet, require_columns, write_parquet
+from riskframe.operators.partitioning import across_cores
+from riskframe.sources.tables import read_parquet, require_columns, write_parquet
 
 
 def score_requests(

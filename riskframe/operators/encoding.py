@@ -99,12 +99,8 @@ class Vocabulary:
         """Every (column, category) in indicator order."""
         return [(column, value) for column, values in self.categories.items() for value in values]
 
-    def including(self, pairs: Iterable[tuple[str, str]]) -> Self:
-        """This vocabulary widened by further (column, category) pairs."""
-        return self.of(self.categories, [*self.pairs, *pairs], self.table)
-
     def tags(self, column: str, category: str) -> dict[str, str]:
-        """Metadata for a category's columns, from which a table's vocabulary can be recovered."""
+        """Metadata that marks a column as belonging to a category, and says to which."""
         return {"table": self.table, "column": column, "category": category}
 
     def indicators(self) -> list[Derived]:

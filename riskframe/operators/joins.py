@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import one_of
+from riskframe.operators.partitioning import for_sketching
 from riskframe.sources.files import materialize
 
 # Keys above this share of the rows count as hot, so there are at most 1 / HOT_KEY_SHARE of them.
@@ -22,7 +23,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 def hot_keys(rows: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> list[int]:
     """Every integer key above ``min_share`` of the rows, and maybe a few others."""
-    (found,) = rows.select(key).dropna().stat.freqItems([key], min_share).first()
+    (found,) = for_sketching(rows.select(key).dropna()).stat.freqItems([key], min_share).first()
     return sorted(found)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.numeric import INFINITY, finite, share
 from riskframe.functions.sql import array, double, named, quoted, rows_of, struct, text
+from riskframe.operators.partitioning import for_sketching
 from riskframe.operators.ranking import RANGE, cut_points, running_totals, sum_before, with_range
 
 _CLASS_TOTALS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
@@ -81,7 +82,7 @@ def approx_roc_auc(
     wins = """aggregate(positives_at, 0D, (wins, high) -> wins + aggregate(
         negatives_at, 0D, (won, low) -> won + if(low < high, 1D, if(low = high, 0.5D, 0D))))"""
     return (
-        _outcomes(frame, label, score, by)
+        for_sketching(_outcomes(frame, label, score, by))
         .groupBy(*by)
         .agg(*named(**_CLASS_TOTALS, **sketches))
         .selectExpr(*by, "positives", "negatives", f"{wins} / {points * points} AS auc_estimate")

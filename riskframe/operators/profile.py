@@ -9,6 +9,7 @@ from riskframe.functions.numeric import INFINITY, finite, number, share
 from riskframe.functions.sql import array, named, quoted, struct, text, texts
 from riskframe.operators.columns import text_columns
 from riskframe.operators.encoding import melt_categories
+from riskframe.operators.partitioning import for_sketching
 
 # A standard error of 0.8%, for 16 KB per column.
 _DISTINCT_SKETCH_BITS = 14
@@ -83,7 +84,7 @@ def distinct_estimates(frame: DataFrame) -> DataFrame:
             "distinct_estimate": f"hll_sketch_estimate({sketch})",
         }
 
-    return aggregate_each(frame, frame.columns, estimate)
+    return aggregate_each(for_sketching(frame), frame.columns, estimate)
 
 
 def percentile_estimates(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -98,7 +99,7 @@ def percentile_estimates(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     values = frame.select(*named(**{column: finite(quoted(column)) for column in columns}))
     return (
-        aggregate_each(values, columns, estimate)
+        aggregate_each(for_sketching(values), columns, estimate)
         .selectExpr("*", "explode(sequence(1, 99)) AS percentile_no")
         .selectExpr(
             "column_name",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.names import clean_key
 from riskframe.functions.numeric import parse_number
-from riskframe.functions.sql import named, struct, text, texts
+from riskframe.functions.sql import named, one_of, struct, text, texts
 from riskframe.operators.columns import computed_once
 
 BAD_SHAPE, BAD_VALUE = "bad_shape", "bad_value"
@@ -121,7 +121,7 @@ def check_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     parsed = computed_once(with_shape(requests), fields=_fields_last_first())
     offending = f"""filter(fields, (field, place) ->
         field.numeric_value IS NULL AND field.value_kind != 'null'
-        AND array_contains({texts(features)}, field.clean_key)
+        AND {one_of("field.clean_key", features)}
         AND array_position(sent_keys, field.clean_key) = place + 1)"""
     error = f"""CASE WHEN fields IS NULL THEN '{BAD_SHAPE}'
                      WHEN bad_feature IS NOT NULL THEN '{BAD_VALUE}' END"""

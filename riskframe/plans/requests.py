@@ -6,6 +6,7 @@ from riskframe.functions.numeric import number, share
 from riskframe.functions.sql import named, quoted, texts
 from riskframe.model.manifest import Manifest
 from riskframe.operators.columns import computed_once
+from riskframe.operators.partitioning import across_cores
 from riskframe.operators.profile import describe, describe_array
 from riskframe.operators.requests import (
     check_requests,
@@ -18,7 +19,7 @@ from riskframe.plans.applicants import all_applicants, application_figures, labe
 from riskframe.plans.feature_table import feature_table
 from riskframe.schema import REQUESTS
 from riskframe.sources.files import materialize, scratch_path
-from riskframe.sources.tables import across_cores, load_table, write_parquet
+from riskframe.sources.tables import load_table, write_parquet
 
 # The figures of the application form, which any caller can be expected to know.
 FORM_FIELDS = (

@@ -40,15 +40,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, columns).coalesce(1)
 
 
-def across_cores(frame: DataFrame, key: str) -> DataFrame:
-    """Spread a freshly read table over the cores before costly row-wise work.
-
-    Only a table too small to be split across them is shuffled; a large one is left as it is.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if 2 * frame.rdd.getNumPartitions() <= cores else frame
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return join_path(data_dir, f"{name}.parquet")

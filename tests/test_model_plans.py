@@ -7,12 +7,14 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
+from riskframe.functions.decisions import APPROVE, REJECT
 from riskframe.jobs.features import read_feature_table
 from riskframe.model.boosting import QUICK_TRAINING
 from riskframe.model.diagnostics import decision_rates
 from riskframe.operators.columns import source_name
 from riskframe.plans import decisions, feature_table, modelling
-from tests.helpers import brute_force_auc, frame_of
+from riskframe.plans.sql import expand, load_sql
+from tests.helpers import assert_same_rows, brute_force_auc, frame_of, run_sql
 
 ONE_BATCH = replace(QUICK_TRAINING, max_rounds=6, trees_per_batch=6)
 EARLY_STOP = replace(ONE_BATCH, patience=2)
@@ -43,6 +45,61 @@ def test_training_keeps_the_round_that_the_learning_curve_marks(spark, small_dir
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (modelling.evaluate_default_model, "auc"),
+        (modelling.cross_validated_scores, "fold_auc"),
+        (modelling.retrain_on_top_features, "compact_auc"),
+    ],
+)
+def test_models_rank_unseen_applicants_well(spark, small_dir, query, column):
+    assert query(spark, small_dir, ONE_BATCH).selectExpr(f"min({column})").first()[0] > 0.8
+
+
+def test_payment_history_is_used_and_missed(spark, small_dir):
+    used = [
+        row.feature for row in modelling.split_importance(spark, small_dir, ONE_BATCH).collect()
+    ]
+    ablation = modelling.history_block_ablation(spark, small_dir, ONE_BATCH)
+    changes = dict(ablation.select("variant", "auc_change").collect())
+    assert any(feature.startswith("instal_") for feature in used)
+    assert max(changes["no_installments"], changes["applications_only"]) < 0
+
+
+def test_rejected_applicants_default_more_often_than_approved_ones(spark, small_dir):
+    scored = decisions.score_applicants(spark, small_dir)
+    rates = dict(scored.groupBy("decision").avg("target").collect())
+    assert rates[APPROVE] < 0.02 < 0.2 < rates[REJECT]
+
+
+def test_a_request_gets_an_error_or_an_answer(spark, small_dir):
+    responses = decisions.evaluate_risk_batch(spark, small_dir, ONE_BATCH)
+    rejected = run_sql(small_dir, load_sql("rejected_requests")).select(["request_id", "error"])
+    assert_same_rows(responses.where("decision IS NULL").select("request_id", "error"), rejected)
+    assert responses.where("decision IS NOT NULL AND error IS NOT NULL").isEmpty()
+
+
+def test_tuned_cutoffs_meet_the_needs_on_the_holdout(spark, small_dir):
+    standard, tuned = decisions.tune_decision_thresholds(spark, small_dir, ONE_BATCH).collect()
+    assert tuned.meets_needs
+    assert tuned.value_per_applicant > standard.value_per_applicant
+
+    rates = decisions.decision_rates_by_category(spark, small_dir, ONE_BATCH)
+    covered = {total for _, total in rates.groupBy("column_name").sum("applicants").collect()}
+    assert covered == {tuned.approved + tuned.reviewed + tuned.rejected}
+
+
+def test_the_matrix_follows_the_saved_feature_list(spark, small_dir):
+    manifest = feature_table.feature_manifest(spark, small_dir)
+    position = manifest.where("feature = 'pos_count'").first().feature_index
+    matrix = feature_table.training_matrix(spark, small_dir)
+    counts = matrix.selectExpr("sk_id_curr", f"bigint(greatest(features[{position}], 0)) AS months")
+    expected = """SELECT sk_id_curr, count(sk_id_prev) AS months FROM {{labelled_applicants}}
+                  LEFT JOIN pos_cash_balance USING (sk_id_curr) GROUP BY sk_id_curr"""
+    assert_same_rows(counts, run_sql(small_dir, expand(expected)))
+
+
 def test_saving_and_loading_changes_no_score(spark, small_dir):
     rows = modelling.model_roundtrip(spark, small_dir, ONE_BATCH).collect()
     assert any(row.target is None for row in rows)

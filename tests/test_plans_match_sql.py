@@ -14,7 +14,7 @@ from riskframe.plans import (
     requests,
     score_quality,
 )
-from riskframe.plans.sql import load_sql
+from riskframe.plans.sql import expand, load_sql
 from tests.helpers import assert_same_rows, run_sql
 
 QUERIES = [
@@ -76,3 +76,10 @@ def test_query_matches_its_sql(spark, hostile_dir, name):
     expected = run_sql(hostile_dir, load_sql(name))
     assert expected.num_rows
     assert_same_rows(STATEMENTS[name](spark, hostile_dir), expected)
+
+
+def test_a_sample_larger_than_the_table_gives_the_whole_feature_table(spark, hostile_dir):
+    statement = """SELECT *, (SELECT count(*) FROM applications) AS sample_size
+                   FROM {{feature_values}}"""
+    sampled = feature_table.build_sampled_feature_table(spark, hostile_dir)
+    assert_same_rows(sampled, run_sql(hostile_dir, expand(statement)))
