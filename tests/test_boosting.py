@@ -12,6 +12,7 @@ from riskframe.model import experiments
 from riskframe.model.boosting import BoostingSettings
 from riskframe.model.curve import LearningCurve
 from riskframe.model.default_model import draw_holdout, fit_default_model
+from riskframe.model.trees import leaf_values
 from riskframe.sources.tables import write_parquet
 from tests.helpers import assert_same_rows, brute_force_auc, frame_of
 
@@ -114,6 +115,28 @@ def test_a_fit_depends_on_neither_layout_nor_held_out_labels(features):
     assert_same_rows(first.score(features, ["sk_id_curr"]), second.score(features, ["sk_id_curr"]))
 
 
+def test_losing_an_executors_data_mid_fit_changes_nothing(spark, features, monkeypatch):
+    settings = replace(SHORT, max_rounds=6, trees_per_batch=1)
+    undisturbed, _ = fit_default_model(features, settings)
+    losses = []
+
+    def lose_data_then_read_leaves(forest):
+        """Do what follows an executor's death: forget its cached blocks and shuffle output."""
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        blocks, memory = environment.blockManager(), environment.memoryManager()
+        cached_bytes = memory.storageMemoryUsed()
+        for cached in spark._jsc.getPersistentRDDs().keySet():
+            blocks.removeRdd(cached)
+        losses.append(memory.storageMemoryUsed() < cached_bytes)
+        return leaf_values(forest)
+
+    monkeypatch.setattr("riskframe.model.boosting.leaf_values", lose_data_then_read_leaves)
+    disturbed, _ = fit_default_model(features, settings)
+    assert len(losses) == 6 and all(losses)
+    assert_same_rows(*(model.score(features, ["sk_id_curr"]) for model in (disturbed, undisturbed)))
+
+
 def test_unusable_training_tables_are_refused(features):
     with pytest.raises(MissingColumnError, match="target"):
         fit_default_model(features.drop("target"), SHORT)
