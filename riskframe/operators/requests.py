@@ -13,9 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.names import clean_key
+from riskframe.functions.names import clean_key, clean_name
 from riskframe.functions.numeric import parse_number
-from riskframe.functions.sql import named, one_of, struct, text, texts
+from riskframe.functions.sql import named, one_of, text, texts
 from riskframe.operators.columns import computed_once
 
 BAD_SHAPE, BAD_VALUE = "bad_shape", "bad_value"
@@ -23,9 +23,12 @@ IS_WELL_FORMED = "payload IS NOT NULL"
 
 _TAG = "s"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_TAGGED_STRING = f'"{_TAG}$1'
+_TAGGED_NUMBER = rf"\A{_TAG}(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\z"
 _END_MARKER = '{"end":1}'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Members keep their order and their repeats; values other than strings come as JSON text.
+_MEMBERS = "from_json(payload, 'map<string,string>')"
 
 
 def with_shape(requests: DataFrame) -> DataFrame:
@@ -34,8 +37,8 @@ def with_shape(requests: DataFrame) -> DataFrame:
     The other shapes are ``invalid_json``, ``not_object``, ``no_data`` and ``data_not_object``. Of
     two ``data`` members the last counts.
     """
-    tagged = f"regexp_replace(body, {text(_JSON_STRING)}, {text(f'"{_TAG}$1')})"
-    wrapped = f"concat('[', {tagged}, {text(f',{_END_MARKER}]')})"
+    tagged = f"regexp_replace(body, {text(_JSON_STRING)}, {text(_TAGGED_STRING)})"
+    wrapped = f"concat('[', {tagged}, ',', {text(_END_MARKER)}, ']')"
     as_objects = f"from_json({wrapped}, 'array<map<string,string>>', {_STRICT})"
     as_values = f"from_json({wrapped}, 'array<string>', {_STRICT})"
     reached_end = "size(objects) = 2 AND map_contains_key(get(objects, 1), 'end')"
@@ -61,8 +64,12 @@ def field_count() -> str:
     return f"if({IS_WELL_FORMED}, size(array_distinct(json_object_keys(payload))), NULL)"
 
 
-def _fields_last_first() -> str:
-    kind = f"""CASE coalesce(left(member.value, 1), 'n')
+def _untagged(value: str) -> str:
+    return f"substr({value}, 2)"
+
+
+def _kind_of(value: str) -> str:
+    return f"""CASE coalesce(left({value}, 1), 'n')
         WHEN '{_TAG}' THEN 'string'
         WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean'
@@ -70,19 +77,14 @@ def _fields_last_first() -> str:
         WHEN '[' THEN 'array'
         WHEN '{{' THEN 'object'
         ELSE 'number' END"""
-    quoted_number = f"regexp_extract(member.value, {text(rf'\A{_TAG}({_JSON_NUMBER})\z')})"
-    digits = f"""CASE WHEN startswith(member.value, '{_TAG}') THEN nullif({quoted_number}, '')
-                      WHEN member.value = 'true' THEN '1'
-                      WHEN member.value = 'false' THEN '0'
-                      ELSE member.value END"""
-    field = struct(
-        raw_key="substr(member.key, 2)",
-        clean_key=clean_key("substr(member.key, 2)"),
-        value_kind=kind,
-        numeric_value=parse_number(digits),
-    )
-    members = "map_entries(from_json(payload, 'map<string,string>'))"
-    return f"reverse(transform({members}, member -> {field}))"
+
+
+def _number_of(value: str) -> str:
+    quoted_number = f"nullif(regexp_extract({value}, {text(_TAGGED_NUMBER)}), '')"
+    return parse_number(f"""CASE WHEN startswith({value}, '{_TAG}') THEN {quoted_number}
+                                 WHEN {value} = 'true' THEN '1'
+                                 WHEN {value} = 'false' THEN '0'
+                                 ELSE {value} END""")
 
 
 def request_fields(requests: DataFrame, key: str) -> DataFrame:
@@ -92,22 +94,26 @@ def request_fields(requests: DataFrame, key: str) -> DataFrame:
     ``numeric_value`` is the number, bare or quoted, or 1 or 0 for a boolean. Exactly one row of
     each request has ``is_last`` set; a request with empty data has just that row, without a key.
     """
-    return (
+    members = (
         with_shape(requests.select(key, "body").dropDuplicates([key]))
         .where(IS_WELL_FORMED)
-        .selectExpr(key, f"posexplode_outer({_fields_last_first()}) AS (place, field)")
-        .selectExpr(key, "coalesce(place, 0) AS place", "field.*")
-        .groupBy(key, "clean_key")
-        .agg(
-            *named(
-                raw_key="min_by(raw_key, place)",
-                occurrences="int(count(*))",
-                value_kind="min_by(value_kind, place)",
-                numeric_value="min_by(numeric_value, place)",
-                is_last="min(place) = 0",
-            )
+        .selectExpr(key, f"posexplode_outer(reverse(map_entries({_MEMBERS}))) AS (age, member)")
+    )
+    winners = members.groupBy(key, *named(clean_key=clean_key(_untagged("member.key")))).agg(
+        *named(
+            winner="min_by(member, age)",
+            occurrences="int(count(*))",
+            is_last="coalesce(min(age), 0) = 0",
         )
     )
+    return winners.select(
+        key,
+        "clean_key",
+        *named(raw_key=_untagged("winner.key")),
+        "occurrences",
+        *named(value_kind=_kind_of("winner.value"), numeric_value=_number_of("winner.value")),
+        "is_last",
+    )
 
 
 def check_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -118,17 +124,23 @@ def check_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     neither null nor a number; ``bad_feature`` is then the first such feature by name. Unknown
     keys are ignored whatever they hold.
     """
-    parsed = computed_once(with_shape(requests), fields=_fields_last_first())
-    offending = f"""filter(fields, (field, place) ->
-        field.numeric_value IS NULL AND field.value_kind != 'null'
-        AND {one_of("field.clean_key", features)}
-        AND array_position(sent_keys, field.clean_key) = place + 1)"""
-    error = f"""CASE WHEN fields IS NULL THEN '{BAD_SHAPE}'
+    # Most keys are feature names already, and a set lookup is much cheaper than cleaning them.
+    is_clean = one_of("key", {_TAG + clean_name(name) for name in features})
+    cleaned = f"if({is_clean}, {_untagged('key')}, {clean_key(_untagged('key'))})"
+    # The arrays run from the last member to the first, so a search finds the one that wins.
+    fields = computed_once(
+        computed_once(with_shape(requests), members=_MEMBERS),
+        sent_keys=f"reverse(transform(map_keys(members), key -> {cleaned}))",
+        sent_values="reverse(map_values(members))",
+        sent_numbers=f"reverse(transform(map_values(members), value -> {_number_of('value')}))",
+    )
+    offending = f"""filter(sent_keys, (key, place) ->
+        sent_numbers[place] IS NULL AND sent_values[place] IS NOT NULL
+        AND {one_of("key", features)} AND array_position(sent_keys, key) = place + 1)"""
+    error = f"""CASE WHEN sent_keys IS NULL THEN '{BAD_SHAPE}'
                      WHEN bad_feature IS NOT NULL THEN '{BAD_VALUE}' END"""
-    return (
-        computed_once(parsed, sent_keys="fields.clean_key", sent_numbers="fields.numeric_value")
-        .selectExpr("*", f"array_min({offending}.clean_key) AS bad_feature")
-        .select(*requests.columns, *named(error=error), "bad_feature", "sent_keys", "sent_numbers")
+    return fields.selectExpr("*", f"array_min({offending}) AS bad_feature").select(
+        *requests.columns, *named(error=error), "bad_feature", "sent_keys", "sent_numbers"
     )
 
 
