@@ -1,11 +1,10 @@
 -- One row per applicant and numeric feature; NaN is null.
-SELECT *, if(isfinite(value), value, NULL) AS finite_value
+SELECT sk_id_curr, feature,
+    if(isnan(stored), NULL, stored) AS value,
+    if(isfinite(stored), stored, NULL) AS finite_value
 FROM (
-    SELECT
-        sk_id_curr,
-        nullif(
-            COLUMNS('^(cnt_|amt_|days_|own_|region_|flag_mobile|flag_email|ext_|home_)')::DOUBLE,
-            'nan')
+    SELECT sk_id_curr,
+        COLUMNS('^(cnt_|amt_|days_|own_|region_|flag_mobile|flag_email|ext_|home_)')::DOUBLE
     FROM applications
 )
-UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE sk_id_curr)))
+UNPIVOT INCLUDE NULLS (stored FOR feature IN (COLUMNS(* EXCLUDE sk_id_curr)))

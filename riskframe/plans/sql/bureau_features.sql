@@ -1,6 +1,7 @@
 WITH items AS (
     SELECT sk_id_curr, credit_active,
-        nullif(COLUMNS('^(days_|credit_day_|cnt_|amt_|months_)')::DOUBLE, 'nan')
+        if(isnan(COLUMNS('^(days_|credit_day_|cnt_|amt_|months_)')), NULL,
+            COLUMNS('^(days_|credit_day_|cnt_|amt_|months_)'))::DOUBLE
     FROM bureau
     JOIN (SELECT * EXCLUDE (sk_id_curr, credit_active) FROM {{bureau_loan_summary}})
         USING (sk_id_bureau)

@@ -63,7 +63,9 @@ SELECT sk_id_curr,
         var_samp(sk_dpd_def) FILTER (isfinite(sk_dpd_def))) AS cc_sk_dpd_def_var,
     count(*) AS cc_count
 FROM (
-    SELECT sk_id_curr, nullif(COLUMNS(* EXCLUDE (sk_id_curr, name_contract_status))::DOUBLE, 'nan')
+    SELECT sk_id_curr,
+        if(isnan(COLUMNS(* EXCLUDE (sk_id_curr, name_contract_status))), NULL,
+            COLUMNS(* EXCLUDE (sk_id_curr, name_contract_status)))::DOUBLE
     FROM credit_card_balance
 )
 GROUP BY sk_id_curr

@@ -28,7 +28,9 @@ SELECT sk_id_curr,
     nullif(coalesce(sum(days_entry_payment), 0), 'nan') AS instal_days_entry_payment_sum,
     count(*) AS instal_count
 FROM (
-    SELECT sk_id_curr, nullif(COLUMNS(* EXCLUDE (sk_id_curr))::DOUBLE, 'nan')
+    SELECT sk_id_curr,
+        if(isnan(COLUMNS(* EXCLUDE (sk_id_curr))), NULL,
+            COLUMNS(* EXCLUDE (sk_id_curr)))::DOUBLE
     FROM {{measured_payments}}
 )
 GROUP BY sk_id_curr

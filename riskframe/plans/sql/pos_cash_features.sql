@@ -8,7 +8,9 @@ SELECT sk_id_curr,
     nullif(avg(sk_dpd_def), 'nan') AS pos_sk_dpd_def_mean,
     count(*) AS pos_count
 FROM (
-    SELECT sk_id_curr, nullif(COLUMNS(* EXCLUDE (sk_id_curr, name_contract_status))::DOUBLE, 'nan')
+    SELECT sk_id_curr,
+        if(isnan(COLUMNS(* EXCLUDE (sk_id_curr, name_contract_status))), NULL,
+            COLUMNS(* EXCLUDE (sk_id_curr, name_contract_status)))::DOUBLE
     FROM pos_cash_balance
 )
 GROUP BY sk_id_curr

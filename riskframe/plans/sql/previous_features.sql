@@ -1,6 +1,7 @@
 WITH items AS (
     SELECT sk_id_curr, name_contract_status AS status,
-        nullif(COLUMNS('^(amt_|app_|hour_|rate_|days_|cnt_)')::DOUBLE, 'nan')
+        if(isnan(COLUMNS('^(amt_|app_|hour_|rate_|days_|cnt_)')), NULL,
+            COLUMNS('^(amt_|app_|hour_|rate_|days_|cnt_)'))::DOUBLE
     FROM previous_applications
     JOIN (SELECT sk_id_prev, app_credit_perc FROM {{clean_previous_applications}})
         USING (sk_id_prev)
