@@ -41,22 +41,28 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
 
 @dataclass(frozen=True)
 class Cohort:
-    """A set of keys of known size, which never leaves the cluster."""
+    """A set of integer keys of known size and range, which never leaves the cluster."""
 
     keys: DataFrame
     key: str
     size: int
+    in_range: str
     max_broadcast_keys: int = MAX_BROADCAST_KEYS
 
     @classmethod
     def of(cls, frame: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> Self:
         """The keys of a frame that has one row per key and is cheap to read again."""
         keys = frame.select(key)
-        return cls(keys, key, keys.count(), max_broadcast_keys)
+        size, low, high = keys.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+        in_range = f"{key} BETWEEN {low} AND {high}" if size else "false"
+        return cls(keys, key, size, in_range, max_broadcast_keys)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the cohort, unchanged and as often as they occur."""
-        return self._filter(rows, "left_semi")
+        """The rows whose key is in the cohort, unchanged and as often as they occur.
+
+        The range test reaches the scan, which then skips row groups of older or newer keys.
+        """
+        return self._filter(rows.where(self.in_range), "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the cohort."""

@@ -49,9 +49,8 @@ def plan_narrowing(frame: DataFrame) -> list[Narrowing]:
     }
     if not values:
         return []
-    ranges = frame.selectExpr(
-        *(f"array(min({sql}), max({sql}))" for sql in values.values())
-    ).first()
+    extremes = [f"array(min({sql}), max({sql}))" for sql in values.values()]
+    ranges = frame.selectExpr(*extremes).first()
     plan = []
     for name, ends in zip(values, ranges, strict=True):
         source = frame.schema[name].dataType

@@ -168,9 +168,8 @@ def test_ablation_finds_the_block_that_carries_the_signal(features):
     variants = {row.variant: row for row in report.collect()}
     assert len(variants) == 7
     assert {row.holdout_rows for row in variants.values()} == {294}
-    assert [
-        variants[name].feature_count for name in ("all", "no_card", "applications_only")
-    ] == [3, 2, 1]
+    widths = [variants[name].feature_count for name in ("all", "no_card", "applications_only")]
+    assert widths == [3, 2, 1]
     assert variants["all"].auc_change == 0
     assert variants["no_installments"].auc_change < -0.2 < variants["no_card"].auc_change
 

@@ -32,6 +32,7 @@ def test_skewed_join_equals_a_plain_join(rows, lookup, how):
 
 def test_joining_no_rows(rows, lookup):
     assert join_skewed(rows.where("false"), lookup, "key", "left").isEmpty()
+    assert Cohort.of(lookup.where("false"), "key").restrict(rows).isEmpty()
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [10, 10_000])

@@ -6,6 +6,7 @@ import pytest
 
 from riskframe.model.default_model import DefaultModel
 from riskframe.model.scoring import answer_requests
+from riskframe.operators.joins import Cohort
 from riskframe.plans import applicants, feature_table, history, score_quality
 from tests.helpers import physical_plan
 
@@ -39,6 +40,13 @@ def test_history_is_scanned_once_and_only_shuffled_as_partial_aggregates(spark,
     assert (shuffled.count("HashAggregate"), len(shuffled)) == (7, 9)
 
 
+def test_a_cohorts_range_reaches_the_scan(spark, tiny_dir):
+    cohort = Cohort.of(spark.range(5, 9).toDF("sk_id_curr"), "sk_id_curr")
+    plan = physical_plan(cohort.restrict(spark.read.parquet(f"{tiny_dir}/bureau.parquet")))
+    assert "GreaterThanOrEqual(sk_id_curr,5)" in plan
+    assert not shuffle_inputs(plan)
+
+
 def test_a_sample_is_a_filter(spark, tiny_dir):
     plan = physical_plan(applicants.sample_applicants(spark, tiny_dir, size=10))
     assert not re.search("Exchange|Sort|TakeOrdered|Limit", plan)
