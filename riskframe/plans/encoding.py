@@ -20,7 +20,10 @@ from riskframe.sources.tables import load_tables, write_parquet
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every category that becomes a feature column, with its position and its number of rows."""
+    """Every category that becomes a feature column, with its position and its number of rows.
+
+    Only the distinct categories are sorted, column by column, and none is collected.
+    """
     counts = {
         name: category_totals(rows, ["row_count"])
         for name, rows in category_rows(load_tables(spark, data_dir)).items()

@@ -98,6 +98,7 @@ def decision_outcomes(
             "decision",
             "risk_level",
             "applicants",
+            # The window covers at most three decisions times three risk levels.
             "applicants / sum(applicants) OVER () AS applicant_share",
             *OBSERVED_DEFAULTS,
             "credit_sum",
