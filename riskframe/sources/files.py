@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file, which must not exist yet, and return its full address."""
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -78,9 +90,34 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return join_path(scratch_folder(spark, purpose), "table")
 
 
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into shared scratch space, where losing an executor cannot undo it."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_path(frame.sparkSession, purpose))
+
+
+class Scratch:
+    """A new :func:`scratch_folder` for the working tables of one job, freed as its block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, hadoop_path = _locate(self._spark, self._folder)
+        file_system.delete(hadoop_path, True)
+
+    def path(self) -> str:
+        """An unused path inside the folder."""
+        return join_path(self._folder, uuid.uuid4().hex)
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once; the result can be read until the block ends."""
+        return _store(frame, self.path())
