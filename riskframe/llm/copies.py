@@ -1,6 +1,6 @@
 """Exact copies of a text, recognised by digest so that the texts themselves need not move."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.joins import filter_by
@@ -26,6 +26,11 @@ def originals(digested: DataFrame) -> DataFrame:
     )
 
 
+def row_key() -> Column:
+    """A 64-bit stand-in for ``doc_id`` and ``digest``, which is never null."""
+    return F.xxhash64("doc_id", "digest")
+
+
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``digest`` of the documents in a stored list of ids and digests."""
-    return filter_by(_with_digest(docs), wanted, F.xxhash64("doc_id", "digest"))
+    return filter_by(_with_digest(docs), wanted, row_key())
