@@ -3,17 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.contamination import find_contamination
+from riskframe.llm.joins import filter_by
 from riskframe.llm.language import fit_languages, identify_languages
 from riskframe.llm.mixing import Curriculum, Schedule, plan_mix, word_count
+from riskframe.llm.near_duplicates import similar_components
 from riskframe.llm.personal_data import BASE_KINDS, find_personal_data
+from riskframe.llm.prefixes import Similarity
 from riskframe.llm.quality import assess_quality
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.token_store import read_token_store, write_token_store
 from riskframe.llm.tokenizer import Tokenizer, tokenizer_file
+from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
 from riskframe.sources.files import materialize, scratch_path
 from riskframe.sources.tables import load_table
 
+TOXIC_FROM = 0.7
+CLOSE_COPIES = Similarity(width=3, percent=90)
 SITE_RULES = (
     SiteRule(ALLOW, "com"),
     SiteRule(BLOCK, "example.com", "/en/"),
@@ -57,6 +64,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity, by a model that never saw the held-out third.
+
+    The labels supply the confirmed toxic documents and the class prior; all text is unlabelled.
+    """
+    docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    labels, seen = load_table(spark, data_dir, "labels").where(~held_out), docs.where(~held_out)
+    (prior,) = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()
+    toxic = filter_by(seen, labels.where("toxic = 1"), F.col("doc_id"))
+    scored = score_toxicity(docs, fit_toxicity(toxic, seen, prior or 0.0))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its host and path, the site rule that fits, and whether it is allowed."""
     judged = judge_urls(load_table(spark, data_dir, "pages"), SITE_RULES)
@@ -78,6 +99,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item of which it holds 80% of the five-word shingles."""
+    docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
 def token_store_index(spark: SparkSession, path: str) -> DataFrame:
     """Per document decoded from a token store: its start, its length and a checksum of its ids."""
     stored = read_token_store(spark, path)
@@ -92,6 +119,11 @@ def packed_token_ids(spark: SparkSession, data_dir: str, path: str | None = None
     return token_store_index(spark, path)
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the group that it is linked to at 90% Jaccard on three-word shingles."""
+    return similar_components(load_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, in order of first use: the words that the mix takes of it, and when."""
     docs = load_table(spark, data_dir, "documents")
