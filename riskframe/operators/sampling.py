@@ -1,9 +1,9 @@
 """Exact-size samples, stratified holdouts and folds that are the same on every run.
 
-Each row draws a lot, a seeded 64-bit hash of its unique key, and the rows with the lowest lots
-win. Only the lot at which to cut is searched for, with a few small histograms of the key column.
-The result is a row-wise condition: applying it needs no sort, shuffle or join, and it does not
-depend on row order or partitioning.
+Each row draws a lot, a seeded 64-bit hash of its unique integer key, and the lowest lots win. Only
+the lot at which to cut is searched for, with a few small histograms of the key column. The result
+is a row-wise condition: applying it needs no sort, shuffle or join, and it does not depend on row
+order, partitioning or the type in which the key is stored.
 """
 
 import math
@@ -27,13 +27,18 @@ _MAX_LISTED_LOTS = 10_000
 
 
 def _lot(key: str, seed: int) -> str:
-    return f"xxhash64({seed}, {quoted(key)})"
+    return f"xxhash64({seed}, bigint({quoted(key)}))"
 
 
 def _below(lot: str, cutoff: int | None) -> str:
     return "true" if cutoff is None else f"{lot} < {cutoff}L"
 
 
+def drawn(key: str, share: float, seed: int) -> str:
+    """Whether a row is in a draw that takes each row with probability ``share``."""
+    return _below(_lot(key, seed), int((share - 0.5) * 2**_LOT_BITS) if share < 1 else None)
+
+
 def per_class(label: str, values: Mapping[int, object]) -> str:
     """An expression that picks, by a row's class, one of the given SQL values."""
     cases = " ".join(f"WHEN {each} THEN {value}" for each, value in values.items())
@@ -101,12 +106,17 @@ class _Lottery:
         return {goal: search.low for goal, search in searches.items()}
 
 
-def sample_exact(frame: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """Exactly ``size`` rows drawn without replacement, or all rows if there are no more."""
+def in_sample(frame: DataFrame, key: str, size: int, seed: int = SEED) -> str:
+    """The condition that holds for exactly ``size`` rows, or for all if there are no more."""
     if size < 0:
         raise ValueError("size must not be negative")
     cutoffs = _Lottery(frame, key, "0", seed).cutoffs([(0, size)])
-    return frame.where(_below(_lot(key, seed), cutoffs.get((0, size))))
+    return _below(_lot(key, seed), cutoffs.get((0, size)))
+
+
+def sample_exact(frame: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` rows drawn without replacement, or all rows if there are no more."""
+    return frame.where(in_sample(frame, key, size, seed))
 
 
 @dataclass(frozen=True)

@@ -24,6 +24,20 @@ def test_a_sample_is_the_rows_with_the_lowest_lots(spark, size):
     )
 
 
+@pytest.mark.parametrize("id_type", ["smallint", "int"])
+def test_the_type_of_the_ids_changes_no_draw(spark, id_type):
+    def draws(id_type):
+        frame = spark.range(500).selectExpr(f"{id_type}(id) AS id", "int(id % 7 = 0) AS label")
+        return frame.selectExpr(
+            "bigint(id) AS id",
+            f"{sampling.in_sample(frame, 'id', 100)} AS sampled",
+            f"{sampling.stratified_holdout(frame, 'id', 'label').condition} AS held_out",
+            f"{sampling.stratified_folds(frame, 'id', 'label', 5)} AS fold",
+        )
+
+    assert_same_rows(draws(id_type), draws("bigint"))
+
+
 def test_the_search_narrows_until_few_lots_are_left(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_MAX_LISTED_LOTS", 2)
     frame = spark.range(200_000)
