@@ -1,7 +1,7 @@
 """The five history blocks of the feature table and the statistics each one holds."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -134,9 +134,18 @@ def bureau_block(
     categories: Vocabulary = NO_CATEGORIES,
     statuses: Vocabulary = NO_CATEGORIES,
 ) -> Summary:
-    """Roll months up to outside loans, and loans up to applicants."""
-    loans = loans_with_balances(bureau, balances, statuses)
-    return BUREAU_ROLLUP.apply(loans, categories, status_shares(loans))
+    """Roll months up to outside loans, and loans up to applicants.
+
+    The join by loan scatters an applicant's loans, so only the ids and the state go through it.
+    The loans' own figures are aggregated straight from the scan.
+    """
+    states = bureau.select(APPLICANT, OUTSIDE_LOAN, "credit_active")
+    loans = loans_with_balances(states, balances, statuses)
+    shares = status_shares(loans)
+    own = replace(BUREAU_ROLLUP, statistics=_LOAN_STATISTICS).apply(bureau, categories)
+    monthly = replace(BUREAU_ROLLUP, statistics=_LOAN_BALANCE_STATISTICS)
+    order = [output.name for output in BUREAU_ROLLUP.outputs(categories, shares)]
+    return own.beside(monthly.apply(loans, extra=shares, slot="balances"), order)
 
 
 def previous_block(previous: DataFrame, categories: Vocabulary = NO_CATEGORIES) -> Summary:

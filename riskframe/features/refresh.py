@@ -1,15 +1,15 @@
 """Bringing a stored feature table up to date after a delivery of new rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from riskframe.errors import MissingColumnError
+from riskframe.errors import TooManyCategoriesError
 from riskframe.features.cohorts import restrict_tables
 from riskframe.features.table import assemble_features, usable_tables
 from riskframe.features.vocabularies import fit_table_vocabularies
-from riskframe.functions.sql import named, quoted
-from riskframe.operators.columns import Derived, select_derived, source_name, tags_of, union_all
-from riskframe.operators.encoding import NULL_CATEGORY
+from riskframe.functions.sql import named
+from riskframe.operators.columns import tags_of, union_all
+from riskframe.operators.encoding import MAX_CATEGORIES, Vocabulary
 from riskframe.operators.joins import Cohort
 from riskframe.schema import APPLICANT, APPLICATIONS, BUREAU, BUREAU_BALANCE, OUTSIDE_LOAN
 from riskframe.sources.tables import Tables
@@ -36,43 +36,25 @@ def changed_applicants(tables: Tables, delivery: Tables) -> DataFrame:
     )
 
 
-def _family(column: StructField) -> tuple:
-    """What the columns for the categories of one text column and statistic have in common."""
-    return tuple(tags_of(column).get(tag) for tag in ("table", "column", "statistic"))
+def _extended(vocabulary: Vocabulary, stored: StructType) -> Vocabulary:
+    """A vocabulary together with the categories of its table that have stored columns."""
+    own = (tags for tags in map(tags_of, stored) if tags.get("table") == vocabulary.table)
+    known = [(tags["column"], tags["category"]) for tags in own]
+    seen = [pair for pair in [*known, *vocabulary.pairs] if pair[0] in vocabulary.categories]
+    return Vocabulary.of(vocabulary.categories, seen, vocabulary.table)
 
 
-def _carried_over(stored: DataFrame, schema: StructType) -> DataFrame:
-    """Stored rows in a schema that may have columns for newly seen categories.
+def recomputed_features(
+    stored: StructType, tables: Tables, changed: Cohort, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
+    """The rows that a full build would give the ``changed`` applicants, in all its columns.
 
-    An untouched applicant has no row in such a category, so each of its statistics is zero
-    wherever it is defined, which is where the same statistic of ``nan`` is.
+    ``tables`` hold all rows, old and new. A new category can only be in a changed applicant's rows,
+    so nobody else's are looked at: the other categories are read off the ``stored`` schema.
     """
-    present = {source_name(column): quoted(column.name) for column in stored.schema}
-    zeros = {
-        _family(column): f"0D * {quoted(column.name)}"
-        for column in stored.schema
-        if tags_of(column).get("category") == NULL_CATEGORY
-    }
-    columns = [
-        Derived(name, present.get(name) or zeros.get(_family(column)), tags_of(column))
-        for name, column in zip(map(source_name, schema), schema, strict=True)
-    ]
-    unmatched = {column.name for column in columns if column.sql is None}
-    unmatched |= present.keys() - {column.name for column in columns}
-    if unmatched:
-        raise MissingColumnError(
-            f"The stored table and the sources disagree on column {min(unmatched)}; "
-            "rebuild the feature table."
-        )
-    return select_derived(stored, columns)
-
-
-def refreshed_features(stored: DataFrame, tables: Tables, changed: Cohort) -> DataFrame:
-    """A stored feature table with only the ``changed`` applicants recomputed.
-
-    ``tables`` hold all rows, old and new. The changed applicants are rebuilt from their whole
-    history, so the result equals a full build and a repeated delivery changes nothing.
-    """
-    tables = usable_tables(tables)
-    recomputed = assemble_features(restrict_tables(tables, changed), fit_table_vocabularies(tables))
-    return recomputed.union(_carried_over(changed.exclude(stored), recomputed.schema))
+    theirs = restrict_tables(usable_tables(tables), changed)
+    fitted = fit_table_vocabularies(theirs, max_categories)
+    vocabularies = {name: _extended(each, stored) for name, each in fitted.items()}
+    if sum(len(each.pairs) - len(each.categories) for each in vocabularies.values()) > max_categories:
+        raise TooManyCategoriesError(f"The delivery takes the categories past {max_categories}.")
+    return assemble_features(theirs, vocabularies)

@@ -11,7 +11,7 @@ from riskframe.features.vocabularies import fit_table_vocabularies
 from riskframe.functions.numeric import number
 from riskframe.functions.sql import quoted
 from riskframe.operators.columns import Derived, melt
-from riskframe.operators.encoding import Vocabulary, is_category_column
+from riskframe.operators.encoding import MAX_CATEGORIES, Vocabulary, is_category_column
 from riskframe.operators.rollup import NO_CATEGORIES, attach
 from riskframe.schema import APPLICANT, APPLICATIONS, IS_ELIGIBLE, LABEL
 from riskframe.sources.tables import Tables, require_columns
@@ -68,10 +68,10 @@ def assemble_features(tables: Tables, vocabularies: Mapping[str, Vocabulary]) ->
     return attach(applicants, _application_columns(applicants, vocabularies[APPLICATIONS]), blocks)
 
 
-def build_features(tables: Tables) -> DataFrame:
+def build_features(tables: Tables, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """One wide row per eligible applicant, from whichever history tables are at hand."""
     tables = usable_tables(tables)
-    return assemble_features(tables, fit_table_vocabularies(tables))
+    return assemble_features(tables, fit_table_vocabularies(tables, max_categories))
 
 
 def feature_columns(features: DataFrame) -> list[StructField]:
@@ -91,5 +91,5 @@ def long_form(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     names = [column.name for column in feature_columns(features) if not is_category_column(column)]
     labels = [LABEL] if LABEL in features.columns else []
-    values = {name: f"double({quoted(name)})" for name in labels + names}
+    values = {name: f"double({quoted(name)})" for name in labels + names if name not in keep}
     return melt(features, (APPLICANT, *keep), values, "column_name", "column_value")

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from riskframe.errors import TooManyCategoriesError
 from riskframe.functions.sql import array, named, one_of
 from riskframe.operators.columns import text_columns
-from riskframe.operators.encoding import Sighting, Vocabulary, is_category, sight_categories
+from riskframe.operators.encoding import (
+    MAX_CATEGORIES,
+    Sighting,
+    Vocabulary,
+    is_category,
+    sight_categories,
+)
 from riskframe.operators.joins import join_skewed
 from riskframe.schema import APPLICANT, APPLICATIONS, BUREAU, IS_ELIGIBLE, OUTSIDE_LOAN, key_of
 from riskframe.sources.tables import Tables
@@ -43,10 +49,6 @@ def category_rows(tables: Tables) -> Tables:
     }
 
 
-def _sight(frames: Tables) -> list[Sighting]:
-    return sight_categories(frames, {name: key_of(name) for name in frames})
-
-
 def _vouched_for(tables: Tables, sightings: list[Sighting]) -> list[Sighting]:
     """The sightings with a witness who applied, found by looking up just the witnesses."""
 
@@ -67,11 +69,14 @@ def _vouched_for(tables: Tables, sightings: list[Sighting]) -> list[Sighting]:
     return [sighting for sighting in sightings if applied.intersection(people(sighting))]
 
 
-def _applicants_categories(tables: Tables, frames: Tables) -> list[Sighting]:
+def _applicants_categories(tables: Tables, frames: Tables, max_categories: int) -> list[Sighting]:
+    def sight(frames: Tables) -> list[Sighting]:
+        return sight_categories(frames, {name: key_of(name) for name in frames}, max_categories)
+
     try:
-        sightings = _sight(frames)
+        sightings = sight(frames)
     except TooManyCategoriesError:
-        return _sight(category_rows(tables))
+        return sight(category_rows(tables))
     vouched = _vouched_for(tables, sightings)
     doubtful = set(sightings) - set(vouched)
     to_check = {}
@@ -79,10 +84,12 @@ def _applicants_categories(tables: Tables, frames: Tables) -> list[Sighting]:
         tests = (is_category(each.column, each.category) for each in doubtful if each.table == name)
         rows = tables[name].where(f"array_contains({array(tests)}, true)")
         to_check[name] = _applicants_rows(tables, name, rows)
-    return vouched + (_sight(to_check) if to_check else [])
+    return vouched + (sight(to_check) if to_check else [])
 
 
-def fit_table_vocabularies(tables: Tables) -> dict[str, Vocabulary]:
+def fit_table_vocabularies(
+    tables: Tables, max_categories: int = MAX_CATEGORIES
+) -> dict[str, Vocabulary]:
     """The vocabulary of the application table and of each history table with text columns.
 
     Joining all history to the applicants just to list a few categories would cost as many
@@ -90,7 +97,7 @@ def fit_table_vocabularies(tables: Tables) -> dict[str, Vocabulary]:
     it, and only the rows of a category for which none of those applied are joined.
     """
     frames = {APPLICATIONS: tables[APPLICATIONS].where(IS_ELIGIBLE), **_history_with_text(tables)}
-    found = _applicants_categories(tables, frames)
+    found = _applicants_categories(tables, frames, max_categories)
     return {
         name: Vocabulary.of(
             text_columns(rows),

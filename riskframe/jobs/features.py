@@ -6,42 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import MissingInputError
 from riskframe.features.cohorts import restrict_tables
-from riskframe.features.refresh import UNCHANGED, changed_applicants, refreshed_features
+from riskframe.features.refresh import UNCHANGED, changed_applicants, recomputed_features
+from riskframe.features.store import (
+    bucket_count,
+    carried_over,
+    read_feature_table,
+    refreshes,
+    store_feature_table,
+)
 from riskframe.features.table import build_features
+from riskframe.operators.encoding import MAX_CATEGORIES
 from riskframe.operators.joins import Cohort
 from riskframe.operators.sampling import SEED, sample_exact
 from riskframe.schema import APPLICANT, APPLICATIONS, HISTORY_TABLES
-from riskframe.sources.files import materialize, same_place
-from riskframe.sources.tables import Tables, load_sources, read_parquet, write_parquet
+from riskframe.sources.files import materialize
+from riskframe.sources.tables import Tables, load_sources
 
 QUICK_SAMPLE_SIZE = 10_000
 
 
-def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    """A feature table written by one of these jobs."""
-    return read_parquet(spark, path, "feature table")
-
-
-def store_feature_table(features: DataFrame, path: str) -> DataFrame:
-    """Write a feature table, replacing any earlier one, and return it as stored.
-
-    Keeping a dictionary for each of hundreds of columns would nearly double the time to write.
-    """
-    return write_parquet(features, path, dictionaries=False)
+def _build_and_store(tables: Tables, output: str, max_categories: int) -> DataFrame:
+    features = build_features(tables, max_categories)
+    buckets = bucket_count(features.sparkSession, tables[APPLICATIONS].count())
+    return store_feature_table(features, output, buckets)
 
 
 def write_feature_table(
-    spark: SparkSession, data_dir: str, output: str, history: Iterable[str] = HISTORY_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    history: Iterable[str] = HISTORY_TABLES,
+    max_categories: int = MAX_CATEGORIES,
 ) -> DataFrame:
     """Build the feature table of a data folder, store it at ``output`` and return it as stored.
 
     Only the listed ``history`` tables are looked for.
     """
-    return store_feature_table(build_features(load_sources(spark, data_dir, history)), output)
+    return _build_and_store(load_sources(spark, data_dir, history), output, max_categories)
 
 
 def write_sampled_feature_table(
-    spark: SparkSession, data_dir: str, output: str, size: int = QUICK_SAMPLE_SIZE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    size: int = QUICK_SAMPLE_SIZE,
+    seed: int = SEED,
+    max_categories: int = MAX_CATEGORIES,
 ) -> tuple[DataFrame, int]:
     """Quick mode: the feature table of a repeatable sample of applicants, and the number drawn.
 
@@ -51,22 +61,27 @@ def write_sampled_feature_table(
     tables = load_sources(spark, data_dir)
     drawn = sample_exact(tables[APPLICATIONS].select(APPLICANT), APPLICANT, size, seed)
     cohort = Cohort.of(materialize(drawn, "sample"), APPLICANT)
-    features = build_features(restrict_tables(tables, cohort))
-    return store_feature_table(features, output), cohort.size
+    return _build_and_store(restrict_tables(tables, cohort), output, max_categories), cohort.size
 
 
 def refresh_feature_table(
-    spark: SparkSession, path: str, tables: Tables, delivery: Tables, output: str | None = None
+    spark: SparkSession,
+    path: str,
+    tables: Tables,
+    delivery: Tables,
+    max_categories: int = MAX_CATEGORIES,
 ) -> DataFrame:
     """Upsert the applicants that a delivery touches into the feature table stored at ``path``.
 
+    Only their rows are written, as a new version that counts once it is complete. They are rebuilt
+    from their whole history, so the result equals a full build and a repeat changes no value.
+
     Args:
         spark: The session.
         path: The stored feature table.
         tables: The source tables with the delivery's rows already added.
         delivery: The newly added rows, by table.
-        output: Another place for the result. Without one the table is replaced where it is,
-            which takes a second write because Parquet cannot be rewritten while it is read.
+        max_categories: The most categories that may be columns.
 
     Returns:
         The refreshed table with each applicant's ``change_kind``, which is not stored.
@@ -75,12 +90,11 @@ def refresh_feature_table(
         raise MissingInputError("The delivery holds none of the source tables.")
     stored = read_feature_table(spark, path)
     changes = materialize(changed_applicants(tables, delivery), "changes")
-    merged = refreshed_features(stored, tables, Cohort.of(changes, APPLICANT))
-    output = output or path
-    if same_place(spark, output, path):
-        merged = materialize(merged, "refreshed-features")
-    return (
-        store_feature_table(merged, output)
-        .join(changes, APPLICANT, "left")
-        .fillna({"change_kind": UNCHANGED})
-    )
+    changed = Cohort.of(changes, APPLICANT)
+    rows = recomputed_features(stored.schema, tables, changed, max_categories)
+    # Fails, before anything is written, if the stored rows could not be read in the new columns.
+    carried_over(stored, rows.schema)
+    versions = refreshes(path)
+    versions.upsert(rows, versions.next_version(spark), bucket_count(spark, changed.size))
+    refreshed = read_feature_table(spark, path).join(changes, APPLICANT, "left")
+    return refreshed.fillna({"change_kind": UNCHANGED})

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.features.store import read_feature_table
 from riskframe.functions.decisions import STANDARD_POLICY, DecisionPolicy
-from riskframe.jobs.features import read_feature_table
 from riskframe.model.default_model import DefaultModel
 from riskframe.model.scoring import answer_requests, decide_applicants
 from riskframe.operators.partitioning import across_cores

@@ -28,7 +28,7 @@ from riskframe.operators.columns import (
 from riskframe.sources.tables import read_parquet, small_table, write_parquet
 
 NULL_CATEGORY = "nan"
-# Every category becomes a column, so a fit that finds more than this fails rather than drop any.
+# In a wide table every category is a column, so by default a fit fails beyond this. None is dropped.
 MAX_CATEGORIES = 20_000
 
 
@@ -148,7 +148,7 @@ def sight_categories(
         [(widest, _)] = Counter(row.column_name for row in rows).most_common(1)
         raise TooManyCategoriesError(
             f"More than {max_categories} categories, most of them in {widest}. "
-            "Drop or group that column before encoding."
+            "Drop or group that column, or raise max_categories."
         )
     return [Sighting(*where, frozenset(witnesses)) for *where, witnesses in rows]
 

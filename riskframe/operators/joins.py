@@ -1,10 +1,11 @@
 """Joins of many-row tables to one-row-per-key tables that stay balanced under key skew.
 
 A shuffle join sends all rows of a key to one task. Here the few keys that hold a large share of
-the rows are found first, and their rows are joined where they lie, against a broadcast of just
-those keys. Only the remaining, evenly spread rows are shuffled.
+the rows are found first, from the key column alone. Their rows are salted over all tasks, and only
+their few lookup rows are repeated, so the table is read once at full width.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import one_of
-from riskframe.operators.partitioning import for_sketching
+from riskframe.operators.partitioning import for_sketching, shuffle_partitions
 from riskframe.sources.files import materialize
 
 # Keys above this share of the rows count as hot, so there are at most 1 / HOT_KEY_SHARE of them.
 HOT_KEY_SHARE = 0.001
 # About 16 MB of ids.
 MAX_BROADCAST_KEYS = 2_000_000
+# So few keys are listed in the scan's filter, where they skip pages of a sorted table.
+_MAX_LISTED_KEYS = 1_000
 
 
 def hot_keys(rows: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> list[int]:
@@ -27,16 +30,19 @@ def hot_keys(rows: DataFrame, key: str, min_share: float = HOT_KEY_SHARE) -> lis
     return sorted(found)
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per integer key.
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, also: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has at most one row per integer key and ``also`` columns.
 
     ``how`` is a join type that never emits unmatched lookup rows: inner, left, left_semi or
     left_anti. Null keys, which match nothing but would all meet in one task, count as hot.
     """
-    listed = one_of(key, hot_keys(rows, key))
-    is_hot = f"({key} IS NULL OR {listed})"
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(listed)), key, how)
-    return in_place.unionByName(rows.where(f"NOT {is_hot}").join(lookup, key, how))
+    listed, salts = one_of(key, hot_keys(rows, key)), shuffle_partitions(rows.sparkSession)
+    salt = f"if({key} IS NULL OR {listed}, pmod(hash(*), {salts}), 0) AS _salt"
+    every_salt = f"explode(sequence(0, if({listed}, {salts - 1}, 0))) AS _salt"
+    salted, repeated = rows.selectExpr("*", salt), lookup.selectExpr("*", every_salt)
+    return salted.join(repeated, [key, *also, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -55,6 +61,8 @@ class Cohort:
         keys = frame.select(key)
         size, low, high = keys.selectExpr("count(*)", f"min({key})", f"max({key})").first()
         in_range = f"{key} BETWEEN {low} AND {high}" if size else "false"
+        if size <= _MAX_LISTED_KEYS:
+            in_range += f" AND {one_of(key, [each for (each,) in keys.collect()])}"
         return cls(keys, key, size, in_range, max_broadcast_keys)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
@@ -62,20 +70,14 @@ class Cohort:
 
         The range test reaches the scan, which then skips row groups of older or newer keys.
         """
-        return self._filter(rows.where(self.in_range), "left_semi")
-
-    def exclude(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not in the cohort."""
-        return self._filter(rows, "left_anti")
+        near = rows.where(self.in_range)
+        if self.size <= self.max_broadcast_keys:
+            kept = near.join(F.broadcast(self.keys), self.key, "left_semi")
+        else:
+            kept = join_skewed(near, self.keys, self.key, "left_semi")
+        return kept if kept.columns == rows.columns else kept.to(rows.schema)
 
     def through(self, parents: DataFrame, child_key: str) -> Self:
         """The cohort of ``child_key`` values of the ``parents`` rows that are in this one."""
         children = materialize(self.restrict(parents).select(child_key), "cohort")
         return self.of(children, child_key, self.max_broadcast_keys)
-
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.size <= self.max_broadcast_keys:
-            kept = rows.join(F.broadcast(self.keys), self.key, how)
-        else:
-            kept = join_skewed(rows, self.keys, self.key, how)
-        return kept if kept.columns == rows.columns else kept.to(rows.schema)

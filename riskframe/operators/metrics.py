@@ -31,9 +31,9 @@ def _usable_outcomes(frame: DataFrame, label: str, score: str) -> DataFrame:
     return _outcomes(frame, label, score).where("positives + negatives > 0")
 
 
-def _walk_scores(outcomes: DataFrame) -> DataFrame:
+def _walk_scores(outcomes: DataFrame, points: Sequence[float]) -> DataFrame:
     per_score = outcomes.groupBy("score").agg(*named(**_CLASS_TOTALS))
-    return running_totals(per_score, "score", list(_CLASS_TOTALS), cut_points(outcomes, "score"))
+    return running_totals(per_score, "score", list(_CLASS_TOTALS), points)
 
 
 def roc_auc(frame: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -99,27 +99,30 @@ def roc_curve(frame: DataFrame, label: str, score: str) -> DataFrame:
 
     def point(threshold: str, tp: str, fp: str, kept: str) -> str:
         tpr, fpr = share(tp, "positives_total"), share(fp, "negatives_total")
-        return rows_of([struct(threshold=threshold, tp=tp, fp=fp, tpr=tpr, fpr=fpr, kept=kept)])
+        return struct(threshold=threshold, tp=tp, fp=fp, tpr=tpr, fpr=fpr, kept=kept)
 
+    origin, cuts = point(INFINITY, "0L", "0L", "true"), cut_points(descending, "score")
+    if not cuts:
+        nobody = frame.sparkSession.range(1).select(*named(positives_total="0", negatives_total="0"))
+        return nobody.selectExpr(rows_of([origin]))
     is_first = "positives_before + negatives_before = 0"
     same_step = "positives <=> positives_next AND negatives <=> negatives_next"
-    points = _walk_scores(descending).selectExpr(
-        point(
-            "0D - score",
-            "positives_before + positives",
-            "negatives_before + negatives",
-            f"{is_first} OR NOT ({same_step})",
-        )
+    own = point(
+        "0D - score",
+        "positives_before + positives",
+        "negatives_before + negatives",
+        f"{is_first} OR NOT ({same_step})",
     )
-    totals = descending.selectExpr(*(f"sum({side}) AS {side}_total" for side in _CLASS_TOTALS))
-    return totals.selectExpr(point(INFINITY, "0L", "0L", "true")).unionByName(points)
+    points = f"if({is_first}, {array([origin, own])}, {array([own])})"
+    return _walk_scores(descending, cuts).selectExpr(f"inline({points})")
 
 
 def calibration_table(frame: DataFrame, label: str, score: str, bands: int = 10) -> DataFrame:
     """Mean score against observed rate in bands of about equal size; ties share a band."""
     lower, everyone = "positives_before + negatives_before", "positives_total + negatives_total"
+    outcomes = _usable_outcomes(frame, label, score)
     return (
-        _walk_scores(_usable_outcomes(frame, label, score))
+        _walk_scores(outcomes, cut_points(outcomes, "score"))
         .selectExpr(
             "score",
             "positives",

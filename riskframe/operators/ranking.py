@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import named
+from riskframe.operators.partitioning import shuffle_partitions
+from riskframe.sources.files import materialize
 
 RANGE = "value_range"
 
@@ -22,8 +24,7 @@ _MAX_RANGES = 20_000
 
 def cut_points(values: DataFrame, column: str) -> list[float]:
     """Points that cut a column of finite doubles into a few even ranges per shuffle partition."""
-    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES)
+    ranges = min(shuffle_partitions(values.sparkSession) * _RANGES_PER_PARTITION, _MAX_RANGES)
     shares = [step / ranges for step in range(1, ranges)]
     return sorted(set(values.approxQuantile(column, shares, 0.5 / ranges)))
 
@@ -64,3 +65,15 @@ def running_totals(
     # One row per range, so at most _MAX_RANGES rows pass through one task and are broadcast.
     carried = ranged.groupBy(RANGE).agg(*named(**per_range)).select(RANGE, *named(**across_ranges))
     return ranged.join(F.broadcast(carried), RANGE).select(*frame.columns, *named(**per_row))
+
+
+def numbered(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position``, from 0, in an order of any type that has no ties."""
+    keys = [F.expr(key) for key in order]
+    # The id holds the partition in its upper bits and the place within it in the lower 33.
+    placed = frame.orderBy(*keys).selectExpr("*", "monotonically_increasing_id() AS serial")
+    placed = materialize(placed, "numbered").selectExpr("*", f"shiftright(serial, 33) AS {RANGE}")
+    # One row per shuffle partition.
+    carried = placed.groupBy(RANGE).count().select(RANGE, *named(carried=sum_before("count", RANGE)))
+    position = f"carried + serial - shiftleft({RANGE}, 33)"
+    return placed.join(F.broadcast(carried), RANGE).select(*frame.columns, *named(position=position))

@@ -2,12 +2,12 @@
 
 A roll-up is a single aggregation however many segments and categories it has: one scan and one
 shuffle of partial aggregates, so a key that holds a large share of the rows costs no more than
-any other.
+any other. A distinct count needs two shuffles, so it takes a branch of its own, two columns wide.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -30,12 +30,12 @@ _COUNTS = {"size", "nunique", "count"}
 _ZERO_WITHOUT_ROWS = {"sum", *_COUNTS}
 
 # Every statistic of a 0/1 indicator follows from its number of ones and the number of rows.
-_INDICATOR_STATISTICS = {
-    "min": "double({ones} = count(*))",
+INDICATOR_STATISTICS = {
+    "min": "double({ones} = {rows})",
     "max": "double({ones} > 0)",
-    "mean": "{ones} / count(*)",
+    "mean": "{ones} / {rows}",
     "sum": "double({ones})",
-    "var": "try_divide({ones} / count(*) * (count(*) - {ones}), count(*) - 1)",
+    "var": "try_divide({ones} / {rows} * ({rows} - {ones}), {rows} - 1)",
 }
 
 NO_CATEGORIES = Vocabulary({})
@@ -58,12 +58,12 @@ def statistic(name: str, column: str, segment: str | None = None) -> str:
 def indicator_statistic(name: str, column: str, category: str) -> str:
     """The named statistic of the indicator of one category of a text column."""
     ones = f"count(*) FILTER (WHERE {is_category(column, category)})"
-    return _INDICATOR_STATISTICS[name].format(ones=ones)
+    return INDICATOR_STATISTICS[name].format(ones=ones, rows="count(*)")
 
 
 @dataclass(frozen=True)
 class Summary:
-    """One row per key, with all its statistics packed into a single array column.
+    """One row per key, with all its statistics packed into an array column or two.
 
     Packed, a summary passes through joins as one value instead of a hundred, which keeps them
     inside whole-stage code generation. ``columns`` unpack the statistics afterwards.
@@ -77,23 +77,12 @@ class Summary:
         """The key and one column per statistic."""
         return select_derived(self.packed, [*unchanged([self.key]), *self.columns])
 
-    def by_category(self) -> DataFrame:
-        """One row per key, ``column_name`` and ``category``, with a column per statistic.
-
-        Statistics that belong to no category repeat in each of the key's rows.
-        """
-        per_category, shared = defaultdict(dict), []
-        for each in self.columns:
-            if "category" in each.tags:
-                category = each.tags["column"], each.tags["category"]
-                per_category[category][each.tags["statistic"]] = each.sql
-            else:
-                shared.append(f"{each.sql} AS {quoted(each.name)}")
-        rows = (
-            struct(column_name=text(column), category=text(category), **statistics)
-            for (column, category), statistics in per_category.items()
-        )
-        return self.packed.selectExpr(self.key, rows_of(rows), *shared)
+    def beside(self, other: Self, order: Sequence[str]) -> Self:
+        """This and another summary of the same keys as one, with its columns in the named order."""
+        packed = self.packed.join(other.packed.hint("merge"), self.key, "left")
+        places = {name: place for place, name in enumerate(order)}
+        columns = sorted([*self.columns, *other.columns], key=lambda column: places[column.name])
+        return replace(self, packed=packed, columns=columns)
 
 
 def attach(base: DataFrame, columns: Sequence[Derived], summaries: Sequence[Summary]) -> DataFrame:
@@ -163,24 +152,34 @@ class Rollup:
             *(f"{rule} AS in_segment_{prefix}" for prefix, rule in self.segments.items()),
         )
 
+    def outputs(
+        self, vocabulary: Vocabulary = NO_CATEGORIES, extra: Sequence[Derived] = ()
+    ) -> list[Derived]:
+        """All aggregates in column order; ``extra`` ones are placed before the segments."""
+        categories = self.category_outputs(vocabulary)
+        return [*self.numeric_outputs(), *categories, *extra, *self.segment_outputs()]
+
     def apply(
         self,
         frame: DataFrame,
         vocabulary: Vocabulary = NO_CATEGORIES,
         extra: Sequence[Derived] = (),
+        slot: str = "statistics",
     ) -> Summary:
-        """Summarise a frame per key. ``extra`` aggregates are placed before the segments."""
-        outputs = [
-            *self.numeric_outputs(),
-            *self.category_outputs(vocabulary),
-            *extra,
-            *self.segment_outputs(),
-        ]
-        slot = _name(self.prefix, "statistics")
+        """Summarise a frame per key. Two summaries with one prefix need different ``slot`` names."""
+        rows, outputs = self.prepare(frame), self.outputs(vocabulary, extra)
+        distinct = [output for output in outputs if output.name.endswith("_nunique")]
+        summary = self._summary(rows, [each for each in outputs if each not in distinct], slot)
+        if distinct:
+            counts = self._summary(rows, distinct, f"distinct_{slot}")
+            summary = summary.beside(counts, [output.name for output in outputs])
+        return summary
+
+    def _summary(self, rows: DataFrame, outputs: Sequence[Derived], slot: str) -> Summary:
+        slot = _name(self.prefix, slot)
         values = array(f"double({output.sql})" for output in outputs)
-        packed = self.prepare(frame).groupBy(self.key).agg(*named(**{slot: values}))
         unpacked = [_unpacked(output, f"{slot}[{place}]") for place, output in enumerate(outputs)]
-        return Summary(self.key, packed, unpacked)
+        return Summary(self.key, rows.groupBy(self.key).agg(*named(**{slot: values})), unpacked)
 
     def by_segment(self, summary: Summary) -> DataFrame:
         """Reshape the result of :meth:`apply` to one row per key and prefix."""

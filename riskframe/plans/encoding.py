@@ -1,18 +1,14 @@
 """Vocabularies and one-hot encodings of the source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.features.vocabularies import category_rows
-from riskframe.functions.sql import named, text
+from riskframe.functions.sql import named
+from riskframe.operators.categories import CATEGORY_ORDER, look_up_indicators, vocabulary_table
 from riskframe.operators.columns import union_labelled
-from riskframe.operators.encoding import (
-    NULL_CATEGORY,
-    Vocabulary,
-    category_totals,
-    fit_vocabulary,
-    hot_indicators,
-    one_hot,
-)
+from riskframe.operators.encoding import category_totals, fit_vocabulary, hot_indicators, one_hot
+from riskframe.operators.ranking import numbered
 from riskframe.plans.applicants import eligible_applicants
 from riskframe.schema import APPLICANT, IS_LABELLED
 from riskframe.sources.files import scratch_path
@@ -22,19 +18,22 @@ from riskframe.sources.tables import load_tables, write_parquet
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category that becomes a feature column, with its position and its number of rows.
 
-    Only the distinct categories are sorted, column by column, and none is collected.
+    Only the distinct categories are sorted, over all tasks, and none is collected.
     """
     counts = {
         name: category_totals(rows, ["row_count"])
         for name, rows in category_rows(load_tables(spark, data_dir)).items()
     }
-    position = f"""row_number() OVER (
-        PARTITION BY table_name, column_name ORDER BY category = {text(NULL_CATEGORY)}, category)"""
-    return union_labelled(counts, "table_name").select(
+    column = ["table_name", "column_name"]
+    listed = numbered(union_labelled(counts, "table_name"), [*column, *CATEGORY_ORDER])
+    # One row per text column.
+    firsts = listed.groupBy(*column).agg(*named(first="min(position)"))
+    return listed.join(F.broadcast(firsts), column).select(
         "table_name",
         "column_name",
         "category",
-        *named(indicator="concat(column_name, '_', category)", category_index=f"{position} - 1"),
+        *named(indicator="concat(column_name, '_', category)"),
+        *named(category_index="int(position - first)"),
         "row_count",
     )
 
@@ -59,6 +58,6 @@ def one_hot_frozen_vocabulary(
     """Encode unlabelled applicants with the vocabulary of the labelled ones, saved and reloaded."""
     applicants = eligible_applicants(spark, data_dir)
     vocabulary_path = vocabulary_path or scratch_path(spark, "vocabulary")
-    fit_vocabulary(applicants.where(IS_LABELLED)).save(spark, vocabulary_path)
+    stored = write_parquet(vocabulary_table(applicants.where(IS_LABELLED)), vocabulary_path)
     newcomers = applicants.where(f"({IS_LABELLED}) IS NOT TRUE")
-    return hot_indicators(newcomers, APPLICANT, Vocabulary.load(spark, vocabulary_path))
+    return look_up_indicators(newcomers, APPLICANT, stored)

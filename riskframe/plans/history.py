@@ -10,10 +10,9 @@ from riskframe.features.measures import (
     with_payment_measures,
 )
 from riskframe.functions.sql import named, text
-from riskframe.operators.columns import Derived, union_labelled
-from riskframe.operators.encoding import fit_vocabulary
+from riskframe.operators.categories import indicator_statistics, mean_shares
+from riskframe.operators.columns import union_labelled
 from riskframe.operators.profile import category_shares
-from riskframe.operators.rollup import Rollup
 from riskframe.schema import (
     APPLICANT,
     BUREAU,
@@ -71,16 +70,8 @@ def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per applicant and balance status, the mean over their loans of the share of months in it."""
     bureau, balances = _outside_loans(spark, data_dir)
-    seen = balances.select(OUTSIDE_LOAN, "status").distinct()
-    statuses = fit_vocabulary(seen.join(bureau, OUTSIDE_LOAN, "left_semi"))
-    loans = blocks.loans_with_balances(bureau, balances, statuses)
-    loan_count = Derived("loan_count", "count(months_balance_size)")
-    shares = Rollup(APPLICANT, "", {}).apply(
-        loans, extra=[*blocks.status_shares(loans), loan_count]
-    )
-    return shares.by_category().selectExpr(
-        APPLICANT, "category AS status", "mean AS mean_share", "loan_count"
-    )
+    shares = mean_shares(balances, bureau, OUTSIDE_LOAN, APPLICANT, "status")
+    return shares.withColumnsRenamed({"category": "status", "children": "loan_count"})
 
 
 def previous_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +97,8 @@ def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_card_status_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five statistics of each card status's indicator over each applicant's card history."""
-    statuses = load_table(spark, data_dir, CREDIT_CARD).select(APPLICANT, "name_contract_status")
-    summary = blocks.credit_card_block(statuses, fit_vocabulary(statuses))
-    statistics = named(**{f"indicator_{name}": name for name in blocks.CARD_STATISTICS})
-    return summary.by_category().select(APPLICANT, "category", *statistics)
+    cards = load_table(spark, data_dir, CREDIT_CARD)
+    return indicator_statistics(cards, APPLICANT, "name_contract_status", blocks.CARD_STATISTICS)
 
 
 def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

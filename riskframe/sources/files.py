@@ -33,11 +33,10 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"There is no {what} at {path}.") from None
 
 
-def same_place(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths name the same file or folder, however they are spelled."""
-    located = (_locate(spark, path) for path in (first, second))
-    one, other = (file_system.makeQualified(path).toString() for file_system, path in located)
-    return one == other
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -76,48 +75,57 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the session's checkpoint folder; it lasts until Spark exits."""
-    folder = join_path(_scratch_root(spark), f"riskframe-{purpose}-{uuid.uuid4().hex}")
-    file_system, hadoop_path = _locate(spark, folder)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return folder
+class OwnFolder:
+    """A folder made under a new, unique name, which is what makes it safe to remove."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.root = join_path(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system, self._path = _locate(spark, self.root)
+        self._file_system.mkdirs(self._path)
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path for one table inside a new :func:`scratch_folder`."""
-    return join_path(scratch_folder(spark, purpose), "table")
+    def remove(self) -> None:
+        """Delete the folder and all that was written to it."""
+        self._file_system.delete(self._path, True)
 
 
-def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame once into shared scratch space, where losing an executor cannot undo it."""
-    return _store(frame, scratch_path(frame.sparkSession, purpose))
-
+class Scratch(OwnFolder):
+    """Room for working tables in the session's checkpoint folder, which all executors share.
 
-class Scratch:
-    """A new :func:`scratch_folder` for the working tables of one job, freed as its block ends."""
+    It is freed at the end of its ``with`` block, or else when Spark exits.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = spark
-        self._folder = scratch_folder(spark, purpose)
+        super().__init__(spark, _scratch_root(spark), f"riskframe-{purpose}")
+        self._file_system.deleteOnExit(self._path)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, hadoop_path = _locate(self._spark, self._folder)
-        file_system.delete(hadoop_path, True)
+        self.remove()
+        self._file_system.cancelDeleteOnExit(self._path)
 
     def path(self) -> str:
         """An unused path inside the folder."""
-        return join_path(self._folder, uuid.uuid4().hex)
+        return join_path(self.root, uuid.uuid4().hex)
 
     def table(self, frame: DataFrame) -> DataFrame:
-        """Compute a frame once; the result can be read until the block ends."""
-        return _store(frame, self.path())
+        """Compute a frame once, where losing an executor cannot undo it."""
+        path = self.path()
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new :class:`Scratch` folder that lasts until Spark exits."""
+    return Scratch(spark, purpose).root
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path for one table that lasts until Spark exits."""
+    return Scratch(spark, purpose).path()
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame once, for a result that is read later; it lasts until Spark exits."""
+    return Scratch(frame.sparkSession, purpose).table(frame)

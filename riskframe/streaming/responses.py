@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskframe.features.store import read_feature_table
 from riskframe.functions.decisions import STANDARD_POLICY, DecisionPolicy
 from riskframe.functions.sql import named
-from riskframe.jobs.features import read_feature_table
 from riskframe.model.default_model import PROBABILITY, DefaultModel
 from riskframe.model.scoring import answer_requests, answer_with_history
 from riskframe.schema import APPLICANT, REQUEST_SCHEMA
-from riskframe.sources.files import join_path, require_path
+from riskframe.sources.files import exists, join_path, require_path
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import read_parquet, write_parquet
 from riskframe.streaming.feed import Feed
@@ -48,16 +48,18 @@ def start_responses_with_history(
 ) -> StreamingQuery:
     """Append one response per request, with unsent features taken from the feature table.
 
-    The table is looked up afresh for every micro-batch, so a refresh takes effect without a
-    restart. Each batch owns one output folder, which a replay overwrites.
+    Every micro-batch opens the buckets of its own applicants afresh, so its cost follows its size
+    and a refresh takes effect without a restart. Each batch owns one output folder, which a replay
+    leaves alone if it was finished.
     """
     model = DefaultModel.load(spark, model_dir)
     require_path(spark, features_path, "feature table")
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        features = read_feature_table(requests.sparkSession, features_path)
-        responses = answer_with_history(requests, features, model, policy)
-        write_parquet(responses, join_path(output, f"{_BATCH}={batch_id}"))
+        folder = join_path(output, f"{_BATCH}={batch_id}")
+        if not exists(spark, join_path(folder, "_SUCCESS")):
+            features = read_feature_table(requests.sparkSession, features_path, requests)
+            write_parquet(answer_with_history(requests, features, model, policy), folder)
 
     return feed.start(feed.read(spark, REQUEST_SCHEMA).writeStream.foreachBatch(answer))
 

@@ -1,16 +1,17 @@
 """Absent inputs, the sampled build and the incremental refresh of the feature table."""
 
 import logging
+from unittest.mock import patch
 
 import pytest
 
 from riskframe.errors import MissingColumnError
+from riskframe.features.refresh import changed_applicants
+from riskframe.features.store import read_feature_table, refreshes, store_feature_table
 from riskframe.features.table import build_features, long_form, usable_tables
 from riskframe.features.vocabularies import fit_table_vocabularies
 from riskframe.jobs.features import (
-    read_feature_table,
     refresh_feature_table,
-    store_feature_table,
     write_feature_table,
     write_sampled_feature_table,
 )
@@ -123,9 +124,31 @@ def test_a_refresh_equals_a_full_build_and_can_be_repeated(spark, tables, full_b
     known = first.count()
     assert len(first.columns) < len(full_build.columns)
 
-    for output in (None, str(tmp_path / "again")):
-        refreshed = refresh_feature_table(spark, path, tables, delivery, output)
-        assert_same_rows(read_feature_table(spark, output or path), full_build)
+    built, before = set(first.inputFiles()), first.toArrow()
+    with patch("riskframe.sources.keyed_table.make_folder", side_effect=OSError), pytest.raises(OSError):
+        refresh_feature_table(spark, path, tables, delivery)
+    assert_same_rows(read_feature_table(spark, path), before)
+
+    for _ in range(2):
+        refreshed = refresh_feature_table(spark, path, tables, delivery)
+        assert_same_rows(read_feature_table(spark, path), full_build)
     kinds = dict(refreshed.groupBy("change_kind").count().collect())
     assert kinds.keys() == {"inserted", "updated", "unchanged"}
     assert kinds["updated"] + kinds["unchanged"] == known
+    changed = refreshed.where("change_kind != 'unchanged'").select(APPLICANT)
+    assert_same_rows(refreshes(path).layers(spark)[0].select(APPLICANT), changed)
+    assert built < set(refreshed.inputFiles())
+
+
+def test_a_delivery_inserts_its_applications_and_updates_the_owners_of_its_history(spark):
+    def ids(column, *values):
+        return frame_of(spark, f"{column} bigint", [[value] for value in values])
+
+    loans = frame_of(spark, "sk_id_bureau bigint, sk_id_curr bigint", [(30, 3), (40, 4)])
+    delivery = {
+        APPLICATIONS: ids(APPLICANT, 1),
+        POS_CASH: ids(APPLICANT, 1, 2, 2),
+        BUREAU_BALANCE: ids("sk_id_bureau", 30, 30, 99),
+    }
+    changes = changed_applicants({BUREAU: loans}, delivery)
+    assert sorted(changes.collect()) == [(1, "inserted"), (2, "updated"), (3, "updated")]

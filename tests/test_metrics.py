@@ -25,6 +25,12 @@ def test_auc_counts_ties_half(worked):
     assert tuple(metrics.roc_auc(worked, "label", "score").first()) == (2, 4, 0.5625)
 
 
+def test_only_points_inside_a_straight_run_are_not_kept(spark):
+    rows = [(label, -place) for place, label in enumerate([1, 1, 1, 0, 0, 0, 1])]
+    points = sorted(metrics.roc_curve(frame_of(spark, SCHEMA, rows), "label", "score").collect())
+    assert [point.threshold for point in points if not point.kept] == [-4, -3, -1]
+
+
 def test_roc_curve_starts_at_the_origin(worked):
     points = sorted(metrics.roc_curve(worked, "label", "score").collect(), reverse=True)
     assert [(point.threshold, point.fpr, point.tpr) for point in points] == [

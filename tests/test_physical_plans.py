@@ -31,13 +31,33 @@ def test_segments_share_one_scan_and_one_shuffle(spark, tiny_dir):
     assert shuffle_inputs(plan) == ["HashAggregate"]
 
 
-def test_history_is_scanned_once_and_only_shuffled_as_partial_aggregates(spark, tiny_dir):
+def scan_widths(plan: str, table: str) -> list[int]:
+    """How many columns each scan of a table reads."""
+    scans = re.findall(rf"FileScan parquet \[(.*?)\].*/{table}.parquet", plan)
+    return sorted(columns.count("#") for columns in scans)
+
+
+def test_history_is_read_once_at_full_width_and_shuffled_as_partial_aggregates(spark, tiny_dir):
     plan = physical_plan(feature_table.feature_table(spark, tiny_dir))
-    assert plan.count("FileScan") == 7
+    assert plan.count("FileScan") == 9
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition", plan)
     # The other two move applications and outside loans by their own unique ids.
     shuffled = shuffle_inputs(plan)
-    assert (shuffled.count("HashAggregate"), len(shuffled)) == (7, 9)
+    assert (shuffled.count("HashAggregate"), len(shuffled)) == (9, 11)
+
+
+def test_only_narrow_rows_take_the_join_by_loan_and_the_distinct_count(spark, tiny_dir):
+    plan = physical_plan(history.bureau_features(spark, tiny_dir))
+    assert scan_widths(plan, "bureau") == [3, 13]
+    plan = physical_plan(history.installment_features(spark, tiny_dir))
+    assert scan_widths(plan, "installments_payments") == [2, 5]
+    assert "merge_avg" not in plan
+
+
+def test_a_large_cohort_reads_the_table_once(spark, tiny_dir):
+    cohort = Cohort.of(spark.range(200_000).toDF("sk_id_curr"), "sk_id_curr", max_broadcast_keys=0)
+    plan = physical_plan(cohort.restrict(spark.read.parquet(f"{tiny_dir}/bureau.parquet")))
+    assert plan.count("FileScan") == 1 and re.search(r"hashpartitioning\(sk_id_curr#\w+, _salt", plan)
 
 
 def test_a_cohorts_range_reaches_the_scan(spark, tiny_dir):

@@ -1,11 +1,20 @@
 """Roll-ups and encodings on cases worked out by hand."""
 
-from math import inf
+from math import inf, nan
 
 import pytest
 
 from riskframe.errors import TooManyCategoriesError
-from riskframe.features.blocks import BUREAU_ROLLUP, bureau_block, installment_block
+from riskframe.features.blocks import (
+    BUREAU_ROLLUP,
+    PREVIOUS_ROLLUP,
+    bureau_block,
+    credit_card_block,
+    installment_block,
+    pos_cash_block,
+    previous_block,
+)
+from riskframe.features.measures import OPTIONAL_DATES
 from riskframe.functions.sql import named
 from riskframe.operators.columns import source_name, unchanged
 from riskframe.operators.encoding import Vocabulary, fit_vocabulary, one_hot
@@ -77,6 +86,40 @@ def test_months_roll_up_to_loans_before_applicants(spark):
     assert block["closed_amt_credit_sum_debt_sum"] == [100, 5, None]
 
 
+def test_earlier_applications_by_outcome(spark):
+    rows = frame_of(
+        spark,
+        "sk_id_curr bigint, name_contract_status string, amt_application double, amt_credit double",
+        [(1, "Approved", 100, 50), (1, "Approved", 90, 90), (1, "Refused", 0, 0), (2, "APPROVED", 5, 0)],
+    )
+    others = {*PREVIOUS_ROLLUP.statistics, *OPTIONAL_DATES} - {*rows.columns, "app_credit_perc"}
+    rows = rows.select("*", *named(**dict.fromkeys(others, "double(NULL)")))
+    block = by_column(previous_block(rows).wide())
+    assert block["prev_amt_application_min"] == [0, 5]
+    assert block["prev_app_credit_perc_mean"] == [1.5, inf]
+    assert block["approved_app_credit_perc_var"] == [0.5, None]
+    assert block["approved_amt_credit_mean"] == [70, None]
+    assert block["refused_app_credit_perc_max"] == [None, None]
+    assert block["refused_cnt_payment_sum"] == [0, None]
+
+
+def test_repeated_and_undated_months_of_shop_loans_count(spark):
+    rows = [(1, -1, 6, 0), (1, -1, 6, 0), (1, -4, 0, None), (1, None, 0, 3), (2, None, None, None)]
+    months = frame_of(spark, "sk_id_curr bigint, months_balance int, sk_dpd int, sk_dpd_def int", rows)
+    assert sorted(pos_cash_block(months).wide().collect()) == [
+        (1, -1, -2, 4, 6, 3, 3, 1, 4),
+        (2, None, None, 1, None, None, None, None, 1),
+    ]
+
+
+def test_every_card_column_but_the_ids_gets_five_statistics(spark):
+    rows = [(1, 7, -2, "Active"), (1, 7, 4, "Active"), (1, 8, nan, "Active"), (1, 8, 10, None)]
+    cards = frame_of(spark, "sk_id_curr bigint, sk_id_prev bigint, owed double, state string", rows)
+    [block] = credit_card_block(cards, fit_vocabulary(cards)).wide().collect()
+    owed, active, unknown = (-2, 10, 4, 12, 36), (0, 1, 0.75, 3, 0.25), (0, 1, 0.25, 1, 0.25)
+    assert tuple(block) == pytest.approx((1, *owed, 4, *active, *unknown))
+
+
 def test_unknown_statistics_are_refused(spark):
     with pytest.raises(ValueError, match="median"):
         Rollup("id", "", {"id": ["median"]}).apply(spark.range(1))

@@ -7,7 +7,7 @@ import pytest
 
 from riskframe.errors import MissingInputError, RiskframeError, UnreadableInputError
 from riskframe.schema import APPLICATIONS, BUREAU, POS_CASH
-from riskframe.sources.files import CHECKPOINT_SETTING, materialize, scratch_folder
+from riskframe.sources.files import CHECKPOINT_SETTING, Scratch, materialize, scratch_folder
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import load_sources, small_table, write_parquet
 
@@ -51,6 +51,12 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in name for name in files)
 
 
+def test_a_job_frees_its_scratch_space_even_when_it_fails(spark):
+    with pytest.raises(ZeroDivisionError), Scratch(spark, "test") as scratch:
+        scratch.table(spark.range(5)).count() / 0
+    assert not Path(scratch.root.removeprefix("file:")).exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -59,20 +65,38 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch_folder(cluster, "test")
 
 
-def test_keyed_table_keeps_the_newest_row_through_snapshots_and_replays(spark, tmp_path):
-    table = KeyedTable(str(tmp_path / "table"), ["key"], snapshot_every=2)
+def test_keyed_table_keeps_the_newest_row_through_merges_replays_and_failures(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), ["key"], max_folders=2)
     with pytest.raises(MissingInputError):
         table.read(spark)
 
-    batches = [[(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(1, None)]]
-    for version in (0, 1, 1, 2, 2):
+    batches = [[(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(1, None)], []]
+    for version in (0, 1, 1, 2, 2, 3):
         table.upsert(small_table(spark, batches[version], "key int, value string"), version)
     with pytest.raises(RiskframeError, match="ahead of version 0"):
         table.upsert(spark.range(1), 0)
-    (tmp_path / "table" / "000000000003-changes").mkdir()
+    failing = spark.range(2).selectExpr("int(id) AS key", "string(raise_error('full')) AS value")
+    with pytest.raises(Exception, match="full"):
+        table.upsert(failing, 4)
+
+    assert sorted(table.read(spark).collect()) == [(1, None), (2, "b"), (3, "b")]
+    assert table.next_version(spark) == 4
+
 
+def test_many_small_upserts_leave_few_folders_and_never_rewrite_the_bulk(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ["id"], max_folders=3)
+    table.upsert(spark.range(50_000).selectExpr("id", "0 AS version"), 0, buckets=1)
+    [bulk] = tmp_path.iterdir()
+    for version in range(1, 17):
+        table.upsert(spark.range(version, 20).selectExpr("id", f"{version} AS version"), version, 1)
+        assert len(list(tmp_path.iterdir())) <= 7
     current = table.read(spark)
-    assert dict(current.collect()) == {1: None, 2: "b", 3: "b"}
-    assert current.count() == 3
-    read_from = {Path(name).parent.name for name in current.inputFiles()}
-    assert read_from == {"000000000001-snapshot", "000000000002-changes"}
+    assert current.count() == 50_000 and any(bulk.name in name for name in current.inputFiles())
+    assert dict(current.where("version > 0").collect()) == {key: min(key, 16) for key in range(1, 20)}
+
+    # A later run removes nothing that it did not write, but can name what is no longer read.
+    before, restarted = set(tmp_path.iterdir()), KeyedTable(str(tmp_path), ["id"], max_folders=2)
+    for version in (17, 18):
+        restarted.upsert(spark.range(1).selectExpr("id", f"{version} AS version"), version, 1)
+    assert before <= set(tmp_path.iterdir())
+    assert len(list(tmp_path.iterdir())) - len(restarted.obsolete_folders(spark)) == 2
