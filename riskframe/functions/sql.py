@@ -1,7 +1,8 @@
 """Safe building blocks for SQL expression text."""
 
+import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def texts(values: Iterable[str]) -> str:
     return f"CAST({array(map(text, values))} AS array<string>)"
 
 
+def constant(values: Sequence, data_type: str) -> Column:
+    """Nested lists of finite numbers as one literal, which is far quicker than spelling it out."""
+    return F.from_json(F.lit(json.dumps(values, allow_nan=False)), data_type)
+
+
 def one_of(value: str, choices: Iterable[int] | Iterable[str]) -> str:
     """Whether a value is among some integers or texts, of which there may be none."""
     listed = ", ".join(

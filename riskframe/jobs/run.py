@@ -46,6 +46,16 @@ class Workspace:
         """The answers to the requests."""
         return join_path(self.root, "responses")
 
+    @property
+    def nodes(self) -> str:
+        """The model's published trees."""
+        return join_path(self.root, "nodes")
+
+    @property
+    def explanations(self) -> str:
+        """The reasons for the applicants' scores."""
+        return join_path(self.root, "explanations")
+
     @property
     def progress(self) -> str:
         """One folder per run, holding a marker for each stage that it finished."""

@@ -1,50 +1,48 @@
 """Class-weighted boosted trees that stop early on holdout AUC, built on MLlib's tree learner.
 
 ``GBTClassifier`` cannot do this job: it cannot resume a fit, so it cannot stop on AUC; it leaves
-its first tree unshrunk; and it scans the data once per level of every tree. So the boosting loop
-is here, and MLlib grows the trees. Each round adds one regression tree fitted to the Newton step
-of the log loss (LogitBoost; Friedman, Hastie and Tibshirani, 2000).
-
-Residuals barely move between rounds at a small learning rate, so the trees of several rounds are
-grown together as one forest, in the same scans. Each is then scaled down by what the trees before
-it in its batch have already corrected. A batch of one is textbook boosting. The result is an
-ordinary ``GBTClassificationModel``.
+its first tree unshrunk; it has no leaf budget; and it draws rows by partition. So the boosting loop
+is here, and MLlib grows the trees. Each round adds one regression tree, fitted to the Newton step
+of the log loss that all earlier trees leave (Friedman, Hastie and Tibshirani, 2000). The result is
+an ordinary ``GBTClassificationModel``.
+
+Bins, each round's rows and the rows' layout follow from the data and the seed alone, so neither
+the number of cores nor the input's partitioning changes the model.
 """
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.errors import TrainingDataError
-from riskframe.functions.sql import array, one_of
+from riskframe.functions.sql import one_of
+from riskframe.model.bins import Edges, binned, fit_edges
 from riskframe.model.curve import LearningCurve
 from riskframe.model.matrix import VECTOR
-from riskframe.model.trees import TreeEnsemble, leaf_values
+from riskframe.model.trees import Tree, TreeEnsemble
 from riskframe.operators.metrics import roc_auc
-from riskframe.operators.sampling import SEED, balancing_weight, class_sizes
-from riskframe.sources.files import scratch_path
+from riskframe.operators.sampling import SEED, balancing_weight, class_sizes, drawn
+from riskframe.sources.files import Scratch
 from riskframe.sources.tables import write_parquet
 
 logger = logging.getLogger(__name__)
 
 REPORT_EVERY = 100
 
-# Every partition ships a histogram per tree node, so partitions are kept few and large.
-_MIN_ROWS_PER_PARTITION = 500
+# Every partition ships a histogram per tree node, so beyond a few, partitions are kept large.
+_FEW_PARTITIONS = 8
+_MIN_VALUES_PER_PARTITION = 1_500_000
 _MAX_VALUES_PER_PARTITION = 40_000_000
-# Histograms that nearly fit a processor's cache fill faster than the extra scans cost.
-_HISTOGRAM_MEGABYTES = 8
 # Bounds the Newton step of a badly mispredicted row at four log-odds.
 _MIN_TRUE_CLASS_PROBABILITY = 0.25
-# Every scan applies the forests whose output has not been stored yet.
-_MAX_UNSETTLED_BATCHES = 4
-# MLlib adds the partition number to a seed, so the seeds of different batches lie far apart.
-_SEED_STRIDE = 1_000_003
+# Every scan applies the trees whose output has not been stored yet.
+_MAX_UNSETTLED_TREES = 25
 
 
 @dataclass(frozen=True)
@@ -56,12 +54,13 @@ class BoostingSettings:
         max_rounds: The most trees to fit.
         patience: Stop after this many rounds without a better holdout AUC and keep the best
             round. With None, all rounds are fitted and the holdout is never looked at.
-        max_leaves: Trees grow to the greatest depth that cannot exceed this many leaves.
+        max_leaves: Trees grow to the least depth that has room for this many leaves, and keep
+            their best splits.
         feature_share: The share of features that each split may choose from.
         row_share: The share of rows that each tree is fitted on.
         min_leaf_rows: The fewest rows that a leaf may hold.
-        max_bins: Candidate thresholds per feature; they are chosen afresh for each batch.
-        trees_per_batch: How many rounds share their scans of the data.
+        max_bins: The most bins per feature; their edges are the candidate thresholds.
+        bin_sample_rows: The most training rows whose quantiles place those edges.
         train_auc_every: Measure the AUC of the training rows in every so many rounds.
     """
 
@@ -72,8 +71,8 @@ class BoostingSettings:
     feature_share: float = 0.9
     row_share: float = 0.8
     min_leaf_rows: int = 20
-    max_bins: int = 16
-    trees_per_batch: int = 25
+    max_bins: int = 255
+    bin_sample_rows: int = 200_000
     train_auc_every: int = REPORT_EVERY
     seed: int = SEED
 
@@ -81,103 +80,87 @@ class BoostingSettings:
         shares = (self.learning_rate, self.feature_share, self.row_share)
         if not all(0 < value <= 1 for value in shares):
             raise ValueError("learning_rate, feature_share and row_share must lie in (0, 1]")
-        counts = (self.max_rounds, self.patience, self.trees_per_batch, self.train_auc_every)
-        if any(value is not None and value < 1 for value in counts) or self.max_leaves < 2:
-            raise ValueError("round counts must be positive, and max_leaves at least 2")
+        counts = (self.max_rounds, self.patience, self.bin_sample_rows, self.train_auc_every)
+        if any(value is not None and value < 1 for value in counts):
+            raise ValueError("counts of rounds and rows must be positive")
+        if min(self.max_leaves, self.max_bins) < 2:
+            raise ValueError("max_leaves and max_bins must be at least 2")
 
 
 FULL_TRAINING = BoostingSettings()
+# The same trees as the first of full training, for jobs that leave only the budget open.
+SHORT_TRAINING = replace(FULL_TRAINING, max_rounds=50)
 # For experiments that compare many models, and for trying out the scoring jobs.
-QUICK_TRAINING = BoostingSettings(
-    learning_rate=0.3, max_rounds=12, patience=None, trees_per_batch=4
-)
+QUICK_TRAINING = BoostingSettings(learning_rate=0.3, max_rounds=12, patience=None)
 
 
 class _Booster:
-    """The state of one fit: the forests so far and every row's log-odds under them."""
-
-    def __init__(self, rows: DataFrame, settings: BoostingSettings):
-        self.forests: list[RandomForestRegressionModel] = []
-        self.weights: list[float] = []
-        self._rows = rows
-        self._settings = settings
-        # The stored margins are computed from their predecessors, so two places take turns.
-        self._margin_paths = cycle(scratch_path(rows.sparkSession, "margins") for _ in range(2))
-        self._start_from(rows, "0D")
-
-    def _start_from(self, rows: DataFrame, margin: str) -> None:
-        self._scored = rows.selectExpr(
-            *self._rows.columns, f"{margin} AS margin", "CAST(array() AS array<double>) AS margins"
-        )
-
-    def grow_towards(self, last_round: int) -> None:
-        """Add batches of trees until ``last_round`` is covered or it is time to :meth:`settle`."""
-        settings, rate = self._settings, self._settings.learning_rate
-        for _ in range(_MAX_UNSETTLED_BATCHES):
-            if len(self.weights) >= last_round:
-                break
-            size = min(settings.trees_per_batch, settings.max_rounds - len(self.weights))
-            self._add(self._fit_forest(size), [rate * (1 - rate) ** place for place in range(size)])
-
-    def _fit_forest(self, size: int) -> RandomForestRegressionModel:
-        """Fit the Newton step: each row's gradient over its curvature, weighted by curvature."""
-        settings = self._settings
-        sign = "(2 * label - 1)"
-        correct = f"(1 / (1 + exp(-{sign} * margin)))"
-        damped = f"greatest({correct}, {_MIN_TRUE_CLASS_PROBABILITY}D)"
-        targets = self._scored.where("NOT held_out").selectExpr(
-            VECTOR,
-            f"{sign} / {damped} AS step",
-            f"weight * (1 - {correct}) * {damped} AS curvature",
-        )
-        return RandomForestRegressor(
+    """The state of one fit: the trees so far, and the cached rows with their settled log-odds."""
+
+    def __init__(self, edges: Edges, partitions: int, settings: BoostingSettings, scratch: Scratch):
+        self.trees: list[Tree] = []
+        self._settled = 0
+        self._rows: DataFrame | None = None
+        self._edges, self._partitions, self._settings = edges, partitions, settings
+        # The stored rows are computed from their predecessors, so two places take turns.
+        self._paths = cycle([scratch.path(), scratch.path()])
+        self._learner = RandomForestRegressor(
             featuresCol=VECTOR,
             labelCol="step",
             weightCol="curvature",
-            leafCol="leaves",
-            numTrees=size,
-            maxDepth=int(math.log2(settings.max_leaves)),
-            maxBins=settings.max_bins,
+            numTrees=1,
+            bootstrap=False,
+            maxDepth=math.ceil(math.log2(settings.max_leaves)),
+            # One to spare, as MLlib may count zero among the values of a sampled feature.
+            maxBins=settings.max_bins + 1,
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(float(settings.feature_share)),
-            subsamplingRate=settings.row_share,
-            bootstrap=False,
-            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-            seed=settings.seed + _SEED_STRIDE * len(self.forests),
-        ).fit(targets)
-
-    def _add(self, forest: RandomForestRegressionModel, weights: list[float]) -> None:
-        """Extend each row's ``margins`` by its log-odds after every tree of the forest."""
-        steps = array(
-            array(f"{weight * value!r}D" for value in values)
-            for weight, values in zip(weights, leaf_values(forest), strict=True)
-        )
-        own_steps = f"transform(leaves, (leaf, tree) -> {steps}[tree][int(leaf)])"
-        running = "(seen, step) -> concat(seen, array(element_at(seen, -1) + step))"
-        self._scored = (
-            forest.transform(self._scored)
-            .withColumn("leaves", vector_to_array("leaves"))
-            .selectExpr("*", f"aggregate({own_steps}, array(margin), {running}) AS path")
-            .selectExpr(
-                *self._rows.columns,
-                "element_at(path, -1) AS margin",
-                f"concat(margins, slice(path, 2, {len(weights)})) AS margins",
-            )
         )
-        self.forests.append(forest)
-        self.weights += weights
+
+    def go_on_from(self, rows: DataFrame) -> None:
+        """Cache rows by key, so that a lost partition is rebuilt exactly as it was."""
+        self.release()
+        self._rows = rows.repartition(self._partitions, "key").sortWithinPartitions("key").persist()
+        self._settled = len(self.trees)
+
+    def release(self) -> None:
+        """Free the cached rows."""
+        if self._rows is not None:
+            self._rows.unpersist()
+
+    def grow_towards(self, last_round: int) -> None:
+        """Add trees, one by one, until ``last_round`` or until it is time to :meth:`settle`."""
+        while len(self.trees) < min(last_round, self._settled + _MAX_UNSETTLED_TREES):
+            self.trees.append(self._fit_tree())
 
     def settle(self) -> DataFrame:
-        """Store each row's log-odds after every round since the last call, and go on from them.
-
-        This cuts the lineage at the price of a narrow table; the features are not rewritten.
-        """
-        margins = self._scored.select("key", "label", "held_out", "margins")
-        stored = write_parquet(margins, next(self._margin_paths))
-        latest = stored.selectExpr("key", "element_at(margins, -1) AS latest")
-        self._start_from(self._rows.join(latest, "key", "left"), "latest")
+        """Store each row with its log-odds, ``margins``, after every round since the last call."""
+        staged = self._unsettled().with_stages(self._rows)
+        margins = F.transform("stages", lambda stage: F.col("margin") + stage).alias("margins")
+        stored = write_parquet(staged.select(*self._rows.columns, margins), next(self._paths))
+        self.go_on_from(stored.withColumn("margin", F.element_at("margins", -1)).drop("margins"))
         return stored
 
+    def _unsettled(self) -> TreeEnsemble:
+        spark, trees = self._rows.sparkSession, self.trees[self._settled :]
+        return TreeEnsemble.of(spark, "unsettled", trees, self._settings.learning_rate)
+
+    def _fit_tree(self) -> Tree:
+        """Fit the Newton step: each row's gradient over its curvature, weighted by curvature."""
+        settings = self._settings
+        seed = hash((settings.seed, len(self.trees)))
+        rows = self._rows.where(f"NOT held_out AND ({drawn('key', settings.row_share, seed)} OR anchor)")
+        if len(self.trees) > self._settled:
+            scored = self._unsettled().with_log_odds(rows)
+            rows = scored.withColumn("margin", F.expr("margin + log_odds"))
+        sign = "(2 * label - 1)"
+        correct = f"(1 / (1 + exp(-{sign} * margin)))"
+        damped = f"greatest({correct}, {_MIN_TRUE_CLASS_PROBABILITY}D)"
+        targets = rows.selectExpr(
+            VECTOR, f"{sign} / {damped} AS step", f"weight * (1 - {correct}) * {damped} AS curvature"
+        )
+        return Tree.fit(self._learner.setSeed(seed), targets, settings.max_leaves, self._edges)
+
 
 def _extend_curve(curve: LearningCurve, margins: DataFrame, train_auc_every: int) -> None:
     train_rounds = range(train_auc_every, curve.max_rounds + 1, train_auc_every)
@@ -189,8 +172,6 @@ def _extend_curve(curve: LearningCurve, margins: DataFrame, train_auc_every: int
     measured = roc_auc(by_round, "label", "margin", by=["round_no", "held_out"]).collect()
     auc = {(row.round_no, row.held_out): row.auc for row in measured}
     for round_no in sorted({row.round_no for row in measured}):
-        if curve.finished:
-            break
         point = curve.record(auc.get((round_no, False)), auc[round_no, True])
         if round_no % REPORT_EVERY == 0:
             logger.info("Round %d: train AUC %s, holdout AUC %s, best round %d", *point)
@@ -205,15 +186,14 @@ def _boost_with_early_stop(booster: _Booster, curve: LearningCurve, train_auc_ev
 
 def _boost_all_rounds(booster: _Booster, settings: BoostingSettings) -> None:
     booster.grow_towards(settings.max_rounds)
-    while len(booster.weights) < settings.max_rounds:
+    while len(booster.trees) < settings.max_rounds:
         booster.settle()
         booster.grow_towards(settings.max_rounds)
 
 
-def _partition_count(examples: DataFrame, rows: int, width: int) -> int:
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(rows * width / _MAX_VALUES_PER_PARTITION / cores)
-    return min(waves * cores, math.ceil(rows / _MIN_ROWS_PER_PARTITION))
+def _partition_count(values: int) -> int:
+    few = min(math.ceil(values / _MIN_VALUES_PER_PARTITION), _FEW_PARTITIONS)
+    return max(few, math.ceil(values / _MAX_VALUES_PER_PARTITION))
 
 
 def boost(
@@ -222,37 +202,43 @@ def boost(
     """Fit boosted trees on the rows that are not held out, with both classes weighing the same.
 
     Args:
-        examples: Has a unique ``key``, a 0/1 ``label``, a boolean ``held_out`` and the feature
-            vector. Rows are laid out by key, so the fit does not depend on their input order and
-            a lost partition is rebuilt exactly as it was.
-        width: The length of the feature vector.
+        examples: Has a unique bigint ``key``, a 0/1 ``label``, a boolean ``held_out`` and the
+            coded feature ``values``.
+        width: The number of features.
         settings: How to boost.
         uid: The id that the MLlib model carries.
 
     Returns:
         The trees, and the curve that chose their number; it is empty without early stopping.
     """
-    class_rows = class_sizes(examples.where("NOT held_out"), "label")
+    spark, training = examples.sparkSession, examples.where("NOT held_out")
+    class_rows = class_sizes(training, "label")
     if not class_rows or not width:
         raise TrainingDataError("Training needs labelled rows and at least one feature.")
-    if settings.patience is None:
-        examples = examples.where("NOT held_out")
-    elif examples.where("held_out").isEmpty():
+    if settings.patience is not None and examples.where("held_out").isEmpty():
         raise TrainingDataError("Early stopping needs held-out rows.")
-    rows = (
-        examples.selectExpr("*", f"{balancing_weight('label', class_rows)} AS weight")
-        .repartition(_partition_count(examples, sum(class_rows.values()), width), "key")
-        .sortWithinPartitions("key")
-        .persist()
+    edges = fit_edges(training, width, settings.max_bins, settings.bin_sample_rows, settings.seed + 1)
+    # One row is in every draw, so that not even the smallest table gives an empty one.
+    (anchor,) = training.agg(F.min("key")).first()
+    rows = (training if settings.patience is None else examples).select(
+        "key",
+        "label",
+        "held_out",
+        (F.col("key") == anchor).alias("anchor"),
+        F.expr(balancing_weight("label", class_rows)).alias("weight"),
+        array_to_vector(binned("values", edges)).alias(VECTOR),
+        F.lit(0.0).alias("margin"),
     )
-    booster = _Booster(rows, settings)
     curve = LearningCurve(settings.max_rounds, settings.patience or settings.max_rounds)
-    try:
-        if settings.patience is None:
-            _boost_all_rounds(booster, settings)
-        else:
-            _boost_with_early_stop(booster, curve, settings.train_auc_every)
-    finally:
-        rows.unpersist()
-    weights = booster.weights[: curve.best_round] if curve.points else booster.weights
-    return TreeEnsemble.of_forests(examples.sparkSession, uid, booster.forests, weights), curve
+    with Scratch(spark, "boosting") as scratch:
+        booster = _Booster(edges, _partition_count(sum(class_rows.values()) * width), settings, scratch)
+        try:
+            booster.go_on_from(scratch.table(rows))
+            if settings.patience is None:
+                _boost_all_rounds(booster, settings)
+            else:
+                _boost_with_early_stop(booster, curve, settings.train_auc_every)
+        finally:
+            booster.release()
+    kept = booster.trees[: curve.best_round] if curve.points else booster.trees
+    return TreeEnsemble.of(spark, uid, kept, settings.learning_rate), curve

@@ -44,7 +44,7 @@ class DefaultModel:
         require_path(spark, join_path(model_dir, _TREES_FOLDER), "model")
         manifest = Manifest.load(spark, join_path(model_dir, _MANIFEST_FOLDER))
         trees = TreeEnsemble.load(spark, join_path(model_dir, _TREES_FOLDER))
-        if trees.uid != _uid(manifest):
+        if trees.uid != _uid(manifest) or trees.width != len(manifest):
             raise UnreadableInputError(f"The feature list at {model_dir} is not the model's own.")
         return cls(trees, manifest)
 
@@ -63,16 +63,23 @@ class DefaultModel:
         """Those features. Scoring reads no others."""
         return Manifest(tuple(self.manifest.source_names[each] for each in self.input_positions))
 
-    def score_values(self, frame: DataFrame, values: str, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the default probability, given an array of the ``inputs``."""
+    def _with_vector(self, frame: DataFrame, values: str, keep: Sequence[str]) -> DataFrame:
         slots = ["0D"] * len(self.manifest)
         for place, position in enumerate(self.input_positions):
             slots[position] = f"inputs[{place}]"
-        vectors = frame.select(*keep, *named(inputs=coded(values))).select(
-            *keep, as_vector(array(slots))
-        )
+        inputs = frame.select(*keep, *named(inputs=coded(values)))
+        return inputs.select(*keep, as_vector(array(slots)))
+
+    def score_values(self, frame: DataFrame, values: str, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the default probability, given an array of the ``inputs``."""
         probability = vector_to_array("probability")[1].alias(PROBABILITY)
-        return self.trees.transform(vectors).select(*keep, probability)
+        scored = self.trees.transform(self._with_vector(frame, values, keep))
+        return scored.select(*keep, probability)
+
+    def trace(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, and per tree the ``leaves`` reached and the log-odds ``stages``."""
+        vectors = self._with_vector(features, self.inputs.values_in(features), keep)
+        return self.trees.with_stages(vectors).select(*keep, "leaves", "stages")
 
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Score a feature table. Features that it lacks count as missing."""
@@ -125,8 +132,8 @@ def fit_default_model(
     """
     manifest = Manifest.of(features) if manifest is None else manifest
     examples = labelled_rows(features).select(
-        *named(key=APPLICANT, label=f"int({LABEL})", held_out=held_out),
-        as_vector(coded(manifest.values_in(features))),
+        *named(key=f"bigint({APPLICANT})", label=f"int({LABEL})", held_out=held_out),
+        *named(values=coded(manifest.values_in(features))),
     )
     trees, curve = boost(examples, len(manifest), settings, _uid(manifest))
     return DefaultModel(trees, manifest), curve

@@ -1,68 +1,160 @@
 """Fitted MLlib trees: the one place that reaches past PySpark's wrappers to the JVM models.
 
-PySpark cannot assemble a boosted model from trees, and its wrapper copies every tree's parameters
-into Python on load, which for a thousand trees takes longer than scoring does.
+PySpark can neither read a tree's nodes nor assemble a boosted model from trees, and its wrapper
+copies every tree's parameters into Python on load, which takes longer than scoring does.
 """
 
-import re
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from itertools import groupby
+from typing import NamedTuple, Self
 
 from py4j.java_gateway import JavaObject
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_TREE_HEADER = re.compile(r"^ *Tree \d+ .*$", re.MULTILINE)
-_LEAF = re.compile(r"Predict: (\S+)")
-_SPLIT = re.compile(r"If \(feature (\d+) ")
+from riskframe.errors import UnreadableInputError
+from riskframe.functions.sql import constant
+from riskframe.model.matrix import VECTOR
+from riskframe.sources.files import join_path
+from riskframe.sources.tables import read_parquet
 
+# Where MLlib's saved node table holds the fields of a Node.
+_SAVED_NODE = (
+    "nodeData.prediction",
+    "nullif(nodeData.split.featureIndex, -1)",
+    "get(nodeData.split.leftCategoriesOrThreshold, 0)",
+    "nullif(nodeData.leftChild, -1)",
+    "nullif(nodeData.rightChild, -1)",
+)
 
-def leaf_values(forest: RandomForestRegressionModel) -> list[list[float]]:
-    """Per tree, what its leaves predict, in the order that ``leafCol`` numbers them."""
-    _, *trees = _TREE_HEADER.split(forest.toDebugString)
-    return [[float(value) for value in _LEAF.findall(tree)] for tree in trees]
+
+class Node(NamedTuple):
+    """A node in a tree's preorder list. A leaf has only a value; at most ``threshold`` goes left."""
+
+    value: float
+    feature: int | None = None
+    threshold: float | None = None
+    left: int | None = None
+    right: int | None = None
+
+
+def leaf_paths(nodes: Sequence[Node], path: tuple[int, ...] = (0,)) -> Iterator[tuple[int, ...]]:
+    """The node numbers from the root to each leaf, in the order in which MLlib numbers leaves."""
+    node = nodes[path[-1]]
+    if node.feature is None:
+        yield path
+    else:
+        yield from leaf_paths(nodes, (*path, node.left))
+        yield from leaf_paths(nodes, (*path, node.right))
 
 
 def _ml_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.spark.ml.{name}")
 
 
+def _best_splits(root: JavaObject, count: int) -> dict[str, tuple[JavaObject, JavaObject]]:
+    """The children, by their parent's path, of the splits that best-first growth makes first."""
+
+    def worth(node: JavaObject) -> float | None:
+        return node.gain() * node.impurityStats().count() if node.numDescendants() else None
+
+    leaves, chosen = {"": (worth(root), root)}, {}
+    while len(chosen) < count:
+        candidates = [(gain, path) for path, (gain, _) in leaves.items() if gain is not None]
+        if not candidates:
+            break
+        _, path = max(candidates)
+        _, node = leaves.pop(path)
+        left, right = chosen[path] = node.leftChild(), node.rightChild()
+        leaves |= {f"{path}l": (worth(left), left), f"{path}r": (worth(right), right)}
+    return chosen
+
+
+@dataclass(frozen=True)
+class Tree:
+    """An MLlib regression tree and its nodes."""
+
+    model: JavaObject
+    nodes: Sequence[Node]
+
+    @classmethod
+    def fit(
+        cls,
+        learner: RandomForestRegressor,
+        rows: DataFrame,
+        max_leaves: int,
+        edges: Sequence[Sequence[float]],
+    ) -> Self:
+        """A one-tree forest's tree, cut to a leaf budget and with its thresholds on the bin edges."""
+        spark, fitted = rows.sparkSession, learner._fit_java(rows)
+        leaf, inner, split = (
+            _ml_class(spark, f"tree.{name}") for name in ("LeafNode", "InternalNode", "ContinuousSplit")
+        )
+        root = fitted.trees()[0].rootNode()
+        splits, nodes = _best_splits(root, max_leaves - 1), []
+
+        def rebuilt(path: str, node: JavaObject) -> JavaObject:
+            number, value = len(nodes), node.prediction()
+            nodes.append(Node(value))
+            if path not in splits:
+                return leaf(value, node.impurity(), node.impurityStats())
+            test = node.split()
+            feature = test.featureIndex()
+            threshold = edges[feature][bisect_right(edges[feature], test.threshold()) - 1]
+            left = rebuilt(f"{path}l", splits[path][0])
+            nodes[number] = Node(value, feature, threshold, number + 1, len(nodes))
+            branches = left, rebuilt(f"{path}r", splits[path][1]), split(feature, threshold)
+            return inner(value, node.impurity(), node.gain(), *branches, node.impurityStats())
+
+        tree = _ml_class(spark, "regression.DecisionTreeRegressionModel")
+        return cls(tree(fitted.uid(), rebuilt("", root), len(edges)), nodes)
+
+
 class TreeEnsemble:
-    """An MLlib ``GBTClassificationModel``; what it saves loads in any Spark application."""
+    """An MLlib ``GBTClassificationModel``; what it saves loads in any Spark application.
+
+    Attributes:
+        nodes: Each tree's nodes, whose values are what a leaf adds to the log-odds.
+    """
 
     _MODEL_CLASS = "classification.GBTClassificationModel"
 
-    def __init__(self, model: JavaObject):
+    def __init__(self, model: JavaObject, nodes: Sequence[Sequence[Node]]):
         self._model = model
+        # MLlib's margin is half the log-odds.
+        self.nodes = [
+            [node._replace(value=2 * weight * node.value) for node in own]
+            for own, weight in zip(nodes, model.treeWeights(), strict=True)
+        ]
 
     @classmethod
-    def of_forests(
-        cls,
-        spark: SparkSession,
-        uid: str,
-        forests: Sequence[RandomForestRegressionModel],
-        weights: Sequence[float],
-    ) -> Self:
-        """A classifier whose log-odds add up the forests' first trees, one per weight."""
+    def of(cls, spark: SparkSession, uid: str, trees: Sequence[Tree], rate: float) -> Self:
+        """A classifier whose log-odds are ``rate`` times the sum of the trees."""
         gateway = spark.sparkContext._gateway
         tree_class = _ml_class(spark, "regression.DecisionTreeRegressionModel")
-        trees, filled = gateway.new_array(tree_class, len(weights)), 0
-        for forest in forests:
-            taken = min(forest.getNumTrees, len(weights) - filled)
-            gateway.jvm.System.arraycopy(forest._java_obj.trees(), 0, trees, filled, taken)
-            filled += taken
-        # MLlib's margin is half the log-odds.
-        halved = gateway.new_array(gateway.jvm.double, len(weights))
-        halved[:] = [weight / 2 for weight in weights]
-        model = _ml_class(spark, cls._MODEL_CLASS)(uid, trees, halved)
-        return cls(model.setFeaturesCol(forests[0].getFeaturesCol()))
+        models = gateway.new_array(tree_class, len(trees))
+        models[:] = [tree.model for tree in trees]
+        weights = gateway.new_array(gateway.jvm.double, len(trees))
+        weights[:] = [rate / 2] * len(trees)
+        model = _ml_class(spark, cls._MODEL_CLASS)(uid, models, weights, models[0].numFeatures())
+        return cls(model.setFeaturesCol(VECTOR), [tree.nodes for tree in trees])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a saved classifier."""
-        return cls(_ml_class(spark, cls._MODEL_CLASS).load(path))
+        """Read a saved classifier, and its nodes from the table in which MLlib saved them."""
+        model = _ml_class(spark, cls._MODEL_CLASS).load(path)
+        saved = read_parquet(spark, join_path(path, "data"), "model's node table")
+        rows = sorted(saved.selectExpr("treeID", "nodeData.id", *_SAVED_NODE).collect())
+        if len(rows) != model.totalNumNodes():
+            raise UnreadableInputError(f"The node table at {path} does not match the model.")
+        by_tree = groupby(rows, key=lambda row: row.treeID)
+        return cls(model, [[Node(*row[2:]) for row in own] for _, own in by_tree])
 
     def save(self, path: str) -> None:
         """Store the classifier, replacing any earlier one."""
@@ -72,17 +164,51 @@ class TreeEnsemble:
         """Add MLlib's prediction columns, among them the ``probability`` vector."""
         return DataFrame(self._model.transform(frame._jdf), frame.sparkSession)
 
+    def with_log_odds(self, frame: DataFrame) -> DataFrame:
+        """Add each row's ``log_odds``."""
+        raw = self._adding(frame, lambda model: model.setRawPredictionCol("raw"))
+        return raw.select(*frame.columns, (2 * vector_to_array("raw")[1]).alias("log_odds"))
+
+    def _adding(self, frame: DataFrame, choose: Callable[[JavaObject], JavaObject]) -> DataFrame:
+        """Add only the chosen one of MLlib's prediction columns."""
+        model = self._model.copy(_ml_class(frame.sparkSession, "param.ParamMap")())
+        bare = model.setRawPredictionCol("").setProbabilityCol("").setPredictionCol("")
+        return DataFrame(choose(bare).transform(frame._jdf), frame.sparkSession)
+
+    def with_stages(self, frame: DataFrame) -> DataFrame:
+        """Add two arrays: the ``leaves`` that a row reaches, and its log-odds after each tree."""
+        values = [[node.value for node in own if node.feature is None] for own in self.nodes]
+        staged = (
+            self._adding(frame, lambda model: model.setLeafCol("leaves").setRawPredictionCol("raw"))
+            .select(*frame.columns, vector_to_array("leaves").cast("array<int>").alias("leaves"))
+            .withColumn(
+                "stages",
+                F.zip_with(constant(values, "array<array<double>>"), "leaves", lambda own, at: own[at]),
+            )
+        )
+        # Running sums by doubling, since SQL has no scan and appending would be quadratic.
+        for power in range((self.tree_count - 1).bit_length()):
+            added = f"(total, at) -> total + coalesce(get(stages, at - {1 << power}), 0)"
+            staged = staged.withColumn("stages", F.expr(f"transform(stages, {added})"))
+        return staged
+
     @property
     def uid(self) -> str:
         """The id given when the classifier was made."""
         return self._model.uid()
 
+    @property
+    def width(self) -> int:
+        """The length of the feature vector."""
+        return self._model.numFeatures()
+
     @property
     def tree_count(self) -> int:
         """The number of trees."""
-        return self._model.getNumTrees()
+        return len(self.nodes)
 
     @cached_property
     def split_counts(self) -> Counter[int]:
         """How many inner nodes test each feature index."""
-        return Counter(int(index) for index in _SPLIT.findall(self._model.toDebugString()))
+        tested = (node.feature for own in self.nodes for node in own)
+        return Counter(feature for feature in tested if feature is not None)

@@ -1,19 +1,26 @@
 """Training, evaluating and comparing default models, starting from the raw tables.
 
-The two queries about training itself use the full schedule. The others need some model and
-default to the quick one; pass ``settings`` for another.
+The two queries about training itself use the full schedule, and those that publish its results the
+same with fewer rounds. The others need some model and default to the quick one. Pass ``settings``
+for another, and ``output_dir`` to keep what a query writes.
 """
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.jobs.audit import explain_feature_table, train_and_publish
 from riskframe.jobs.evaluate import evaluate_model
 from riskframe.jobs.features import write_feature_table
 from riskframe.jobs.run import Workspace, run_stages
 from riskframe.jobs.train import train_model
 from riskframe.model import experiments
-from riskframe.model.boosting import FULL_TRAINING, QUICK_TRAINING, BoostingSettings
+from riskframe.model.boosting import (
+    FULL_TRAINING,
+    QUICK_TRAINING,
+    SHORT_TRAINING,
+    BoostingSettings,
+)
 from riskframe.model.default_model import PROBABILITY, DefaultModel, draw_holdout, fit_default_model
 from riskframe.model.diagnostics import calibration_by_scale
 from riskframe.operators.sampling import Holdout
@@ -21,9 +28,11 @@ from riskframe.schema import APPLICANT, LABEL
 from riskframe.sources.files import materialize, scratch_folder
 
 
-def workspace_with_features(spark: SparkSession, data_dir: str) -> tuple[Workspace, DataFrame]:
-    """A scratch workspace that holds the data folder's feature table, and that table."""
-    workspace = Workspace(scratch_folder(spark, "workspace"))
+def workspace_with_features(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> tuple[Workspace, DataFrame]:
+    """A workspace, by default in scratch space, with the data folder's feature table in it."""
+    workspace = Workspace(root or scratch_folder(spark, "workspace"))
     return workspace, write_feature_table(spark, data_dir, workspace.features)
 
 
@@ -90,10 +99,37 @@ def model_calibration(
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_TRAINING
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = SHORT_TRAINING,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run every stage from raw tables to answered requests; return the run's summary."""
-    return run_stages(spark, data_dir, Workspace(scratch_folder(spark, "workspace")), settings)
+    workspace = Workspace(output_dir or scratch_folder(spark, "workspace"))
+    return run_stages(spark, data_dir, workspace, settings)
+
+
+def export_model_trees(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = SHORT_TRAINING,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Every node of the trained and reloaded model, so that any score can be replayed."""
+    workspace, _ = workspace_with_features(spark, data_dir, output_dir)
+    return train_and_publish(spark, workspace.features, workspace.model, workspace.nodes, settings)
+
+
+def explain_applicant_scores(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = SHORT_TRAINING,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Every applicant's score under that model, with the four features that raised it most."""
+    workspace, _ = workspace_with_features(spark, data_dir, output_dir)
+    train_model(spark, workspace.features, workspace.model, settings)
+    return explain_feature_table(spark, workspace.features, workspace.model, workspace.explanations)
 
 
 def model_roundtrip(

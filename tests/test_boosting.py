@@ -1,22 +1,26 @@
 """Boosting on small made-up tables whose signal is known."""
 
+import logging
 import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel
 
-from riskframe.errors import MissingColumnError, TrainingDataError
-from riskframe.model import experiments
-from riskframe.model.boosting import BoostingSettings
+from riskframe.errors import MissingColumnError, TrainingDataError, UnreadableInputError
+from riskframe.model import boosting, experiments
+from riskframe.model.bins import fit_edges
+from riskframe.model.boosting import FULL_TRAINING, BoostingSettings
 from riskframe.model.curve import LearningCurve
-from riskframe.model.default_model import draw_holdout, fit_default_model
-from riskframe.model.trees import leaf_values
+from riskframe.model.default_model import DefaultModel, draw_holdout, fit_default_model
+from riskframe.model.matrix import MISSING
+from riskframe.model.trees import Tree, TreeEnsemble
 from riskframe.sources.tables import write_parquet
 from tests.helpers import assert_same_rows, brute_force_auc, frame_of
 
-SHORT = BoostingSettings(learning_rate=0.3, max_rounds=4, patience=None, trees_per_batch=4)
+SHORT = BoostingSettings(learning_rate=0.3, max_rounds=4, patience=None)
 
 
 @pytest.fixture(scope="module")
@@ -67,18 +71,76 @@ def test_the_kept_trees_are_those_of_the_best_round(spark, features, tmp_path):
 
     model.save(spark, str(tmp_path))
     standard = GBTClassificationModel.load(str(tmp_path / "trees"))
-    assert standard.getNumTrees == curve.best_round
+    assert (standard.getNumTrees, standard.numFeatures) == (curve.best_round, 3)
+    assert DefaultModel.load(spark, str(tmp_path)).trees.nodes == model.trees.nodes
     assert max(tree.numNodes for tree in standard.trees) <= 2 * settings.max_leaves - 1
     assert 2 * model.trees.split_counts.total() == standard.totalNumNodes - standard.getNumTrees
 
 
-@pytest.mark.parametrize(
-    ("learning_rate", "max_rounds", "trees_per_batch", "tolerance"),
-    [(0.1, 5, 1, 1e-9), (0.02, 75, 25, 0.005)],
-)
-def test_scores_follow_class_weighted_newton_boosting(
-    spark, learning_rate, max_rounds, trees_per_batch, tolerance
-):
+def leaves_reached(nodes, values):
+    at = np.zeros(len(values), int)
+    for number, node in enumerate(nodes):
+        if node.feature is not None:
+            goes_left = values[at == number, node.feature] <= node.threshold
+            at[at == number] = np.where(goes_left, node.left, node.right)
+    return at
+
+
+def test_each_tree_fits_what_the_trees_before_it_leave(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_MAX_UNSETTLED_TREES", 3)
+    chance = np.random.default_rng(1)
+    values = np.column_stack([chance.choice([-1.0, 1.0], (6_000, 6)), chance.normal(size=6_000)])
+    risk = values[:, :6].sum(axis=1) / 2 + values[:, 0] * values[:, 1] / 2 + values[:, 6] / 4 - 0.4
+    labels = chance.random(6_000) < 1 / (1 + np.exp(-risk))
+    rows = [(key, int(labels[key]), *values[key]) for key in range(6_000)]
+    schema = "sk_id_curr bigint, target int, " + ", ".join(f"x{n} double" for n in range(7))
+    settings = BoostingSettings(learning_rate=0.4, max_rounds=7, patience=None, row_share=1)
+    model, _ = fit_default_model(frame_of(spark, schema, rows), settings)
+
+    weights, margins = np.where(labels, (~labels).sum() / labels.sum(), 1), np.zeros(6_000)
+    for nodes in model.trees.nodes:
+        residuals = labels - 1 / (1 + np.exp(-margins))
+        curvatures = abs(residuals) * np.maximum(1 - abs(residuals), 0.25)
+        reached = leaves_reached(nodes, values)
+        for leaf in np.unique(reached):
+            own = weights * (reached == leaf)
+            assert nodes[leaf].value == pytest.approx(0.4 * own @ residuals / (own @ curvatures))
+        margins += [nodes[leaf].value for leaf in reached]
+    assert max(len(nodes) + 1 for nodes in model.trees.nodes) // 2 == 31
+    assert model.trees.split_counts[6]
+
+
+def test_the_full_schedule_reports_and_stops_a_hundred_rounds_after_the_best(spark, caplog):
+    # One flag is all there is to learn, so no round after the first ranks any better.
+    rows = [(key, int(key % 10 < 1 + 4 * (key % 3 == 0)), key % 3 == 0) for key in range(900)]
+    table = frame_of(spark, "sk_id_curr bigint, target int, flag boolean", rows)
+    with caplog.at_level(logging.INFO, "riskframe"):
+        model, curve = fit_default_model(table, FULL_TRAINING, draw_holdout(table).condition)
+    assert (curve.best_round, len(curve.points), model.trees.tree_count) == (1, 101, 1)
+    assert "Round 100: train AUC 0.7" in caplog.text
+    # At even odds a full Newton step is four times the weighted default rate's excess over a half.
+    steps = [4 * (rate * 23 / (rate * 23 + (1 - rate) * 7) - 0.5) for rate in (0.1, 0.5)]
+    _, *leaves = model.trees.nodes[0]
+    assert [leaf.value / 0.02 for leaf in leaves] == pytest.approx(steps, abs=0.2)
+
+
+def test_bins_are_even_and_keep_missing_apart(spark):
+    values = f"array(if(id < 3, {MISSING}D, double(id)), double(id % 3), 7D) AS values"
+    spread, few, constant = fit_edges(spark.range(1_000).selectExpr("id AS key", values), 3, 11, 5_000, 1)
+    assert spread[0] < -1e29 and spread[1:-1] == [step * 100 - 0.5 for step in range(1, 10)]
+    assert (few[:-1], len(constant)) == ([0.5, 1.5], 1)
+
+
+def test_a_model_of_another_width_is_refused(spark, features, tmp_path, monkeypatch):
+    model, _ = fit_default_model(features, replace(SHORT, max_rounds=1))
+    model.save(spark, str(tmp_path))
+    monkeypatch.setattr(TreeEnsemble, "width", 4)
+    with pytest.raises(UnreadableInputError, match="not the model's own"):
+        DefaultModel.load(spark, str(tmp_path))
+
+
+def test_scores_follow_class_weighted_newton_boosting(spark):
+    learning_rate, max_rounds = 0.1, 5
     groups = {0.0: (600, 30), 1.0: (200, 50)}
     cases = [
         (label, value)
@@ -91,9 +153,7 @@ def test_scores_follow_class_weighted_newton_boosting(
         "sk_id_curr bigint, target int, flag double",
         [(key, *case) for key, case in enumerate(cases)],
     )
-    settings = BoostingSettings(
-        learning_rate, max_rounds, None, row_share=1, trees_per_batch=trees_per_batch
-    )
+    settings = BoostingSettings(learning_rate, max_rounds, None, row_share=1)
     model, _ = fit_default_model(table, settings)
     scores = dict(model.score(table, ["flag"]).distinct().collect())
 
@@ -102,26 +162,34 @@ def test_scores_follow_class_weighted_newton_boosting(
         for _ in range(max_rounds):
             p = 1 / (1 + math.exp(-margin))
             margin += learning_rate * (weighted_rate - p) / (p * (1 - p))
-        assert scores[value] == pytest.approx(1 / (1 + math.exp(-margin)), abs=tolerance)
+        assert scores[value] == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-9)
 
 
-def test_a_fit_depends_on_neither_layout_nor_held_out_labels(features):
+def test_a_fit_depends_on_neither_cores_layout_id_type_nor_held_out_labels(
+    spark, features, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(boosting, "_MIN_VALUES_PER_PARTITION", 1_200)
     held_out = "sk_id_curr < 300"
-    flipped = features.selectExpr(
-        "sk_id_curr", f"if({held_out}, 1 - target, target) AS target", *features.columns[2:]
-    )
     first, _ = fit_default_model(features, SHORT, held_out)
-    second, _ = fit_default_model(flipped.repartition(7), SHORT, held_out)
+    features.repartition(7).selectExpr(
+        "int(sk_id_curr)", f"if({held_out}, 1 - target, target) AS target", *features.columns[2:]
+    ).write.parquet(f"{tmp_path}/flipped")
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    second, _ = fit_default_model(other.read.parquet(f"{tmp_path}/flipped"), SHORT, held_out)
     assert_same_rows(first.score(features, ["sk_id_curr"]), second.score(features, ["sk_id_curr"]))
 
 
 def test_losing_an_executors_data_mid_fit_changes_nothing(spark, features, monkeypatch):
-    settings = replace(SHORT, max_rounds=6, trees_per_batch=1)
+    settings = replace(SHORT, max_rounds=6)
     undisturbed, _ = fit_default_model(features, settings)
-    losses = []
+    monkeypatch.setattr(boosting, "_MAX_UNSETTLED_TREES", 2)
+    losses, fit = [], Tree.fit
 
-    def lose_data_then_read_leaves(forest):
+    def fit_then_lose_data(*arguments):
         """Do what follows an executor's death: forget its cached blocks and shuffle output."""
+        tree = fit(*arguments)
         environment = spark._jvm.org.apache.spark.SparkEnv.get()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         blocks, memory = environment.blockManager(), environment.memoryManager()
@@ -129,9 +197,9 @@ def test_losing_an_executors_data_mid_fit_changes_nothing(spark, features, monke
         for cached in spark._jsc.getPersistentRDDs().keySet():
             blocks.removeRdd(cached)
         losses.append(memory.storageMemoryUsed() < cached_bytes)
-        return leaf_values(forest)
+        return tree
 
-    monkeypatch.setattr("riskframe.model.boosting.leaf_values", lose_data_then_read_leaves)
+    monkeypatch.setattr(Tree, "fit", fit_then_lose_data)
     disturbed, _ = fit_default_model(features, settings)
     assert len(losses) == 6 and all(losses)
     assert_same_rows(*(model.score(features, ["sk_id_curr"]) for model in (disturbed, undisturbed)))

@@ -7,17 +7,18 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
+from riskframe.features.store import read_feature_table
 from riskframe.functions.decisions import APPROVE, REJECT
-from riskframe.jobs.features import read_feature_table
 from riskframe.model.boosting import QUICK_TRAINING
+from riskframe.model.default_model import DefaultModel
 from riskframe.model.diagnostics import decision_rates
 from riskframe.operators.columns import source_name
 from riskframe.plans import decisions, feature_table, modelling
 from riskframe.plans.sql import expand, load_sql
 from tests.helpers import assert_same_rows, brute_force_auc, frame_of, run_sql
 
-ONE_BATCH = replace(QUICK_TRAINING, max_rounds=6, trees_per_batch=6)
-EARLY_STOP = replace(ONE_BATCH, patience=2)
+FEW_ROUNDS = replace(QUICK_TRAINING, max_rounds=3, learning_rate=0.5, max_bins=32)
+EARLY_STOP = replace(FEW_ROUNDS, patience=2)
 
 
 @pytest.fixture(autouse=True)
@@ -50,18 +51,23 @@ def test_training_keeps_the_round_that_the_learning_curve_marks(spark, small_dir
     [
         (modelling.evaluate_default_model, "auc"),
         (modelling.cross_validated_scores, "fold_auc"),
-        (modelling.retrain_on_top_features, "compact_auc"),
     ],
 )
 def test_models_rank_unseen_applicants_well(spark, small_dir, query, column):
-    assert query(spark, small_dir, ONE_BATCH).selectExpr(f"min({column})").first()[0] > 0.8
+    assert query(spark, small_dir, FEW_ROUNDS).selectExpr(f"min({column})").first()[0] > 0.8
+
+
+def test_the_compact_model_ranks_well_and_is_kept(spark, small_dir, tmp_path):
+    rows = sorted(modelling.retrain_on_top_features(spark, small_dir, FEW_ROUNDS, str(tmp_path)).collect())
+    assert DefaultModel.load(spark, str(tmp_path)).manifest.features == [row.feature for row in rows]
+    assert rows[0].compact_auc > 0.8
 
 
 def test_payment_history_is_used_and_missed(spark, small_dir):
     used = [
-        row.feature for row in modelling.split_importance(spark, small_dir, ONE_BATCH).collect()
+        row.feature for row in modelling.split_importance(spark, small_dir, FEW_ROUNDS).collect()
     ]
-    ablation = modelling.history_block_ablation(spark, small_dir, ONE_BATCH)
+    ablation = modelling.history_block_ablation(spark, small_dir, FEW_ROUNDS)
     changes = dict(ablation.select("variant", "auc_change").collect())
     assert any(feature.startswith("instal_") for feature in used)
     assert max(changes["no_installments"], changes["applications_only"]) < 0
@@ -74,18 +80,18 @@ def test_rejected_applicants_default_more_often_than_approved_ones(spark, small_
 
 
 def test_a_request_gets_an_error_or_an_answer(spark, small_dir):
-    responses = decisions.evaluate_risk_batch(spark, small_dir, ONE_BATCH)
+    responses = decisions.evaluate_risk_batch(spark, small_dir, FEW_ROUNDS)
     rejected = run_sql(small_dir, load_sql("rejected_requests")).select(["request_id", "error"])
     assert_same_rows(responses.where("decision IS NULL").select("request_id", "error"), rejected)
     assert responses.where("decision IS NOT NULL AND error IS NOT NULL").isEmpty()
 
 
 def test_tuned_cutoffs_meet_the_needs_on_the_holdout(spark, small_dir):
-    standard, tuned = decisions.tune_decision_thresholds(spark, small_dir, ONE_BATCH).collect()
+    standard, tuned = decisions.tune_decision_thresholds(spark, small_dir, FEW_ROUNDS).collect()
     assert tuned.meets_needs
     assert tuned.value_per_applicant > standard.value_per_applicant
 
-    rates = decisions.decision_rates_by_category(spark, small_dir, ONE_BATCH)
+    rates = decisions.decision_rates_by_category(spark, small_dir, FEW_ROUNDS)
     covered = {total for _, total in rates.groupBy("column_name").sum("applicants").collect()}
     assert covered == {tuned.approved + tuned.reviewed + tuned.rejected}
 
@@ -101,20 +107,20 @@ def test_the_matrix_follows_the_saved_feature_list(spark, small_dir):
 
 
 def test_saving_and_loading_changes_no_score(spark, small_dir):
-    rows = modelling.model_roundtrip(spark, small_dir, ONE_BATCH).collect()
+    rows = modelling.model_roundtrip(spark, small_dir, FEW_ROUNDS).collect()
     assert any(row.target is None for row in rows)
     assert all(0 < row.probability_before == row.probability_after < 1 for row in rows)
 
 
 def test_an_outage_moves_only_the_scores_of_those_who_lose_history(spark, small_dir):
-    rows = decisions.score_applicants_absent_sources(spark, small_dir, ONE_BATCH).collect()
+    rows = decisions.score_applicants_absent_sources(spark, small_dir, FEW_ROUNDS).collect()
     moved = [row for row in rows if row.probability_full != row.probability_reduced]
     assert moved and all(row.lost_history for row in moved)
     assert not all(row.lost_history for row in rows)
 
 
 def test_undoing_the_class_weights_restores_the_default_rate(spark, small_dir):
-    bands = modelling.model_calibration(spark, small_dir, ONE_BATCH).collect()
+    bands = modelling.model_calibration(spark, small_dir, FEW_ROUNDS).collect()
 
     def predicted_over_observed(scale):
         own = [band for band in bands if band.scale == scale]
