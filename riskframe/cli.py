@@ -4,16 +4,18 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.errors import RiskframeError
 from riskframe.functions.decisions import STANDARD_POLICY
-from riskframe.jobs import evaluate, features, profile, run, score, train, tune
+from riskframe.jobs import audit, evaluate, features, narrow, profile, run, score, train, tune
 from riskframe.model.boosting import FULL_TRAINING, QUICK_TRAINING
+from riskframe.operators.encoding import MAX_CATEGORIES
 from riskframe.operators.thresholds import STANDARD_NEEDS
-from riskframe.plans.catalog import all_queries
+from riskframe.plans.catalog import all_queries, destination_of
 from riskframe.schema import SOURCE_TABLES
 from riskframe.session import build_session
 from riskframe.sources.tables import delivered, load_sources, load_tables, write_parquet
@@ -23,7 +25,7 @@ from riskframe.streaming.feed import Feed
 logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], DataFrame | StreamingQuery | None]
+Command = Callable[[SparkSession, Arguments], DataFrame | StreamingQuery | list | None]
 
 _MAX_SHOWN_ROWS = 200
 _PATH_HELP = {
@@ -35,6 +37,7 @@ _PATH_HELP = {
     "requests": "table of requests, with request_id and body",
     "output": "where to write the result",
     "workspace": "folder for the outputs of all stages",
+    "set-aside": "where to append the rows that are out of bound or have no time",
     "inbox": "folder in which Parquet files arrive",
     "checkpoint": "this stream's own checkpoint folder",
 }
@@ -45,19 +48,27 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     return profile.profile_applications(spark, args.data)
 
 
+def _narrow(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the source tables with the smallest numeric types that fit."""
+    return narrow.narrow_tables(spark, args.data, args.output)
+
+
 def _features(spark: SparkSession, args: Arguments) -> None:
     """Build the feature table from whichever history tables were delivered."""
+    limit = {"max_categories": args.max_categories}
     if args.sample is None:
-        features.write_feature_table(spark, args.data, args.features)
+        features.write_feature_table(spark, args.data, args.features, **limit)
     else:
-        features.write_sampled_feature_table(spark, args.data, args.features, args.sample)
+        features.write_sampled_feature_table(spark, args.data, args.features, args.sample, **limit)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Update the feature table for a delivery that has been added to the data folder."""
     delivery = load_tables(spark, args.delivery, delivered(spark, args.delivery, SOURCE_TABLES))
     tables = load_sources(spark, args.data)
-    merged = features.refresh_feature_table(spark, args.features, tables, delivery, args.output)
+    merged = features.refresh_feature_table(
+        spark, args.features, tables, delivery, args.max_categories
+    )
     return merged.groupBy("change_kind").count()
 
 
@@ -72,10 +83,20 @@ def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Choose approve and reject cut-offs from an evaluation report."""
+    """Choose approve and reject cut-offs from an evaluation report, and store them in it."""
     return tune.tune_thresholds(spark, args.report, args.needs)
 
 
+def _export_trees(spark: SparkSession, args: Arguments) -> None:
+    """Write a saved model's nodes as a table from which its scores can be replayed."""
+    audit.publish_trees(spark, args.features, args.model, args.output)
+
+
+def _explain(spark: SparkSession, args: Arguments) -> None:
+    """Write every applicant's score with the features that raised it most."""
+    audit.explain_feature_table(spark, args.features, args.model, args.output)
+
+
 def _score_applicants(spark: SparkSession, args: Arguments) -> None:
     """Decide on every applicant of the feature table."""
     score.score_feature_table(spark, args.features, args.model, args.output, args.policy)
@@ -94,7 +115,13 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a ready-made query, and show its first rows or store them all."""
-    result = all_queries()[args.query](spark, args.data)
+    query = all_queries()[args.query]
+    if args.keep is None:
+        result = query(spark, args.data)
+    elif destination := destination_of(query):
+        result = query(spark, args.data, **{destination: args.keep})
+    else:
+        raise RiskframeError(f"{args.query} has nothing to keep beside its result; use --output.")
     if args.output is None:
         return result
     write_parquet(result, args.output)
@@ -121,6 +148,13 @@ def _stream_traffic(spark: SparkSession, args: Arguments) -> StreamingQuery:
     return traffic.start_request_traffic(spark, _feed(args), args.output)
 
 
+def _stream_bounded_traffic(spark: SparkSession, args: Arguments) -> list[StreamingQuery]:
+    """Count arrivals per hour and channel under a lateness bound, forgetting old request ids."""
+    return traffic.start_bounded_traffic(
+        spark, _feed(args), args.output, args.set_aside, args.max_delay_hours
+    )
+
+
 def _stream_payments(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep the payment features current as payments arrive."""
     return payments.start_payment_features(spark, _feed(args), args.output)
@@ -143,9 +177,11 @@ def _add_query_options(parser: argparse.ArgumentParser) -> None:
     queries = all_queries()
     parser.add_argument("query", choices=queries, metavar="QUERY", help="one of those listed below")
     parser.add_argument("--output", help=_PATH_HELP["output"])
+    parser.add_argument("--keep", help="where to keep the tables or the model that it writes")
     parser.formatter_class = argparse.RawDescriptionHelpFormatter
     parser.epilog = "\n".join(
-        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in queries.items()
+        f"{name}{' [--keep]' if destination_of(query) else ''}\n    {query.__doc__.splitlines()[0]}"
+        for name, query in queries.items()
     )
 
 
@@ -157,7 +193,13 @@ def _overridden[T](defaults: T, args: Arguments) -> T:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with one subcommand per job."""
-    training, policy, needs, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    wide, training, policy, needs, stream = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    wide.add_argument(
+        "--max-categories", type=int, default=MAX_CATEGORIES, metavar="N", help="default %(default)s"
+    )
+    policy.add_argument("--tuned", metavar="REPORT", help="start from the cut-offs stored by tune")
     training.add_argument("--quick", action="store_true", help="start from the short schedule")
     _add_fields(training, "boosting", FULL_TRAINING)
     _add_fields(policy, "cut-offs", STANDARD_POLICY)
@@ -177,7 +219,8 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     add("profile", _profile, "data")
-    add("features", _features, "data features").add_argument(
+    add("narrow", _narrow, "data output")
+    add("features", _features, "data features", wide).add_argument(
         "--sample",
         type=int,
         nargs="?",
@@ -185,12 +228,12 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="N",
         help="only a repeatable sample of applicants, %(const)s unless N is given",
     )
-    add("refresh", _refresh, "data delivery features").add_argument(
-        "--output", help="write here instead of replacing the feature table"
-    )
+    add("refresh", _refresh, "data delivery features", wide)
     add("train", _train, "features model", training)
     add("evaluate", _evaluate, "features model report", policy)
     add("tune", _tune, "report", needs)
+    add("export-trees", _export_trees, "features model output")
+    add("explain", _explain, "features model output")
     add("score-applicants", _score_applicants, "features model output", policy)
     add("score-requests", _score_requests, "requests model output", policy)
     add("run", _run, "data workspace", training, policy).add_argument(
@@ -202,31 +245,42 @@ def build_parser() -> argparse.ArgumentParser:
     ).add_argument("--features", help="fill in unsent features from this feature table")
     add("stream-decisions", _stream_decisions, "inbox checkpoint model output", stream, policy)
     add("stream-traffic", _stream_traffic, "inbox checkpoint output", stream)
+    add(
+        "stream-bounded-traffic", _stream_bounded_traffic, "inbox checkpoint output set-aside", stream
+    ).add_argument("--max-delay-hours", type=int, default=traffic.MAX_DELAY_HOURS, metavar="N")
     add("stream-payments", _stream_payments, "inbox checkpoint output", stream)
     return parser
 
 
+def _await_all(streams: list[StreamingQuery]) -> None:
+    """Wait until all streams have ended, raising as soon as any of them fails."""
+    while streams:
+        streams = [stream for stream in streams if not stream.awaitTermination(1)]
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    try:
-        schedule = QUICK_TRAINING if getattr(args, "quick", False) else FULL_TRAINING
-        args.settings = _overridden(schedule, args)
-        args.policy = _overridden(STANDARD_POLICY, args)
-        args.needs = _overridden(STANDARD_NEEDS, args)
-    except ValueError as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
-
+    session = partial(build_session, f"riskframe {args.name}")
     try:
-        result = args.command(build_session(f"riskframe {args.name}"), args)
+        report = getattr(args, "tuned", None)
+        policy = tune.tuned_policy(session(), report) if report else STANDARD_POLICY
+        schedule = QUICK_TRAINING if getattr(args, "quick", False) else FULL_TRAINING
+        try:
+            args.settings, args.policy, args.needs = (
+                _overridden(defaults, args) for defaults in (schedule, policy, STANDARD_NEEDS)
+            )
+        except ValueError as error:
+            parser.error(str(error))
+        result = args.command(session(), args)
     except RiskframeError as error:
         logger.error("%s", error)
         return 1
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif result is not None:
+    if isinstance(result, DataFrame):
         result.show(_MAX_SHOWN_ROWS, truncate=False)
+    elif result is not None:
+        _await_all(result if isinstance(result, list) else [result])
     return 0

@@ -1,35 +1,68 @@
 """The tuning job: choose a model's approve and reject cut-offs from its holdout scores."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.decisions import STANDARD_POLICY
+from riskframe.errors import TrainingDataError
+from riskframe.functions.decisions import STANDARD_POLICY, DecisionPolicy
 from riskframe.jobs.evaluate import HOLDOUT_SCORES
 from riskframe.model.default_model import PROBABILITY
+from riskframe.operators.sampling import SEED, drawn
 from riskframe.operators.thresholds import STANDARD_NEEDS, BusinessNeeds, CutoffTuner
-from riskframe.schema import LABEL
+from riskframe.schema import APPLICANT, LABEL
 from riskframe.sources.files import join_path
-from riskframe.sources.tables import read_parquet, small_table
+from riskframe.sources.tables import read_parquet, small_table, write_parquet
+
+CUTOFFS = "cutoffs"
 
 _SCHEMA = (
     "policy string, approve_below double, reject_above double, approved bigint, reviewed bigint, "
     "rejected bigint, approved_default_rate double, rejected_default_rate double, "
-    "value_per_applicant double, meets_needs boolean"
+    "value_per_applicant double, meets_needs boolean, unseen_value_per_applicant double"
 )
 
 
+def _unseen_value(scores: DataFrame, needs: BusinessNeeds) -> float | None:
+    """What tuning is worth when each half of the rows gets the cut-offs that the other chose."""
+    half = drawn(APPLICANT, 0.5, SEED + 1)
+    try:
+        one, other = (
+            CutoffTuner(scores.where(side), LABEL, PROBABILITY, needs) for side in (half, f"NOT {half}")
+        )
+    except TrainingDataError:
+        return None
+    outcomes = one.outcome_of(other.best().policy()), other.outcome_of(one.best().policy())
+    sizes = [each.approved + each.reviewed + each.rejected for each in outcomes]
+    values = (each.value_per_applicant * size for each, size in zip(outcomes, sizes, strict=True))
+    return sum(values) / sum(sizes)
+
+
 def compare_policies(scores: DataFrame, needs: BusinessNeeds = STANDARD_NEEDS) -> DataFrame:
     """The ``standard`` and the ``tuned`` cut-offs, with what each does to the scored applicants.
 
-    Class weighting inflates a model's probabilities, so cut-offs have to be chosen per model.
+    Class weighting inflates a model's probabilities, so cut-offs have to be chosen per model. Their
+    value on the rows that chose them flatters them; ``unseen_value_per_applicant`` does not.
     """
     tuner = CutoffTuner(scores, LABEL, PROBABILITY, needs)
-    rows = [("standard", *tuner.outcome_of(STANDARD_POLICY)), ("tuned", *tuner.best())]
+    standard = tuner.outcome_of(STANDARD_POLICY)
+    rows = [
+        ("standard", *standard, standard.value_per_applicant),
+        ("tuned", *tuner.best(), _unseen_value(scores, needs)),
+    ]
     return small_table(scores.sparkSession, rows, _SCHEMA)
 
 
 def tune_thresholds(
     spark: SparkSession, report_dir: str, needs: BusinessNeeds = STANDARD_NEEDS
 ) -> DataFrame:
-    """:func:`compare_policies` for the holdout scores that the evaluation job stored."""
+    """:func:`compare_policies` for an evaluation's holdout scores, stored in its report."""
     scores = read_parquet(spark, join_path(report_dir, HOLDOUT_SCORES), "table of holdout scores")
-    return compare_policies(scores, needs)
+    return write_parquet(compare_policies(scores, needs), join_path(report_dir, CUTOFFS))
+
+
+def tuned_policy(spark: SparkSession, report_dir: str) -> DecisionPolicy:
+    """The policy with the cut-offs that :func:`tune_thresholds` stored."""
+    stored = read_parquet(spark, join_path(report_dir, CUTOFFS), "table of tuned cut-offs")
+    tuned = stored.where("policy = 'tuned'").select("approve_below", "reject_above").first()
+    return replace(STANDARD_POLICY, **tuned.asDict())

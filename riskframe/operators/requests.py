@@ -35,7 +35,8 @@ def with_shape(requests: DataFrame) -> DataFrame:
     """Add each body's ``shape`` and, where that is ``ok``, its still unparsed ``payload``.
 
     The other shapes are ``invalid_json``, ``not_object``, ``no_data`` and ``data_not_object``. Of
-    two ``data`` members the last counts.
+    two ``data`` members the last counts. Spark's parser also calls a body invalid if it nests over
+    about 1,000 deep, or holds a number of over 1,000 digits or a key of over 50,000 characters.
     """
     tagged = f"regexp_replace(body, {text(_JSON_STRING)}, {text(_TAGGED_STRING)})"
     wrapped = f"concat('[', {tagged}, ',', {text(_END_MARKER)}, ']')"

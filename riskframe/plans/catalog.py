@@ -11,6 +11,8 @@ from riskframe import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_DESTINATIONS = ("output", "output_dir", "model_dir", "vocabulary_path")
+
 
 def _is_query(name: str, function: Callable) -> bool:
     signature = inspect.signature(function)
@@ -21,6 +23,11 @@ def _is_query(name: str, function: Callable) -> bool:
     )
 
 
+def destination_of(query: Query) -> str | None:
+    """The parameter that tells a query where to keep what it writes, if it has one."""
+    return next((name for name in inspect.signature(query).parameters if name in _DESTINATIONS), None)
+
+
 def all_queries() -> dict[str, Query]:
     """Every public function in this package that turns a data folder into a DataFrame."""
     found = {}

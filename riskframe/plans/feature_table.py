@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.table import build_features, long_form
 from riskframe.functions.numeric import share
-from riskframe.functions.sql import texts
-from riskframe.jobs.features import write_feature_table, write_sampled_feature_table
+from riskframe.functions.sql import named, texts
+from riskframe.jobs.features import (
+    QUICK_SAMPLE_SIZE,
+    write_feature_table,
+    write_sampled_feature_table,
+)
+from riskframe.jobs.narrow import narrow_tables
 from riskframe.model import matrix
+from riskframe.model.default_model import draw_holdout
 from riskframe.model.manifest import Manifest
 from riskframe.operators.metrics import roc_auc
 from riskframe.operators.profile import describe_array, rank_by
-from riskframe.schema import BUREAU, INSTALLMENTS, IS_LABELLED, LABEL, POS_CASH, PREVIOUS
-from riskframe.sources.files import scratch_path
+from riskframe.operators.sampling import in_sample
+from riskframe.operators.stability import stability_index
+from riskframe.plans.applicants import all_applicants
+from riskframe.schema import APPLICANT, BUREAU, INSTALLMENTS, IS_LABELLED, LABEL, POS_CASH, PREVIOUS
+from riskframe.sources.files import join_path, scratch_folder, scratch_path
 from riskframe.sources.tables import load_sources
 
 # The history that is left when the monthly bureau and card feeds are down.
@@ -44,6 +53,25 @@ def build_feature_table_absent_sources(spark: SparkSession, data_dir: str) -> Da
     return long_form(write_feature_table(spark, data_dir, output, HISTORY_DURING_OUTAGE))
 
 
+def build_features_from_narrowed_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Narrow the source tables, then build features, sample and holdout from those copies alone.
+
+    ``output_dir`` becomes a data folder of the narrowed tables, with the feature table in its
+    ``features``. The result is that table in long form, with each applicant's draws.
+    """
+    output_dir = output_dir or scratch_folder(spark, "narrowed")
+    narrow_tables(spark, data_dir, output_dir)
+    features = write_feature_table(spark, output_dir, join_path(output_dir, "features"))
+    draws = {
+        "in_sample": in_sample(all_applicants(spark, output_dir), APPLICANT, QUICK_SAMPLE_SIZE),
+        "split_name": f"if({IS_LABELLED}, {draw_holdout(features).split_name}, NULL)",
+    }
+    values = long_form(features.select("*", *named(**draws)), keep=tuple(draws))
+    return values.selectExpr(f"bigint({APPLICANT})", "column_name", "column_value", *draws)
+
+
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered list of model features, saved and read back. No feature value is computed."""
     return Manifest.of(feature_table(spark, data_dir)).save(spark, scratch_path(spark, "manifest"))
@@ -72,6 +100,14 @@ def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every feature, how far the unlabelled applicants have shifted from the labelled ones."""
+    features = _stored_feature_table(spark, data_dir)
+    manifest = Manifest.of(features)
+    sides = named(is_base=f"({IS_LABELLED}) IS TRUE", values=manifest.values_in(features))
+    return stability_index(features.select(*sides), manifest.source_names)
+
+
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all features before training: how well each ranks defaulters alone, where it is known.
 

@@ -4,13 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.jobs.narrow import narrow_tables
 from riskframe.operators import profile
 from riskframe.operators.columns import numeric_columns, union_labelled
-from riskframe.operators.narrowing import narrowed, plan_narrowing
-from riskframe.schema import HISTORY_TABLES, IDS, LABEL, SOURCE_TABLES, key_of, parent_of
-from riskframe.session import run_concurrently
+from riskframe.schema import HISTORY_TABLES, IDS, LABEL, key_of, parent_of
 from riskframe.sources.files import scratch_folder
-from riskframe.sources.tables import load_table, load_tables, small_table, table_path, write_parquet
+from riskframe.sources.tables import load_tables
 
 
 def _per_table(
@@ -58,17 +57,4 @@ def history_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrow_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the source tables with the smallest numeric types that fit, and list the choices."""
-    output_dir = output_dir or scratch_folder(spark, "narrowed")
-
-    def narrow(name: str) -> list[tuple]:
-        table = load_table(spark, data_dir, name)
-        plan = plan_narrowing(table)
-        write_parquet(narrowed(table, plan), table_path(output_dir, name))
-        return [(name, *entry) for entry in plan]
-
-    rows = [row for plan in run_concurrently(spark, narrow, SOURCE_TABLES) for row in plan]
-    schema = (
-        "table_name string, column_name string, source_type string, min_value double, "
-        "max_value double, narrow_type string"
-    )
-    return small_table(spark, rows, schema)
+    return narrow_tables(spark, data_dir, output_dir or scratch_folder(spark, "narrowed"))

@@ -30,6 +30,7 @@ IS_LABELLED = f"{LABEL} IN (0, 1)"
 REQUEST_SCHEMA = (
     "request_id bigint, sk_id_curr bigint, sent_at timestamp_ntz, channel string, body string"
 )
+ARRIVAL_SCHEMA = f"arrival_id bigint, arrived_at timestamp_ntz, {REQUEST_SCHEMA}"
 PAYMENT_SCHEMA = (
     "sk_id_prev bigint, sk_id_curr bigint, num_instalment_version double, "
     "num_instalment_number int, days_instalment double, days_entry_payment double, "

@@ -1,12 +1,13 @@
 """A folder in which Parquet files keep arriving."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskframe.session import default_settings
-from riskframe.sources.files import require_path
+from riskframe.sources.files import join_path, require_path
 from riskframe.sources.keyed_table import KeyedTable
 
 _STATE_ON_DISK = {
@@ -34,6 +35,10 @@ class Feed:
     interval: str | None = None
     max_files_per_batch: int | None = None
 
+    def branch(self, name: str) -> Self:
+        """The same input for one of a job's several streams, each with progress of its own."""
+        return replace(self, checkpoint=join_path(self.checkpoint, name))
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows, read with their declared schema."""
         require_path(spark, self.inbox, "inbox")

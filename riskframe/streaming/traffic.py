@@ -7,11 +7,12 @@ from riskframe.functions.numeric import share
 from riskframe.functions.sql import named
 from riskframe.operators.encoding import category_of
 from riskframe.operators.requests import IS_WELL_FORMED, with_shape
-from riskframe.schema import REQUEST_SCHEMA
+from riskframe.schema import ARRIVAL_SCHEMA, REQUEST_SCHEMA
 from riskframe.sources.keyed_table import KeyedTable
-from riskframe.streaming.distinct import first_sightings
 from riskframe.streaming.feed import Feed
 
+MAX_DELAY_HOURS = 72
+
 _CELL = {
     # Built from its parts because date_trunc would pass through the session's time zone.
     "hour_start": "CAST(date(sent_at) AS timestamp_ntz) + make_dt_interval(0, hour(sent_at))",
@@ -20,7 +21,7 @@ _CELL = {
 
 
 def traffic_table(path: str) -> KeyedTable:
-    """The table that :func:`start_request_traffic` maintains."""
+    """The table of counts that either traffic stream maintains."""
     return KeyedTable(path, list(_CELL))
 
 
@@ -36,7 +37,7 @@ def request_traffic(requests: DataFrame) -> DataFrame:
     checked = with_shape(timed).select(
         "request_id", *named(**_CELL, is_malformed=f"NOT {IS_WELL_FORMED}")
     )
-    new_requests = first_sightings(checked).drop("request_id")
+    new_requests = checked.dropDuplicates(["request_id"]).drop("request_id")
     return (
         deliveries.unionByName(new_requests.selectExpr("*", "false AS is_delivery"))
         .groupBy(*_CELL)
@@ -55,3 +56,54 @@ def start_request_traffic(spark: SparkSession, feed: Feed, output: str) -> Strea
     """Keep the counts in the :func:`traffic_table` at ``output`` up to date."""
     counts = request_traffic(feed.read(spark, REQUEST_SCHEMA))
     return feed.upsert_into(traffic_table(output), counts)
+
+
+def _is_timely(max_delay_hours: int) -> str:
+    bounds = f"INTERVAL 0 HOURS AND INTERVAL {max_delay_hours} HOURS"
+    return f"(arrived_at - sent_at BETWEEN {bounds}) IS TRUE"
+
+
+def bounded_traffic(arrivals: DataFrame, max_delay_hours: int = MAX_DELAY_HOURS) -> DataFrame:
+    """Like :func:`request_traffic` for timely rows; the others count as ``out_of_bound``.
+
+    A row is timely if it arrives within the bound after it was sent. The timely rows of one hour
+    all arrive within the bound plus that hour, so a request id is forgotten after that long. The
+    watermark follows the receiver's clock, which no caller's wrong clock can push ahead. Files must
+    come roughly in order of arrival: ids that trail the watermark are no longer counted.
+    """
+    timed = arrivals.where("sent_at IS NOT NULL")
+    is_timely = _is_timely(max_delay_hours)
+    deliveries = timed.select(*named(**_CELL, tally=f"if({is_timely}, 'deliveries', 'out_of_bound')"))
+    since_epoch = "bigint(arrived_at - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    tallies = f"if({IS_WELL_FORMED}, array('requests'), array('requests', 'malformed'))"
+    first_seen = (
+        with_shape(timed.where(is_timely))
+        .select("request_id", *named(**_CELL, clock=f"timestamp_seconds({since_epoch})", own=tallies))
+        .selectExpr("request_id", *_CELL, "clock", "explode(own) AS tally")
+        .withWatermark("clock", f"{max_delay_hours + 1} hours")
+        .dropDuplicatesWithinWatermark(["request_id", *_CELL, "tally"])
+    )
+    counts = ("deliveries", "requests", "malformed", "out_of_bound")
+    return (
+        deliveries.union(first_seen.select(*deliveries.columns))
+        .groupBy(*_CELL)
+        .agg(*named(**{name: f"count_if(tally = '{name}')" for name in counts}))
+        .select(*_CELL, *counts[:3], *named(malformed_share=share("malformed", "requests")), counts[3])
+    )
+
+
+def start_bounded_traffic(
+    spark: SparkSession,
+    feed: Feed,
+    output: str,
+    set_aside: str,
+    max_delay_hours: int = MAX_DELAY_HOURS,
+) -> list[StreamingQuery]:
+    """Keep :func:`bounded_traffic` at ``output``, and append all untimely rows to ``set_aside``."""
+    arrivals = feed.read(spark, ARRIVAL_SCHEMA)
+    untimely = arrivals.where(f"NOT ({_is_timely(max_delay_hours)})").writeStream
+    counts = bounded_traffic(arrivals, max_delay_hours)
+    return [
+        feed.branch("counts").upsert_into(traffic_table(output), counts),
+        feed.branch("set-aside").start(untimely.format("parquet").option("path", set_aside)),
+    ]

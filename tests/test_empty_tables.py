@@ -8,10 +8,13 @@ from riskframe.schema import REQUESTS, SOURCE_TABLES
 
 EXPECTED_ROWS = {
     "approx_roc_auc": 4,
+    "bureau_status_shares": 0,
     "category_vocabulary": 19,
     "feature_correlation_matrix": 171,
     "feature_table_profile": 298,
+    "population_stability": 298,
     "request_feature_drift": 0,
+    "roc_curve": 1,
     "single_feature_auc": 19,
     "stratified_split": 0,
     "target_correlation": 27,

@@ -48,6 +48,7 @@ QUERIES = [
     cohorts.cohort_history_extract,
     cohorts.cohort_bureau_balance,
     feature_table.feature_table_profile,
+    feature_table.population_stability,
     score_quality.roc_auc,
     score_quality.roc_auc_by_segment,
     score_quality.roc_curve,

@@ -134,3 +134,12 @@ def test_alignment_and_errors(requests, bodies):
             assert (error, bad_feature) == ("bad_value", min(bad))
         else:
             assert (error, values) == (None, [as_number(sent.get(name)) for name in FEATURES])
+
+
+def test_bodies_beyond_the_limits_of_sparks_parser_count_as_invalid(spark):
+    def members(size):
+        return [f'"a": {"[" * size}{"]" * size}', f'"a": {"1" * size}', f'"{"a" * 50 * size}": 1']
+
+    rows = [(size, f'{{"data": {{{member}}}}}') for size in (900, 1200) for member in members(size)]
+    shapes = with_shape(frame_of(spark, "size int, body string", rows)).select("size", "shape")
+    assert sorted(shapes.distinct().collect()) == [(900, "ok"), (1200, "invalid_json")]

@@ -9,6 +9,7 @@ import pytest
 
 from riskframe.cli import main
 from riskframe.errors import MissingInputError, UnreadableInputError
+from riskframe.features.store import read_feature_table
 from riskframe.functions.decisions import APPROVE
 from riskframe.functions.sql import quoted
 from riskframe.jobs import run
@@ -31,7 +32,7 @@ def model(spark, workspace):
 
 @pytest.fixture(scope="module")
 def features(spark, workspace):
-    return spark.read.parquet(workspace.features)
+    return read_feature_table(spark, workspace.features)
 
 
 def test_the_summary_accounts_for_every_applicant_and_request(spark, small_dir, workspace):
@@ -156,9 +157,19 @@ def test_the_command_line_passes_cutoffs_on(spark, workspace, features, tmp_path
     assert all((row.decision == APPROVE) == (row.default_probability < 0.25) for row in decisions)
 
 
-def test_the_command_line_shows_reports_and_failures(workspace, tmp_path, capsys, caplog):
-    assert main(["tune", "--report", workspace.report, "--max-review-share", "0.1"]) == 0
+def test_scoring_can_load_the_tuned_cutoffs(spark, workspace, tmp_path, capsys):
+    report, output = str(shutil.copytree(workspace.report, tmp_path / "report")), f"{tmp_path}/out"
+    assert main(["tune", "--report", report, "--max-review-share", "0.1"]) == 0
     assert "tuned" in capsys.readouterr().out
+    tuned = spark.read.parquet(f"{report}/cutoffs").where("policy = 'tuned'").first()
+    paths = ["--features", workspace.features, "--model", workspace.model, "--output", output]
+    assert main(["score-applicants", *paths, "--tuned", report]) == 0
+    held_out = spark.read.parquet(f"{report}/holdout_scores").select("sk_id_curr")
+    decided = dict(spark.read.parquet(output).join(held_out, "sk_id_curr").groupBy("decision").count().collect())
+    assert tuned.approve_below != 0.08 and decided[APPROVE] == tuned.approved
+
+
+def test_the_command_line_reports_failures(spark, tmp_path, caplog):
     assert main(["profile", "--data", str(tmp_path)]) == 1
     assert "no applications table" in caplog.text
 

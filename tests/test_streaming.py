@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,9 +11,11 @@ import pytest
 
 from riskframe.errors import MissingInputError
 from riskframe.features.blocks import installment_block
+from riskframe.features.store import read_feature_table, refreshes, store_feature_table
 from riskframe.model.default_model import DefaultModel
 from riskframe.model.scoring import answer_requests, answer_with_history
 from riskframe.operators.requests import with_shape
+from riskframe.schema import REQUEST_SCHEMA
 from riskframe.streaming import payments, responses, traffic
 from riskframe.streaming.feed import Feed
 from tests.helpers import assert_same_rows
@@ -81,10 +83,42 @@ def test_every_request_is_answered_once_with_history(
         return responses.start_responses_with_history(spark, feed, *stored, output)
 
     arrived = deliver_with_a_crash(spark, requests, feed, start)
-    expected = answer_with_history(arrived, spark.read.parquet(workspace.features), model)
+    expected = answer_with_history(arrived, read_feature_table(spark, workspace.features), model)
     assert_same_rows(responses.read_responses(spark, output), expected)
 
 
+def test_a_small_batch_reads_only_its_buckets_and_sees_refreshes(
+    spark, workspace, requests, feed, output, tmp_path, monkeypatch
+):
+    path, opened = f"{tmp_path}/features", []
+    features = read_feature_table(spark, workspace.features)
+    (key,) = features.selectExpr("max(sk_id_curr)").first()
+    store_feature_table(features.where(f"sk_id_curr < {key}"), path, buckets=6)
+
+    def noting_files(batch, table, *rest):
+        opened.append(len(table.inputFiles()))
+        return answer_with_history(batch, table, *rest)
+
+    def ask(number):
+        request = {"request_id": number, "sk_id_curr": key, "body": json.dumps({"data": {}})}
+        arriving = spark.createDataFrame(pa.Table.from_pylist([request], requests.schema), REQUEST_SCHEMA)
+        arriving.coalesce(1).write.parquet(feed.inbox, "append")
+        stream.processAllAvailable()
+
+    monkeypatch.setattr(responses, "answer_with_history", noting_files)
+    running = Feed(feed.inbox, feed.checkpoint, "100 milliseconds")
+    stream = responses.start_responses_with_history(spark, running, workspace.model, path, output)
+    try:
+        ask(1)
+        refreshes(path).upsert(features.where(f"sk_id_curr > {key - 50}"), 0, buckets=4)
+        ask(2)
+    finally:
+        stream.stop()
+    answers = responses.read_responses(spark, output).select("request_id", "has_stored_features")
+    assert sorted(answers.collect()) == [(1, False), (2, True)]
+    assert opened == [1, 2]
+
+
 def test_late_requests_never_displace_newer_decisions(
     spark, workspace, model, requests, feed, output
 ):
@@ -120,6 +154,32 @@ def test_traffic_counts_each_request_once_in_its_own_hour(spark, requests, feed,
     assert sorted(traffic.traffic_table(output).read(spark).collect()) == expected
 
 
+def test_bounded_traffic_forgets_old_ids_and_accounts_for_every_row(spark, feed, output, tmp_path):
+    # Made-up arrivals, around the night on which the session's clocks change.
+    sent, good = datetime(2025, 3, 9, 2, 30), json.dumps({"data": {}})
+    hour, tick = timedelta(hours=1), timedelta(milliseconds=1)
+    later = sent + 300 * hour
+    deliveries = [
+        [(sent - tick, 1, sent, good), (sent, 1, sent, good), (sent, 2, None, good), (sent, 3, later, "")],
+        [(sent + 72 * hour, 1, sent, "{"), (sent + 72 * hour + tick, 4, sent, good)],
+        [(later + hour, 5, later + hour, good), (later + hour, 1, sent, good)],
+    ]
+    for number, rows in enumerate(deliveries):
+        columns = zip(("arrived_at", "request_id", "sent_at", "body"), zip(*rows), strict=True)
+        pq.write_table(pa.table(dict(columns)), f"{feed.inbox}/{number}.parquet")
+        streams = traffic.start_bounded_traffic(spark, feed, output, f"{tmp_path}/aside")
+        for stream in streams:
+            stream.awaitTermination()
+    assert sorted(traffic.traffic_table(output).read(spark).collect()) == [
+        (sent - hour / 2, "nan", 2, 1, 1, 1.0, 3),
+        (later - hour / 2, "nan", 0, 0, 0, None, 1),
+        (later + hour / 2, "nan", 1, 1, 0, 0.0, 0),
+    ]
+    assert sorted(row.request_id for row in spark.read.parquet(f"{tmp_path}/aside").collect()) == [1, 1, 2, 3, 4]
+    held = {state.operatorName: state.numRowsTotal for state in streams[0].lastProgress.stateOperators}
+    assert held["dedupeWithinWatermark"] == 1
+
+
 def test_payment_features_equal_the_batch_block(spark, hostile_dir, feed, output):
     rows = pq.read_table(f"{hostile_dir}/installments_payments.parquet")
     arrived = deliver_with_a_crash(
