@@ -109,10 +109,10 @@ class Scratch(OwnFolder):
         """An unused path inside the folder."""
         return join_path(self.root, uuid.uuid4().hex)
 
-    def table(self, frame: DataFrame) -> DataFrame:
+    def table(self, frame: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute a frame once, where losing an executor cannot undo it."""
         path = self.path()
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression=compression)
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
