@@ -1,27 +1,24 @@
 """Joins that broadcast only what was counted first, and that split keys holding many rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About 16 MB of 64-bit keys, and about as much of lookup rows with a few narrow columns.
-MAX_BROADCAST_KEYS = 2_000_000
-MAX_BROADCAST_ROWS = 100_000
-
+from riskframe.operators.partitioning import shuffle_partitions
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions into which the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# About 40 MB as a hash table of 64-bit keys, and about 20 MB as one of narrow lookup rows.
+MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def filter_by(rows: DataFrame, listed: DataFrame, key: Column, how: str = "left_semi") -> DataFrame:
     """The rows whose ``key`` is (or with ``left_anti``, is not) that of a ``listed`` row.
 
     The key is a 64-bit value that is nearly unique among the rows. ``listed`` is read twice, so
-    it should be stored. A short list is broadcast, which leaves the rows' texts where they lie.
+    it should be stored. A short list is broadcast, which leaves the rows' texts where they lie; for
+    a long one they are shuffled once, but never sorted.
     """
     keys = listed.select(key.alias("listed_key"))
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    keys = keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
     packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
     return packed.join(keys, F.col("key") == F.col("listed_key"), how).select("row.*")
 
