@@ -35,8 +35,8 @@ _STEM_LENGTHS = (3, 4, 5, 6, 8, 24)
 # The log-likelihood ratio that a stem needs; chance gives it to about one stem in two thousand.
 _LEAST_EVIDENCE = 5.5
 _STEPS = 400
-_STEP_SIZE = 0.05
-_WEIGHT_DECAY = 5e-5
+_STEP_SIZE = 0.3
+_WEIGHT_DECAY = 1e-5
 
 
 def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -87,11 +87,15 @@ class ToxicityModel:
 def minimise_pu_risk(
     features: Ragged, is_toxic: np.ndarray, prior: float, size: int
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by full-batch Adam on the non-negative risk under the sigmoid loss."""
+    """Weights and bias by normalised descent on the non-negative risk under the sigmoid loss.
+
+    All weights share one step size. One each, as in Adam, would let stems that a few toxic texts
+    hold by chance grow as fast as the telling ones.
+    """
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_clean = ~is_toxic / (~is_toxic).sum() - as_toxic
     owners = features.owners()
-    parameters, mean, square = np.zeros((3, size + 1))
+    parameters, mean, square = np.zeros(size + 1), np.zeros(size + 1), 0.0
     for step in range(1, _STEPS + 1):
         margins = np.bincount(owners, parameters[features.values], len(features)) + parameters[-1]
         scores = _sigmoid(margins)
@@ -99,7 +103,7 @@ def minimise_pu_risk(
         slopes = row_weights * scores * (1 - scores)
         by_feature = np.bincount(features.values, slopes[owners], size) + _WEIGHT_DECAY * parameters[:-1]
         gradient = np.append(by_feature, slopes.sum())
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient @ gradient
         spread = np.sqrt(square / (1 - 0.99**step)) + 1e-12
         parameters -= _STEP_SIZE * mean / (1 - 0.9**step) / spread
         # No stem may excuse a text, or adding harmless words would hide an insult.
