@@ -187,7 +187,7 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents, in their own columns, that have the least id of their component.
 
-    Of rows that share such an id, the one with the least hash stays. Rows with a null id all stay.
+    Of rows that share such an id, one per distinct text stays. Rows with a null id all stay.
     """
     components = similar_components(docs, similarity).where("doc_id IS NOT NULL")
     verdicts = components.groupBy("doc_id").agg(
@@ -199,4 +199,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return single
     rows = filter_by(docs, repeated, F.col("doc_id")).select("doc_id", F.struct("*").alias("row"))
     least = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
-    return single.union(rows.groupBy("doc_id").agg(least.alias("row")).select("row.*"))
+    once = rows.groupBy("doc_id", F.xxhash64("row.text")).agg(least.alias("row"))
+    return single.union(once.select("row.*"))

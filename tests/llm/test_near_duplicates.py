@@ -98,7 +98,7 @@ def test_odd_rows_and_no_rows(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert in_order(kept.select("doc_id").collect()) == in_order(
-        [key] for key in (1, 2, 3, 4, 5, 6, -9, 11, 21, 22, None, None)
+        [key] for key in (1, 2, 3, 4, 5, 6, 6, -9, 11, 21, 22, None, None)
     )
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
