@@ -110,7 +110,9 @@ def _score_requests(spark: SparkSession, args: Arguments) -> None:
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build features, train, evaluate and answer all requests."""
     workspace = run.Workspace(args.workspace)
-    return run.run_stages(spark, args.data, workspace, args.settings, args.policy, args.resume)
+    return run.run_stages(
+        spark, args.data, workspace, args.settings, args.policy, args.resume, args.max_categories
+    )
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -148,7 +150,7 @@ def _stream_traffic(spark: SparkSession, args: Arguments) -> StreamingQuery:
     return traffic.start_request_traffic(spark, _feed(args), args.output)
 
 
-def _stream_bounded_traffic(spark: SparkSession, args: Arguments) -> list[StreamingQuery]:
+def _stream_arrivals(spark: SparkSession, args: Arguments) -> list[StreamingQuery]:
     """Count arrivals per hour and channel under a lateness bound, forgetting old request ids."""
     return traffic.start_bounded_traffic(
         spark, _feed(args), args.output, args.set_aside, args.max_delay_hours
@@ -197,7 +199,11 @@ def build_parser() -> argparse.ArgumentParser:
         argparse.ArgumentParser(add_help=False) for _ in range(5)
     )
     wide.add_argument(
-        "--max-categories", type=int, default=MAX_CATEGORIES, metavar="N", help="default %(default)s"
+        "--max-categories",
+        type=int,
+        default=MAX_CATEGORIES,
+        metavar="N",
+        help="the most categories that may become columns; default %(default)s",
     )
     policy.add_argument("--tuned", metavar="REPORT", help="start from the cut-offs stored by tune")
     training.add_argument("--quick", action="store_true", help="start from the short schedule")
@@ -236,7 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("explain", _explain, "features model output")
     add("score-applicants", _score_applicants, "features model output", policy)
     add("score-requests", _score_requests, "requests model output", policy)
-    add("run", _run, "data workspace", training, policy).add_argument(
+    add("run", _run, "data workspace", wide, training, policy).add_argument(
         "--resume", action="store_true", help="skip the stages that the last run finished"
     )
     _add_query_options(add("query", _query, "data"))
@@ -245,9 +251,8 @@ def build_parser() -> argparse.ArgumentParser:
     ).add_argument("--features", help="fill in unsent features from this feature table")
     add("stream-decisions", _stream_decisions, "inbox checkpoint model output", stream, policy)
     add("stream-traffic", _stream_traffic, "inbox checkpoint output", stream)
-    add(
-        "stream-bounded-traffic", _stream_bounded_traffic, "inbox checkpoint output set-aside", stream
-    ).add_argument("--max-delay-hours", type=int, default=traffic.MAX_DELAY_HOURS, metavar="N")
+    bounded = add("stream-arrivals", _stream_arrivals, "inbox checkpoint output set-aside", stream)
+    bounded.add_argument("--max-delay-hours", type=int, default=traffic.MAX_DELAY_HOURS)
     add("stream-payments", _stream_payments, "inbox checkpoint output", stream)
     return parser
 

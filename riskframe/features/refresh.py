@@ -55,6 +55,7 @@ def recomputed_features(
     theirs = restrict_tables(usable_tables(tables), changed)
     fitted = fit_table_vocabularies(theirs, max_categories)
     vocabularies = {name: _extended(each, stored) for name, each in fitted.items()}
-    if sum(len(each.pairs) - len(each.categories) for each in vocabularies.values()) > max_categories:
+    categories = sum(len(each.pairs) - len(each.categories) for each in vocabularies.values())
+    if categories > max_categories:
         raise TooManyCategoriesError(f"The delivery takes the categories past {max_categories}.")
     return assemble_features(theirs, vocabularies)

@@ -23,7 +23,9 @@ def _stored(
     return features, model, node_table(model, training)
 
 
-def publish_trees(spark: SparkSession, features_path: str, model_dir: str, output: str) -> DataFrame:
+def publish_trees(
+    spark: SparkSession, features_path: str, model_dir: str, output: str
+) -> DataFrame:
     """Write the node table of a model as it is stored."""
     *_, nodes = _stored(spark, features_path, model_dir)
     return write_parquet(nodes, output)

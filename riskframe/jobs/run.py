@@ -13,6 +13,7 @@ from riskframe.jobs.features import read_feature_table, write_feature_table
 from riskframe.jobs.score import score_requests
 from riskframe.jobs.train import TRAINING_SUMMARY, train_model
 from riskframe.model.boosting import FULL_TRAINING, BoostingSettings
+from riskframe.operators.encoding import MAX_CATEGORIES
 from riskframe.schema import APPLICATIONS, IS_LABELLED, REQUESTS
 from riskframe.sources.files import join_path, list_names, make_folder
 from riskframe.sources.tables import load_table, read_parquet, table_path
@@ -80,6 +81,7 @@ def run_stages(
     settings: BoostingSettings = FULL_TRAINING,
     policy: DecisionPolicy = STANDARD_POLICY,
     resume: bool = False,
+    max_categories: int = MAX_CATEGORIES,
 ) -> DataFrame:
     """Build features, train, evaluate and answer all requests; return the :func:`run_summary`.
 
@@ -89,7 +91,9 @@ def run_stages(
     features, model = workspace.features, workspace.model
     requests = table_path(data_dir, REQUESTS)
     stages = {
-        "features": lambda: write_feature_table(spark, data_dir, features),
+        "features": lambda: write_feature_table(
+            spark, data_dir, features, max_categories=max_categories
+        ),
         "training": lambda: train_model(spark, features, model, settings),
         "evaluation": lambda: evaluate_model(spark, features, model, workspace.report, policy),
         "scoring": lambda: score_requests(spark, requests, model, workspace.responses, policy),

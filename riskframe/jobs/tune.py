@@ -26,10 +26,9 @@ _SCHEMA = (
 def _unseen_value(scores: DataFrame, needs: BusinessNeeds) -> float | None:
     """What tuning is worth when each half of the rows gets the cut-offs that the other chose."""
     half = drawn(APPLICANT, 0.5, SEED + 1)
+    halves = scores.where(half), scores.where(f"NOT {half}")
     try:
-        one, other = (
-            CutoffTuner(scores.where(side), LABEL, PROBABILITY, needs) for side in (half, f"NOT {half}")
-        )
+        one, other = (CutoffTuner(each, LABEL, PROBABILITY, needs) for each in halves)
     except TrainingDataError:
         return None
     outcomes = one.outcome_of(other.best().policy()), other.outcome_of(one.best().policy())

@@ -48,8 +48,9 @@ def node_table(model: DefaultModel, training: DataFrame) -> DataFrame:
     per_leaf = visits.groupBy("tree", "visit.leaf").agg(
         *named(reached="count(*)", weight=f"sum({weight})", residual=residual)
     )
+    leaves = small_table(spark, paths, "tree int, leaf int, path array<int>")
     per_node = (
-        per_leaf.join(small_table(spark, paths, "tree int, leaf int, path array<int>"), ["tree", "leaf"])
+        per_leaf.join(leaves, ["tree", "leaf"])
         .selectExpr("*", "tree + 1 AS round_no", "explode(path) AS node_id")
         .groupBy("round_no", "node_id")
         .agg(*named(train_rows="sum(reached)", mean_residual="sum(residual) / sum(weight)"))
@@ -92,7 +93,9 @@ def explain_scores(
         raise UnreadableInputError("The node table is not the model's own.")
     credits, mean_log_odds = _credits(model, {row[:2]: row.train_rows for row in counted})
     # At most a few rows for each leaf of the model.
-    steps = small_table(features.sparkSession, credits, "tree int, leaf int, name string, credit double")
+    steps = small_table(
+        features.sparkSession, credits, "tree int, leaf int, name string, credit double"
+    )
     contributions = (
         model.trace(features, [APPLICANT])
         .selectExpr(APPLICANT, "element_at(stages, -1) AS log_odds", "leaves")

@@ -149,7 +149,8 @@ class _Booster:
         """Fit the Newton step: each row's gradient over its curvature, weighted by curvature."""
         settings = self._settings
         seed = hash((settings.seed, len(self.trees)))
-        rows = self._rows.where(f"NOT held_out AND ({drawn('key', settings.row_share, seed)} OR anchor)")
+        in_draw = drawn("key", settings.row_share, seed)
+        rows = self._rows.where(f"NOT held_out AND ({in_draw} OR anchor)")
         if len(self.trees) > self._settled:
             scored = self._unsettled().with_log_odds(rows)
             rows = scored.withColumn("margin", F.expr("margin + log_odds"))
@@ -157,7 +158,9 @@ class _Booster:
         correct = f"(1 / (1 + exp(-{sign} * margin)))"
         damped = f"greatest({correct}, {_MIN_TRUE_CLASS_PROBABILITY}D)"
         targets = rows.selectExpr(
-            VECTOR, f"{sign} / {damped} AS step", f"weight * (1 - {correct}) * {damped} AS curvature"
+            VECTOR,
+            f"{sign} / {damped} AS step",
+            f"weight * (1 - {correct}) * {damped} AS curvature",
         )
         return Tree.fit(self._learner.setSeed(seed), targets, settings.max_leaves, self._edges)
 
@@ -217,7 +220,9 @@ def boost(
         raise TrainingDataError("Training needs labelled rows and at least one feature.")
     if settings.patience is not None and examples.where("held_out").isEmpty():
         raise TrainingDataError("Early stopping needs held-out rows.")
-    edges = fit_edges(training, width, settings.max_bins, settings.bin_sample_rows, settings.seed + 1)
+    edges = fit_edges(
+        training, width, settings.max_bins, settings.bin_sample_rows, settings.seed + 1
+    )
     # One row is in every draw, so that not even the smallest table gives an empty one.
     (anchor,) = training.agg(F.min("key")).first()
     rows = (training if settings.patience is None else examples).select(
@@ -230,8 +235,9 @@ def boost(
         F.lit(0.0).alias("margin"),
     )
     curve = LearningCurve(settings.max_rounds, settings.patience or settings.max_rounds)
+    partitions = _partition_count(sum(class_rows.values()) * width)
     with Scratch(spark, "boosting") as scratch:
-        booster = _Booster(edges, _partition_count(sum(class_rows.values()) * width), settings, scratch)
+        booster = _Booster(edges, partitions, settings, scratch)
         try:
             booster.go_on_from(scratch.table(rows))
             if settings.patience is None:

@@ -35,7 +35,7 @@ _SAVED_NODE = (
 
 
 class Node(NamedTuple):
-    """A node in a tree's preorder list. A leaf has only a value; at most ``threshold`` goes left."""
+    """A node in a tree's preorder list. Up to ``threshold`` goes left; a leaf has only a value."""
 
     value: float
     feature: int | None = None
@@ -91,11 +91,10 @@ class Tree:
         max_leaves: int,
         edges: Sequence[Sequence[float]],
     ) -> Self:
-        """A one-tree forest's tree, cut to a leaf budget and with its thresholds on the bin edges."""
+        """A one-tree forest's tree, cut to a leaf budget and with thresholds on the bin edges."""
         spark, fitted = rows.sparkSession, learner._fit_java(rows)
-        leaf, inner, split = (
-            _ml_class(spark, f"tree.{name}") for name in ("LeafNode", "InternalNode", "ContinuousSplit")
-        )
+        parts = ("LeafNode", "InternalNode", "ContinuousSplit")
+        leaf, inner, split = (_ml_class(spark, f"tree.{name}") for name in parts)
         root = fitted.trees()[0].rootNode()
         splits, nodes = _best_splits(root, max_leaves - 1), []
 
@@ -178,13 +177,11 @@ class TreeEnsemble:
     def with_stages(self, frame: DataFrame) -> DataFrame:
         """Add two arrays: the ``leaves`` that a row reaches, and its log-odds after each tree."""
         values = [[node.value for node in own if node.feature is None] for own in self.nodes]
+        by_tree = constant(values, "array<array<double>>")
         staged = (
             self._adding(frame, lambda model: model.setLeafCol("leaves").setRawPredictionCol("raw"))
             .select(*frame.columns, vector_to_array("leaves").cast("array<int>").alias("leaves"))
-            .withColumn(
-                "stages",
-                F.zip_with(constant(values, "array<array<double>>"), "leaves", lambda own, at: own[at]),
-            )
+            .withColumn("stages", F.zip_with(by_tree, "leaves", lambda own, leaf: own[leaf]))
         )
         # Running sums by doubling, since SQL has no scan and appending would be quadratic.
         for power in range((self.tree_count - 1).bit_length()):

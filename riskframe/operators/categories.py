@@ -48,7 +48,9 @@ def _by_category(amount: str) -> str:
     return f"map_from_entries(collect_list(struct(category, {amount})))"
 
 
-def indicator_statistics(frame: DataFrame, key: str, column: str, names: Sequence[str]) -> DataFrame:
+def indicator_statistics(
+    frame: DataFrame, key: str, column: str, names: Sequence[str]
+) -> DataFrame:
     """Per key and category of a text column, the named statistics of the category's indicator."""
     counts = frame.groupBy(key, *named(category=category_of(column))).count()
     own = counts.groupBy(key).agg(*named(amounts=_by_category("count"), total="sum(count)"))
@@ -60,7 +62,9 @@ def indicator_statistics(frame: DataFrame, key: str, column: str, names: Sequenc
     return spread.select(key, "category", *named(**statistics))
 
 
-def mean_shares(rows: DataFrame, parents: DataFrame, child: str, key: str, column: str) -> DataFrame:
+def mean_shares(
+    rows: DataFrame, parents: DataFrame, child: str, key: str, column: str
+) -> DataFrame:
     """Per ``key`` and category: the ``mean_share`` of its children's rows, and their ``children``.
 
     ``parents`` has one row per ``child``. Children without rows do not count, and a key with none

@@ -28,7 +28,7 @@ from riskframe.operators.columns import (
 from riskframe.sources.tables import read_parquet, small_table, write_parquet
 
 NULL_CATEGORY = "nan"
-# In a wide table every category is a column, so by default a fit fails beyond this. None is dropped.
+# In a wide table every category is a column, so a fit fails beyond this rather than drop any.
 MAX_CATEGORIES = 20_000
 
 

@@ -103,7 +103,9 @@ def roc_curve(frame: DataFrame, label: str, score: str) -> DataFrame:
 
     origin, cuts = point(INFINITY, "0L", "0L", "true"), cut_points(descending, "score")
     if not cuts:
-        nobody = frame.sparkSession.range(1).select(*named(positives_total="0", negatives_total="0"))
+        nobody = frame.sparkSession.range(1).select(
+            *named(positives_total="0", negatives_total="0")
+        )
         return nobody.selectExpr(rows_of([origin]))
     is_first = "positives_before + negatives_before = 0"
     same_step = "positives <=> positives_next AND negatives <=> negatives_next"

@@ -74,6 +74,7 @@ def numbered(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     placed = frame.orderBy(*keys).selectExpr("*", "monotonically_increasing_id() AS serial")
     placed = materialize(placed, "numbered").selectExpr("*", f"shiftright(serial, 33) AS {RANGE}")
     # One row per shuffle partition.
-    carried = placed.groupBy(RANGE).count().select(RANGE, *named(carried=sum_before("count", RANGE)))
+    sizes = placed.groupBy(RANGE).count()
+    carried = F.broadcast(sizes.select(RANGE, *named(carried=sum_before("count", RANGE))))
     position = f"carried + serial - shiftleft({RANGE}, 33)"
-    return placed.join(F.broadcast(carried), RANGE).select(*frame.columns, *named(position=position))
+    return placed.join(carried, RANGE).select(*frame.columns, *named(position=position))

@@ -166,7 +166,7 @@ class Rollup:
         extra: Sequence[Derived] = (),
         slot: str = "statistics",
     ) -> Summary:
-        """Summarise a frame per key. Two summaries with one prefix need different ``slot`` names."""
+        """Summarise a frame per key. Summaries with one prefix need different ``slot`` names."""
         rows, outputs = self.prepare(frame), self.outputs(vocabulary, extra)
         distinct = [output for output in outputs if output.name.endswith("_nunique")]
         summary = self._summary(rows, [each for each in outputs if each not in distinct], slot)

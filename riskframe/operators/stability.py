@@ -58,9 +58,9 @@ def stability_index(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     a real shift. The index is null when either side has no rows.
     """
     base_rows, new_rows = rows.selectExpr("count_if(is_base)", "count_if(NOT is_base)").first()
-    edges = constant(exact_quantiles(rows.where("is_base"), len(names), BINS), "array<array<double>>")
-    value = F.col("value")
-    passed = F.filter(edges[F.col("place")], lambda edge: value - edge > _TOLERANCE * (1 + F.abs(edge)))
+    deciles = exact_quantiles(rows.where("is_base"), len(names), BINS)
+    edges, value = constant(deciles, "array<array<double>>")[F.col("place")], F.col("value")
+    passed = F.filter(edges, lambda edge: value - edge > _TOLERANCE * (1 + F.abs(edge)))
     bins = (
         _cells(rows, ["is_base"])
         .withColumn("bin", F.when(value.isNotNull(), F.size(passed)))
@@ -70,7 +70,8 @@ def stability_index(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     base = f"((base + {_SMOOTHING}) / ({base_rows} + {_SMOOTHING} * used))"
     new = f"((new + {_SMOOTHING}) / ({new_rows} + {_SMOOTHING} * used))"
-    index = f"sum(({new} - {base}) * ln({new} / {base}))" if base_rows and new_rows else "double(NULL)"
+    summed = f"sum(({new} - {base}) * ln({new} / {base}))"
+    index = summed if base_rows and new_rows else "double(NULL)"
     measured = bins.groupBy("place").agg(*named(bin_count="count(*)", stability_index=index))
     features = small_table(rows.sparkSession, enumerate(names), "place int, source_name string")
     return features.join(measured, "place", "left").selectExpr(

@@ -25,7 +25,8 @@ def _is_query(name: str, function: Callable) -> bool:
 
 def destination_of(query: Query) -> str | None:
     """The parameter that tells a query where to keep what it writes, if it has one."""
-    return next((name for name in inspect.signature(query).parameters if name in _DESTINATIONS), None)
+    parameters = inspect.signature(query).parameters
+    return next((name for name in _DESTINATIONS if name in parameters), None)
 
 
 def all_queries() -> dict[str, Query]:

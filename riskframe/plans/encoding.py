@@ -7,7 +7,13 @@ from riskframe.features.vocabularies import category_rows
 from riskframe.functions.sql import named
 from riskframe.operators.categories import CATEGORY_ORDER, look_up_indicators, vocabulary_table
 from riskframe.operators.columns import union_labelled
-from riskframe.operators.encoding import category_totals, fit_vocabulary, hot_indicators, one_hot
+from riskframe.operators.encoding import (
+    MAX_CATEGORIES,
+    category_totals,
+    fit_vocabulary,
+    hot_indicators,
+    one_hot,
+)
 from riskframe.operators.ranking import numbered
 from riskframe.plans.applicants import eligible_applicants
 from riskframe.schema import APPLICANT, IS_LABELLED
@@ -39,11 +45,14 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_applications(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_categories: int = MAX_CATEGORIES,
 ) -> DataFrame:
     """Store the eligible applications one-hot encoded, and list the indicators that are 1."""
     applicants = eligible_applicants(spark, data_dir)
-    vocabulary = fit_vocabulary(applicants)
+    vocabulary = fit_vocabulary(applicants, max_categories)
     write_parquet(one_hot(applicants, vocabulary), output or scratch_path(spark, "encoded"))
     return (
         hot_indicators(applicants, APPLICANT, vocabulary)

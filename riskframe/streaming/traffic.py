@@ -73,12 +73,16 @@ def bounded_traffic(arrivals: DataFrame, max_delay_hours: int = MAX_DELAY_HOURS)
     """
     timed = arrivals.where("sent_at IS NOT NULL")
     is_timely = _is_timely(max_delay_hours)
-    deliveries = timed.select(*named(**_CELL, tally=f"if({is_timely}, 'deliveries', 'out_of_bound')"))
+    deliveries = timed.select(
+        *named(**_CELL, tally=f"if({is_timely}, 'deliveries', 'out_of_bound')")
+    )
     since_epoch = "bigint(arrived_at - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
     tallies = f"if({IS_WELL_FORMED}, array('requests'), array('requests', 'malformed'))"
     first_seen = (
         with_shape(timed.where(is_timely))
-        .select("request_id", *named(**_CELL, clock=f"timestamp_seconds({since_epoch})", own=tallies))
+        .select(
+            "request_id", *named(**_CELL, clock=f"timestamp_seconds({since_epoch})", own=tallies)
+        )
         .selectExpr("request_id", *_CELL, "clock", "explode(own) AS tally")
         .withWatermark("clock", f"{max_delay_hours + 1} hours")
         .dropDuplicatesWithinWatermark(["request_id", *_CELL, "tally"])
@@ -88,7 +92,9 @@ def bounded_traffic(arrivals: DataFrame, max_delay_hours: int = MAX_DELAY_HOURS)
         deliveries.union(first_seen.select(*deliveries.columns))
         .groupBy(*_CELL)
         .agg(*named(**{name: f"count_if(tally = '{name}')" for name in counts}))
-        .select(*_CELL, *counts[:3], *named(malformed_share=share("malformed", "requests")), counts[3])
+        .select(
+            *_CELL, *counts[:3], *named(malformed_share=share("malformed", "requests")), counts[3]
+        )
     )
 
 

@@ -40,7 +40,9 @@ def paths(spark, published):
             while (node := path[-1]).leaf_value is None:
                 value = values[node.source_name]
                 coded = MISSING if value is None else max(min(value, LARGEST), -LARGEST)
-                path.append(nodes[round_no, node.left_id if coded <= node.threshold else node.right_id])
+                path.append(
+                    nodes[round_no, node.left_id if coded <= node.threshold else node.right_id]
+                )
             found[row.sk_id_curr].append(path)
     return found
 
@@ -57,7 +59,9 @@ def probability(paths):
 
 def test_the_node_table_replays_every_score(spark, published, paths):
     for row in spark.read.parquet(f"{published.model}/training_scores").collect():
-        assert probability(paths[row.sk_id_curr]) == pytest.approx(row.default_probability, abs=1e-12)
+        assert probability(paths[row.sk_id_curr]) == pytest.approx(
+            row.default_probability, abs=1e-12
+        )
 
 
 def test_nodes_report_the_rows_and_residuals_of_training(paths, train_labels):
@@ -87,7 +91,9 @@ def test_reasons_are_the_greatest_changes_in_expectation(spark, published, paths
         for parent, child in (step for path in paths[row.sk_id_curr] for step in pairwise(path)):
             credits[parent.source_name] += expected[child] - expected[parent]
         top = dict((+credits).most_common(4))
-        assert (row.reasons, row.reason_contributions) == (list(top), pytest.approx([*top.values()]))
+        assert (row.reasons, row.reason_contributions) == (
+            list(top), pytest.approx([*top.values()])
+        )
         total = row.mean_log_odds + sum(row.reason_contributions) + row.other_contribution
         assert total == pytest.approx(row.log_odds)
         assert row.default_probability == pytest.approx(probability(paths[row.sk_id_curr]))

@@ -126,7 +126,9 @@ def test_the_full_schedule_reports_and_stops_a_hundred_rounds_after_the_best(spa
 
 def test_bins_are_even_and_keep_missing_apart(spark):
     values = f"array(if(id < 3, {MISSING}D, double(id)), double(id % 3), 7D) AS values"
-    spread, few, constant = fit_edges(spark.range(1_000).selectExpr("id AS key", values), 3, 11, 5_000, 1)
+    spread, few, constant = fit_edges(
+        spark.range(1_000).selectExpr("id AS key", values), 3, 11, 5_000, 1
+    )
     assert spread[0] < -1e29 and spread[1:-1] == [step * 100 - 0.5 for step in range(1, 10)]
     assert (few[:-1], len(constant)) == ([0.5, 1.5], 1)
 

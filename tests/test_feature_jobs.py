@@ -125,7 +125,8 @@ def test_a_refresh_equals_a_full_build_and_can_be_repeated(spark, tables, full_b
     assert len(first.columns) < len(full_build.columns)
 
     built, before = set(first.inputFiles()), first.toArrow()
-    with patch("riskframe.sources.keyed_table.make_folder", side_effect=OSError), pytest.raises(OSError):
+    no_commit = patch("riskframe.sources.keyed_table.make_folder", side_effect=OSError)
+    with no_commit, pytest.raises(OSError):
         refresh_feature_table(spark, path, tables, delivery)
     assert_same_rows(read_feature_table(spark, path), before)
 

@@ -21,7 +21,9 @@ def keep(spark, tiny_dir, tmp_path):
 
 
 def test_narrowed_tables(spark, tiny_dir, keep):
-    narrow, wide = (load_table(spark, each, "bureau_balance") for each in (keep("narrow_types"), tiny_dir))
+    narrow, wide = (
+        load_table(spark, each, "bureau_balance") for each in (keep("narrow_types"), tiny_dir)
+    )
     assert [kind for _, kind in narrow.dtypes] == ["int", "tinyint", "string"]
     assert_same_rows(narrow.to(wide.schema), wide)
 
@@ -52,9 +54,13 @@ def test_limits_and_destinations_are_checked(spark, tiny_dir, tmp_path, caplog):
 
 def test_features_and_draws_from_narrowed_tables(spark, hostile_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(feature_table, "QUICK_SAMPLE_SIZE", 40)
-    values = feature_table.build_features_from_narrowed_tables(spark, hostile_dir, f"{tmp_path}/narrow")
+    values = feature_table.build_features_from_narrowed_tables(
+        spark, hostile_dir, f"{tmp_path}/narrow"
+    )
     for name in SOURCE_TABLES:
-        narrow, wide = (load_table(spark, each, name) for each in (f"{tmp_path}/narrow", hostile_dir))
+        narrow, wide = (
+            load_table(spark, each, name) for each in (f"{tmp_path}/narrow", hostile_dir)
+        )
         assert "bigint" not in dict(narrow.dtypes).values()
         narrow.to(wide.schema).write.parquet(f"{tmp_path}/widened/{name}.parquet")
     expected = run_sql(f"{tmp_path}/widened", load_sql("feature_values"))

@@ -58,8 +58,12 @@ def test_models_rank_unseen_applicants_well(spark, small_dir, query, column):
 
 
 def test_the_compact_model_ranks_well_and_is_kept(spark, small_dir, tmp_path):
-    rows = sorted(modelling.retrain_on_top_features(spark, small_dir, FEW_ROUNDS, str(tmp_path)).collect())
-    assert DefaultModel.load(spark, str(tmp_path)).manifest.features == [row.feature for row in rows]
+    rows = sorted(
+        modelling.retrain_on_top_features(spark, small_dir, FEW_ROUNDS, str(tmp_path)).collect()
+    )
+    assert DefaultModel.load(spark, str(tmp_path)).manifest.features == [
+        row.feature for row in rows
+    ]
     assert rows[0].compact_auc > 0.8
 
 

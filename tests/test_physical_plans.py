@@ -57,7 +57,8 @@ def test_only_narrow_rows_take_the_join_by_loan_and_the_distinct_count(spark, ti
 def test_a_large_cohort_reads_the_table_once(spark, tiny_dir):
     cohort = Cohort.of(spark.range(200_000).toDF("sk_id_curr"), "sk_id_curr", max_broadcast_keys=0)
     plan = physical_plan(cohort.restrict(spark.read.parquet(f"{tiny_dir}/bureau.parquet")))
-    assert plan.count("FileScan") == 1 and re.search(r"hashpartitioning\(sk_id_curr#\w+, _salt", plan)
+    assert plan.count("FileScan") == 1
+    assert re.search(r"hashpartitioning\(sk_id_curr#\w+, _salt", plan)
 
 
 def test_a_cohorts_range_reaches_the_scan(spark, tiny_dir):

@@ -90,7 +90,12 @@ def test_earlier_applications_by_outcome(spark):
     rows = frame_of(
         spark,
         "sk_id_curr bigint, name_contract_status string, amt_application double, amt_credit double",
-        [(1, "Approved", 100, 50), (1, "Approved", 90, 90), (1, "Refused", 0, 0), (2, "APPROVED", 5, 0)],
+        [
+            (1, "Approved", 100, 50),
+            (1, "Approved", 90, 90),
+            (1, "Refused", 0, 0),
+            (2, "APPROVED", 5, 0),
+        ],
     )
     others = {*PREVIOUS_ROLLUP.statistics, *OPTIONAL_DATES} - {*rows.columns, "app_credit_perc"}
     rows = rows.select("*", *named(**dict.fromkeys(others, "double(NULL)")))
@@ -105,7 +110,9 @@ def test_earlier_applications_by_outcome(spark):
 
 def test_repeated_and_undated_months_of_shop_loans_count(spark):
     rows = [(1, -1, 6, 0), (1, -1, 6, 0), (1, -4, 0, None), (1, None, 0, 3), (2, None, None, None)]
-    months = frame_of(spark, "sk_id_curr bigint, months_balance int, sk_dpd int, sk_dpd_def int", rows)
+    months = frame_of(
+        spark, "sk_id_curr bigint, months_balance int, sk_dpd int, sk_dpd_def int", rows
+    )
     assert sorted(pos_cash_block(months).wide().collect()) == [
         (1, -1, -2, 4, 6, 3, 3, 1, 4),
         (2, None, None, 1, None, None, None, None, 1),

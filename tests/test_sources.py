@@ -92,7 +92,9 @@ def test_many_small_upserts_leave_few_folders_and_never_rewrite_the_bulk(spark,
         assert len(list(tmp_path.iterdir())) <= 7
     current = table.read(spark)
     assert current.count() == 50_000 and any(bulk.name in name for name in current.inputFiles())
-    assert dict(current.where("version > 0").collect()) == {key: min(key, 16) for key in range(1, 20)}
+    assert dict(current.where("version > 0").collect()) == {
+        key: min(key, 16) for key in range(1, 20)
+    }
 
     # A later run removes nothing that it did not write, but can name what is no longer read.
     before, restarted = set(tmp_path.iterdir()), KeyedTable(str(tmp_path), ["id"], max_folders=2)

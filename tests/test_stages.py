@@ -165,7 +165,8 @@ def test_scoring_can_load_the_tuned_cutoffs(spark, workspace, tmp_path, capsys):
     paths = ["--features", workspace.features, "--model", workspace.model, "--output", output]
     assert main(["score-applicants", *paths, "--tuned", report]) == 0
     held_out = spark.read.parquet(f"{report}/holdout_scores").select("sk_id_curr")
-    decided = dict(spark.read.parquet(output).join(held_out, "sk_id_curr").groupBy("decision").count().collect())
+    decisions = spark.read.parquet(output).join(held_out, "sk_id_curr")
+    decided = dict(decisions.groupBy("decision").count().collect())
     assert tuned.approve_below != 0.08 and decided[APPROVE] == tuned.approved
 
 

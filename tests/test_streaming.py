@@ -101,7 +101,9 @@ def test_a_small_batch_reads_only_its_buckets_and_sees_refreshes(
 
     def ask(number):
         request = {"request_id": number, "sk_id_curr": key, "body": json.dumps({"data": {}})}
-        arriving = spark.createDataFrame(pa.Table.from_pylist([request], requests.schema), REQUEST_SCHEMA)
+        arriving = spark.createDataFrame(
+            pa.Table.from_pylist([request], requests.schema), REQUEST_SCHEMA
+        )
         arriving.coalesce(1).write.parquet(feed.inbox, "append")
         stream.processAllAvailable()
 
@@ -160,7 +162,12 @@ def test_bounded_traffic_forgets_old_ids_and_accounts_for_every_row(spark, feed,
     hour, tick = timedelta(hours=1), timedelta(milliseconds=1)
     later = sent + 300 * hour
     deliveries = [
-        [(sent - tick, 1, sent, good), (sent, 1, sent, good), (sent, 2, None, good), (sent, 3, later, "")],
+        [
+            (sent - tick, 1, sent, good),
+            (sent, 1, sent, good),
+            (sent, 2, None, good),
+            (sent, 3, later, ""),
+        ],
         [(sent + 72 * hour, 1, sent, "{"), (sent + 72 * hour + tick, 4, sent, good)],
         [(later + hour, 5, later + hour, good), (later + hour, 1, sent, good)],
     ]
@@ -175,8 +182,11 @@ def test_bounded_traffic_forgets_old_ids_and_accounts_for_every_row(spark, feed,
         (later - hour / 2, "nan", 0, 0, 0, None, 1),
         (later + hour / 2, "nan", 1, 1, 0, 0.0, 0),
     ]
-    assert sorted(row.request_id for row in spark.read.parquet(f"{tmp_path}/aside").collect()) == [1, 1, 2, 3, 4]
-    held = {state.operatorName: state.numRowsTotal for state in streams[0].lastProgress.stateOperators}
+    aside = spark.read.parquet(f"{tmp_path}/aside").collect()
+    assert sorted(row.request_id for row in aside) == [1, 1, 2, 3, 4]
+    held = {
+        state.operatorName: state.numRowsTotal for state in streams[0].lastProgress.stateOperators
+    }
     assert held["dedupeWithinWatermark"] == 1
 
 
