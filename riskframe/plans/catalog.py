@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,18 @@ def destination_of(query: Query) -> str | None:
     return next((name for name in _DESTINATIONS if name in parameters), None)
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """A module's own public functions that turn a data folder into a DataFrame."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(name, function)
+    }
+
+
 def all_queries() -> dict[str, Query]:
-    """Every public function in this package that turns a data folder into a DataFrame."""
+    """The queries of every module in this package."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == entry.name and _is_query(name, function):
-                found[name] = function
+        found |= queries_in(importlib.import_module(entry.name))
     return found

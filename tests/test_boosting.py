@@ -10,6 +10,7 @@ from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel
 
 from riskframe.errors import MissingColumnError, TrainingDataError, UnreadableInputError
+from riskframe.features.store import read_feature_table
 from riskframe.model import boosting, experiments
 from riskframe.model.bins import fit_edges
 from riskframe.model.boosting import FULL_TRAINING, BoostingSettings
@@ -110,18 +111,20 @@ def test_each_tree_fits_what_the_trees_before_it_leave(spark, monkeypatch):
     assert model.trees.split_counts[6]
 
 
-def test_the_full_schedule_reports_and_stops_a_hundred_rounds_after_the_best(spark, caplog):
-    # One flag is all there is to learn, so no round after the first ranks any better.
-    rows = [(key, int(key % 10 < 1 + 4 * (key % 3 == 0)), key % 3 == 0) for key in range(900)]
-    table = frame_of(spark, "sk_id_curr bigint, target int, flag boolean", rows)
+def test_the_full_schedule_on_the_lenders_table(spark, workspace, caplog, tmp_path):
+    # A few features keep the rounds short; the settings are the real ones.
+    columns = ["sk_id_curr", "target", "ext_source_2", "instal_dpd_mean", "amt_credit"]
+    table = read_feature_table(spark, workspace.features).select(columns)
     with caplog.at_level(logging.INFO, "riskframe"):
         model, curve = fit_default_model(table, FULL_TRAINING, draw_holdout(table).condition)
-    assert (curve.best_round, len(curve.points), model.trees.tree_count) == (1, 101, 1)
-    assert "Round 100: train AUC 0.7" in caplog.text
-    # At even odds a full Newton step is four times the weighted default rate's excess over a half.
-    steps = [4 * (rate * 23 / (rate * 23 + (1 - rate) * 7) - 0.5) for rate in (0.1, 0.5)]
-    _, *leaves = model.trees.nodes[0]
-    assert [leaf.value / 0.02 for leaf in leaves] == pytest.approx(steps, abs=0.2)
+    assert len(curve.points) == curve.best_round + 100
+    assert f"Round 100: train AUC {curve.points[99].train_auc}, holdout AUC 0." in caplog.text
+    assert curve.points[curve.best_round - 1].holdout_auc > 0.7
+    assert all(len(nodes) <= 2 * 31 - 1 for nodes in model.trees.nodes)
+    model.save(spark, str(tmp_path))
+    # MLlib's margin is half the log-odds, and so are its weights.
+    weights = GBTClassificationModel.load(str(tmp_path / "trees")).treeWeights
+    assert weights == [0.02 / 2] * curve.best_round
 
 
 def test_bins_are_even_and_keep_missing_apart(spark):
