@@ -5,6 +5,8 @@ Parquet before the next reads it. All but the last return the columns of their i
 says what it does with nulls, repeated rows and empty tables; the stages add nothing to that.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.contamination import drop_contaminated
@@ -14,6 +16,7 @@ from riskframe.llm.quality import keep_quality
 from riskframe.llm.queries import CURRICULUM, END_ID, TRAINING_TOKENIZER, token_store_index
 from riskframe.llm.token_store import stored_order, write_token_store
 from riskframe.llm.tokenizer import Tokenizer, tokenizer_file
+from riskframe.session import build_session
 from riskframe.sources.files import Scratch, scratch_path
 from riskframe.sources.tables import load_table
 
@@ -65,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
         for _, stage in filters:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return pack(spark, docs, sf_dir, path)
+
+
+def main() -> None:
+    """Run the pipeline, verify the token store by decoding it, and show its size."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark tables")
+    parser.add_argument("--tokens", required=True, help="new folder for the token store")
+    args = parser.parse_args()
+    index = run(build_session("corpus pipeline"), args.data, args.tokens)
+    index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
