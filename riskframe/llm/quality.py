@@ -172,7 +172,8 @@ def assess_quality(
     """
     measured = docs.select(
         _row_key(host).alias("row"),
-        text_statistics(whole_text()).alias("counts"),
+        # Through a generator, or a later filter on the verdict would count each text again.
+        F.explode_outer(F.array(text_statistics(whole_text()))).alias("counts"),
         F.struct("*").alias("document"),
     )
     words, removed = F.col("counts.n_words"), F.coalesce("words", F.lit(0))
