@@ -135,7 +135,7 @@ def write_token_store(
     place = F.struct(*(key.alias(f"key_{rank}") for rank, key in enumerate(keys)))
     rows = docs.select(place.alias("place"), F.col("doc_id").cast("long"), whole_text())
     with Scratch(spark, "token-ids") as scratch:
-        tokenized = scratch.table(_tokenize(rows, tokenizer, end_id, id_type))
+        tokenized = scratch.table(_tokenize(rows, tokenizer, end_id, id_type), "zstd")
         counts = _count_ids(tokenized, size, id_type)
         table = FrequencyTable.of_counts(counts)
         description = [(tokenizer.version, end_id, table.frequencies.tolist())]
