@@ -68,6 +68,8 @@ def map_texts(
         for batch in batches:
             for part in slices(batch):
                 yield pa.RecordBatch.from_pydict(function(part), columns)
+                # Arrow would keep its freed pages, and workers share their memory with the JVM.
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(each_slice, schema)
 
