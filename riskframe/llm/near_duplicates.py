@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as connected components.
+"""An exact Jaccard self-join on word shingles, reported as components or as numbers of links.
 
 Exact copies collapse to one text, and :mod:`riskframe.llm.prefixes` gives each text signatures. The
 texts that share a signature gather around one of them, their leader, so that a text travels once
@@ -10,16 +10,15 @@ connects a large group of near copies at linear cost. Only the strays that remai
 neighbourhood's main component are then compared with every chunk, so no link is lost.
 """
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
 from riskframe.llm.copies import digests, originals, row_key, texts_of
 from riskframe.llm.joins import filter_by, join_lookup
 from riskframe.llm.prefixes import Similarity, prefix_signatures
-from riskframe.llm.ragged import Ragged, offsets_of
+from riskframe.llm.tiles import Tile
 from riskframe.llm.workers import arrow_schema
 from riskframe.sources.files import Scratch, materialize
 
@@ -27,53 +26,23 @@ CHUNK_TEXTS = 500
 CHUNK_SHINGLES = 250_000
 
 _LINK = "one long, other long"
+_LINKED_COPIES = "digest binary, linked long"
 
 
-class _Sets:
-    """Sets over a small local alphabet, to count what one of them shares with many others."""
-
-    def __init__(self, sets: Ragged) -> None:
-        alphabet, codes = np.unique(sets.values, return_inverse=True)
-        self._sets, self._marks = Ragged(codes, sets.offsets), np.zeros(len(alphabet), bool)
-        self.sizes = sets.lengths
-
-    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
-        compared = self._sets.take(others)
-        self._marks[self._sets[one]] = True
-        shared = compared.sums(self._marks[compared.values])
-        self._marks[self._sets[one]] = False
-        return shared
-
-
-def _merge_labels(tile: pa.Table, similarity: Similarity) -> np.ndarray:
-    """Each row's label after merging those of all linked probe and target rows into the least."""
-    sets, listed = _Sets(similarity.sets(tile["text"])), tile["signatures"].combine_chunks()
-    signed = _Sets(Ragged(listed.flatten().to_numpy(), offsets_of(listed.value_lengths())))
-    labels, waiting = (tile[name].to_numpy().copy() for name in ("label", "is_target"))
-    for probe in np.flatnonzero(tile["is_probe"]):
-        waiting[probe] = False
-        others = np.flatnonzero(waiting & (labels != labels[probe]))
-        size, sizes = sets.sizes[probe], sets.sizes[others]
-        others = others[np.minimum(size, sizes) >= similarity.least_overlap(np.maximum(size, sizes))]
-        if len(others):
-            others = others[signed.overlaps(probe, others) > 0]
-            shared = sets.overlaps(probe, others)
-            linked = 100 * shared >= similarity.percent * (size + sets.sizes[others] - shared)
-            merged = np.append(labels[others[linked]], labels[probe])
-            labels[np.isin(labels, merged)] = merged.min()
-    return labels
+def _filled(tiles: DataFrame, texts: DataFrame) -> GroupedData:
+    return texts.join(tiles.hint("shuffle_hash"), "member").groupBy("leader", "row", "column")
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between labels that span what is connected inside each (leader, row, column) tile."""
+    """Links between labels that span what is connected inside each tile."""
     columns = arrow_schema(_LINK)
 
     def links(tile: pa.Table) -> pa.Table:
-        before, after = tile["label"].to_numpy(), _merge_labels(tile, similarity)
+        before, after = tile["label"].to_numpy(), Tile(tile, similarity).merged_labels()
         return pa.table([before[before != after], after[before != after]], schema=columns)
 
-    filled = texts.join(tiles.hint("shuffle_hash"), "member")
-    return filled.groupBy("leader", "row", "column").applyInArrow(links, _LINK)
+    filled = _filled(tiles.withColumnRenamed("gathered", "signatures"), texts)
+    return filled.applyInArrow(links, _LINK)
 
 
 def _chunks() -> Column:
@@ -89,12 +58,12 @@ def _every(chunks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(chunks) - 1))
 
 
-def _seated(members: DataFrame, row: Column, column: Column, probe: bool, target: bool) -> DataFrame:
+def _seated(members: DataFrame, row: Column, column: Column, probe: Column | bool, target: Column | bool) -> DataFrame:
     return members.select(
         "leader",
         "member",
         "label",
-        "signatures",
+        "gathered",
         row.alias("row"),
         column.alias("column"),
         F.lit(probe).alias("is_probe"),
@@ -103,7 +72,7 @@ def _seated(members: DataFrame, row: Column, column: Column, probe: bool, target
 
 
 def _neighbourhoods(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per ``leader`` and ``member``: the signatures that brought it there, and the ``chunks``."""
+    """Per ``leader`` and ``member``: the signatures that ``gathered`` it, and the ``chunks``."""
     postings = signed.select(
         row_key().alias("member"),
         F.col("doc_id").alias("label"),
@@ -114,7 +83,7 @@ def _neighbourhoods(signed: DataFrame, scratch: Scratch) -> DataFrame:
     lists = scratch.table(lists.where("n > 1"))
     led = join_lookup(postings, lists, "signature", weight="n", spread="member")
     members = led.groupBy("leader", "member", "label", "n_shingles")
-    members = scratch.table(members.agg(F.collect_set("signature").alias("signatures")))
+    members = scratch.table(members.agg(F.collect_set("signature").alias("gathered")))
     # A tile holds two chunks, so up to two need no cutting.
     chunks = F.when(_chunks() > 2, _chunks()).otherwise(1)
     sizes = members.groupBy("leader").agg(F.count("*").alias("n"), chunks.alias("chunks"))
@@ -145,8 +114,20 @@ def _stray_tiles(members: DataFrame, roots: DataFrame, scratch: Scratch) -> Data
     return probes.unionByName(targets)
 
 
+def _signed(prefixes: DataFrame) -> DataFrame:
+    return prefixes.where("size(signatures) > 0 AND doc_id IS NOT NULL")
+
+
+def _prefixes(
+    docs: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The stored signatures of the distinct ``texts``."""
+    (total_bytes,) = texts.agg(F.sum("n_bytes")).first()
+    return scratch.table(prefix_signatures(texts_of(docs, texts), total_bytes or 0, similarity))
+
+
 def _roots(docs: DataFrame, prefixes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    signed = prefixes.where("size(signatures) > 0 AND doc_id IS NOT NULL")
+    signed = _signed(prefixes)
     members = _neighbourhoods(signed, scratch)
     texts = texts_of(docs, signed).select(row_key().alias("member"), "text")
     roots = connected_components(_verify(_ring_tiles(members), texts, similarity), scratch)
@@ -171,10 +152,9 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     rows = materialize(digests(docs), "digests")
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         texts = scratch.table(originals(rows))
-        (total_bytes,) = texts.agg(F.sum("n_bytes")).first()
-        prefixes = scratch.table(prefix_signatures(texts_of(docs, texts), total_bytes or 0, similarity))
+        prefixes = _prefixes(docs, texts, similarity, scratch)
         roots = _roots(docs, prefixes, similarity, scratch)
-        sized = texts.join(prefixes.select("digest", "n_shingles").distinct(), "digest")
+        sized = texts.join(prefixes.select("digest", "n_shingles"), "digest")
         classes = sized.join(roots, F.col("doc_id") == F.col("node"), "left").select(
             "digest", "copies", "n_shingles", F.coalesce("root", "doc_id").alias("root")
         )
@@ -184,6 +164,42 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     return classified.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every two members of a neighbourhood meet exactly once."""
+    seats = members.select("*", _own("chunks").alias("own"), _every("chunks").alias("other"))
+    own, other = F.col("own"), F.col("other")
+    return _seated(seats, F.least(own, other), F.greatest(own, other), own <= other, own >= other)
+
+
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per row: ``doc_id`` and ``n_links``, the number of other rows that it is directly similar to.
+
+    Exact copies are counted, not compared. But every link between different texts has to be
+    verified, so unlike :func:`similar_components` the work grows with the square of a group of near
+    copies, though it stays in bounded tiles. Odd rows are treated as they are there, except that
+    rows which share an id count as different documents.
+    """
+    rows, columns = materialize(digests(docs), "digests"), arrow_schema(_LINKED_COPIES)
+
+    def count(tile: pa.Table) -> pa.Table:
+        return pa.table([tile["digest"], Tile(tile, similarity).linked_copies()], schema=columns)
+
+    with Scratch(docs.sparkSession, "jaccard") as scratch:
+        texts = scratch.table(originals(rows))
+        prefixes = _prefixes(docs, texts, similarity, scratch)
+        counted = prefixes.join(texts.select("digest", "copies"), "digest")
+        signed = _signed(prefixes)
+        members = texts_of(docs, signed).distinct().join(_signed(counted), ["doc_id", "digest"])
+        tiles = _all_tiles(_neighbourhoods(signed, scratch))
+        near = _filled(tiles, members.withColumn("member", row_key()))
+        exact = counted.selectExpr("digest", "if(n_shingles > 0, copies - 1, 0) AS linked")
+        linked = exact.union(near.applyInArrow(count, _LINKED_COPIES))
+        totals = linked.groupBy("digest").agg(F.sum("linked").alias("n_links"))
+        totals = materialize(totals.join(texts.select("digest", "copies"), "digest"), "links")
+    found = join_lookup(rows, totals, "digest", weight="copies", spread="doc_id")
+    return found.select("doc_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents, in their own columns, that have the least id of their component.
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,8 +109,13 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, similarity: Similarity) -
     return sorted_distinct(np.concatenate(found))
 
 
+def _without_repeats(batch: pa.Table) -> pa.Table:
+    digests = batch["digest"].combine_chunks()
+    return batch.take(pc.index_in(pc.unique(digests), value_set=digests))
+
+
 def prefix_signatures(texts: DataFrame, total_bytes: int, similarity: Similarity) -> DataFrame:
-    """Per row of (doc_id, digest, text): its ``n_shingles`` and its ``signatures``."""
+    """Per distinct (doc_id, digest, text): its ``n_shingles`` and its ``signatures``."""
     spark = texts.sparkSession
     ship_package(spark)
     parts = max(math.ceil(total_bytes / BATCH_BYTES), spark.sparkContext.defaultParallelism)
@@ -138,6 +144,7 @@ def prefix_signatures(texts: DataFrame, total_bytes: int, similarity: Similarity
         return pa.table(columns, schema=counts_schema).filter(np.diff(offsets) > 0)
 
     def sign_batch(batch: pa.Table, totals: pa.Table) -> pa.Table:
+        batch = _without_repeats(batch)
         tokens, totals = tokens_of(batch), totals.sort_by("bucket")
         keys, counts = (Ragged.of_bytes(totals[name], np.uint32) for name in ("keys", "counts"))
         buckets = totals["bucket"].to_numpy().astype(np.uint64)

@@ -58,6 +58,12 @@ class Ragged:
         values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def of_lists(cls, column: pa.ChunkedArray) -> Self:
+        """Arrow lists of numbers, none null."""
+        lists = column.combine_chunks()
+        return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -9,7 +9,7 @@ from riskframe.llm.mixing import Curriculum, Schedule, mix_sources, plan_mix
 from riskframe.llm.queries import CURRICULUM, curriculum_mix
 from riskframe.sources.tables import load_table
 from tests.helpers import frame_of, physical_plan
-from tests.llm.corpus import ODD_ROWS, documents, in_order, odd_documents
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 
 
 def reshared_targets(sizes):

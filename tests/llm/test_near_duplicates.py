@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from riskframe.llm import near_duplicates
-from riskframe.llm.near_duplicates import drop_near_duplicates, similar_components
+from riskframe.llm.near_duplicates import count_links, drop_near_duplicates, similar_components
 from riskframe.llm.prefixes import Similarity, signatures
 from riskframe.llm.queries import near_duplicate_components
 from riskframe.llm.sql import load_sql
@@ -16,16 +16,18 @@ from tests.llm.corpus import ODD_ROWS, documents, in_order, odd_documents, prose
 
 
 def every_pair(texts, similarity):
+    """Each text's set size and component, and its number of links."""
     width = similarity.width
     sets = [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for words in ((text or "").lower().split() for text in texts)
     ]
-    roots = np.arange(len(sets))
+    roots, links = np.arange(len(sets)), np.zeros(len(sets), int)
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if first and 100 * len(first & second) >= similarity.percent * len(first | second):
             roots[np.isin(roots, roots[[one, other]])] = roots[[one, other]].min()
-    return list(zip(range(len(sets)), map(len, sets), roots.tolist()))
+            links[[one, other]] += 1
+    return list(zip(range(len(sets)), map(len, sets), roots)), list(enumerate(links))
 
 
 def edited(text, edits, draw):
@@ -62,7 +64,7 @@ def test_one_frequent_token_makes_no_candidate_and_signatures_stay_few():
 
 
 @pytest.mark.parametrize(
-    ("similarity", "chunk_texts"), [(Similarity(3, 90, (4, 30)), 500), (Similarity(5, 80, (64, 100)), 3)]
+    ("similarity", "chunk_texts"), [(Similarity(3, 90, (4, 30)), 500), (Similarity(5, 80, (64, 100)), 8)]
 )
 def test_components_are_those_of_all_pairs(spark, monkeypatch, similarity, chunk_texts):
     monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", chunk_texts)
@@ -74,8 +76,9 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, similarity, chunk
     drifting = prose(3, 150)
     texts += [drifting := edited(drifting, 2, draw) for _ in range(40)]
     draw.shuffle(texts)
-    found = similar_components(documents(spark, texts), similarity)
-    assert sorted(found.collect()) == every_pair(texts, similarity)
+    docs, (components, links) = documents(spark, texts), every_pair(texts, similarity)
+    assert sorted(similar_components(docs, similarity).collect()) == components
+    assert sorted(count_links(docs, similarity).collect()) == links
 
 
 def test_links_between_chunks_that_are_not_neighbours_are_found(spark, monkeypatch):
@@ -83,7 +86,7 @@ def test_links_between_chunks_that_are_not_neighbours_are_found(spark, monkeypat
     # Every word is in many texts, so the few similar pairs lie in large, sparse neighbourhoods.
     texts = [" ".join(map(str, random.Random(seed).sample(range(16), 5 + seed % 2))) for seed in range(300)]
     similarity = Similarity(1, 80, (10**6, 10**6))
-    expected = every_pair(texts, similarity)
+    expected, _ = every_pair(texts, similarity)
     assert sorted(similar_components(documents(spark, texts), similarity).collect()) == expected
     assert 10 < sum(key != root for key, _, root in expected) < 100
 
@@ -95,6 +98,8 @@ def test_odd_rows_and_no_rows(spark):
     expected = [(key, roots.get(key, key)) for key in (1, 2, 3, 4, 5, 5, 6, 6, -9, 2**62, 11, 20, 21, 22)]
     found = similar_components(docs).select("doc_id", "component_id").collect()
     assert in_order(found) == in_order([*expected, (None, 21), (None, None)])
+    linked = count_links(docs).where("n_links > 0").collect()
+    assert in_order(linked) == in_order((key, 1) for key in (5, 5, 6, 20, 21, None, 22, 2**62))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert in_order(kept.select("doc_id").collect()) == in_order(
