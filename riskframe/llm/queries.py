@@ -84,11 +84,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumns({name: F.array_join(name, ",") for name in ("strict_terms", "soft_terms")})
 
 
-def token_counts(spark: SparkSession, data_dir: str, cache_path: str | None = None) -> DataFrame:
-    """Per document: its bytes and tokens. Name a cache to encode only new texts next time."""
+def token_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per document: its bytes and tokens. The cache of counts is kept in ``output_dir``."""
     tokenizer = Tokenizer.load(spark, tokenizer_file(COUNTING_TOKENIZER))
     docs = load_table(spark, data_dir, "documents")
-    counts = count_tokens(docs, tokenizer, cache_path or scratch_path(spark, "token-cache"))
+    counts = count_tokens(docs, tokenizer, output_dir or scratch_path(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -111,9 +111,9 @@ def token_store_index(spark: SparkSession, path: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_token_ids(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def packed_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store in order of id, and report what is read back."""
-    path = path or scratch_path(spark, "token-store")
+    path = output_dir or scratch_path(spark, "token-store")
     tokenizer = Tokenizer.load(spark, tokenizer_file(TRAINING_TOKENIZER))
     write_token_store(load_table(spark, data_dir, "documents"), tokenizer, END_ID, path)
     return token_store_index(spark, path)

@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 
 from riskframe.errors import MissingInputError, UnreadableInputError
 from riskframe.llm import queries
+from riskframe.llm.__main__ import main
 from riskframe.llm.rans import PRECISION, FrequencyTable
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.token_store import read_token_store, write_token_store
@@ -165,3 +166,10 @@ def test_queries_agree_with_the_library(spark, tiny_dir):
         start += len(ids)
     assert sorted(queries.token_counts(spark, tiny_dir).collect()) == counts
     assert sorted(queries.packed_token_ids(spark, tiny_dir).collect()) == packed
+
+
+def test_the_command_line_keeps_the_store(spark, tiny_dir, tmp_path):
+    paths = ["--data", tiny_dir, "--output", f"{tmp_path}/index", "--keep", f"{tmp_path}/store"]
+    main(["packed_token_ids", *paths])
+    index = queries.token_store_index(spark, f"{tmp_path}/store")
+    assert sorted(index.collect()) == sorted(spark.read.parquet(f"{tmp_path}/index").collect())
