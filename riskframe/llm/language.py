@@ -13,7 +13,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import TrainingDataError
@@ -131,9 +131,10 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with no language or no letter teach nothing.
 
-    A language's reference is one passage, from a hashed position, of each of its ``passages``
-    texts with the smallest hashes. Copies count once. The default bounds give some 10 MB of
-    automaton per language. More than ``max_languages`` different labels is an error.
+    A language's texts are hashed into ``passages`` slots, and its reference is one passage, from a
+    hashed position, of the first text in each. So copies count once, and no task gets a whole
+    language. The default bounds give some 10 MB of automaton per language. More than
+    ``max_languages`` different labels is an error.
     """
     rows = labelled.select("lang", whole_text()).where(F.col("lang").isNotNull())
     draw = F.xxhash64("text")
@@ -141,9 +142,8 @@ def fit_languages(
     drawn = rows.where(F.col("text").rlike(_LETTER)).select(
         "lang", draw.alias("draw"), F.substr("text", start, F.lit(passage_chars)).alias("passage")
     )
-    # Spark applies a limit on a rank before the shuffle too, so no task gets a whole language.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
-    chosen = drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= passages)
+    slots = drawn.groupBy("lang", F.pmod("draw", F.lit(passages)))
+    chosen = slots.agg(F.min(F.struct("draw", "passage"))["passage"].alias("passage"))
     grouped = chosen.groupBy("lang").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
     sample = sorted(grouped.take(max_languages + 1))
     if len(sample) > max_languages:
