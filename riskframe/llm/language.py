@@ -1,9 +1,9 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 A text is parsed greedily into the longest phrases that occur in a language's reference text. The
-number of phrases times the logarithm of the reference's length estimates the cross entropy, and
-the language with the least wins. Longest matches come from the reference's suffix automaton, built
-over lower-cased UTF-8 bytes so that its alphabet is bounded for every script.
+number of phrases times the bits that name one estimates the cross entropy, and the language with
+the least wins. Longest matches come from the reference's suffix automaton, built over lower-cased
+UTF-8 bytes so that its alphabet is bounded for every script.
 """
 
 from collections.abc import Mapping
@@ -115,7 +115,8 @@ class LanguageModel:
         """Each text's language, and the share of the runner-up's cost that it saves."""
         if not self.references:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        bits = np.log2([reference.length + 1 for reference in self.references.values()])
+        # A position and a byte. Without the byte, a tiny reference would be cheap for any text.
+        bits = 8 + np.log2([reference.length + 1 for reference in self.references.values()])
         costs = np.maximum(self.phrase_counts(texts), 1) * bits[:, None]
         best, second = np.sort([*costs, np.full(len(texts), np.inf)], axis=0)[:2]
         winners = np.array(list(self.references), object)[costs.argmin(axis=0)]

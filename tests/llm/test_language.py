@@ -44,6 +44,11 @@ def test_the_whole_text_decides_and_ties_go_to_the_first_language():
     assert 0 < scores[0] < 1 and scores[1:].tolist() == [0, 0]
 
 
+def test_a_language_with_almost_no_text_does_not_win_by_being_short():
+    references = {"big": Reference.of(prose(1, 2000).encode()), "tiny": Reference.of(b"q")}
+    assert LanguageModel(references).predict(pa.array([prose(2, 50)]))[0].tolist() == ["big"]
+
+
 def test_the_sample_is_bounded_and_ignores_partitioning(spark):
     docs = documents(spark, [prose(seed, 100) for seed in range(40)])
     one, other = (
