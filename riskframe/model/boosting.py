@@ -37,7 +37,7 @@ REPORT_EVERY = 100
 
 # Every partition ships a histogram per tree node, so beyond a few, partitions are kept large.
 _FEW_PARTITIONS = 8
-_MIN_VALUES_PER_PARTITION = 1_500_000
+_MIN_VALUES_PER_PARTITION = 100_000
 _MAX_VALUES_PER_PARTITION = 40_000_000
 # Bounds the Newton step of a badly mispredicted row at four log-odds.
 _MIN_TRUE_CLASS_PROBABILITY = 0.25
