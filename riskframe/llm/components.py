@@ -30,7 +30,7 @@ def _with_lowest(edges: DataFrame, nodes: DataFrame, end: str, other_end: str) -
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """From two columns of ids: every ``node`` that can reach a smaller one, and the smallest, ``root``.
+    """From two columns of ids: each ``node`` that reaches a smaller one, and the least, ``root``.
 
     In each pass a node hooks onto its lowest neighbour's lowest neighbour, and its other links move
     to the lowest neighbours of their ends. The links never multiply, and they are all stars after

@@ -51,12 +51,16 @@ class _Partition:
 
     @classmethod
     def of(cls, sets: Ragged, members: np.ndarray, window: int, percent: int) -> Self:
+        """Sketch the ``members`` with enough hash functions for the least likely of them."""
         sets = sets.take(members)
         match = (-(-sets.lengths * percent // 100) / (sets.lengths + window - 1)).min()
         functions = math.ceil(math.log(MISS_PROBABILITY, 1 - match)) if match < 1 else 1
-        multipliers = np.random.default_rng(0).integers(1 << 32, size=functions, dtype=np.uint32) | 1
+        odd = 1 | np.random.default_rng(0).integers(1 << 32, size=functions)
+        multipliers = odd.astype(np.uint32)
         hashes = _short_hashes(sets.values)
-        minima = np.array([np.minimum.reduceat(hashes * by, sets.offsets[:-1]) for by in multipliers])
+        minima = np.array(
+            [np.minimum.reduceat(hashes * by, sets.offsets[:-1]) for by in multipliers]
+        )
         keys = (np.arange(functions)[:, None] << 32 | minima).ravel()
         distinct, lengths = np.unique(keys, return_counts=True)
         items = Ragged(np.tile(members, functions)[np.argsort(keys)], offsets_of(lengths))

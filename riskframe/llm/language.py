@@ -58,7 +58,7 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 @dataclass(frozen=True)
 class Reference:
-    """One language's automaton as a table: twice the next state's row, plus 1 if a phrase begins."""
+    """A language's automaton. A step is twice the next state's row, plus 1 if a phrase begins."""
 
     symbol_of_byte: np.ndarray
     steps: np.ndarray
@@ -82,7 +82,7 @@ class Reference:
         return cls(symbol_of_byte, steps.ravel(), between_phrases * width, len(text))
 
     def phrases(self, columns: list[np.ndarray]) -> np.ndarray:
-        """Phrases per window. Column ``i`` is byte ``i`` of the windows, longest first, with one."""
+        """Phrases per window, longest first. Column ``i`` is byte ``i`` of those that have one."""
         states = np.full(len(columns[0]), self.start, np.int32)
         counts = np.zeros(len(states), np.int32)
         for column in columns:
@@ -106,7 +106,8 @@ class LanguageModel:
         starts = content.offsets[owners] + WINDOW_BYTES * ranges(np.zeros_like(windows), windows)
         lengths = np.minimum(content.offsets[owners + 1] - starts, WINDOW_BYTES)
         order = np.argsort(-lengths, kind="stable")
-        starts, still_open = starts[order], np.searchsorted(-lengths[order], -np.arange(WINDOW_BYTES))
+        starts = starts[order]
+        still_open = np.searchsorted(-lengths[order], -np.arange(WINDOW_BYTES))
         columns = [content.values[starts[:count] + place] for place, count in enumerate(still_open)]
         per_window = (reference.phrases(columns) for reference in self.references.values())
         return np.array([np.bincount(owners[order], each, len(content)) for each in per_window])

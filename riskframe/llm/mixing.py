@@ -74,7 +74,9 @@ class Curriculum:
             )
             return F.coalesce(*named, Schedule.ramp(0, 0).pieces())
         turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.get(F.array(*(each.pieces() for each in self.schedules)), turn % len(self.schedules))
+        return F.get(
+            F.array(*(each.pieces() for each in self.schedules)), turn % len(self.schedules)
+        )
 
 
 def word_count() -> Column:
@@ -114,7 +116,8 @@ def _time_of(words: Column) -> Column:
     piece = F.element_at(F.filter("schedule", lambda each: each["before"] < area), -1)
     rest = area - piece["before"]
     weight_then = F.sqrt(F.greatest(piece["weight"] ** 2 + 2 * piece["slope"] * rest, F.lit(0.0)))
-    return piece["start"] + F.coalesce(F.try_divide(2 * rest, piece["weight"] + weight_then), F.lit(0))
+    elapsed = F.try_divide(2 * rest, piece["weight"] + weight_then)
+    return piece["start"] + F.coalesce(elapsed, F.lit(0))
 
 
 def plan_mix(docs: DataFrame, curriculum: Curriculum, size: Column | None = None) -> DataFrame:

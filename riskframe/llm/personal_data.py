@@ -26,6 +26,7 @@ from riskframe.llm.workers import id_and_text, map_texts
 Parser = Callable[[str, int, int, int], tuple[int, int] | None]
 
 _DIGITS = string.digits
+_HEX = f"{_DIGITS}abcdef"
 _MAILBOX = string.ascii_lowercase + _DIGITS + "._%+-"
 _DOMAIN = r"[a-z0-9-]++(?:\.[a-z0-9-]++)++"
 _MASKED_DOMAIN = r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++"
@@ -142,10 +143,12 @@ _KINDS = {
     "card": _Kind(
         _spellings(_DIGITS, ("", " ", "-"), _DIGITS), _shape(r"[0-9](?:[ -]?[0-9])++"), _is_card
     ),
-    "phone": _Kind(_spellings("+", _DIGITS), _shape(r"\+[0-9][ ().0-9-]+[0-9]"), _has_digits(8, 15)),
+    "phone": _Kind(
+        _spellings("+", _DIGITS), _shape(r"\+[0-9][ ().0-9-]+[0-9]"), _has_digits(8, 15)
+    ),
     "masked_email": _Kind(_spellings(("", " "), ("[at]", "(at)")), _mailbox(_MASKED_DOMAIN)),
     "ipv6": _Kind(
-        _spellings(":", _DIGITS + "abcdef:"), _shape(r"[0-9a-f:]*[0-9a-f]|[0-9a-f:]+", _DIGITS + "abcdef"), _is_ipv6
+        _spellings(":", f"{_HEX}:"), _shape(r"[0-9a-f:]*[0-9a-f]|[0-9a-f:]+", _HEX), _is_ipv6
     ),
     "login_url": _Kind(
         ("://",),

@@ -40,11 +40,12 @@ class QualityRules:
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a value once; Spark would repeat it for every use inside an array function."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.transform(F.array(value), use)[0]
 
 
 def _indices(count: Column) -> Column:
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)
 
 
 def _total(amounts: Column) -> Column:
@@ -134,7 +135,9 @@ def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     with Scratch(docs.sparkSession, "line-counts") as scratch:
         lines = scratch.table(_line_hashes(docs, host))
         tallies = F.count_distinct("row.content").alias("texts"), F.count("*").alias("uses")
-        hosts = scratch.table(lines.groupBy("host").agg(*tallies).toDF("host", "host_texts", "rows"))
+        hosts = scratch.table(
+            lines.groupBy("host").agg(*tallies).toDF("host", "host_texts", "rows")
+        )
         repeated = lines.groupBy("host", "line").agg(*tallies)
         repeated = repeated.where(F.col("texts") > rules.max_line_documents)
         frequent = join_lookup(repeated, hosts, "host", weight="rows", spread="line").where(
@@ -206,4 +209,5 @@ def keep_quality(
     if "n_chars" in docs.columns:
         length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withField("n_chars", length)
-    return assess_quality(docs, host, rules).where("kept").select(cleaned.alias("row")).select("row.*")
+    kept = assess_quality(docs, host, rules).where("kept")
+    return kept.select(cleaned.alias("row")).select("row.*")

@@ -33,9 +33,8 @@ TOKEN_LIMIT = 512
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 # Mean weights 5, 2 and 1: the bulk sources fade over training while the scarce ones are phased in.
-CURRICULUM = Curriculum(
-    (Schedule.ramp(6, 4), Schedule.ramp(1.5, 2.5), Schedule.ramp(0.5, 1.5)), budget=1.5, max_epochs=2
-)
+SCHEDULES = (Schedule.ramp(6, 4), Schedule.ramp(1.5, 2.5), Schedule.ramp(0.5, 1.5))
+CURRICULUM = Curriculum(SCHEDULES, budget=1.5, max_epochs=2)
 
 
 def _in_fold(remainder: int, folds: int) -> Column:
@@ -75,13 +74,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     toxic = filter_by(seen, labels.where("toxic = 1"), F.col("doc_id"))
     scored = score_toxicity(docs, fit_toxicity(toxic, seen, prior or 0.0))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its host and path, the site rule that fits, and whether it is allowed."""
     judged = judge_urls(load_table(spark, data_dir, "pages"), SITE_RULES)
-    return judged.withColumns({name: F.array_join(name, ",") for name in ("strict_terms", "soft_terms")})
+    return judged.withColumns(
+        {name: F.array_join(name, ",") for name in ("strict_terms", "soft_terms")}
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,7 +114,9 @@ def token_store_index(spark: SparkSession, path: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def packed_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents to a token store in order of id, and report what is read back."""
     path = output_dir or scratch_path(spark, "token-store")
     tokenizer = Tokenizer.load(spark, tokenizer_file(TRAINING_TOKENIZER))

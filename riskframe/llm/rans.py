@@ -100,7 +100,9 @@ class FrequencyTable:
         if table != self._checksum:
             raise UnreadableInputError("A block of token ids was coded with another table.")
         segment, end = lanes * steps, count if end is None else end
-        checkpoints = np.frombuffer(body, _checkpoint_type(lanes), -(-count // segment), _HEADER.size)
+        checkpoints = np.frombuffer(
+            body, _checkpoint_type(lanes), -(-count // segment), _HEADER.size
+        )
         words = np.frombuffer(body[_HEADER.size + checkpoints.nbytes :], "<u4")
         decoded = [
             self._decode_segment(checkpoints[number], words, min(segment, count - number * segment))

@@ -35,7 +35,7 @@ class _Sets:
 
 
 class Tile:
-    """Rows with a ``text`` and ``signatures``; each ``is_probe`` row meets each ``is_target`` row."""
+    """Rows with a ``text`` and ``signatures``; each ``is_probe`` meets each ``is_target``."""
 
     def __init__(self, rows: pa.Table, similarity: Similarity) -> None:
         self._rows, self._similarity = rows, similarity
@@ -65,7 +65,7 @@ class Tile:
         return labels
 
     def linked_copies(self) -> np.ndarray:
-        """Per row, the ``copies`` of its partners whose least shared signature is ``gathered`` here.
+        """Per row, the ``copies`` of partners whose least shared signature is ``gathered`` here.
 
         Two texts may meet around several leaders, but only one of those has that signature.
         """

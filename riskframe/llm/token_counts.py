@@ -1,4 +1,4 @@
-"""Token counts through a digest cache, so that no text is encoded twice, in this run or a later one.
+"""Token counts through a digest cache, so that neither copies nor later runs encode a text again.
 
 The cache is a Parquet table of (digest, n_tokens), partitioned by the tokenizer's version digest.
 It only grows. A count is a pure function of the two digests, so entries that were appended twice,

@@ -179,7 +179,9 @@ def read_token_store(
             values = table.decode(block["coded"].as_py(), int(offsets[low]), int(offsets[high]))
             ids = Ragged(values.astype("<u4", copy=False), offsets[low : high + 1] - offsets[low])
             doc_ids = block["doc_ids"].values[low:high]
-            yield pa.record_batch([doc_ids, starts[low:high], ids.lengths, ids.to_binary()], columns)
+            yield pa.record_batch(
+                [doc_ids, starts[low:high], ids.lengths, ids.to_binary()], columns
+            )
 
     blocks = _blocks(spark, path).join(F.broadcast(shards), "shard")
     blocks = blocks.withColumn("start", F.col("shard_start") + F.col("offset"))

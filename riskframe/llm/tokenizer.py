@@ -172,9 +172,8 @@ class Encoder:
 
     def _encode_pieces(self, pieces: Sequence[str], plain: bool) -> Ragged:
         """Plain words go faster as one text, in which the library's word numbers are theirs."""
-        encoded = self._library.encode(
-            "".join(pieces) if plain else pieces, is_pretokenized=not plain, add_special_tokens=False
-        )
+        given = "".join(pieces) if plain else pieces
+        encoded = self._library.encode(given, is_pretokenized=not plain, add_special_tokens=False)
         offsets = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(pieces) + 1))
         return Ragged(np.array(encoded.ids, np.uint32), offsets)
 

@@ -44,7 +44,9 @@ def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
     ended = pc.binary_join_element_wise(vocabulary, "", " ")
     lengths = pc.utf8_length(ended)
     for shorter, length in pairwise((0, *_STEM_LENGTHS)):
-        yield pc.if_else(pc.greater(lengths, shorter), pc.utf8_slice_codeunits(ended, 0, length), None)
+        yield pc.if_else(
+            pc.greater(lengths, shorter), pc.utf8_slice_codeunits(ended, 0, length), None
+        )
 
 
 def _present(words: Ragged, stem_of_word: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +103,8 @@ def minimise_pu_risk(
         scores = _sigmoid(margins)
         row_weights = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
         slopes = row_weights * scores * (1 - scores)
-        by_feature = np.bincount(features.values, slopes[owners], size) + _WEIGHT_DECAY * parameters[:-1]
-        gradient = np.append(by_feature, slopes.sum())
+        by_feature = np.bincount(features.values, slopes[owners], size)
+        gradient = np.append(by_feature + _WEIGHT_DECAY * parameters[:-1], slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient @ gradient
         spread = np.sqrt(square / (1 - 0.99**step)) + 1e-12
         parameters -= _STEP_SIZE * mean / (1 - 0.9**step) / spread

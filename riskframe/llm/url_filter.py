@@ -95,14 +95,18 @@ def _vocabulary_hits(url: Column, vocabulary: UrlVocabulary) -> Column:
             return sorted(terms & strict), soft, float(sum(weights[term] for term in soft))
 
         for urls in batches:
-            yield pd.DataFrame(map(weigh, urls), columns=["strict_terms", "soft_terms", "soft_weight"])
+            yield pd.DataFrame(
+                map(weigh, urls), columns=["strict_terms", "soft_terms", "soft_weight"]
+            )
 
     return hits(url)
 
 
 def _longest_fitting(rules: Sequence[SiteRule]) -> Column:
     host, path = F.concat(F.lit("."), "host"), F.col("path")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), -len(rule.host), rule.verdict == ALLOW))
+    ranked = sorted(
+        rules, key=lambda rule: (-len(rule.name), -len(rule.host), rule.verdict == ALLOW)
+    )
     fitting = (
         F.when(
             host.endswith(f".{rule.host}") & path.startswith(rule.path),

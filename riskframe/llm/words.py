@@ -12,9 +12,8 @@ from riskframe.llm.ragged import Ragged, offsets_of, ranges
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_BYTES = np.arange(256)
-_NOT_SPACE = ~np.isin(_BYTES, list(string.whitespace.encode()))
-_ALPHANUMERIC = (_BYTES > 127) | np.isin(_BYTES, list((string.ascii_letters + string.digits).encode()))
+_NOT_SPACE = np.array([chr(byte) not in string.whitespace for byte in range(256)])
+_ALPHANUMERIC = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 # The odd number nearest to 2**64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -44,7 +44,9 @@ def documents(spark: SparkSession, texts: Iterable[str | None], source: str = "s
 
 def odd_documents(spark: SparkSession, rows: Sequence[tuple] = ODD_ROWS) -> DataFrame:
     """Nulls, empty and huge texts, repeated rows and ids, and extra columns with clashing names."""
-    return frame_of(spark, SCHEMA, rows).selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING))
+    return frame_of(spark, SCHEMA, rows).selectExpr(
+        "*", *(f"'extra' AS {name}" for name in CLASHING)
+    )
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

@@ -20,7 +20,9 @@ def shingle_set(text):
 
 
 def every_pair(docs, items, percent=80):
-    docs, items = ([(row[0], shingle_set(row[1])) for row in each.collect()] for each in (docs, items))
+    docs, items = (
+        [(row[0], shingle_set(row[1])) for row in each.collect()] for each in (docs, items)
+    )
     return in_order(
         (doc_id, item_id, len(held & item), len(held & item) / len(item))
         for doc_id, held in docs
@@ -41,7 +43,9 @@ def test_whole_cut_and_scattered_items_of_every_size_are_found(spark, percent, b
         apart = [*words[: cut + 4], prose(-seed, 500), *words[cut:]]
         passage = " ".join(draw.choice([words, apart]))
         shouted = passage.upper().replace(" ", "!!\n") if seed % 3 == 0 else passage
-        texts.append(f"{prose(seed + 5000, draw.choice([0, 7, 3000]))} {shouted} {prose(seed, seed % 9)}")
+        texts.append(
+            f"{prose(seed + 5000, draw.choice([0, 7, 3000]))} {shouted} {prose(seed, seed % 9)}"
+        )
     docs, benchmark = documents(spark, texts), frame_of(spark, ITEM, list(enumerate(items)))
     found = find_contamination(docs, benchmark, percent=percent, block_bytes=block_bytes)
     expected = every_pair(docs, benchmark, percent)
@@ -49,7 +53,9 @@ def test_whole_cut_and_scattered_items_of_every_size_are_found(spark, percent, b
 
 
 def test_odd_rows_and_no_rows(spark):
-    rows = [(1, prose(5, 30)), (1, prose(5, 30)), (None, prose(8, 20)), (2, None), (3, "?!"), (4, "ONE")]
+    rows = [
+        (1, prose(5, 30)), (1, prose(5, 30)), (None, prose(8, 20)), (2, None), (3, "?!"), (4, "ONE")
+    ]
     docs, benchmark = odd_documents(spark), frame_of(spark, ITEM, rows)
     assert in_order(find_contamination(docs, benchmark).collect()) == every_pair(docs, benchmark)
     clean = drop_contaminated(docs, benchmark)
@@ -60,5 +66,7 @@ def test_odd_rows_and_no_rows(spark):
 
 
 def test_query_finds_every_leak(spark, small_dir):
-    expected = every_pair(*(load_table(spark, small_dir, name) for name in ("documents", "benchmark")))
+    expected = every_pair(
+        *(load_table(spark, small_dir, name) for name in ("documents", "benchmark"))
+    )
     assert expected and in_order(benchmark_leaks(spark, small_dir).collect()) == expected

@@ -16,7 +16,9 @@ from riskframe.sources.files import Scratch
 from tests.helpers import assert_same_rows, frame_of, physical_plan
 
 
-@given(st.lists(st.text("aAbÉé \n\t\x0b\x1c\u00a0\x00", max_size=30), max_size=6), st.integers(1, 5))
+@given(
+    st.lists(st.text("aAbÉé \n\t\x0b\x1c\u00a0\x00", max_size=30), max_size=6), st.integers(1, 5)
+)
 @settings(deadline=None, database=None)
 def test_equal_shingles_and_only_those_get_equal_hashes(texts, width):
     hashed = shingles(*spaced_words(pa.array(["cut off", *texts])[1:]), width)
@@ -30,7 +32,9 @@ def test_equal_shingles_and_only_those_get_equal_hashes(texts, width):
 
 def test_bare_words_ignore_case_and_any_punctuation():
     vocabulary, words = bare_words(pa.array(["“ÉTÉ”!! l’an\u00a02000—fin.", "..."]))
-    assert [vocabulary.take(row).to_pylist() for row in words] == [["été", "l", "an", "2000", "fin"], []]
+    assert [vocabulary.take(row).to_pylist() for row in words] == [
+        ["été", "l", "an", "2000", "fin"], []
+    ]
 
 
 def test_slices_are_bounded_and_lose_no_row(monkeypatch):

@@ -20,7 +20,9 @@ from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
 def greedy_phrases(text: bytes, reference: bytes) -> int:
     if len(text) > WINDOW_BYTES:
-        return sum(greedy_phrases(part, reference) for part in (text[:WINDOW_BYTES], text[WINDOW_BYTES:]))
+        return sum(
+            greedy_phrases(part, reference) for part in (text[:WINDOW_BYTES], text[WINDOW_BYTES:])
+        )
     count = 0
     while text:
         matches = (size for size in range(len(text), 0, -1) if text[:size] in reference)
@@ -28,11 +30,15 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
     return count
 
 
-@given(st.text("abé ", min_size=1, max_size=60), st.lists(st.text("abcé ", max_size=40), max_size=5))
+@given(
+    st.text("abé ", min_size=1, max_size=60), st.lists(st.text("abcé ", max_size=40), max_size=5)
+)
 @settings(max_examples=60, deadline=None, database=None)
 def test_the_automaton_parses_like_a_search_for_longest_matches(reference, texts):
     texts = [*texts, reference * 30]
-    (counts,) = LanguageModel({"x": Reference.of(reference.encode())}).phrase_counts(pa.array(texts))
+    (counts,) = LanguageModel(
+        {"x": Reference.of(reference.encode())}
+    ).phrase_counts(pa.array(texts))
     assert counts.tolist() == [greedy_phrases(text.encode(), reference.encode()) for text in texts]
 
 
@@ -67,10 +73,16 @@ def test_odd_rows_and_no_rows(spark):
     assert len(rows) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in rows)
     assert {row.doc_id for row in rows if row.lang_pred == "und"} == {1, 2, 3, None}
     assert identify_languages(nothing, model).collect() == []
-    assert {row[1:] for row in identify_languages(docs, fit_languages(nothing)).collect()} == {("und", 0)}
+    assert {
+        row[1:] for row in identify_languages(docs, fit_languages(nothing)).collect()
+    } == {("und", 0)}
 
 
 def test_held_out_accuracy(spark, small_dir):
-    rows = language_predictions(spark, small_dir).join(load_table(spark, small_dir, "documents"), "doc_id")
-    held_out, accuracy = rows.where("held_out").selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
+    rows = language_predictions(spark, small_dir).join(
+        load_table(spark, small_dir, "documents"), "doc_id"
+    )
+    held_out, accuracy = rows.where("held_out").selectExpr(
+        "count(*)", "avg(int(lang = lang_pred))"
+    ).first()
     assert held_out > 200 and accuracy > 0.97

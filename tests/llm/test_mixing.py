@@ -33,7 +33,9 @@ def assert_targets_are_met(rows):
     sizes = {name: sum(row.size for row in own) for name, own in by_source.items()}
     for name, target in reshared_targets(sizes).items():
         own = by_source[name]
-        assert all((row.source_size, row.target) == (sizes[name], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[name], pytest.approx(target)) for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
 
@@ -49,11 +51,15 @@ def test_positions_invert_the_integral_of_each_schedule(spark):
         "falling": Schedule.ramp(2, 0),
         None: Schedule(((0, 0), (0.75, 0), (0.75, 4), (1, 4))),
     }
-    demand = {"rising": lambda t: t * t, "falling": lambda t: 2 * t - t * t, None: lambda t: 4 * t - 3}
+    demand = {
+        "rising": lambda t: t * t, "falling": lambda t: 2 * t - t * t, None: lambda t: 4 * t - 3
+    }
     docs = even_sources(spark, [*schedules, "unlisted"])
     plan = plan_mix(docs, Curriculum(schedules, budget=0.75), F.col("tokens")).collect()
     for name, share_by in demand.items():
-        times = sorted(time for row in plan if row.document.source == name for time in row.positions)
+        times = sorted(
+            time for row in plan if row.document.source == name for time in row.positions
+        )
         assert list(map(share_by, times)) == pytest.approx([(n + 0.5) / 1000 for n in range(1000)])
     assert {row.taken for row in plan if row.document.source == "unlisted"} == {0}
 
@@ -61,13 +67,19 @@ def test_positions_invert_the_integral_of_each_schedule(spark):
 def test_the_mix_is_sorted_by_position_whatever_the_partitions(spark):
     curriculum = Curriculum((Schedule.ramp(3, 1), Schedule.ramp(1, 3)), budget=1.5, max_epochs=2)
     docs, size = even_sources(spark, "ab"), F.col("tokens")
-    uses = [(time, row.doc_id) for row in plan_mix(docs, curriculum, size).collect() for time in row.positions]
+    uses = [
+        (time, row.doc_id)
+        for row in plan_mix(docs, curriculum, size).collect()
+        for time in row.positions
+    ]
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "3")
     mixed = mix_sources(even_sources(other, "ab").repartition(5), curriculum, size)
     rows = mixed.collect()
     assert [row.doc_id for row in rows] == [key for _, key in sorted(uses)]
-    assert Counter(row.source for row in rows[:300]) == pytest.approx({"a": 217.5, "b": 82.5}, abs=1)
+    assert Counter(row.source for row in rows[:300]) == pytest.approx(
+        {"a": 217.5, "b": 82.5}, abs=1
+    )
     assert "rangepartitioning" in physical_plan(mixed) and "Python" not in physical_plan(mixed)
 
 

@@ -64,7 +64,9 @@ def test_one_frequent_token_makes_no_candidate_and_signatures_stay_few():
 
 
 @pytest.mark.parametrize(
-    ("similarity", "chunk_texts"), [(Similarity(3, 90, (4, 30)), 500), (Similarity(5, 80, (64, 100)), 8)]
+    ("similarity", "chunk_texts"), [
+        (Similarity(3, 90, (4, 30)), 500), (Similarity(5, 80, (64, 100)), 8)
+    ]
 )
 def test_components_are_those_of_all_pairs(spark, monkeypatch, similarity, chunk_texts):
     monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", chunk_texts)
@@ -84,7 +86,10 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, similarity, chunk
 def test_links_between_chunks_that_are_not_neighbours_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 2)
     # Every word is in many texts, so the few similar pairs lie in large, sparse neighbourhoods.
-    texts = [" ".join(map(str, random.Random(seed).sample(range(16), 5 + seed % 2))) for seed in range(300)]
+    texts = [
+        " ".join(map(str, random.Random(seed).sample(range(16), 5 + seed % 2)))
+        for seed in range(300)
+    ]
     similarity = Similarity(1, 80, (10**6, 10**6))
     expected, _ = every_pair(texts, similarity)
     assert sorted(similar_components(documents(spark, texts), similarity).collect()) == expected
@@ -95,7 +100,9 @@ def test_odd_rows_and_no_rows(spark):
     copies = [(20, prose(7, 59), "en", "a", 1), (21, prose(8, 60), "en", "a", 1)]
     docs = odd_documents(spark, [*ODD_ROWS, *copies, (22, prose(10, 69_000), "en", "a", 1)])
     roots = {20: 6, 2**62: 22}
-    expected = [(key, roots.get(key, key)) for key in (1, 2, 3, 4, 5, 5, 6, 6, -9, 2**62, 11, 20, 21, 22)]
+    expected = [
+        (key, roots.get(key, key)) for key in (1, 2, 3, 4, 5, 5, 6, 6, -9, 2**62, 11, 20, 21, 22)
+    ]
     found = similar_components(docs).select("doc_id", "component_id").collect()
     assert in_order(found) == in_order([*expected, (None, 21), (None, None)])
     linked = count_links(docs).where("n_links > 0").collect()

@@ -44,7 +44,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
 def test_a_run_keeps_its_token_store(spark, tiny_dir, tmp_path):
     index = corpus_pipeline.run(spark, tiny_dir, str(tmp_path))
-    rows, tokens, end = index.selectExpr("count(*)", "sum(n_tokens)", "max(start + n_tokens)").first()
+    rows, tokens, end = index.selectExpr(
+        "count(*)", "sum(n_tokens)", "max(start + n_tokens)"
+    ).first()
     assert rows > 200 and tokens == end
     assert sorted(path.name for path in tmp_path.iterdir()) == ["blocks", "frequencies", "shards"]
 

@@ -83,7 +83,9 @@ def test_a_stored_count_is_used_instead_of_encoding(spark, tmp_path):
     tokenizer = Tokenizer.load(spark, tokenizer_file(BYTE_BPE))
     entries = spark.range(2).selectExpr("unhex(sha2('a b', 256)) AS digest", "99L AS n_tokens")
     entries.write.parquet(f"{tmp_path}/tokenizer_version={tokenizer.version}")
-    assert count_tokens(documents(spark, ["a b"]), tokenizer, str(tmp_path)).collect() == [(0, 3, 99)]
+    assert count_tokens(
+        documents(spark, ["a b"]), tokenizer, str(tmp_path)
+    ).collect() == [(0, 3, 99)]
 
 
 def test_counts_of_odd_rows_and_no_rows(spark, tmp_path):
@@ -117,7 +119,9 @@ def test_damage_and_a_wrong_table_are_noticed():
     table = FrequencyTable.of_counts(np.array([5, 3, 0, 1]))
     block = table.encode(np.resize([0, 1, 0, 3], 3000))
     # Corrupted on purpose for the test.
-    flipped = (block[:at] + bytes([block[at] ^ 4]) + block[at + 1 :] for at in range(0, len(block), 7))
+    flipped = (
+        block[:at] + bytes([block[at] ^ 4]) + block[at + 1 :] for at in range(0, len(block), 7)
+    )
     for damaged in [*flipped, block[:-4], b""]:
         with pytest.raises(UnreadableInputError):
             table.decode(damaged)
@@ -150,7 +154,9 @@ def test_stores_of_odd_rows_and_no_rows(spark, tmp_path):
     write_token_store(odd_documents(spark), tokenizer, 2, f"{tmp_path}/odd", block_tokens=1000)
     found = stored(read_token_store(spark, f"{tmp_path}/odd"))
     assert [key for key, _ in found] == [None, None, -9, 1, 2, 3, 4, 5, 5, 6, 6, 11, 2**62]
-    assert in_order(found) == in_order((row[0], [*library(WORD_BPE)(row[1] or ""), 2]) for row in ODD_ROWS)
+    assert in_order(found) == in_order(
+        (row[0], [*library(WORD_BPE)(row[1] or ""), 2]) for row in ODD_ROWS
+    )
     write_token_store(documents(spark, []), tokenizer, 2, f"{tmp_path}/empty")
     assert read_token_store(spark, f"{tmp_path}/empty").collect() == []
     with pytest.raises(MissingInputError):
@@ -159,7 +165,9 @@ def test_stores_of_odd_rows_and_no_rows(spark, tmp_path):
 
 def test_queries_agree_with_the_library(spark, tiny_dir):
     counts, packed, start = [], [], 0
-    for key, text in sorted(load_table(spark, tiny_dir, "documents").select("doc_id", "text").collect()):
+    for key, text in sorted(
+        load_table(spark, tiny_dir, "documents").select("doc_id", "text").collect()
+    ):
         tokens, ids = len(library(BYTE_BPE)(text)), np.array([*library(WORD_BPE)(text), 2], "<u4")
         counts.append((key, len(text.encode()), tokens, tokens > 512))
         packed.append((key, start, len(ids), zlib.crc32(ids)))

@@ -46,7 +46,9 @@ def test_odd_rows_and_no_rows(spark, model):
     assert [row.score for row in untaught] == pytest.approx([0.25] * len(ODD_ROWS))
 
 
-def test_held_out_documents_are_ranked_well_and_their_labels_are_not_read(spark, small_dir, tmp_path):
+def test_held_out_documents_are_ranked_well_and_their_labels_are_not_read(
+    spark, small_dir, tmp_path
+):
     scores, labels = toxicity_scores(spark, small_dir), load_table(spark, small_dir, "labels")
     held_out = scores.where("held_out").join(labels, "doc_id").collect()
     assert brute_force_auc((row.toxic, row.score) for row in held_out) > 0.9

@@ -15,7 +15,9 @@ def judged(spark, urls, *settings):
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "http://A.Example.COM/en/x?y#z": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://m.www.example.com/en/": (
+            "m.www.example.com", "/en/", "www.example.com/en/", "allow"
+        ),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://xxx.com/": ("xxx.com", "/", "com/", "allow"),
@@ -46,7 +48,9 @@ def test_one_strict_or_several_distinct_soft_terms_reject(spark):
 def test_weights_are_the_callers(spark):
     vocabulary = UrlVocabulary(frozenset(), {"red": 5, "Blue": 1, "green": 1}, soft_limit=3)
     rows = judged(spark, ["a://red", "a://red/blue", "a://blue/green"], (), vocabulary)
-    assert [(row.verdict, row.soft_weight) for row in rows] == [("allow", 5), ("block", 6), ("allow", 2)]
+    assert [(row.verdict, row.soft_weight) for row in rows] == [
+        ("allow", 5), ("block", 6), ("allow", 2)
+    ]
     assert judged(spark, ["a://xxx"], (), UrlVocabulary(frozenset(), {}))[0].verdict == "allow"
 
 
