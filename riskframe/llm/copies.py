@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.joins import filter_by
+from riskframe.llm.joins import filter_by, join_lookup
 from riskframe.llm.workers import id_and_text
 
+# What a row takes beside its text.
+_ROW_BYTES = 64
+
 
 def _with_digest(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -34,3 +37,15 @@ def row_key() -> Column:
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``digest`` of the documents in a stored list of ids and digests."""
     return filter_by(_with_digest(docs), wanted, row_key())
+
+
+def without_bulk_copies(docs: DataFrame, texts: DataFrame, max_bytes: int) -> DataFrame:
+    """Rows as in :func:`texts_of` that are safe to shuffle by digest, given the stored originals.
+
+    A text whose further copies take more than ``max_bytes`` keeps only its first. Such texts are
+    few, so unlike a filter to all first copies, this needs no shuffle of its own.
+    """
+    bulky = texts.where(f"(copies - 1) * (n_bytes + {_ROW_BYTES}) > {max_bytes}")
+    firsts = bulky.selectExpr("digest", "doc_id AS first", "copies")
+    marked = join_lookup(_with_digest(docs), firsts, "digest", "copies", "doc_id", how="left")
+    return marked.where("copies IS NULL OR doc_id <=> first").select("doc_id", "text", "digest")

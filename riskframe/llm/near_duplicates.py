@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.copies import digests, originals, row_key, texts_of
+from riskframe.llm.copies import digests, originals, row_key, texts_of, without_bulk_copies
 from riskframe.llm.joins import filter_by, join_lookup
-from riskframe.llm.prefixes import Similarity, prefix_signatures
+from riskframe.llm.prefixes import BATCH_BYTES, Similarity, prefix_signatures
 from riskframe.llm.tiles import Tile
 from riskframe.llm.workers import arrow_schema
 from riskframe.sources.files import Scratch, materialize
@@ -58,7 +58,9 @@ def _every(chunks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(chunks) - 1))
 
 
-def _seated(members: DataFrame, row: Column, column: Column, probe: Column | bool, target: Column | bool) -> DataFrame:
+def _seated(
+    members: DataFrame, row: Column, column: Column, probe: Column | bool, target: Column | bool
+) -> DataFrame:
     return members.select(
         "leader",
         "member",
@@ -79,7 +81,9 @@ def _neighbourhoods(signed: DataFrame, scratch: Scratch) -> DataFrame:
         "n_shingles",
         F.explode("signatures").alias("signature"),
     )
-    lists = postings.groupBy("signature").agg(F.min("member").alias("leader"), F.count("*").alias("n"))
+    lists = postings.groupBy("signature").agg(
+        F.min("member").alias("leader"), F.count("*").alias("n")
+    )
     lists = scratch.table(lists.where("n > 1"))
     led = join_lookup(postings, lists, "signature", weight="n", spread="member")
     members = led.groupBy("leader", "member", "label", "n_shingles")
@@ -123,10 +127,13 @@ def _prefixes(
 ) -> DataFrame:
     """The stored signatures of the distinct ``texts``."""
     (total_bytes,) = texts.agg(F.sum("n_bytes")).first()
-    return scratch.table(prefix_signatures(texts_of(docs, texts), total_bytes or 0, similarity))
+    thinned = without_bulk_copies(docs, texts, BATCH_BYTES // 4)
+    return scratch.table(prefix_signatures(thinned, total_bytes or 0, similarity))
 
 
-def _roots(docs: DataFrame, prefixes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _roots(
+    docs: DataFrame, prefixes: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     signed = _signed(prefixes)
     members = _neighbourhoods(signed, scratch)
     texts = texts_of(docs, signed).select(row_key().alias("member"), "text")

@@ -34,7 +34,7 @@ _MOST_TEXTS = np.iinfo(np.uint32).max
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link when their sets of ``width``-word shingles have a Jaccard index of ``percent``.
+    """Two texts link when their ``width``-word shingles have a Jaccard index of ``percent``.
 
     ``class_limits`` are the numbers of texts from which a token is indexed in pairs, and in
     triples. They change the work, never the result.
@@ -68,7 +68,9 @@ def _combinations(tokens: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
     return hashes
 
 
-def _extended_prefix(tokens: np.ndarray, classes: np.ndarray, needed: int, parts: int) -> np.ndarray:
+def _extended_prefix(
+    tokens: np.ndarray, classes: np.ndarray, needed: int, parts: int
+) -> np.ndarray:
     """The signatures of the shortest prefix with ``needed`` tokens beyond ``k - 1`` per group."""
     groups = classes * parts + (tokens % parts).astype(np.int64)
     by_group = np.argsort(groups, kind="stable")
@@ -109,13 +111,14 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, similarity: Similarity) -
     return sorted_distinct(np.concatenate(found))
 
 
-def _without_repeats(batch: pa.Table) -> pa.Table:
+def _first_copies(batch: pa.Table) -> pa.Table:
+    batch = batch.sort_by("doc_id")
     digests = batch["digest"].combine_chunks()
     return batch.take(pc.index_in(pc.unique(digests), value_set=digests))
 
 
 def prefix_signatures(texts: DataFrame, total_bytes: int, similarity: Similarity) -> DataFrame:
-    """Per distinct (doc_id, digest, text): its ``n_shingles`` and its ``signatures``."""
+    """Per distinct text: its least ``doc_id``, ``digest``, ``n_shingles`` and ``signatures``."""
     spark = texts.sparkSession
     ship_package(spark)
     parts = max(math.ceil(total_bytes / BATCH_BYTES), spark.sparkContext.defaultParallelism)
@@ -127,11 +130,13 @@ def prefix_signatures(texts: DataFrame, total_bytes: int, similarity: Similarity
         return Ragged(sets.values % np.uint64(parts << 32), sets.offsets)
 
     def count_in_batch(batch: pa.Table) -> pa.Table:
-        tokens, counts = np.unique(tokens_of(batch).values, return_counts=True)
+        tokens, counts = np.unique(tokens_of(_first_copies(batch)).values, return_counts=True)
         buckets, lengths = np.unique(tokens >> np.uint64(32), return_counts=True)
         packed = (Ragged(each.astype(np.uint32), offsets_of(lengths)) for each in (tokens, counts))
         own = np.full(len(buckets), batch["batch"][0].as_py())
-        return pa.table([own, buckets, *(each.to_binary() for each in packed)], schema=counts_schema)
+        return pa.table(
+            [own, buckets, *(each.to_binary() for each in packed)], schema=counts_schema
+        )
 
     def add_up_bucket(asked: pa.Table) -> pa.Table:
         keys, counts = (Ragged.of_bytes(asked[name], np.uint32) for name in ("keys", "counts"))
@@ -144,7 +149,7 @@ def prefix_signatures(texts: DataFrame, total_bytes: int, similarity: Similarity
         return pa.table(columns, schema=counts_schema).filter(np.diff(offsets) > 0)
 
     def sign_batch(batch: pa.Table, totals: pa.Table) -> pa.Table:
-        batch = _without_repeats(batch)
+        batch = _first_copies(batch)
         tokens, totals = tokens_of(batch), totals.sort_by("bucket")
         keys, counts = (Ragged.of_bytes(totals[name], np.uint32) for name in ("keys", "counts"))
         buckets = totals["bucket"].to_numpy().astype(np.uint64)
