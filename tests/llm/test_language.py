@@ -36,9 +36,8 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
 @settings(max_examples=60, deadline=None, database=None)
 def test_the_automaton_parses_like_a_search_for_longest_matches(reference, texts):
     texts = [*texts, reference * 30]
-    (counts,) = LanguageModel(
-        {"x": Reference.of(reference.encode())}
-    ).phrase_counts(pa.array(texts))
+    model = LanguageModel({"x": Reference.of(reference.encode())})
+    (counts,) = model.phrase_counts(pa.array(texts))
     assert counts.tolist() == [greedy_phrases(text.encode(), reference.encode()) for text in texts]
 
 

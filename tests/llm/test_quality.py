@@ -70,8 +70,7 @@ def test_query_counts_as_sql_does(spark, small_dir, tmp_path):
     table = pa.table({"doc_id": range(301), "text": [*texts, None], "source": ["a"] * 301})
     pq.write_table(table, tmp_path / "documents.parquet")
     for folder in (small_dir, str(tmp_path)):
-        expected, verdicts = run_sql(
-            folder, load_sql("text_statistics")
-        ), quality_verdicts(spark, folder)
+        expected = run_sql(folder, load_sql("text_statistics"))
+        verdicts = quality_verdicts(spark, folder)
         assert_same_rows(verdicts.select(expected.column_names), expected)
         assert verdicts.where("base_failed AND kept").isEmpty()

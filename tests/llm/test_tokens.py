@@ -83,9 +83,8 @@ def test_a_stored_count_is_used_instead_of_encoding(spark, tmp_path):
     tokenizer = Tokenizer.load(spark, tokenizer_file(BYTE_BPE))
     entries = spark.range(2).selectExpr("unhex(sha2('a b', 256)) AS digest", "99L AS n_tokens")
     entries.write.parquet(f"{tmp_path}/tokenizer_version={tokenizer.version}")
-    assert count_tokens(
-        documents(spark, ["a b"]), tokenizer, str(tmp_path)
-    ).collect() == [(0, 3, 99)]
+    counted = count_tokens(documents(spark, ["a b"]), tokenizer, str(tmp_path))
+    assert counted.collect() == [(0, 3, 99)]
 
 
 def test_counts_of_odd_rows_and_no_rows(spark, tmp_path):
