@@ -16,6 +16,7 @@ from riskframe.llm.token_store import read_token_store, write_token_store
 from riskframe.llm.tokenizer import Tokenizer, tokenizer_file
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
+from riskframe.operators.partitioning import across_cores
 from riskframe.sources.files import materialize, scratch_path
 from riskframe.sources.tables import load_table
 
@@ -37,6 +38,10 @@ SCHEDULES = (Schedule.ramp(6, 4), Schedule.ramp(1.5, 2.5), Schedule.ramp(0.5, 1.
 CURRICULUM = Curriculum(SCHEDULES, budget=1.5, max_epochs=2)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(load_table(spark, data_dir, "documents"), "doc_id")
+
+
 def _in_fold(remainder: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
@@ -50,7 +55,7 @@ def _listed(spans: Column) -> Column:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its e-mail, IP, card and phone counts, their digest, and all spans found."""
-    found = find_personal_data(load_table(spark, data_dir, "documents"))
+    found = find_personal_data(_documents(spark, data_dir))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -68,7 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The labels supply the confirmed toxic documents and the class prior; all text is unlabelled.
     """
-    docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    docs, held_out = _documents(spark, data_dir), _in_fold(1, 3)
     labels, seen = load_table(spark, data_dir, "labels").where(~held_out), docs.where(~held_out)
     (prior,) = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()
     toxic = filter_by(seen, labels.where("toxic = 1"), F.col("doc_id"))
@@ -90,22 +95,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per document: its bytes and tokens. The cache of counts is kept in ``output_dir``."""
     tokenizer = Tokenizer.load(spark, tokenizer_file(COUNTING_TOKENIZER))
-    docs = load_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     counts = count_tokens(docs, tokenizer, output_dir or scratch_path(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its language, by a model that never saw the held-out quarter."""
-    docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, 4)
     predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item of which it holds 80% of the five-word shingles."""
-    docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark)
+    return find_contamination(_documents(spark, data_dir), load_table(spark, data_dir, "benchmark"))
 
 
 def token_store_index(spark: SparkSession, path: str) -> DataFrame:
@@ -120,18 +124,18 @@ def packed_token_ids(
     """Write all documents to a token store in order of id, and report what is read back."""
     path = output_dir or scratch_path(spark, "token-store")
     tokenizer = Tokenizer.load(spark, tokenizer_file(TRAINING_TOKENIZER))
-    write_token_store(load_table(spark, data_dir, "documents"), tokenizer, END_ID, path)
+    write_token_store(_documents(spark, data_dir), tokenizer, END_ID, path)
     return token_store_index(spark, path)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the group that it is linked to at 90% Jaccard on three-word shingles."""
-    return similar_components(load_table(spark, data_dir, "documents"), CLOSE_COPIES)
+    return similar_components(_documents(spark, data_dir), CLOSE_COPIES)
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, in order of first use: the words that the mix takes of it, and when."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     sizes = materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
     plan = plan_mix(sizes, CURRICULUM, F.col("size")).select(
         "doc_id",
@@ -147,7 +151,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: word and repetition counts, boilerplate removed, and whether it is kept."""
-    return assess_quality(load_table(spark, data_dir, "documents")).select(
+    return assess_quality(_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
