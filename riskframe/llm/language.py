@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is parsed greedily into the longest phrases that occur in a language's reference text. The
+A text is parsed greedily into the longest phrases that occur in a language's exemplar text. The
 number of phrases times the bits that name one estimates the cross entropy, and the language with
-the least wins. Longest matches come from the reference's suffix automaton, built over lower-cased
+the least wins. Longest matches come from the exemplar's suffix automaton, built over lower-cased
 UTF-8 bytes so that its alphabet is bounded for every script.
 """
 
@@ -57,7 +57,7 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 
 @dataclass(frozen=True)
-class Reference:
+class Exemplar:
     """A language's automaton. A step is twice the next state's row, plus 1 if a phrase begins."""
 
     symbol_of_byte: np.ndarray
@@ -94,9 +94,9 @@ class Reference:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A reference for each language."""
+    """An exemplar for each language."""
 
-    references: Mapping[str, Reference]
+    exemplars: Mapping[str, Exemplar]
 
     def phrase_counts(self, texts: pa.Array) -> np.ndarray:
         """For each language, the phrases that each whole text needs."""
@@ -109,18 +109,18 @@ class LanguageModel:
         starts = starts[order]
         still_open = np.searchsorted(-lengths[order], -np.arange(WINDOW_BYTES))
         columns = [content.values[starts[:count] + place] for place, count in enumerate(still_open)]
-        per_window = (reference.phrases(columns) for reference in self.references.values())
+        per_window = (exemplar.phrases(columns) for exemplar in self.exemplars.values())
         return np.array([np.bincount(owners[order], each, len(content)) for each in per_window])
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language, and the share of the runner-up's cost that it saves."""
-        if not self.references:
+        if not self.exemplars:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        # A position and a byte. Without the byte, a tiny reference would be cheap for any text.
-        bits = 8 + np.log2([reference.length + 1 for reference in self.references.values()])
+        # A position and a byte. Without the byte, a tiny exemplar would be cheap for any text.
+        bits = 8 + np.log2([exemplar.length + 1 for exemplar in self.exemplars.values()])
         costs = np.maximum(self.phrase_counts(texts), 1) * bits[:, None]
         best, second = np.sort([*costs, np.full(len(texts), np.inf)], axis=0)[:2]
-        winners = np.array(list(self.references), object)[costs.argmin(axis=0)]
+        winners = np.array(list(self.exemplars), object)[costs.argmin(axis=0)]
         has_letter = np.array(pc.match_substring_regex(texts, _LETTER), bool)
         return np.where(has_letter, winners, UNDETERMINED), has_letter * (1 - best / second)
 
@@ -133,7 +133,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with no language or no letter teach nothing.
 
-    A language's texts are hashed into ``passages`` slots, and its reference is one passage, from a
+    A language's texts are hashed into ``passages`` slots, and its exemplar is one passage, from a
     hashed position, of the first text in each. So copies count once, and no task gets a whole
     language. The default bounds give some 10 MB of automaton per language. More than
     ``max_languages`` different labels is an error.
@@ -152,7 +152,7 @@ def fit_languages(
         raise TrainingDataError(f"The labels name more than {max_languages} languages.")
     texts = pc.utf8_lower(pa.array(["\n".join(row.passages) for row in sample], pa.string()))
     pairs = zip(sample, texts.to_pylist(), strict=True)
-    return LanguageModel({row.lang: Reference.of(text.encode()) for row, text in pairs})
+    return LanguageModel({row.lang: Exemplar.of(text.encode()) for row, text in pairs})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

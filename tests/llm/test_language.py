@@ -9,7 +9,7 @@ from riskframe.errors import TrainingDataError
 from riskframe.llm.language import (
     WINDOW_BYTES,
     LanguageModel,
-    Reference,
+    Exemplar,
     fit_languages,
     identify_languages,
 )
@@ -18,14 +18,14 @@ from riskframe.sources.tables import load_table
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
 
-def greedy_phrases(text: bytes, reference: bytes) -> int:
+def greedy_phrases(text: bytes, exemplar: bytes) -> int:
     if len(text) > WINDOW_BYTES:
         return sum(
-            greedy_phrases(part, reference) for part in (text[:WINDOW_BYTES], text[WINDOW_BYTES:])
+            greedy_phrases(part, exemplar) for part in (text[:WINDOW_BYTES], text[WINDOW_BYTES:])
         )
     count = 0
     while text:
-        matches = (size for size in range(len(text), 0, -1) if text[:size] in reference)
+        matches = (size for size in range(len(text), 0, -1) if text[:size] in exemplar)
         text, count = text[next(matches, 1) :], count + 1
     return count
 
@@ -34,15 +34,15 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
     st.text("abé ", min_size=1, max_size=60), st.lists(st.text("abcé ", max_size=40), max_size=5)
 )
 @settings(max_examples=60, deadline=None, database=None)
-def test_the_automaton_parses_like_a_search_for_longest_matches(reference, texts):
-    texts = [*texts, reference * 30]
-    model = LanguageModel({"x": Reference.of(reference.encode())})
+def test_the_automaton_parses_like_a_search_for_longest_matches(exemplar, texts):
+    texts = [*texts, exemplar * 30]
+    model = LanguageModel({"x": Exemplar.of(exemplar.encode())})
     (counts,) = model.phrase_counts(pa.array(texts))
-    assert counts.tolist() == [greedy_phrases(text.encode(), reference.encode()) for text in texts]
+    assert counts.tolist() == [greedy_phrases(text.encode(), exemplar.encode()) for text in texts]
 
 
 def test_the_whole_text_decides_and_ties_go_to_the_first_language():
-    same, other = Reference.of(b"abab baba"), Reference.of(b"xyxy yxyx")
+    same, other = Exemplar.of(b"abab baba"), Exemplar.of(b"xyxy yxyx")
     texts = pa.array(["abab " * 2000 + "XYXY " * 9000, "abab", "12 !"])
     languages, scores = LanguageModel({"aa": same, "ab": same, "xy": other}).predict(texts)
     assert languages.tolist() == ["xy", "aa", "und"]
@@ -50,14 +50,14 @@ def test_the_whole_text_decides_and_ties_go_to_the_first_language():
 
 
 def test_a_language_with_almost_no_text_does_not_win_by_being_short():
-    references = {"big": Reference.of(prose(1, 2000).encode()), "tiny": Reference.of(b"q")}
-    assert LanguageModel(references).predict(pa.array([prose(2, 50)]))[0].tolist() == ["big"]
+    exemplars = {"big": Exemplar.of(prose(1, 2000).encode()), "tiny": Exemplar.of(b"q")}
+    assert LanguageModel(exemplars).predict(pa.array([prose(2, 50)]))[0].tolist() == ["big"]
 
 
 def test_the_sample_is_bounded_and_ignores_partitioning(spark):
     docs = documents(spark, [prose(seed, 100) for seed in range(40)])
     one, other = (
-        fit_languages(each, passages=5, passage_chars=20).references["en"]
+        fit_languages(each, passages=5, passage_chars=20).exemplars["en"]
         for each in (docs, docs.repartition(7))
     )
     assert one.length == 5 * 20 + 4 and one.steps.tolist() == other.steps.tolist()
