@@ -36,7 +36,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert outputs[1].where("text LIKE '%cookies%'").isEmpty()
     assert good - distinct == Counter([5, 201])
     assert distinct - clean == Counter([202])
-    assert mixed == packed and mixed.keys() <= clean.keys() and max(mixed.values()) == 2
+    assert mixed == packed and mixed.keys() <= clean.keys()
+    assert max(uses / clean[key] for key, uses in mixed.items()) == 2
     plan = plan_mix(outputs[3], CURRICULUM).selectExpr("explode(positions) AS position", "doc_id")
     training_order = [row.doc_id for row in plan.orderBy("position", "doc_id").collect()]
     assert [row.doc_id for row in outputs[-1].orderBy("start").collect()] == training_order
