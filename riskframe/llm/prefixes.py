@@ -7,9 +7,8 @@ a prefix. Two prefixes that share no signature can still share ``k - 1`` tokens
 prefix is extended until it has more tokens beyond those than a similar text may lack. Similar
 texts therefore always share a signature, while a common phrase alone makes no candidates.
 
-Frequencies are counted over the whole corpus. Texts are dealt into batches, and tokens into
-buckets, both of a fixed expected size. Each batch sends every bucket its own counts as one packed
-row and gets the totals back, so even a token that every text holds travels once per batch.
+Frequencies are counted over the whole corpus. Texts are dealt into batches of a fixed expected
+size, which learn the totals of their tokens through :mod:`riskframe.llm.frequencies`.
 """
 
 import math
@@ -21,15 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.ragged import Ragged, offsets_of, ranges, sorted_distinct
+from riskframe.llm.frequencies import PACKED_COUNTS, Route
+from riskframe.llm.ragged import Ragged, ranges, sorted_distinct
 from riskframe.llm.words import combine, shingles, spaced_words
 from riskframe.llm.workers import arrow_schema, ship_package
 
 BATCH_BYTES = 4 << 20
 
-_COUNTS = "batch int, bucket int, keys binary, counts binary"
 _PREFIXES = "doc_id long, digest binary, n_shingles long, signatures array<long>"
-_MOST_TEXTS = np.iinfo(np.uint32).max
 
 
 @dataclass(frozen=True)
@@ -121,51 +119,29 @@ def prefix_signatures(texts: DataFrame, total_bytes: int, similarity: Similarity
     """Per distinct text: its least ``doc_id``, ``digest``, ``n_shingles`` and ``signatures``."""
     spark = texts.sparkSession
     ship_package(spark)
-    parts = max(math.ceil(total_bytes / BATCH_BYTES), spark.sparkContext.defaultParallelism)
-    counts_schema, prefixes_schema = arrow_schema(_COUNTS), arrow_schema(_PREFIXES)
+    wanted = max(math.ceil(total_bytes / BATCH_BYTES), spark.sparkContext.defaultParallelism)
+    route, prefixes_schema = Route.among(wanted), arrow_schema(_PREFIXES)
 
     def tokens_of(batch: pa.Table) -> Ragged:
-        # A bucket and a 32-bit key. Shingles that collide only look more frequent than they are.
         sets = similarity.sets(batch["text"])
-        return Ragged(sets.values % np.uint64(parts << 32), sets.offsets)
+        return Ragged(route.tokens(sets.values), sets.offsets)
 
     def count_in_batch(batch: pa.Table) -> pa.Table:
-        tokens, counts = np.unique(tokens_of(_first_copies(batch)).values, return_counts=True)
-        buckets, lengths = np.unique(tokens >> np.uint64(32), return_counts=True)
-        packed = (Ragged(each.astype(np.uint32), offsets_of(lengths)) for each in (tokens, counts))
-        own = np.full(len(buckets), batch["batch"][0].as_py())
-        return pa.table(
-            [own, buckets, *(each.to_binary() for each in packed)], schema=counts_schema
-        )
-
-    def add_up_bucket(asked: pa.Table) -> pa.Table:
-        keys, counts = (Ragged.of_bytes(asked[name], np.uint32) for name in ("keys", "counts"))
-        _, same_key = np.unique(keys.values, return_inverse=True)
-        totals = np.minimum(np.bincount(same_key, counts.values), _MOST_TEXTS)[same_key]
-        shared = totals > 1
-        offsets = offsets_of(keys.sums(shared))
-        packed = (Ragged(each[shared].astype(np.uint32), offsets) for each in (keys.values, totals))
-        columns = [asked["batch"], asked["bucket"], *(each.to_binary() for each in packed)]
-        return pa.table(columns, schema=counts_schema).filter(np.diff(offsets) > 0)
-
-    def sign_batch(batch: pa.Table, totals: pa.Table) -> pa.Table:
+        counted = np.unique(tokens_of(_first_copies(batch)).values, return_counts=True)
+        return route.ask(batch["batch"][0].as_py(), *counted)
+
+    def sign_batch(batch: pa.Table, answers: pa.Table) -> pa.Table:
         batch = _first_copies(batch)
-        tokens, totals = tokens_of(batch), totals.sort_by("bucket")
-        keys, counts = (Ragged.of_bytes(totals[name], np.uint32) for name in ("keys", "counts"))
-        buckets = totals["bucket"].to_numpy().astype(np.uint64)
-        shared = np.repeat(buckets << np.uint64(32), keys.lengths) | keys.values
-        places = np.searchsorted(shared, tokens.values)
-        is_shared = np.append(shared, np.iinfo(np.uint64).max)[places] == tokens.values
-        frequencies = np.where(is_shared, np.append(counts.values, 1)[places], 1)
-        each_text = zip(tokens, Ragged(frequencies, tokens.offsets), strict=True)
+        tokens = tokens_of(batch)
+        frequencies = Ragged(route.totals(tokens.values, answers), tokens.offsets)
+        each_text = zip(tokens, frequencies, strict=True)
         signed = [signatures(*text, similarity).view(np.int64) for text in each_text]
         lists = Ragged.of(signed, np.int64).to_lists()
         columns = [batch["doc_id"], batch["digest"], tokens.lengths, lists]
         return pa.table(columns, schema=prefixes_schema)
 
-    dealt = texts.withColumn("batch", F.pmod(F.xxhash64("digest"), F.lit(parts)).cast("int"))
+    dealt = texts.withColumn("batch", F.pmod(F.xxhash64("digest"), F.lit(route.size)).cast("int"))
     # One shuffle of the texts, which both passes over them read.
     batches = dealt.repartition("batch").groupBy("batch")
-    asked = batches.applyInArrow(count_in_batch, _COUNTS)
-    answered = asked.groupBy("bucket").applyInArrow(add_up_bucket, _COUNTS)
-    return batches.cogroup(answered.groupBy("batch")).applyInArrow(sign_batch, _PREFIXES)
+    answers = route.answers(batches.applyInArrow(count_in_batch, PACKED_COUNTS))
+    return batches.cogroup(answers).applyInArrow(sign_batch, _PREFIXES)

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from riskframe.llm import near_duplicates
+from riskframe.llm import frequencies, joins, near_duplicates
 from riskframe.llm.near_duplicates import count_links, drop_near_duplicates, similar_components
 from riskframe.llm.prefixes import Similarity, signatures
 from riskframe.llm.queries import near_duplicate_components
@@ -83,6 +83,16 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, similarity, chunk
     assert sorted(count_links(docs, similarity).collect()) == links
 
 
+def test_the_plan_of_a_huge_corpus_finds_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(frequencies, "MAX_FAN_OUT", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    draw, similarity = random.Random(0), Similarity(3, 90, (4, 30))
+    texts = [edited(prose(max(n % 30, 10), 120), draw.randrange(4), draw) for n in range(150)]
+    expected, _ = every_pair(texts, similarity)
+    assert sorted(similar_components(documents(spark, texts), similarity).collect()) == expected
+
+
 def test_links_between_chunks_that_are_not_neighbours_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 2)
     # Every word is in many texts, so the few similar pairs lie in large, sparse neighbourhoods.
