@@ -19,6 +19,7 @@ from riskframe.llm.joins import join_lookup
 from riskframe.llm.words import WORD_PATTERN
 from riskframe.llm.workers import whole_text
 from riskframe.operators.partitioning import shuffle_partitions
+from riskframe.operators.ranking import numbered
 from riskframe.sources.files import Scratch, materialize
 
 _SLICES_PER_PARTITION = 4
@@ -65,18 +66,24 @@ class Curriculum:
     max_epochs: float = 1.0
     seed: int = 0
 
-    def schedule_of_source(self) -> Column:
-        """The pieces of each source's schedule, in a table with one row per ``source``."""
+    def __post_init__(self) -> None:
+        if not self.schedules or self.budget < 0 or self.max_epochs <= 0:
+            raise ValueError("A curriculum needs a schedule, some epochs and no negative budget.")
+
+    def scheduled(self, sources: DataFrame) -> DataFrame:
+        """Add to one row per ``source`` the pieces of its ``schedule``, and its mean ``weight``."""
         if isinstance(self.schedules, Mapping):
             named = (
                 F.when(F.col("source").eqNullSafe(name), schedule.pieces())
                 for name, schedule in self.schedules.items()
             )
-            return F.coalesce(*named, Schedule.ramp(0, 0).pieces())
-        turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.get(
-            F.array(*(each.pieces() for each in self.schedules)), turn % len(self.schedules)
-        )
+            pieces = F.coalesce(*named, Schedule.ramp(0, 0).pieces())
+        else:
+            sources = numbered(sources, ["source IS NULL", "source"])
+            turn = (F.col("position") % len(self.schedules)).cast("int")
+            pieces = F.get(F.array(*(each.pieces() for each in self.schedules)), turn)
+        weight = F.element_at("schedule", -1)["after"]
+        return sources.withColumn("schedule", pieces).withColumn("weight", weight)
 
 
 def word_count() -> Column:
@@ -84,30 +91,34 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
 
 
-def _with_targets(sources: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """Share out the budget by weight, resharing what lies above a source's ceiling.
+def _words_per_weight(sources: DataFrame, curriculum: Curriculum) -> float:
+    """What a unit of weight is worth once the excess of all full sources has been reshared.
 
-    Sources reach their ceilings in the order of ceiling over weight. Supposing the first ``k`` to
-    be full gives a number of words per unit of weight for the rest, and the true number is the
-    greatest over all ``k``. These windows see one row per source.
+    Each pass is a Newton step on a concave, piecewise linear function, so a logarithmic number of
+    them ends at the exact answer. A pass collects at most one row per schedule.
     """
-    weight, ceiling = F.col("weight"), curriculum.max_epochs * F.col("source_size")
-    filling = Window.orderBy(F.try_divide(ceiling, weight).asc_nulls_last(), "key")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    all_sources = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget = curriculum.budget * F.sum("source_size").over(all_sources)
-    level = F.try_divide(
-        budget - F.coalesce(F.sum(ceiling).over(earlier), F.lit(0)),
-        F.sum(weight).over(all_sources) - F.coalesce(F.sum(weight).over(earlier), F.lit(0)),
-    )
-    true_level = F.coalesce(F.max("level").over(all_sources), F.lit(0))
-    return (
-        sources.withColumn("schedule", curriculum.schedule_of_source())
-        .withColumn("weight", F.element_at("schedule", -1)["after"])
-        .withColumn("level", F.when(weight > 0, level))
-        .withColumn("target", F.least(ceiling, true_level * weight).cast("double"))
-        .select("key", "slices", "source_size", "schedule", "weight", "target")
-    )
+    level, size = 0.0, F.col("source_size")
+    while True:
+        is_full = curriculum.max_epochs * size <= level * F.col("weight")
+        by_weight = sources.groupBy("weight").agg(
+            F.sum(size).alias("words"),
+            F.sum(F.when(is_full, size).otherwise(0)).alias("full_words"),
+            F.count_if(~is_full).alias("open_sources"),
+        )
+        totals = by_weight.collect()
+        budget = curriculum.budget * sum(row.words for row in totals)
+        left = budget - curriculum.max_epochs * sum(row.full_words for row in totals)
+        open_weight = math.fsum(row.weight * row.open_sources for row in totals)
+        if not open_weight or left / open_weight <= level:
+            return level
+        level = left / open_weight
+
+
+def _with_targets(sources: DataFrame, curriculum: Curriculum) -> DataFrame:
+    """Share out the budget among stored sources by weight, up to each one's ceiling."""
+    share = _words_per_weight(sources, curriculum) * F.col("weight")
+    target = F.least(curriculum.max_epochs * F.col("source_size"), share).alias("target")
+    return sources.select("key", "slices", "source_size", "schedule", "weight", target)
 
 
 def _time_of(words: Column) -> Column:
@@ -152,7 +163,7 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum, size: Column | None = None
             F.sum("words").alias("source_size"),
             F.count("*").alias("slices"),
         )
-        sources = scratch.table(_with_targets(sources, curriculum))
+        sources = _with_targets(scratch.table(curriculum.scheduled(sources)), curriculum)
         through_slice = F.sum("words").over(Window.partitionBy("key").orderBy("slice"))
         carried = slices.select("key", "slice", (through_slice - F.col("words")).alias("carried"))
         carried = join_lookup(carried, sources, "key", weight="slices", spread="slice")

@@ -1,6 +1,7 @@
 """Curriculum mixing."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,23 @@ def test_a_budget_beyond_all_ceilings_fills_every_source(spark):
     assert plan.agg(F.min("target"), F.max("target"), F.sum("taken")).first() == (250, 250, 750)
 
 
+def test_thousands_of_uneven_sources_get_their_reshared_targets(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = {f"host {n}": 1 + 10**7 // (1 + n * 7919 % 3000) ** 2 for n in range(3000)}
+    sizes |= {None: 50, "": 7, "\uffee": 10**6, "😀": 10**6}
+    rows = [(key, *each) for key, each in enumerate(sizes.items())]
+    docs = frame_of(session, "doc_id long, source string, tokens long", rows)
+    plan = plan_mix(docs, CURRICULUM, F.col("tokens")).select("document.source", "target")
+    assert dict(plan.collect()) == pytest.approx(reshared_targets(sizes), rel=1e-12)
+
+
+@pytest.mark.parametrize("setting", [{"schedules": ()}, {"budget": -1}, {"max_epochs": 0}])
+def test_a_curriculum_that_cannot_be_followed_is_refused(setting):
+    with pytest.raises(ValueError, match="curriculum"):
+        replace(CURRICULUM, **setting)
+
+
 @pytest.mark.parametrize("knots", [((0, 1), (0.5, 1)), ((0, 1), (1, -1)), ((0, 1), (2, 1), (1, 1))])
 def test_a_schedule_must_cover_training_once(knots):
     with pytest.raises(ValueError, match="Knots"):
