@@ -10,7 +10,7 @@ import ipaddress
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import cache
 from itertools import product
@@ -19,8 +19,9 @@ import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskframe.llm.workers import id_and_text, map_texts
+from riskframe.llm.workers import id_and_text, map_texts, ship_package, slices, whole_text
 
 # From a text, an anchor's start and end, and the first free position, to an item's bounds.
 Parser = Callable[[str, int, int, int], tuple[int, int] | None]
@@ -205,9 +206,12 @@ def _spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
+def _all_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+    return [_spans(text) for text in pc.ascii_lower(texts).to_pylist()]
+
+
 def _scan(batch: pa.RecordBatch) -> dict:
-    texts = pc.ascii_lower(batch["text"]).to_pylist()
-    return {"doc_id": batch["doc_id"], "spans": [_spans(text) for text in texts]}
+    return {"doc_id": batch["doc_id"], "spans": _all_spans(batch["text"])}
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -222,3 +226,40 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     schema = "doc_id long, spans array<struct<kind: string, start: int, end: int>>"
     return map_texts(id_and_text(docs), _scan, schema)
+
+
+def _redacted(text: str, spans: Iterable[tuple[str, int, int]]) -> str:
+    pieces, position = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
+        if start >= position:
+            pieces += text[position:start], f"[{kind.upper()}]"
+        position = max(position, end)
+    return "".join([*pieces, text[position:]])
+
+
+def redact_personal_data(docs: DataFrame, kinds: Collection[str] = KINDS) -> DataFrame:
+    """The documents, in their own columns, with a tag such as ``[EMAIL]`` in place of each span.
+
+    Overlapping spans go together, under the tag of the first and longest. All other characters
+    stay, and ``n_chars`` is brought up to date. There is no shuffle.
+
+    A null text stays null, and texts of any length are read whole. Every row is kept, other
+    columns pass whatever their names, and no rows give no rows.
+    """
+    if unknown := sorted(set(kinds) - set(KINDS)):
+        raise ValueError(f"No kind of personal data is called {', '.join(unknown)}.")
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        redacted = (
+            _redacted(text, (span for span in spans if span[0] in kinds))
+            for part in slices(pa.record_batch({"text": texts}))
+            for text, spans in zip(part["text"].to_pylist(), _all_spans(part["text"]), strict=True)
+        )
+        return pa.array(redacted, pa.string())
+
+    clean = docs.withColumn("text", F.when(F.col("text").isNotNull(), redact(whole_text())))
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
