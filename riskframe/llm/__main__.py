@@ -15,7 +15,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("query", choices=known)
     parser.add_argument("--data", required=True, help="folder of the tables, one NAME.parquet each")
     parser.add_argument("--output", required=True, help="where to write the result")
-    parser.add_argument("--keep", help="where to keep the token cache or the token store")
+    parser.add_argument("--keep", help="where to keep the model, token cache or token store")
     args = parser.parse_args(argv)
     query = known[args.query]
     if args.keep and not destination_of(query):

@@ -13,12 +13,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import TrainingDataError
 from riskframe.llm.ragged import Ragged, ranges
 from riskframe.llm.workers import id_and_text, map_texts, whole_text
+from riskframe.sources.tables import read_parquet, small_table
 
 UNDETERMINED = "und"
 # The bounds of the training sample: so many passages of so many characters for each language.
@@ -63,7 +64,7 @@ class Exemplar:
     symbol_of_byte: np.ndarray
     steps: np.ndarray
     start: int
-    length: int
+    text: bytes
 
     @classmethod
     def of(cls, text: bytes) -> Self:
@@ -79,7 +80,7 @@ class Exemplar:
         steps = np.where(begins, following[0], following) * (2 * width) + begins
         symbol_of_byte = np.full(256, len(alphabet), np.int32)
         symbol_of_byte[alphabet] = np.arange(len(alphabet))
-        return cls(symbol_of_byte, steps.ravel(), between_phrases * width, len(text))
+        return cls(symbol_of_byte, steps.ravel(), between_phrases * width, text)
 
     def phrases(self, columns: list[np.ndarray]) -> np.ndarray:
         """Phrases per window, longest first. Column ``i`` is byte ``i`` of those that have one."""
@@ -117,13 +118,24 @@ class LanguageModel:
         if not self.exemplars:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         # A position and a byte. Without the byte, a tiny exemplar would be cheap for any text.
-        bits = 8 + np.log2([exemplar.length + 1 for exemplar in self.exemplars.values()])
+        bits = 8 + np.log2([len(exemplar.text) + 1 for exemplar in self.exemplars.values()])
         costs = np.maximum(self.phrase_counts(texts), 1) * bits[:, None]
         best, second = np.sort([*costs, np.full(len(texts), np.inf)], axis=0)[:2]
         winners = np.array(list(self.exemplars), object)[costs.argmin(axis=0)]
         has_letter = np.array(pc.match_substring_regex(texts, _LETTER), bool)
         return np.where(has_letter, winners, UNDETERMINED), has_letter * (1 - best / second)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table with each language's exemplar text."""
+        rows = [(lang, exemplar.text.decode()) for lang, exemplar in self.exemplars.items()]
+        small_table(spark, rows, "lang string, exemplar string").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A stored model, with its automata built anew."""
+        rows = sorted(read_parquet(spark, path, "language model").collect())
+        return cls({row.lang: Exemplar.of(row.exemplar.encode()) for row in rows})
+
 
 def fit_languages(
     labelled: DataFrame,

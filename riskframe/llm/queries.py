@@ -8,7 +8,7 @@ from riskframe.llm.joins import filter_by
 from riskframe.llm.language import fit_languages, identify_languages
 from riskframe.llm.mixing import Curriculum, Schedule, plan_mix, word_count
 from riskframe.llm.near_duplicates import similar_components
-from riskframe.llm.personal_data import BASE_KINDS, find_personal_data
+from riskframe.llm.personal_data import BASE_KINDS, find_personal_data, redact_personal_data
 from riskframe.llm.prefixes import Similarity
 from riskframe.llm.quality import assess_quality
 from riskframe.llm.token_counts import count_tokens
@@ -16,9 +16,8 @@ from riskframe.llm.token_store import read_token_store, write_token_store
 from riskframe.llm.tokenizer import Tokenizer, tokenizer_file
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
-from riskframe.operators.partitioning import across_cores
-from riskframe.sources.files import materialize, scratch_path
-from riskframe.sources.tables import load_table
+from riskframe.sources.files import materialize, scratch_path, size_of
+from riskframe.sources.tables import load_table, table_path
 
 TOXIC_FROM = 0.7
 CLOSE_COPIES = Similarity(width=3, percent=90)
@@ -37,9 +36,15 @@ END_ID = 2
 SCHEDULES = (Schedule.ramp(6, 4), Schedule.ramp(1.5, 2.5), Schedule.ramp(0.5, 1.5))
 CURRICULUM = Curriculum(SCHEDULES, budget=1.5, max_epochs=2)
 
+# Spark reads a file in splits of at least this size.
+_SPLIT_BYTES = 4 << 20
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return across_cores(load_table(spark, data_dir, "documents"), "doc_id")
+    """The documents; a table too small to be split over the cores is spread by a shuffle."""
+    docs, cores = load_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    splits = size_of(spark, table_path(data_dir, "documents")) / _SPLIT_BYTES
+    return docs.repartition(cores, "doc_id") if 2 * splits <= cores else docs
 
 
 def _in_fold(remainder: int, folds: int) -> Column:
@@ -68,18 +73,26 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with a tag in place of every span of personal data."""
+    return redact_personal_data(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per document: its toxicity, by a model that never saw the held-out third.
 
     The labels supply the confirmed toxic documents and the class prior; all text is unlabelled.
+    The model is kept in ``model_dir``.
     """
     docs, held_out = _documents(spark, data_dir), _in_fold(1, 3)
     labels, seen = load_table(spark, data_dir, "labels").where(~held_out), docs.where(~held_out)
     (prior,) = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()
     toxic = filter_by(seen, labels.where("toxic = 1"), F.col("doc_id"))
-    scored = score_toxicity(docs, fit_toxicity(toxic, seen, prior or 0.0))
+    model = fit_toxicity(toxic, seen, prior or 0.0)
+    if model_dir:
+        model.save(spark, model_dir)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select(
+    return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )
 
@@ -100,10 +113,18 @@ def token_counts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its language, by a model that never saw the held-out quarter."""
+def language_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Per document: its language, by a model that never saw the held-out quarter.
+
+    The model is kept in ``model_dir``.
+    """
     docs, held_out = _documents(spark, data_dir), _in_fold(2, 4)
-    predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    model = fit_languages(docs.where(~held_out))
+    if model_dir:
+        model.save(spark, model_dir)
+    predicted = identify_languages(docs, model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -12,18 +12,21 @@ frequencies, these do not fade when a few insults sit in a long document.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.joins import filter_by
 from riskframe.llm.ragged import Ragged, offsets_of
 from riskframe.llm.words import bare_words
 from riskframe.llm.workers import id_and_text, map_texts
+from riskframe.operators.sampling import sample_exact
 from riskframe.sources.files import Scratch
+from riskframe.sources.tables import read_parquet, small_table
 
 # The bounds of the training sample, and of the model.
 MAX_TOXIC = 5_000
@@ -85,6 +88,18 @@ class ToxicityModel:
         margins = np.bincount(features.owners(), self.weights[features.values], len(features))
         return _sigmoid(margins + self.bias)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table of one row."""
+        row = self.stems.to_pylist(), self.weights.tolist(), self.bias
+        schema = "stems array<string>, weights array<double>, bias double"
+        small_table(spark, [row], schema).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A stored model, to score later deliveries without labels."""
+        row = read_parquet(spark, path, "toxicity model").first()
+        return cls(pa.array(row.stems, pa.string()), np.array(row.weights), row.bias)
+
 
 def minimise_pu_risk(
     features: Ragged, is_toxic: np.ndarray, prior: float, size: int
@@ -114,9 +129,9 @@ def minimise_pu_risk(
 
 
 def _sample(docs: DataFrame, size: int, is_toxic: bool, scratch: Scratch) -> DataFrame:
-    """The texts of the ``size`` distinct rows with the smallest hashes."""
+    """The texts of ``size`` distinct rows, drawn by a cut-off on their hashes."""
     rows = id_and_text(docs).withColumn("draw", F.xxhash64("doc_id", "text"))
-    drawn = scratch.table(rows.select("draw").distinct().orderBy("draw").limit(size))
+    drawn = sample_exact(scratch.table(rows.select("draw").distinct()), "draw", size)
     chosen = filter_by(rows, drawn, F.col("draw")).select("draw", "text").distinct()
     return chosen.withColumn("is_toxic", F.lit(is_toxic))
 

@@ -8,13 +8,14 @@ from hypothesis import strategies as st
 from riskframe.errors import TrainingDataError
 from riskframe.llm.language import (
     WINDOW_BYTES,
-    LanguageModel,
     Exemplar,
+    LanguageModel,
     fit_languages,
     identify_languages,
 )
 from riskframe.llm.queries import language_predictions
 from riskframe.sources.tables import load_table
+from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
 
@@ -85,3 +86,10 @@ def test_held_out_accuracy(spark, small_dir):
         "count(*)", "avg(int(lang = lang_pred))"
     ).first()
     assert held_out > 200 and accuracy > 0.97
+
+
+def test_a_stored_model_predicts_like_the_fitted_one(spark, tiny_dir, tmp_path):
+    fitted = language_predictions(spark, tiny_dir, f"{tmp_path}/model")
+    stored = LanguageModel.load(spark, f"{tmp_path}/model")
+    unlabelled = load_table(spark, tiny_dir, "documents").drop("lang")
+    assert_same_rows(identify_languages(unlabelled, stored), fitted.drop("held_out"))

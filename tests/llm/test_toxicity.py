@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.queries import toxicity_scores
 from riskframe.llm.ragged import Ragged
-from riskframe.llm.toxicity import fit_toxicity, minimise_pu_risk, score_toxicity
+from riskframe.llm.toxicity import ToxicityModel, fit_toxicity, minimise_pu_risk, score_toxicity
 from riskframe.sources.tables import load_table
 from tests.helpers import assert_same_rows, brute_force_auc
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
@@ -49,7 +49,8 @@ def test_odd_rows_and_no_rows(spark, model):
 def test_held_out_documents_are_ranked_well_and_their_labels_are_not_read(
     spark, small_dir, tmp_path
 ):
-    scores, labels = toxicity_scores(spark, small_dir), load_table(spark, small_dir, "labels")
+    scores = toxicity_scores(spark, small_dir, f"{tmp_path}/model")
+    labels = load_table(spark, small_dir, "labels")
     held_out = scores.where("held_out").join(labels, "doc_id").collect()
     assert brute_force_auc((row.toxic, row.score) for row in held_out) > 0.9
     assert np.mean([row.toxic == row.predicted for row in held_out]) > 0.93
@@ -59,3 +60,6 @@ def test_held_out_documents_are_ranked_well_and_their_labels_are_not_read(
     texts = load_table(spark, small_dir, "documents").select("doc_id", "text").repartition(5)
     texts.write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(toxicity_scores(spark, str(tmp_path)), scores)
+
+    stored = ToxicityModel.load(spark, f"{tmp_path}/model")
+    assert_same_rows(score_toxicity(texts, stored), scores.select("doc_id", "score"))
