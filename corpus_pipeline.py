@@ -6,6 +6,9 @@ says what it does with nulls, repeated rows and empty tables; the stages add not
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +20,7 @@ from riskframe.llm.queries import CURRICULUM, END_ID, TRAINING_TOKENIZER, token_
 from riskframe.llm.token_store import stored_order, write_token_store
 from riskframe.llm.tokenizer import Tokenizer, tokenizer_file
 from riskframe.session import build_session
-from riskframe.sources.files import Scratch, scratch_path
+from riskframe.sources.files import Scratch, exists, join_path, scratch_path
 from riskframe.sources.tables import load_table
 
 
@@ -60,13 +63,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents; the token store is kept if ``path`` is given."""
+def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A stage's output from its first complete attempt; one that broke off is left as it is."""
+    for attempt in count(1):
+        path = join_path(folder, f"attempt-{attempt}")
+        if not exists(spark, path):
+            compute().write.parquet(path)
+        elif not exists(spark, join_path(path, "_SUCCESS")):
+            continue
+        return spark.read.parquet(path)
+
+
+def run(
+    spark: SparkSession, sf_dir: str, path: str | None = None, workspace: str | None = None
+) -> DataFrame:
+    """Apply all stages to the folder's documents; the token store is kept if ``path`` is given.
+
+    With a ``workspace``, every stage's documents are kept there, and a run that was stopped goes on
+    after its last complete stage. A workspace serves one delivery; new data needs a new one.
+    """
     *filters, (_, pack) = STAGES
     docs = load_table(spark, sf_dir, "documents")
     with Scratch(spark, "corpus") as scratch:
-        for _, stage in filters:
-            docs = scratch.table(stage(spark, docs, sf_dir))
+        for name, stage in filters:
+            folder = join_path(workspace or scratch.root, name)
+            docs = _stored_once(spark, folder, partial(stage, spark, docs, sf_dir))
         return pack(spark, docs, sf_dir, path)
 
 
@@ -75,8 +96,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of documents and benchmark tables")
     parser.add_argument("--tokens", required=True, help="new folder for the token store")
+    parser.add_argument("--workspace", help="where to keep the stages, so that a run can resume")
     args = parser.parse_args()
-    index = run(build_session("corpus pipeline"), args.data, args.tokens)
+    index = run(build_session("corpus pipeline"), args.data, args.tokens, args.workspace)
     index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
