@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from riskframe.llm.mixing import plan_mix
 from riskframe.llm.queries import CURRICULUM
@@ -52,6 +54,30 @@ def test_a_run_keeps_its_token_store(spark, tiny_dir, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["blocks", "frequencies", "shards"]
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    write_inputs(spark, documents(spark, "abcd"), tmp_path)
+    calls = []
+
+    def first(_, docs, __):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(_, docs, __):
+        calls.append("second")
+        if calls.count("second") == 1:
+            (tmp_path / "stages/second/attempt-1/_temporary").mkdir(parents=True)
+            raise InterruptedError
+        return docs.where("doc_id < 3")
+
+    stages = [("first", first), ("second", second), ("last", lambda _, docs, *__: docs)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), workspace=f"{tmp_path}/stages")
+    resumed = corpus_pipeline.run(spark, str(tmp_path), workspace=f"{tmp_path}/stages")
+    assert sorted(row.text for row in resumed.collect()) == ["b", "c"]
+    assert calls == ["first", "second", "second"]
+
+
 def test_no_documents_give_an_empty_store(spark, tmp_path):
     write_inputs(spark, documents(spark, []), tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
