@@ -1,13 +1,64 @@
 """How columns relate to each other and to a 0/1 label."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.functions.numeric import finite, number, share
-from riskframe.functions.sql import array, named, quoted, texts
+from riskframe.functions.sql import named, quoted, texts
 from riskframe.operators.columns import with_blank_row
 from riskframe.operators.encoding import category_totals
+from riskframe.operators.partitioning import for_sketching
+
+# Of a pair's complete rows: their number, both means, and the centred sums of products.
+_MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
+# Centring that leaves less than this share of a sum of squares has cancelled too many digits.
+_LEAST_REMAINDER = 1e-5
+
+
+def _pair_moments(values: DataFrame, sides: np.ndarray) -> DataFrame:
+    """Per partition, the moments of each ``pair`` of the column numbers in two rows of ``sides``.
+
+    Four matrix products give all pairs of a batch at once, and batches are pooled as by Chan, Golub
+    and LeVeque (1979). The helpers are nested so that executors do not need this package.
+    """
+    left, right = [0, 1, 0], [0, 1, 1]
+
+    def by_products(matrix: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        present = ~np.isnan(matrix)
+        origin = np.nan_to_num(matrix[present.argmax(axis=0)].diagonal())
+        shifted, ones = np.where(present, matrix - origin, 0), present.astype(float)
+        n, crossed = ((each.T @ each)[*ends] for each in (ones, shifted))
+        sums, squares = ((each.T @ ones)[ends, ends[::-1]] for each in (shifted, shifted**2))
+        means = sums / np.maximum(n, 1)
+        centred = np.vstack([squares, crossed]) - sums[left] * means[right]
+        is_accurate = (centred[:2] >= _LEAST_REMAINDER * squares).all(axis=0)
+        return np.vstack([n, origin[ends] + means, centred]), is_accurate
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T
+        moments, is_accurate = by_products(matrix, sides)
+        moments[:, moments[0] == 0] = 0
+        for pair in np.flatnonzero(~is_accurate & (moments[0] > 0)):
+            own = matrix[:, sides[:, pair]]
+            complete = own[~np.isnan(own).any(axis=1)]
+            moments[:, [pair]], _ = by_products(complete, np.array([[0], [1]]))
+        return moments
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pooled = np.zeros((len(_MOMENTS), sides.shape[1]))
+        for part in map(of_batch, batches):
+            gap = part[1:3] - pooled[1:3]
+            move = gap * (part[0] / np.maximum(pooled[0] + part[0], 1))
+            pooled[3:] += part[3:] + pooled[0] * gap[left] * move[right]
+            pooled[1:3] += move
+            pooled[0] += part[0]
+        yield pa.record_batch([np.arange(sides.shape[1]), *pooled], ["pair", *_MOMENTS])
+
+    schema = ", ".join(["pair long", *(f"{name} double" for name in _MOMENTS)])
+    return for_sketching(values).mapInArrow(of_partition, schema)
 
 
 def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -17,22 +68,27 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     null if either column is constant over those rows.
     """
     columns = sorted({column for pair in pairs for column in pair})
-    left, right = (array(str(columns.index(pair[side])) for pair in pairs) for side in (0, 1))
-    names = texts(columns)
-    pearson = number(share("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)"))
+    sides = np.array([[columns.index(pair[side]) for pair in pairs] for side in (0, 1)], int)
+    values = with_blank_row(frame).selectExpr(
+        *(f"{finite(quoted(column))} AS value_{place}" for place, column in enumerate(columns))
+    )
+    own = "OVER (PARTITION BY pair)"
+    gaps = {f"d{v}": f"{v} - try_divide(sum(n * {v}) {own}, sum(n) {own})" for v in "xy"}
+    spread = " * ".join(f"sqrt(sum({v}{v} + n * d{v} * d{v}))" for v in "xy")
+    both_vary = " AND ".join(
+        f"(max({v}{v}) > 0 OR min(if(n > 0, {v}, NULL)) < max(if(n > 0, {v}, NULL)))" for v in "xy"
+    )
+    pearson = number(share("sum(xy + n * dx * dy)", spread))
     return (
-        with_blank_row(frame)
-        .selectExpr(f"{array(finite(quoted(column)) for column in columns)} AS values")
-        .selectExpr("values", f"explode(sequence(0, {len(pairs) - 1})) AS pair")
-        .selectExpr("pair", f"values[{left}[pair]] AS a", f"values[{right}[pair]] AS b")
-        .selectExpr("pair", "if(b IS NULL, NULL, a) AS x", "if(a IS NULL, NULL, b) AS y")
+        _pair_moments(values, sides)
+        .select("*", *named(**gaps))
         .groupBy("pair")
         .agg(
             *named(
-                feature_a=f"{names}[{left}[pair]]",
-                feature_b=f"{names}[{right}[pair]]",
-                pair_count="count(x)",
-                correlation=f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)",
+                feature_a=f"{texts(pair[0] for pair in pairs)}[pair]",
+                feature_b=f"{texts(pair[1] for pair in pairs)}[pair]",
+                pair_count="sum(bigint(n))",
+                correlation=f"if({both_vary}, {pearson}, NULL)",
             )
         )
         .drop("pair")

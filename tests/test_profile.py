@@ -14,7 +14,7 @@ from riskframe.operators import profile
 from riskframe.operators.association import correlations
 from riskframe.operators.narrowing import narrowed, narrowest_type, plan_narrowing
 from riskframe.plans.profiling import approx_distinct_profile, approx_feature_quantiles
-from tests.helpers import frame_of
+from tests.helpers import frame_of, physical_plan
 
 
 def source_column(data_dir, table, column):
@@ -63,6 +63,24 @@ def test_a_constant_column_has_no_correlation(spark):
     assert dict(found.collect()) == {"flat": None, "mirror": pytest.approx(-1)}
 
 
+def test_a_pair_is_measured_on_its_own_rows_however_far_off_the_others_lie(spark):
+    frame = spark.range(90_000, numPartitions=3).selectExpr(
+        "if(id % 2 = 0, NULL, id) AS odd",
+        "if(id % 2 = 0, 1e15D, 5 - id / 7) AS falling",
+        "if(id % 2 = 0, id, 0.1D) AS flat",
+        "double(id div 30000) AS steps",
+        "if(id % 2 = 0, id * 1e200D, double('inf')) AS even",
+    )
+    found = correlations(frame, [("odd", other) for other in frame.columns[1:]])
+    assert {row.feature_b: row[2:] for row in found.collect()} == {
+        "falling": (45_000, pytest.approx(-1, abs=1e-12)),
+        "flat": (45_000, None),
+        "steps": (45_000, pytest.approx(8**0.5 / 3, abs=1e-9)),
+        "even": (0, None),
+    }
+    assert "Generate" not in physical_plan(found)
+
+
 def test_the_report_goes_on_without_a_label(spark, caplog):
     with caplog.at_level(logging.WARNING):
         report = profile_report(frame_of(spark, "amount double", [(nan,), (1.0,)]))
