@@ -82,6 +82,11 @@ class Exemplar:
         symbol_of_byte[alphabet] = np.arange(len(alphabet))
         return cls(symbol_of_byte, steps.ravel(), between_phrases * width, text)
 
+    @property
+    def length(self) -> int:
+        """The bytes in the exemplar's text."""
+        return len(self.text)
+
     def phrases(self, columns: list[np.ndarray]) -> np.ndarray:
         """Phrases per window, longest first. Column ``i`` is byte ``i`` of those that have one."""
         states = np.full(len(columns[0]), self.start, np.int32)
@@ -118,7 +123,7 @@ class LanguageModel:
         if not self.exemplars:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         # A position and a byte. Without the byte, a tiny exemplar would be cheap for any text.
-        bits = 8 + np.log2([len(exemplar.text) + 1 for exemplar in self.exemplars.values()])
+        bits = 8 + np.log2([exemplar.length + 1 for exemplar in self.exemplars.values()])
         costs = np.maximum(self.phrase_counts(texts), 1) * bits[:, None]
         best, second = np.sort([*costs, np.full(len(texts), np.inf)], axis=0)[:2]
         winners = np.array(list(self.exemplars), object)[costs.argmin(axis=0)]
