@@ -12,13 +12,14 @@ import pytest
 from riskframe.errors import MissingInputError
 from riskframe.features.blocks import installment_block
 from riskframe.features.store import read_feature_table, refreshes, store_feature_table
+from riskframe.model import scoring
 from riskframe.model.default_model import DefaultModel
 from riskframe.model.scoring import answer_requests, answer_with_history
 from riskframe.operators.requests import with_shape
 from riskframe.schema import REQUEST_SCHEMA
 from riskframe.streaming import payments, responses, traffic
 from riskframe.streaming.feed import Feed
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -202,3 +203,14 @@ def test_payment_features_equal_the_batch_block(spark, hostile_dir, feed, output
 def test_a_stream_refuses_to_start_without_a_model(spark, feed, output, tmp_path):
     with pytest.raises(MissingInputError, match="no model"):
         responses.start_responses(spark, feed, str(tmp_path / "model"), output)
+
+
+def test_a_large_batchs_stored_features_are_never_broadcast(spark, workspace, model, monkeypatch):
+    features = read_feature_table(spark, workspace.features)
+    batch = features.selectExpr("sk_id_curr AS request_id", "sk_id_curr", """'{"data":{}}' body""")
+    as_small_batch = answer_with_history(batch, features, model)
+    monkeypatch.setattr(scoring, "_MAX_BROADCAST_VALUES", 0)
+    as_large_batch = answer_with_history(batch, features, model)
+    [join] = [line for line in physical_plan(as_large_batch).splitlines() if "LeftOuter" in line]
+    assert "SortMergeJoin" in join
+    assert_same_rows(as_large_batch, as_small_batch)
