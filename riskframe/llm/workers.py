@@ -1,43 +1,21 @@
 """Running array code on executors, over slices of text of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.sources.files import join_path, scratch_folder, write_bytes
+from riskframe.shipping import ship_package
 
 # Working arrays take some twenty times the text they describe.
 SLICE_BYTES = 3 << 20
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_served_contexts = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on every executor, including those that join later."""
-    context = spark.sparkContext
-    # A package that was imported from an archive came with --py-files and is there already.
-    if context in _served_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = join_path(scratch_folder(spark, "code"), f"{_PACKAGE.name}-modules.zip")
-    context.addPyFile(write_bytes(spark, path, content.getvalue()))
-    _served_contexts.add(context)
-
 
 def whole_text(column: str = "text") -> Column:
     """A text column as valid UTF-8 named ``text``, with null as the empty text."""

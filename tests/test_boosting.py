@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassificationModel
 
 from riskframe.errors import MissingColumnError, TrainingDataError, UnreadableInputError
 from riskframe.features.store import read_feature_table
-from riskframe.model import boosting, experiments
+from riskframe.model import boosting, experiments, histograms
 from riskframe.model.bins import fit_edges
 from riskframe.model.boosting import FULL_TRAINING, BoostingSettings
 from riskframe.model.curve import LearningCurve
@@ -252,3 +252,53 @@ def test_the_compact_model_keeps_the_most_used_feature(features):
     [row] = report.collect()
     assert compact.manifest.features == [row.feature] == ["instal_late"]
     assert min(row.full_auc, row.compact_auc) > 0.8
+
+
+def jobs_of(spark, action):
+    """How many Spark jobs an action starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
+def test_a_further_tree_costs_one_job_per_level(spark, features):
+    one = jobs_of(spark, lambda: fit_default_model(features, replace(SHORT, max_rounds=1)))
+    four = jobs_of(spark, lambda: fit_default_model(features, SHORT))
+    assert 0 < four - one <= 3 * 5
+
+
+def test_blocks_and_the_order_of_their_sums_change_no_digit(features, monkeypatch):
+    settings = replace(SHORT, max_rounds=2, max_bins=300)
+    whole, _ = fit_default_model(features, settings)
+    monkeypatch.setattr(boosting, "_partition_count", lambda values, cores: 7)
+    monkeypatch.setattr(histograms, "_FAN_IN", 2)
+    in_parts, _ = fit_default_model(features, settings)
+    assert in_parts.trees.nodes == whole.trees.nodes
+
+
+def test_every_split_is_the_best_one_for_its_rows(spark):
+    chance = np.random.default_rng(2)
+    values = chance.integers(0, 12, (900, 4)).astype(float)
+    labels = chance.random(900) < (values[:, 0] + values[:, 1] % 3) / 20
+    rows = [(key, int(labels[key]), *values[key]) for key in range(900)]
+    schema = "sk_id_curr bigint, target int, " + ", ".join(f"x{n} double" for n in range(4))
+    settings = replace(SHORT, max_rounds=1, row_share=1, feature_share=1)
+    [nodes] = fit_default_model(frame_of(spark, schema, rows), settings)[0].trees.nodes
+    pulls = np.where(labels, 1 / labels.sum(), -1 / (~labels).sum())
+
+    def worth(own, feature, threshold):
+        left = values[:, feature] <= threshold
+        sides = pulls[own & left], pulls[own & ~left]
+        if min(map(len, sides)) < settings.min_leaf_rows:
+            return 0
+        return sum(side.sum() ** 2 / abs(side).sum() for side in sides)
+
+    members = {0: np.full(900, True)}
+    for number, node in enumerate(nodes):
+        if node.feature is not None:
+            own, left = members[number], values[:, node.feature] <= node.threshold
+            best = max(worth(own, feature, cut) for feature in range(4) for cut in range(12))
+            assert worth(own, node.feature, node.threshold) == pytest.approx(best)
+            members |= {node.left: own & left, node.right: own & ~left}
+    assert len(nodes) > 20

@@ -3,6 +3,7 @@
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -95,3 +96,10 @@ def test_folds_are_even_within_each_class(spark):
     sizes = Counter(map(tuple, frame.selectExpr("label", fold).collect()))
     assert sorted(sizes[0, each] for each in range(5)) == [200, 200, 201, 201, 201]
     assert sorted(sizes[1, each] for each in range(5)) == [0, 0, 1, 1, 1]
+
+
+@pytest.mark.parametrize(("share", "seed"), [(0.8, 2**62 + 5), (0.3, -(2**61)), (1, 2**40)])
+def test_a_draw_inside_a_task_is_the_draw_in_sql(spark, share, seed):
+    keys = np.arange(-500, 500)
+    in_sql = spark.range(-500, 500).where(sampling.drawn("id", share, seed)).collect()
+    assert keys[sampling.drawn_keys(keys, share, seed)].tolist() == [row.id for row in in_sql]
