@@ -2,6 +2,7 @@
 
 import logging
 import math
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -302,3 +303,23 @@ def test_every_split_is_the_best_one_for_its_rows(spark):
             assert worth(own, node.feature, node.threshold) == pytest.approx(best)
             members |= {node.left: own & left, node.right: own & ~left}
     assert len(nodes) > 20
+
+
+def test_trees_grow_while_the_curve_is_measured_but_never_past_its_end(features, monkeypatch):
+    monkeypatch.setattr(boosting, "_MAX_UNSETTLED_TREES", 2)
+    grown, went_on, fit, extend = [], threading.Event(), Tree.fit, boosting._extend_curve
+
+    def fit_and_tell(*arguments):
+        grown.append(fit(*arguments))
+        if len(grown) > 2:
+            went_on.set()
+        return grown[-1]
+
+    def extend_later(*arguments):
+        assert went_on.wait(60)
+        extend(*arguments)
+
+    monkeypatch.setattr(Tree, "fit", fit_and_tell)
+    monkeypatch.setattr(boosting, "_extend_curve", extend_later)
+    _, curve = fit_default_model(features, replace(SHORT, patience=3), "sk_id_curr < 300")
+    assert [point.round_no for point in curve.points] == [1, 2, 3, 4] and len(grown) == 4
