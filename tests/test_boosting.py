@@ -323,3 +323,24 @@ def test_trees_grow_while_the_curve_is_measured_but_never_past_its_end(features,
     monkeypatch.setattr(boosting, "_extend_curve", extend_later)
     _, curve = fit_default_model(features, replace(SHORT, patience=3), "sk_id_curr < 300")
     assert [point.round_no for point in curve.points] == [1, 2, 3, 4] and len(grown) == 4
+
+
+@pytest.fixture
+def binnings(monkeypatch):
+    """One entry for each time that a table's values are binned."""
+    seen, map_batches = [], boosting.map_batches
+
+    def noting(rows, *rest):
+        seen.extend(name for name in rows.columns if name == "values")
+        return map_batches(rows, *rest)
+
+    monkeypatch.setattr(boosting, "map_batches", noting)
+    return seen
+
+
+def test_folds_share_one_binning_and_still_learn_nothing_from_their_own_rows(features, binnings):
+    scores = experiments.cross_validate(features, SHORT, folds=3).where("fold = 2")
+    assert len(binnings) == 1
+    alone, _ = fit_default_model(features.join(scores, "sk_id_curr", "left_anti"), SHORT)
+    expected = alone.score(features.join(scores, "sk_id_curr", "left_semi"), ["sk_id_curr"])
+    assert_same_rows(scores.select(expected.columns), expected)
