@@ -344,3 +344,12 @@ def test_folds_share_one_binning_and_still_learn_nothing_from_their_own_rows(fea
     alone, _ = fit_default_model(features.join(scores, "sk_id_curr", "left_anti"), SHORT)
     expected = alone.score(features.join(scores, "sk_id_curr", "left_semi"), ["sk_id_curr"])
     assert_same_rows(scores.select(expected.columns), expected)
+
+
+def test_ablation_bins_once_and_equals_a_fit_without_the_block(features, binnings):
+    holdout = draw_holdout(features)
+    report = experiments.ablate_blocks(features, holdout, SHORT)
+    assert len(binnings) == 1
+    alone, _ = fit_default_model(features.drop("instal_late"), SHORT, holdout.condition)
+    auc = brute_force_auc(alone.score(features.where(holdout.condition), ["target"]).collect())
+    assert report.where("variant = 'no_installments'").first().holdout_auc == pytest.approx(auc)
