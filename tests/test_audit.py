@@ -13,11 +13,13 @@ from riskframe.errors import MissingInputError
 from riskframe.features.store import read_feature_table
 from riskframe.jobs.audit import explain_feature_table
 from riskframe.jobs.run import Workspace
+from riskframe.model.audit import explain_scores, node_table
 from riskframe.model.boosting import SHORT_TRAINING
+from riskframe.model.default_model import DefaultModel, fit_default_model
 from riskframe.model.matrix import LARGEST, MISSING
 from riskframe.operators.columns import source_name
 from riskframe.plans import applicants, modelling
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +107,18 @@ def test_the_jobs_work_from_storage_alone(spark, published, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/nodes"), spark.read.parquet(published.nodes))
     with pytest.raises(MissingInputError, match="feature table"):
         explain_feature_table(spark, f"{tmp_path}/nowhere", published.model, f"{tmp_path}/out")
+
+
+def test_explaining_neither_multiplies_nor_shuffles_the_rows(spark, published):
+    features = read_feature_table(spark, published.features)
+    model, nodes = DefaultModel.load(spark, published.model), spark.read.parquet(published.nodes)
+    plan = physical_plan(explain_scores(features, model, nodes))
+    assert "Exchange" not in plan and "Generate" not in plan
+
+
+def test_a_model_without_splits_gives_no_reasons(spark):
+    few = spark.range(9).selectExpr("int(id) AS sk_id_curr", "int(id % 2) AS target", "id AS x")
+    model, _ = fit_default_model(few, replace(SHORT_TRAINING, max_rounds=2, patience=None))
+    rows = explain_scores(few, model, node_table(model, few)).collect()
+    assert [(row.reasons, row.other_contribution) for row in rows] == [([], 0)] * 9
+    assert rows[0].log_odds == pytest.approx(rows[0].mean_log_odds)
