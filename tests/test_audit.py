@@ -122,3 +122,14 @@ def test_a_model_without_splits_gives_no_reasons(spark):
     rows = explain_scores(few, model, node_table(model, few)).collect()
     assert [(row.reasons, row.other_contribution) for row in rows] == [([], 0)] * 9
     assert rows[0].log_odds == pytest.approx(rows[0].mean_log_odds)
+
+
+def test_the_node_table_makes_no_row_per_applicant_and_tree(spark, published):
+    features = read_feature_table(spark, published.features)
+    model = DefaultModel.load(spark, published.model)
+    nodes = node_table(model, features)
+    assert "posexplode" not in physical_plan(nodes)
+    traced = model.trace(features, []).selectExpr("posexplode(leaves)").groupBy("pos", "col")
+    reached = nodes.where("leaf_value IS NOT NULL").orderBy("round_no", "node_id").collect()
+    expected = [count for *_, count in sorted(traced.count().collect())]
+    assert [row.train_rows for row in reached] == expected
