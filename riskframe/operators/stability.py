@@ -1,55 +1,123 @@
 """Population stability: whether new rows are distributed like the base rows, feature by feature."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import finite
-from riskframe.functions.sql import constant, named
-from riskframe.operators.ranking import RANGE, cut_points, sum_before, with_range
-from riskframe.sources.files import Scratch
+from riskframe.functions.sql import named
+from riskframe.operators.batches import as_lists, by_place, map_batches
+from riskframe.operators.ranking import RANGE, sum_before
+from riskframe.operators.sampling import SEED
 from riskframe.sources.tables import small_table
 
 BINS = 10
 # A value must pass an edge by this much, relative to its size, so that rounding cannot move it.
 _TOLERANCE = 1e-9
 _SMOOTHING = "0.5D"
+# Ranges come from a sample. They only narrow the search; results are exact wherever they fall.
+_RANGES = 500
+_SAMPLE_ROWS = 5_000
 
 
-def _cells(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    cells = rows.selectExpr(*keep, "posexplode(values) AS (place, value)")
-    return cells.selectExpr(*keep, "place", f"{finite('value')} AS value")
+def _cut_points(rows: DataFrame, width: int) -> list[np.ndarray]:
+    """Per place, finite points that cut its values into ranges of about equal size."""
+    sample = rows.sample(min(_SAMPLE_ROWS / max(rows.count(), 1), 1.0), SEED)
+    spaced = f"(value, at) -> at % {max(_SAMPLE_ROWS // _RANGES, 1)} = 0"
+    lists = (
+        sample.selectExpr("posexplode(values) AS (place, value)")
+        .groupBy("place")
+        .agg(*named(sampled=f"sort_array(collect_list({finite('value')}))"))
+        .selectExpr("place", f"array_distinct(filter(sampled, {spaced}))")
+    )
+    found = dict(lists.collect())
+    return [np.unique(found.get(place, [])) for place in range(width)]
+
+
+def _ranges(values: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The finite values in order, and the bounds of the ranges among them."""
+    ordered = np.sort(values[np.isfinite(values)])
+    return ordered, np.concatenate([[0], np.searchsorted(ordered, points), [len(ordered)]])
+
+
+def _range_sizes(batch: pa.RecordBatch, points: Sequence[np.ndarray]) -> dict:
+    sizes = [np.diff(bounds) for _, bounds in map(_ranges, by_place(batch["values"]), points)]
+    return {"place": range(len(sizes)), "sizes": as_lists(sizes)}
+
+
+def _values_in(batch: pa.RecordBatch, points: Sequence[np.ndarray], wanted: Sequence) -> dict:
+    """The distinct values, with their counts, in each wanted pair of a place and a range."""
+    ranged = list(map(_ranges, by_place(batch["values"]), points))
+    found = []
+    for place, at in wanted:
+        ordered, bounds = ranged[place]
+        found.append(np.unique(ordered[bounds[at] : bounds[at + 1]], return_counts=True))
+    values, counts = map(as_lists, zip(*found, strict=True))
+    return {"search": range(len(wanted)), "value": values, "count": counts}
 
 
 def exact_quantiles(rows: DataFrame, width: int, parts: int) -> list[list[float]]:
     """Per place in the ``values`` arrays: the least finite value, and those that end each part.
 
-    Equal values collapse to a count, and ranks are made inside ranges of values, so no task sorts
-    a whole feature. There are at most ``parts`` distinct results for each.
+    One scan counts the values in narrow ranges, which tells in which of them each result lies.
+    Only the values in those ranges are then shuffled and ranked, equal ones as a count. There are
+    at most ``parts`` distinct results for each place.
     """
-    with Scratch(rows.sparkSession, "quantiles") as scratch:
-        counts = scratch.table(_cells(rows).dropna().groupBy("place", "value").count())
-        ranged = with_range(counts, "value", cut_points(counts, "value"))
-        carried = (
-            ranged.groupBy("place", RANGE)
-            .agg(*named(size="sum(count)"))
-            .selectExpr(
-                "place",
-                RANGE,
-                f"{sum_before('size', RANGE, ['place'])} AS carried",
-                "sum(size) OVER (PARTITION BY place) AS total",
-            )
+    rows = rows.select("values")
+    points = _cut_points(rows, width)
+    rank = f"greatest((part * total + {parts - 1}) div {parts}, 1) - before"
+    ranks = f"transform(sequence(0, {parts - 1}), part -> {rank})"
+    searches = (
+        map_batches(rows, partial(_range_sizes, points=points), "place int, sizes array<bigint>")
+        .selectExpr("place", f"posexplode(sizes) AS ({RANGE}, size)")
+        .groupBy("place", RANGE)
+        .agg(*named(size="sum(size)"))
+        .selectExpr(
+            "*",
+            f"{sum_before('size', RANGE, ['place'])} AS before",
+            "sum(size) OVER (PARTITION BY place) AS total",
         )
-        before = f"carried + {sum_before('count', 'value', ['place', RANGE])}"
-        rank = f"greatest((part * total + {parts - 1}) div {parts}, 1)"
-        reached = f"exists(sequence(0, {parts - 1}), part -> {rank} - before BETWEEN 1 AND count)"
-        chosen = ranged.join(carried, ["place", RANGE]).selectExpr("*", f"{before} AS before")
-        lists = chosen.where(reached).groupBy("place").agg(F.sort_array(F.collect_list("value")))
-        found = dict(lists.collect())
+        .selectExpr("place", RANGE, f"filter({ranks}, rank -> rank BETWEEN 1 AND size) AS ranks")
+        .where("size(ranks) > 0")
+        .collect()
+    )
+    if not searches:
+        return [[] for _ in range(width)]
+    numbered = [(search, row.place, row.ranks) for search, row in enumerate(searches)]
+    sought = small_table(rows.sparkSession, numbered, "search int, place int, ranks array<bigint>")
+    values_in = partial(_values_in, points=points, wanted=[row[:2] for row in searches])
+    chosen = (
+        map_batches(rows, values_in, "search int, value array<double>, count array<bigint>")
+        .selectExpr("search", "inline(arrays_zip(value, count))")
+        .groupBy("search", "value")
+        .agg(*named(count="sum(count)"))
+        .selectExpr("*", f"{sum_before('count', 'value', ['search'])} AS before")
+        .join(F.broadcast(sought), "search")
+        .where("exists(ranks, rank -> rank - before BETWEEN 1 AND count)")
+    )
+    found = dict(chosen.groupBy("place").agg(F.sort_array(F.collect_list("value"))).collect())
     return [found.get(place, []) for place in range(width)]
 
 
+def _bin_sizes(batch: pa.RecordBatch, deciles: Sequence[Sequence[float]]) -> dict:
+    """The rows of each side in every bin that holds any; the last bin is for values not finite."""
+    is_base = batch["is_base"].to_numpy(zero_copy_only=False)
+    sizes = np.zeros((len(deciles), BINS + 2, 2), np.int64)
+    for own, values, edges in zip(sizes, by_place(batch["values"]), deciles, strict=True):
+        bins = np.zeros(len(values), np.uint8)
+        for edge in edges:
+            bins += values - edge > _TOLERANCE * (1 + abs(edge))
+        bins[~np.isfinite(values)] = BINS + 1
+        own.flat = np.bincount(2 * bins + is_base, minlength=own.size)
+    places, bins = sizes.any(axis=2).nonzero()
+    new, base = sizes[places, bins].T
+    return {"place": places, "bin": bins, "base": base, "new": new}
+
+
 def stability_index(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The population stability index of each named place in ``values``, by the flag ``is_base``.
 
@@ -59,13 +127,11 @@ def stability_index(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     base_rows, new_rows = rows.selectExpr("count_if(is_base)", "count_if(NOT is_base)").first()
     deciles = exact_quantiles(rows.where("is_base"), len(names), BINS)
-    edges, value = constant(deciles, "array<array<double>>")[F.col("place")], F.col("value")
-    passed = F.filter(edges, lambda edge: value - edge > _TOLERANCE * (1 + F.abs(edge)))
+    sided, schema = rows.dropna(subset="is_base"), "place int, bin int, base bigint, new bigint"
     bins = (
-        _cells(rows, ["is_base"])
-        .withColumn("bin", F.when(value.isNotNull(), F.size(passed)))
+        map_batches(sided, partial(_bin_sizes, deciles=deciles), schema)
         .groupBy("place", "bin")
-        .agg(*named(base="count_if(is_base)", new="count_if(NOT is_base)"))
+        .agg(*named(base="sum(base)", new="sum(new)"))
         .selectExpr("*", "count(*) OVER (PARTITION BY place) AS used")
     )
     base = f"((base + {_SMOOTHING}) / ({base_rows} + {_SMOOTHING} * used))"
