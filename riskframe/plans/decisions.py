@@ -54,8 +54,9 @@ def score_applicants_absent_sources(
     return (
         model.score(features, [APPLICANT, LABEL])
         .withColumnRenamed(PROBABILITY, "probability_full")
-        .join(model.score(reduced, [APPLICANT]), APPLICANT)
-        .join(affected.selectExpr("*", "true AS affected"), APPLICANT, "left")
+        # Narrow results of wide tables look small to Spark, which would broadcast them.
+        .join(model.score(reduced, [APPLICANT]).hint("merge"), APPLICANT)
+        .join(affected.selectExpr("*", "true AS affected").hint("merge"), APPLICANT, "left")
         .select(
             APPLICANT,
             LABEL,

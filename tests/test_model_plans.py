@@ -15,7 +15,7 @@ from riskframe.model.diagnostics import decision_rates
 from riskframe.operators.columns import source_name
 from riskframe.plans import decisions, feature_table, modelling
 from riskframe.plans.sql import expand, load_sql
-from tests.helpers import assert_same_rows, brute_force_auc, frame_of, run_sql
+from tests.helpers import assert_same_rows, brute_force_auc, frame_of, physical_plan, run_sql
 
 FEW_ROUNDS = replace(QUICK_TRAINING, max_rounds=3, learning_rate=0.5, max_bins=32)
 EARLY_STOP = replace(FEW_ROUNDS, patience=2)
@@ -164,3 +164,11 @@ def test_every_feature_is_screened_on_its_finite_values(spark, small_dir, worksp
         row = found[source_name(column)]
         assert row.positives + row.negatives == len(known)
         assert row.auc == pytest.approx(brute_force_auc(known))
+
+
+def broadcasts(query, spark, data_dir):
+    return "Broadcast" in physical_plan(query(spark, data_dir, replace(FEW_ROUNDS, max_rounds=1)))
+
+
+def test_an_outages_scores_do_not_pass_through_a_broadcast(spark, tiny_dir):
+    assert not broadcasts(decisions.score_applicants_absent_sources, spark, tiny_dir)
