@@ -172,3 +172,7 @@ def broadcasts(query, spark, data_dir):
 
 def test_an_outages_scores_do_not_pass_through_a_broadcast(spark, tiny_dir):
     assert not broadcasts(decisions.score_applicants_absent_sources, spark, tiny_dir)
+
+
+def test_a_reloaded_models_scores_do_not_pass_through_a_broadcast(spark, tiny_dir):
+    assert not broadcasts(modelling.model_roundtrip, spark, tiny_dir)
