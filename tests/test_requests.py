@@ -14,7 +14,7 @@ from riskframe.operators.requests import (
     request_values,
     with_shape,
 )
-from tests.helpers import frame_of
+from tests.helpers import frame_of, physical_plan
 from tests.hostile_data import ODD_BODIES
 
 JSON_NUMBER = re.compile(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?")
@@ -143,3 +143,20 @@ def test_bodies_beyond_the_limits_of_sparks_parser_count_as_invalid(spark):
     rows = [(size, f'{{"data": {{{member}}}}}') for size in (900, 1200) for member in members(size)]
     shapes = with_shape(frame_of(spark, "size int, body string", rows)).select("size", "shape")
     assert sorted(shapes.distinct().collect()) == [(900, "ok"), (1200, "invalid_json")]
+
+
+def test_features_are_looked_up_in_one_text_of_keys_that_no_key_can_confuse(spark):
+    members = ['"a,b": 1, "b": 2', '"": 3, "ab": 4, "a": 5, "a": 6', '"año": 7, ",": 8', ""]
+    rows = [(key, '{"data": {' + own + "}}") for key, own in enumerate(members)]
+    names = ["a", "b", "a_b", "año", ""]
+    checked = check_requests(frame_of(spark, "request_id bigint, body string", rows), names)
+    aligned = checked.selectExpr("request_id", f"{request_values(names)} AS sent")
+    plan = physical_plan(aligned)
+    assert dict(aligned.collect()) == {
+        0: [None, 2, 1, None, None],
+        1: [6, None, None, None, 3],
+        2: [None, None, None, 7, None],
+        3: [None] * 5,
+    }
+    [per_feature] = [line for line in plan.splitlines() if " AS sent#" in line]
+    assert not re.search("array_position|array_join", per_feature)
