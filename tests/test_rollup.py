@@ -16,7 +16,8 @@ from riskframe.features.blocks import (
 )
 from riskframe.features.measures import OPTIONAL_DATES
 from riskframe.functions.sql import named
-from riskframe.operators.columns import source_name, unchanged
+from riskframe.operators import encoding
+from riskframe.operators.columns import source_name, unchanged, union_labelled
 from riskframe.operators.encoding import Vocabulary, fit_vocabulary, one_hot
 from riskframe.operators.rollup import Rollup, attach
 from riskframe.sources.tables import write_parquet
@@ -161,3 +162,22 @@ def test_a_saved_vocabulary_encodes_unseen_values_as_zeros(spark, tmp_path):
 def test_too_many_categories_fail_rather_than_get_dropped(spark):
     with pytest.raises(TooManyCategoriesError, match="serial"):
         fit_vocabulary(spark.range(50).selectExpr("string(id) AS serial"), max_categories=20)
+
+
+def test_tables_are_reduced_to_their_categories_before_they_are_united(spark, monkeypatch):
+    united = {}
+
+    def noting(frames, label):
+        united.update({name: frame.count() for name, frame in frames.items()})
+        return union_labelled(frames, label)
+
+    monkeypatch.setattr(encoding, "union_labelled", noting)
+    loans = spark.range(100).selectExpr("id", "if(id < 40, 'open', NULL) AS state", "'a' AS area")
+    frames = {"loans": loans, "plain": spark.range(5)}
+    found = encoding.sight_categories(frames, dict.fromkeys(frames, "id"))
+    assert united == {"loans": 3, "plain": 0}
+    assert sorted((*each[:3], min(each.witnesses), max(each.witnesses)) for each in found) == [
+        ("loans", "area", "a", 0, 99),
+        ("loans", "state", "nan", 40, 99),
+        ("loans", "state", "open", 0, 39),
+    ]
