@@ -137,6 +137,14 @@ def test_bins_are_even_and_keep_missing_apart(spark):
     assert (few[:-1], len(constant)) == ([0.5, 1.5], 1)
 
 
+def test_edges_need_no_coding_of_missing_and_infinite_values_beforehand(spark):
+    values = [None, math.nan, -math.inf, 1.0, 2.0, math.inf]
+    rows = [(key, [value]) for key, value in enumerate(values)]
+    table = frame_of(spark, "key bigint, values array<double>", rows)
+    [edges] = fit_edges(table, 1, 11, 5_000, 1, raw=True)
+    assert edges == pytest.approx([-5.5e29, -5e28, 1.5, 5e28, 2e29])
+
+
 def test_a_model_of_another_width_is_refused(spark, features, tmp_path, monkeypatch):
     model, _ = fit_default_model(features, replace(SHORT, max_rounds=1))
     model.save(spark, str(tmp_path))
