@@ -12,6 +12,8 @@ from riskframe.model.manifest import Manifest
 from riskframe.model.matrix import MISSING, as_vector, coded
 from riskframe.model.scoring import decide_applicants
 from riskframe.model.trees import Tree, TreeEnsemble
+from riskframe.schema import REQUEST_SCHEMA
+from riskframe.streaming.responses import latest_decisions
 from tests.helpers import frame_of
 
 # The JVM interprets any method of more bytes than this, however often it runs.
@@ -46,3 +48,13 @@ def test_scores_equal_those_of_full_vectors_and_come_from_compiled_code(spark, m
     assert scores == {key: probability[1] for key, probability in in_full}
     assert len(set(scores.values())) == 4
     assert longest_method(decide_applicants(features, model)) <= COMPILED_BYTES
+
+
+def test_latest_decisions_come_from_compiled_code(spark, model):
+    bodies = ['{"data": {"x7": 1}}', '{"data": {"x590": 1, "x300": 0}}', '{"data": {"x9": "no"}}']
+    rows = [(number, 1, None, "web", body) for number, body in enumerate(bodies)]
+    decisions = latest_decisions(frame_of(spark, REQUEST_SCHEMA, rows), model)
+    [latest] = decisions.collect()
+    assert latest.request_id == 1
+    assert latest.default_probability == pytest.approx(1 / (1 + np.exp(-2 * 0.3 * 3 / 4)))
+    assert longest_method(decisions) <= COMPILED_BYTES
