@@ -96,7 +96,12 @@ def start_latest_decisions(
     output: str,
     policy: DecisionPolicy = STANDARD_POLICY,
 ) -> StreamingQuery:
-    """Keep each applicant's current decision in the :func:`decision_table` at ``output``."""
+    """Keep each applicant's current decision in the :func:`decision_table` at ``output``.
+
+    Parsing a request costs far more than moving it, so each micro-batch is first dealt evenly over
+    the cores, however few files it arrived in. The cores are counted at the start; on a cluster
+    that grows later, set ``spark.default.parallelism``.
+    """
     model = DefaultModel.load(spark, model_dir)
-    decisions = latest_decisions(feed.read(spark, REQUEST_SCHEMA), model, policy)
-    return feed.upsert_into(decision_table(output), decisions)
+    requests = feed.read(spark, REQUEST_SCHEMA).repartition(spark.sparkContext.defaultParallelism)
+    return feed.upsert_into(decision_table(output), latest_decisions(requests, model, policy))

@@ -160,3 +160,16 @@ def test_features_are_looked_up_in_one_text_of_keys_that_no_key_can_confuse(spar
     }
     [per_feature] = [line for line in plan.splitlines() if " AS sent#" in line]
     assert not re.search("array_position|array_join", per_feature)
+
+
+def test_features_that_are_not_wanted_are_validated_but_not_searched(spark):
+    members = ['"unused": 1, "a": 2, "-": 3, "a": "4"', '"a": 5, "unused": "no"', '"b": 6, "": 7']
+    rows = [(key, '{"data": {' + own + "}}") for key, own in enumerate(members)]
+    requests, wanted = frame_of(spark, "request_id bigint, body string", rows), ["a", "_", ""]
+    checked = check_requests(requests, ["unused", *wanted], wanted)
+    found = checked.selectExpr("request_id", "bad_feature", "sent_list", request_values(wanted))
+    assert sorted(found.collect()) == [
+        (0, None, "a,_,a,-", [4, 3, None]),
+        (1, "unused", "-,a", [5, None, None]),
+        (2, None, ",-", [None, None, 7]),
+    ]

@@ -1,5 +1,6 @@
 """Reading, writing, scratch space and the keyed table."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 
 from riskframe.errors import MissingInputError, RiskframeError, UnreadableInputError
 from riskframe.schema import APPLICATIONS, BUREAU, POS_CASH
+from riskframe.sources.buckets import read_buckets, write_buckets
 from riskframe.sources.files import CHECKPOINT_SETTING, Scratch, materialize, scratch_folder
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import load_sources, small_table, write_parquet
@@ -102,3 +104,17 @@ def test_many_small_upserts_leave_few_folders_and_never_rewrite_the_bulk(spark,
         restarted.upsert(spark.range(1).selectExpr("id", f"{version} AS version"), version, 1)
     assert before <= set(tmp_path.iterdir())
     assert len(list(tmp_path.iterdir())) - len(restarted.obsolete_folders(spark)) == 2
+
+
+def test_a_rows_bucket_is_computed_in_the_same_step_as_its_columns(spark, tmp_path):
+    rows = spark.range(50).selectExpr("id AS key", "id / 2 AS half")
+    write_buckets(rows, tmp_path / "dealt", ["key"], 3)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = written.physicalPlanDescription().partition("== Initial Plan ==")[2]
+    assert len(re.findall(r"Project \(\d+\)", plan)) == 1
+
+    folders = sorted(folder.name for folder in tmp_path.glob("dealt/key_bucket=*"))
+    assert folders == [f"key_bucket={number}-of-3" for number in range(3)]
+    found = read_buckets(spark, tmp_path / "dealt", holding=rows.select("key"))
+    assert dict(found.collect()) == dict(rows.collect())

@@ -8,10 +8,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from riskframe.errors import MissingInputError
 from riskframe.features.blocks import installment_block
 from riskframe.features.store import read_feature_table, refreshes, store_feature_table
+from riskframe.functions.sql import named
 from riskframe.model import scoring
 from riskframe.model.default_model import DefaultModel
 from riskframe.model.scoring import answer_requests, answer_with_history
@@ -122,6 +124,24 @@ def test_a_small_batch_reads_only_its_buckets_and_sees_refreshes(
     assert opened == [1, 2]
 
 
+def test_requests_that_arrive_in_one_file_are_decided_on_all_cores(
+    spark, workspace, model, requests, feed, output, monkeypatch
+):
+    def noting_tasks(batch, *rest, **options):
+        marked = batch.selectExpr("*", "spark_partition_id() AS task")
+        observed = marked.observe("scoring", *named(tasks="size(collect_set(task))"))
+        return answer_requests(observed, *rest, **options)
+
+    pq.write_table(requests, f"{feed.inbox}/all.parquet")
+    expected = responses.latest_decisions(spark.read.parquet(feed.inbox), model)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    monkeypatch.setattr(responses, "answer_requests", noting_tasks)
+    stream = responses.start_latest_decisions(spark, feed, workspace.model, output)
+    stream.awaitTermination()
+    assert stream.recentProgress[0].observedMetrics["scoring"].tasks == 3
+    assert_same_rows(responses.decision_table(output).read(spark), expected)
+
+
 def test_late_requests_never_displace_newer_decisions(
     spark, workspace, model, requests, feed, output
 ):
